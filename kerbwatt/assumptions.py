@@ -27,8 +27,8 @@ class Draw:
 class Sales:
     """S-shaped curves of the plug-in shares of new sales; a midpoint is the year that reaches 50%."""
 
-    bev_midpoint: float = 2026
-    plugin_midpoint: float = 2024
+    bev_midpoint: float = 2026.0
+    plugin_midpoint: float = 2024.0
     scale_years: float = 2.5
     last_model_year: int = 2070
 
@@ -90,8 +90,8 @@ class Climate:
 
     floor: float = 0.4
     amplitude: float = 0.75
-    optimum_c: float = 21
-    width_c: float = 18
+    optimum_c: float = 21.0
+    width_c: float = 18.0
 
 
 @dataclass(frozen=True)
@@ -99,15 +99,15 @@ class Charging:
     """Range by model year, and the part of the battery that one session fills."""
 
     range_start_year: int = 2020
-    range_start_km: float = 400
+    range_start_km: float = 400.0
     range_end_year: int = 2050
-    range_end_km: float = 1100
-    min_range_km: float = 100
+    range_end_km: float = 1100.0
+    min_range_km: float = 100.0
     end_charge: float = 0.9
     # A battery-electric car plugs in at the mean of a remaining range and a state of charge.
-    bev_start_km: float = 100
+    bev_start_km: float = 100.0
     bev_start_charge: float = 0.3
-    phev_start_km: float = 10
+    phev_start_km: float = 10.0
     phev_battery_fraction: float = 0.2
     # Let the number of sessions follow the population, as energy always does.
     grow_sessions: bool = False
@@ -118,7 +118,7 @@ class Chargers:
     """The public chargers that exist, and how far people walk to one."""
 
     snapshot_date: date = date(2025, 8, 19)
-    walk_m: float = 400
+    walk_m: float = 400.0
 
 
 @dataclass(frozen=True)
@@ -127,8 +127,8 @@ class Roads:
 
     capacity_above: int = 2000
     # Power that an electric road gives, relative to the power that driving takes.
-    power_ratio: float = 2
-    cell_m: float = 1000
+    power_ratio: float = 2.0
+    cell_m: float = 1000.0
 
 
 @dataclass(frozen=True)
@@ -154,6 +154,10 @@ class Assumptions:
             raise ValueError(f"output years {sorted(outside)} lie outside the adoption forecast")
         if self.adoption.convergence_year <= self.snapshot_year:
             raise ValueError("adoption.convergence_year must come after snapshot_year")
+        if self.charging.range_end_year <= self.charging.range_start_year:
+            raise ValueError("charging.range_end_year must come after range_start_year")
+        if min(self.sales.scale_years, self.climate.width_c, self.chargers.walk_m, self.roads.cell_m) <= 0:
+            raise ValueError("scale_years, width_c, walk_m and cell_m must be positive")
 
     @property
     def next_year(self) -> int:
@@ -181,16 +185,30 @@ class Assumptions:
 def _changed(group: Any, changes: Mapping[str, Any]) -> Any:
     if unknown := set(changes) - {field.name for field in fields(group)}:
         raise ValueError(f"{type(group).__name__} has no assumption named {', '.join(sorted(unknown))}")
-    return replace(group, **{name: _like(getattr(group, name), value) for name, value in changes.items()})
+    values = {name: _like(name, getattr(group, name), value) for name, value in changes.items()}
+    return replace(group, **values)
 
 
-def _like(current: Any, value: Any) -> Any:
+def _like(name: str, current: Any, value: Any) -> Any:
+    """``value`` as the type that the assumption has now. Values end up in SQL text, so no other will do."""
     if is_dataclass(current) and isinstance(value, Mapping):
         return _changed(current, value)
     if isinstance(current, date) and isinstance(value, str):
         return date.fromisoformat(value)
-    if isinstance(value, list | tuple | range):
-        return tuple(_like(None, item) for item in value)
+    if isinstance(current, tuple) and isinstance(value, list | tuple | range):
+        return tuple(_numbers(name, item) for item in value)
+    if type(current) is float and type(value) is int:
+        return float(value)
+    if type(value) is not type(current):
+        raise ValueError(f"{name} must be of type {type(current).__name__}, not {value!r}")
+    return value
+
+
+def _numbers(name: str, value: Any) -> Any:
+    if isinstance(value, list | tuple):
+        return tuple(_numbers(name, item) for item in value)
+    if type(value) not in (int, float):
+        raise ValueError(f"{name} must hold numbers, not {value!r}")
     return value
 
 

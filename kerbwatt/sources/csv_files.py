@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatt.errors import DataError
 from kerbwatt.operators.relational import stack
 from kerbwatt.session import concurrently
 from kerbwatt.sources.inputs import Inputs
@@ -47,7 +49,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
     """A CSV file, or a folder of them, under the table's own names and types.
 
-    Reading it fails on a wrong header or an unreadable line.
+    It is read through at once, so that a wrong header or an unreadable line raises ``DataError`` here.
     """
     headed = ", ".join(f"`{HEADERS.get(column, column)}` {kind}" for column, kind in table.types.items())
     reader = spark.read.schema(headed).options(
@@ -61,7 +63,17 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n")
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     )
-    return reader.csv(path).toDF(*table.columns)
+    rows = reader.csv(path).toDF(*table.columns)
+    try:
+        rows.write.save(format="noop", mode="append")
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        if "FAILED_READ_FILE" not in cause.toString():
+            raise
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        raise DataError(f"{path} cannot be read as {table.name}: {cause.getMessage()}") from error
+    return rows
 
 
 def export_lookups(inputs: Inputs, csv_dir: str | os.PathLike) -> None:
@@ -81,9 +93,7 @@ def import_lookups(csv_dir: str | os.PathLike, store: TableStore, line_end: str
     spark = store.spark
 
     def read(table: Table) -> DataFrame:
-        rows = read_csv(spark, f"{csv_dir}/{table.name}.csv", table, line_end)
-        rows.write.save(format="noop", mode="append")
-        return rows
+        return read_csv(spark, f"{csv_dir}/{table.name}.csv", table, line_end)
 
     files = dict(zip(LOOKUPS, concurrently(spark, read, LOOKUPS)))
 

@@ -39,6 +39,14 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._file_system.exists(self._location)
 
+    def is_same(self, other: Folder) -> bool:
+        """Whether both paths name one place, however they are spelled."""
+        return self._qualified() == other._qualified()
+
+    def _qualified(self) -> str:
+        path = self._file_system.makeQualified(self._location).toString()
+        return os.path.realpath(path.removeprefix("file:")) if path.startswith("file:") else path
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -67,7 +75,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     It lies under a root that this process creates for itself and that is removed when the process ends.
     """
     with _scratch_lock:
-        shared = _shared_folder(spark)
+        shared = shared_folder(spark)
         roots = _scratch_roots.setdefault(spark, {})
         if shared not in roots:
             root = Folder(spark, shared) / f"kerbwatt-{uuid.uuid4().hex}"
@@ -76,7 +84,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return named
     if spark.sparkContext.master.partition("[")[0] != "local":

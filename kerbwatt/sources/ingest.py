@@ -22,6 +22,8 @@ def ingest_registers(extracts: Inputs, store: TableStore) -> DataFrame:
     All five are checked before any is replaced, so a bad delivery leaves the previous one whole. The
     store's folder can then serve as the registers of an input folder.
     """
+    if store.folder.is_same(extracts.folder):
+        raise ValueError(f"loading into {store.folder.path} would overwrite the load's own input")
     checks = dict(zip(REGISTERS, concurrently(extracts.spark, lambda table: check(extracts, table), REGISTERS)))
 
     def load(table: Table) -> DataFrame:

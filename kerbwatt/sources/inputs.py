@@ -18,6 +18,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
         self.spark = spark
         self._store = TableStore(spark, folder)
+        self.folder = self._store.folder
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatt.session import build_session
 from kerbwatt.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -25,6 +26,22 @@ ARROW_TYPES = {
 }
 
 
+def start_session() -> SparkSession:
+    """A local session. Its time zone is half an hour off any UTC hour, which no result may depend on."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.driver.memory": "6g",
+        # Tests run thousands of tiny jobs, for which the JVM's quick compiler is the better one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    spark = build_session("local[*]", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
+
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
