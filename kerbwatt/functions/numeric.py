@@ -36,11 +36,12 @@ def _first_band(test: str, bands: list[tuple[float, float]], otherwise: float) -
 
 
 def whole(value: str) -> str:
-    """``value`` as a BIGINT, halves away from zero.
+    """``value`` rounded to six decimals and then to a BIGINT, halves away from zero.
 
-    Rounding to six decimals first keeps the order of summation from deciding a tie.
+    The first step keeps the order of summation from deciding a tie. Both are done by one addition and a
+    cut, since Spark's ``round`` goes through decimal text.
     """
-    return f"bigint(round(round({value}, 6)))"
+    return f"bigint({value} + signum({value}) * 0.5000005D)"
 
 
 def observed_to_expected(observed: str, expected: str) -> str:

@@ -61,8 +61,14 @@ def municipal_quota_rollup(quotas: DataFrame) -> DataFrame:
     return summarize(quotas, named(municipality_id=municipality_of()), areas="count(*)", **sums)
 
 
-def assign_powertrain_by_quota(recipients: DataFrame, quotas: DataFrame, seeds: Sequence[int]) -> DataFrame:
-    """Draw a ``stratum`` for each recipient against the area's quotas, then rank each stratum by benefit.
+def draw_recipients(recipients: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    """Put the recipients of each known area in a random order, ``draw_rank``."""
+    entrants = derive(recipients.where("area_id IS NOT NULL"), seed=each_of(seeds))
+    return rank_at_random(entrants, ["seed", "area_id"], "person_id", "seed || ':person'", "draw_rank")
+
+
+def assign_powertrain_by_quota(drawn: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Fill each area's quotas in the drawn order, giving ``stratum``, then rank each stratum by benefit.
 
     A quota is filled by the ranks strictly below it. It is rounded first, because one that should be a
     whole number can land on either side of it, and a single changed stratum shifts every later pair.
@@ -70,8 +76,6 @@ def assign_powertrain_by_quota(recipients: DataFrame, quotas: DataFrame, seeds:
     limits = quotas.selectExpr(
         "area_id", "round(bev_quota, 9) AS bev_limit", "round(bev_quota + phev_quota, 9) AS plugin_limit"
     )
-    entrants = derive(recipients.where("area_id IS NOT NULL"), seed=each_of(seeds))
-    drawn = rank_at_random(entrants, ["seed", "area_id"], "person_id", "seed || ':person'", "draw_rank")
     assigned = lookup(drawn, limits, ["area_id"], "inner").selectExpr(
         "* EXCEPT (bev_limit, plugin_limit)",
         "CASE WHEN draw_rank < bev_limit THEN 'BEV' WHEN draw_rank < plugin_limit THEN 'PHEV' "

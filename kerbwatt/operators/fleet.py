@@ -16,7 +16,7 @@ from kerbwatt.operators.vehicles import count_powertrains
 COHORT = ("area_id", "vehicle_class", "model_year")
 
 
-def household_fleet(register: DataFrame, matches: DataFrame, seeds: Sequence[int] | None = None) -> DataFrame:
+def household_fleet(register: DataFrame, matches: DataFrame, seeds: Sequence[int] = ()) -> DataFrame:
     """Active private vehicles of every class plus the matched benefit cars, each with its ``driver_id``.
 
     ``register`` has the home columns of each vehicle's owner. ``matches`` has the same columns, filled in

@@ -48,23 +48,18 @@ def car_benefits(income: DataFrame, persons: DataFrame, assumptions: Assumptions
     return taxed.join(listed, "person_id", "left")
 
 
-def link_residents(
-    residence: DataFrame,
-    persons: DataFrame,
-    income: DataFrame,
-    housing: DataFrame | None = None,
-    assumptions: Assumptions = DEFAULT,
-) -> DataFrame:
-    """One row per residence row, with what the other registers say of the person.
-
-    All sides are unique by person and meet in one partitioning. The flags ``has_residence``,
-    ``in_snapshot_year``, ``in_tax_year`` and ``has_housing`` are true or null.
+def homes(residence: DataFrame, housing: DataFrame | None = None) -> DataFrame:
+    """One row per residence row, with the dwelling if ``housing`` is given.
+
+    The flags ``has_residence`` and ``has_housing`` tell a missing row from one that holds nulls.
     """
-    residents = (
-        derive(residence, has_residence="true")
-        .join(registered(persons, assumptions.snapshot_year, "true AS in_snapshot_year"), "person_id", "left")
-        .join(car_benefits(income, persons, assumptions), "person_id", "left")
-    )
+    placed = derive(residence, has_residence="true")
     if housing is None:
-        return residents
-    return residents.join(derive(dwellings(housing), has_housing="true"), "person_id", "left")
+        return placed
+    return placed.join(derive(dwellings(housing), has_housing="true"), "person_id", "left")
+
+
+def with_registration(people: DataFrame, persons: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
+    """Add ``in_snapshot_year``: true for the people in that year's population register, otherwise null."""
+    listed = registered(persons, assumptions.snapshot_year, "true AS in_snapshot_year")
+    return people.join(listed, "person_id", "left")

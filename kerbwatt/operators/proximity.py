@@ -11,15 +11,16 @@ hold the nearest site is not opened.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.geometry import HAS_POSITION, POSITION, cell, distance, greatest_distance, least_distance
 from kerbwatt.functions.numeric import double, each_of
-from kerbwatt.operators.relational import derive, named, over, stack, summarize
+from kerbwatt.operators.relational import derive, lookup, named, over, stack, summarize
 from kerbwatt.sources.store import materialize
 
 # A tile of level k is 2**k metres wide, which keeps tiles exactly nested. A step splits it 8 by 8.
@@ -31,6 +32,7 @@ CROWDED_SITES = 512
 LEAF_SITES = 64
 
 _SITE = ("site_x", "site_y")
+_GAP = distance(POSITION, _SITE)
 _TILE = (("tile_x0", "tile_y0"), ("tile_x1", "tile_y1"))
 _BOX = (("box_x0", "box_y0"), ("box_x1", "box_y1"))
 
@@ -55,6 +57,16 @@ class Sites:
         return {column: f"{function}({column})" for column, function in self.merge.items()}
 
 
+class _Candidates(NamedTuple):
+    """The sites that the points of each tile are compared with, and the levels of those tiles.
+
+    A candidate has each value twice: under its name if it is to be counted, and always as ``own_<name>``.
+    """
+
+    rows: DataFrame
+    levels: list[int]
+
+
 def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (), **merge: str) -> Sites:
     """Store one row per position, for searches within ``radius_m`` or, with ``None``, at any distance.
 
@@ -77,10 +89,13 @@ def within_reach(points: DataFrame, sites: Sites, nearest: bool = False) -> Data
 
     They are null where no site is in reach. No two rows of ``points`` may be equal.
     """
-    candidates, levels = _candidates(points, sites, count=bool(sites.merge), nearest=nearest)
-    gap = distance(POSITION, _SITE)
-    pairs = _meet(points, candidates, levels, sites.by, f"{gap} <= {double(sites.radius_m)}")
-    return summarize(pairs, points.columns, **sites.totals, **({"nearest_m": f"min({gap})"} if nearest else {}))
+
+    def search(rows: DataFrame) -> DataFrame:
+        candidates = _candidates(rows, sites, count=bool(sites.merge), nearest=nearest)
+        measures = {**sites.totals, **({"nearest_m": f"min({_GAP})"} if nearest else {})}
+        return summarize(_meet(rows, candidates, sites, _reach(sites)), rows.columns, **measures)
+
+    return _per_position(points, sites, search)
 
 
 def nearest_site(points: DataFrame, sites: Sites, id_column: str) -> DataFrame:
@@ -88,23 +103,28 @@ def nearest_site(points: DataFrame, sites: Sites, id_column: str) -> DataFrame:
 
     Both are null where no site is in reach. No two rows of ``points`` may be equal.
     """
-    candidates, levels = _candidates(points, sites, count=False, nearest=True)
-    # Bundles are cut by the site's surroundings, which bounds their size however many candidates a tile has.
-    surroundings = [f"floor({axis} / pow(2, level + {LEVELS_PER_STEP})) AS around_{axis}" for axis in _SITE]
-    bundles = summarize(
-        candidates,
-        [*sites.by, "level", "tile_x", "tile_y", *surroundings],
-        bundle=f"collect_list(struct(site_x AS x, site_y AS y, own_{id_column} AS id))",
-    )
-    ranked = f"struct({distance(POSITION, ('site.x', 'site.y'))} AS distance_m, site.id AS {id_column})"
-    best = summarize(
-        _meet(points, bundles, levels, sites.by, HAS_POSITION),
-        points.columns,
-        best=f"min(array_min(transform(bundle, site -> {ranked})))",
-    )
-    in_reach = f"best.distance_m <= {_reach(sites)}"
-    found = {column: f"if({in_reach}, best.{column}, NULL)" for column in (id_column, "distance_m")}
-    return best.selectExpr("* EXCEPT (best)", *named(**found))
+
+    def search(rows: DataFrame) -> DataFrame:
+        candidates = _candidates(rows, sites, count=False, nearest=True)
+        pairs = _meet(rows, candidates, sites, _reach(sites))
+        if sites.needs_descent:
+            # Breaking ties takes a sort, so only the pairs at the least distance are let into it.
+            pairs = _meet(summarize(pairs, rows.columns, least_m=f"min({_GAP})"), candidates, sites, "least_m")
+        ranked = f"struct({_GAP} AS distance_m, own_{id_column} AS {id_column})"
+        best = summarize(pairs, rows.columns, best=f"min({ranked}) FILTER (WHERE site_x IS NOT NULL)")
+        return best.selectExpr("* EXCEPT (best)", f"best.{id_column}", "best.distance_m")
+
+    return _per_position(points, sites, search)
+
+
+def _per_position(points: DataFrame, sites: Sites, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a search. A descent reads its points many times, so it gets each position once, stored."""
+    if not sites.needs_descent:
+        return search(points)
+    place = [*sites.by, *POSITION]
+    found = search(materialize(points.where(HAS_POSITION).selectExpr(*place).distinct(), "positions"))
+    answered = lookup(points, found, place, spread_by=", ".join(points.columns))
+    return answered.selectExpr(*points.columns, *found.columns[len(place) :])
 
 
 def _level_above(metres: float) -> int:
@@ -120,29 +140,24 @@ def _reach(sites: Sites) -> str:
     return "double('inf')" if sites.radius_m is None else double(sites.radius_m)
 
 
-def _meet(
-    points: DataFrame, candidates: DataFrame, levels: Sequence[int], by: Sequence[str], condition: str
-) -> DataFrame:
-    """Join each point to the candidates of its tile at each level, keeping points that have none."""
-    keys = [*by, "level", "tile_x", "tile_y"]
-    # Points without a position fail the condition; they get scattered tiles so that they do not pile up.
+def _meet(points: DataFrame, candidates: _Candidates, sites: Sites, reach: str) -> DataFrame:
+    """Join each point to the candidates of its tiles that are within ``reach``; keep points without any."""
+    keys = [*sites.by, "level", "tile_x", "tile_y"]
+    # Points without a position reach nothing; they get scattered tiles so that they do not pile up.
     tiled = derive(
-        derive(points, level=each_of(levels)),
+        derive(points, level=each_of(candidates.levels)),
         tile_x=f"coalesce(floor(x_m / pow(2, level)), hash({', '.join(points.columns)}))",
         tile_y="floor(y_m / pow(2, level))",
     )
     same_tile = " AND ".join(f"{key} = for_{key}" for key in keys)
-    offered = candidates.withColumnsRenamed({key: f"for_{key}" for key in keys})
-    return tiled.join(offered, F.expr(f"{same_tile} AND {condition}"), "left")
-
+    offered = candidates.rows.withColumnsRenamed({key: f"for_{key}" for key in keys})
+    return tiled.join(offered, F.expr(f"{same_tile} AND {_GAP} <= {reach}"), "left")
 
-def _candidates(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> tuple[DataFrame, list[int]]:
-    """The sites that the points of each tile must be compared with, and the levels of those tiles.
 
-    A candidate has each value twice: under its name if it is to be counted, and always as ``own_<name>``.
-    """
+def _candidates(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> _Candidates:
+    """What points must be compared with in order to count the sites in reach, find the nearest, or both."""
     if sites.needs_descent:
-        return _descend(points.where(HAS_POSITION), sites, count, nearest)
+        return _descend(points, sites, count, nearest)
     level = _level_above(sites.radius_m)
     # The margin covers the rounding of a coordinate plus the radius.
     reach = double(sites.radius_m * 1.000001)
@@ -150,7 +165,7 @@ def _candidates(points: DataFrame, sites: Sites, count: bool, nearest: bool) ->
     for axis in "xy":
         first, last = (cell(f"{axis}_m {sign} {reach}", 2.0**level) for sign in "-+")
         spread = derive(spread, **{f"tile_{axis}": f"explode(sequence({first}, {last}))"})
-    return _offer(spread, sites, level, POSITION, "true"), [level]
+    return _Candidates(_offer(spread, sites, level, POSITION, "true"), [level])
 
 
 def _offer(rows: DataFrame, sites: Sites, level: int, position: Sequence[str], counted: str) -> DataFrame:
@@ -164,7 +179,7 @@ def _offer(rows: DataFrame, sites: Sites, level: int, position: Sequence[str], c
     )
 
 
-def _descend(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> tuple[DataFrame, list[int]]:
+def _descend(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> _Candidates:
     """Split pairs of a tile and a box until every pair is decided or has few sites."""
     level = _level_above(sites.radius_m or _extent(points, sites.rows))
     occupied = sites.rows.selectExpr(*sites.by, *_indices("box", level)).distinct()
@@ -185,7 +200,7 @@ def _descend(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> tup
         found.append(_open(pairs.where(f"is_open AND {is_leaf}"), sites, level))
         undecided = pairs.where(f"is_open AND NOT {is_leaf}")
         if undecided.isEmpty():
-            return stack(found), levels
+            return _Candidates(stack(found), levels)
 
 
 def _extent(*tables: DataFrame) -> float:

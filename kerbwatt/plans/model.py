@@ -7,6 +7,7 @@ carries what is needed of its home, so no later stage returns to a register.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -41,10 +42,30 @@ HOUSING_COLUMNS = ("property_id", "in_flat", "has_housing")
 
 
 class RegisterModel(Stages):
-    """What the vehicle register says about the taste for plug-ins, nationally and in its owners' areas."""
+    """The linked registers, and what they say about the taste for plug-ins nationally and in each area.
+
+    Stored stages cannot be pruned by what is asked of them later, so they hold only the columns that the
+    model needs, plus the vehicle or home columns named in ``carry``.
+    """
 
     KEEP = frozenset({"register"})
-    _vehicle_columns: Sequence[str] = CORE_COLUMNS
+    CARRY = frozenset({*CORE_COLUMNS, "area_id"})
+    DWELLING_COLUMNS: tuple[str, ...] = ()
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        assumptions: Assumptions = DEFAULT,
+        *,
+        carry: Iterable[str] = (),
+        keep: Iterable[str] = (),
+    ) -> None:
+        super().__init__(inputs, assumptions, keep)
+        carried = self.CARRY.union(carry)
+        self._vehicle_columns = [name for name in VEHICLES.columns if name in carried]
+        self._home_columns = [name for name in (*RESIDENCE_COLUMNS, *HOUSING_COLUMNS) if name in carried]
+        if unknown := carried.difference(self._vehicle_columns, self._home_columns):
+            raise ValueError(f"cannot carry {', '.join(sorted(unknown))}")
 
     @stage()
     def classified(self) -> DataFrame:
@@ -52,15 +73,22 @@ class RegisterModel(Stages):
         return vehicles.distinct_vehicles(self.inputs["vehicles"], [*self._vehicle_columns, "powertrain"])
 
     @stage()
-    def owners(self) -> DataFrame:
-        """One row per person, with the columns that their vehicles take over."""
-        areas = people.registered_areas(self.inputs["persons"], self.inputs["residence"], self.assumptions)
-        return derive(areas, in_snapshot_year="true")
+    def homes(self) -> DataFrame:
+        """One row per person with a residence. The housing register is read only if a column of it is carried."""
+        needs_housing = set(HOUSING_COLUMNS).intersection(self._home_columns)
+        homes = people.homes(self.inputs["residence"], self.inputs["housing"] if needs_housing else None)
+        return homes.selectExpr("person_id", *self._home_columns, *self.DWELLING_COLUMNS)
+
+    @stage()
+    def residents(self) -> DataFrame:
+        """The homes, and whether their people are in the population register."""
+        return people.with_registration(self.homes, self.inputs["persons"], self.assumptions)
 
     @stage()
     def register(self) -> DataFrame:
         """Every classified vehicle with its owner's home."""
-        return vehicles.with_owner(*self.together("classified", "owners"))
+        classified, residents = self.together("classified", "residents")
+        return vehicles.with_owner(classified, residents.drop(*self.DWELLING_COLUMNS))
 
     @stage()
     def model_year_mix(self) -> DataFrame:
@@ -80,71 +108,51 @@ class RegisterModel(Stages):
         leased = vehicles.leased_fleet_mix(self.register)
         return benefit.benefit_car_mix(self.adoption_ratios, leased, self.assumptions.draw)
 
+    @stage()
+    def recipients(self) -> DataFrame:
+        """The people who are taxed for a car benefit, with their homes."""
+        taxed = people.car_benefits(self.inputs["income"], self.inputs["persons"], self.assumptions)
+        homes = self.residents if self.is_kept("residents") else self.homes
+        return taxed.join(homes, "person_id").selectExpr(*taxed.columns, *self._home_columns)
 
-class FleetModel(RegisterModel):
-    """The household fleet and the forecast of its powertrains.
+    @stage("draw")
+    def quotas(self) -> DataFrame:
+        """Expected benefit cars per area and stratum."""
+        mix, recipients = self.together("benefit_car_mix", "recipients")
+        return benefit.benefit_quotas(mix, benefit.recipient_counts(recipients))
 
-    Stored stages cannot be pruned by what is asked of them later, so they hold only the columns that the
-    model needs, plus the vehicle or home columns named in ``carry``. With ``seeds`` the benefit cars are
-    drawn once per seed, and the fleet, its parking and its demand get a ``seed`` column.
-    """
 
-    KEEP = RegisterModel.KEEP | {"residents", "sales_history"}
-    CARRY = frozenset({*CORE_COLUMNS, "area_id"})
-    RESIDENT_COLUMNS = ("in_snapshot_year", "in_tax_year", "tax_municipality_id", "car_benefit")
+class FleetModel(RegisterModel):
+    """The household fleet and the forecast of its powertrains."""
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        assumptions: Assumptions = DEFAULT,
-        *,
-        carry: Iterable[str] = (),
-        keep: Iterable[str] = (),
-        seeds: Sequence[int] | None = None,
-    ) -> None:
-        super().__init__(inputs, assumptions, keep)
-        carried = self.CARRY.union(carry)
-        self._vehicle_columns = [name for name in VEHICLES.columns if name in carried]
-        self._home_columns = [name for name in (*RESIDENCE_COLUMNS, *HOUSING_COLUMNS) if name in carried]
-        if unknown := carried.difference(self._vehicle_columns, self._home_columns):
-            raise ValueError(f"cannot carry {', '.join(sorted(unknown))}")
-        self._seeds = seeds
-        self._by = ("seed",) if seeds else ()
+    KEEP = RegisterModel.KEEP | {"recipients", "pool", "sales_history"}
+    _seeds: Sequence[int] = ()
+
+    @classmethod
+    def for_seeds(cls, inputs: Inputs, assumptions: Assumptions, seeds: Sequence[int]) -> Self:
+        """A model with one draw per seed. Its fleet, parking and demand have a ``seed`` column."""
+        model = cls(inputs, assumptions)
+        model._seeds = seeds
+        return model
 
     @property
     def _draw_seeds(self) -> Sequence[int]:
         return self._seeds or [self.assumptions.draw.seed]
 
-    @stage()
-    def residents(self) -> DataFrame:
-        """One row per person with a residence."""
-        inputs = self.inputs
-        housing = inputs["housing"] if set(HOUSING_COLUMNS).intersection(self._home_columns) else None
-        linked = people.link_residents(
-            inputs["residence"], inputs["persons"], inputs["income"], housing, self.assumptions
-        )
-        return linked.selectExpr("person_id", *self._home_columns, *self.RESIDENT_COLUMNS)
-
-    @stage()
-    def owners(self) -> DataFrame:
-        """One row per person, with the columns that their vehicles take over."""
-        return self.residents.selectExpr("person_id", *self._home_columns, "in_snapshot_year")
-
-    @stage()
-    def recipients(self) -> DataFrame:
-        """The residents who are taxed for a car benefit."""
-        return self.residents.where("car_benefit > 0")
+    @property
+    def _by(self) -> Sequence[str]:
+        return ["seed"] if self._seeds else []
 
     @stage("draw")
-    def quotas(self) -> DataFrame:
-        """Expected benefit cars per area and stratum."""
-        return benefit.benefit_quotas(self.benefit_car_mix, benefit.recipient_counts(self.recipients))
+    def drawn(self) -> DataFrame:
+        """Recipients with their home and their place in its area's draw."""
+        entrants = self.recipients.selectExpr("person_id", "car_benefit", *self._home_columns)
+        return benefit.draw_recipients(entrants, self._draw_seeds)
 
     @stage("draw")
     def assigned(self) -> DataFrame:
-        """Recipients with their home, stratum and national rank."""
-        entrants = self.recipients.selectExpr("person_id", "car_benefit", *self._home_columns)
-        return benefit.assign_powertrain_by_quota(entrants, self.quotas, self._draw_seeds)
+        """Recipients with their stratum and national rank."""
+        return benefit.assign_powertrain_by_quota(*self.together("drawn", "quotas"))
 
     @stage("draw")
     def pool(self) -> DataFrame:
@@ -208,9 +216,9 @@ class FleetModel(RegisterModel):
 class ParkingModel(FleetModel):
     """The fleet, and where it parks."""
 
-    KEEP = FleetModel.KEEP | {"matches", "properties"}
+    KEEP = FleetModel.KEEP | {"residents", "matches", "properties"}
     CARRY = FleetModel.CARRY | {"property_id", "in_flat"}
-    RESIDENT_COLUMNS = (*FleetModel.RESIDENT_COLUMNS, "dwelling_id", "build_year", "in_multi_unit", "in_house")
+    DWELLING_COLUMNS = ("dwelling_id", "build_year", "in_multi_unit", "in_house")
 
     @stage()
     def properties(self) -> DataFrame:

@@ -34,6 +34,10 @@ class Stages:
         variant.assumptions = assumptions
         return variant
 
+    def is_kept(self, name: str) -> bool:
+        """Whether the stage is stored."""
+        return name in self._keep
+
     def together(self, *names: str) -> list[DataFrame]:
         """The named stages, built at the same time."""
         return concurrently(self.inputs.spark, lambda name: getattr(self, name), names)
@@ -46,7 +50,7 @@ class Stages:
         key = (name, settings)
         with self._locks.setdefault(key, threading.Lock()):
             if key not in self._built:
-                self._built[key] = self.store(name, settings, build) if name in self._keep else build()
+                self._built[key] = self.store(name, settings, build) if self.is_kept(name) else build()
         return self._built[key]
 
 

@@ -42,7 +42,7 @@ def benefit_draw_spread(
 ) -> DataFrame:
     """How much each area's public charging energy in a year varies between draws of the benefit cars."""
     seeds = range(assumptions.draw.seed, assumptions.draw.seed + draws)
-    model = DemandModel(Inputs(spark, input_dir), assumptions.changed(output_years=[year]), seeds=seeds)
+    model = DemandModel.for_seeds(Inputs(spark, input_dir), assumptions.changed(output_years=[year]), seeds)
     return summarize(
         model.demand.where("area_id IS NOT NULL"),
         ["area_id"],

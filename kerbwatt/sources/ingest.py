@@ -27,14 +27,16 @@ def ingest_registers(extracts: Inputs, store: TableStore) -> DataFrame:
     checks = dict(zip(REGISTERS, concurrently(extracts.spark, lambda table: check(extracts, table), REGISTERS)))
 
     def load(table: Table) -> DataFrame:
-        cleaned = rewrite(extracts[table.name], **{label: clean_label(label) for label in table.labels})
-        stored = store.replace(table.name, cleaned.distinct(), PARTITIONS.get(table.name, ()))
+        found = checks[table]
+        rows = extracts[table.name].distinct() if found.has_repeats else extracts[table.name]
+        cleaned = rewrite(rows, **{label: clean_label(label) for label in table.labels})
+        stored = store.replace(table.name, cleaned, PARTITIONS.get(table.name, ()))
         account = named(
             table_name=f"'{table.name}'",
-            rows_read=f"{checks[table].rows_read}L",
+            rows_read=f"{found.rows_read}L",
             rows_written="count(*)",
-            repeats_dropped=f"{checks[table].rows_read}L - count(*)",
-            rows_relabelled=f"{checks[table].rows_relabelled}L",
+            repeats_dropped=f"{found.rows_read}L - count(*)",
+            rows_relabelled=f"{found.rows_relabelled}L",
         )
         return stored.selectExpr(*account)
 
@@ -61,6 +63,7 @@ def check(extracts: Inputs, table: Table) -> Row:
         *named(
             rows_read="coalesce(sum(copies), 0)",
             rows_relabelled="count_if(relabelled)",
+            has_repeats="bool_or(copies > 1)",
             null_keys=f"sum(if({has_null}, copies, 0))",
             conflicts="count_if(conflicts)",
             example=f"min(if(conflicts, {table.key[0]}, NULL))",

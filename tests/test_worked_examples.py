@@ -58,7 +58,7 @@ def test_battery_cars_can_crowd_out_hybrids_among_benefit_cars(spark, clamp, phe
 def test_quotas_take_the_ranks_strictly_below_them_and_the_highest_benefits_go_without(spark):
     recipients = frame(spark, "person_id BIGINT, area_id STRING, car_benefit BIGINT", [(n, "A", n) for n in range(10)])
     quotas = frame(spark, "area_id STRING, bev_quota DOUBLE, phev_quota DOUBLE", [("A", 3.0000000000000004, 2)])
-    assigned = benefit.assign_powertrain_by_quota(recipients, quotas, [42])
+    assigned = benefit.assign_powertrain_by_quota(benefit.draw_recipients(recipients, [42]), quotas)
     assert tuples(assigned.groupBy("stratum").count()) == [("BEV", 2), ("OTHER", 6), ("PHEV", 2)]
 
     pool = benefit.shuffle_company_pool(frame(spark, "vehicle_id BIGINT, powertrain STRING", [(1, "ICEV")]), [42])
