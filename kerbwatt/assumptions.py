@@ -62,6 +62,8 @@ class Parking:
     # Of the spaces at a block of flats: the part that is not for visitors, and how full that part gets.
     resident_share: float = 0.90
     occupancy: float = 0.85
+    # Scales every property's spaces, to see how much rests on these estimates.
+    spaces_percent: int = 100
 
 
 # The parking table that was published with the method. It is more generous to towns than the default.

@@ -30,7 +30,6 @@ from kerbwatt.streaming.deliveries import Deliveries
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
-LINE_ENDS = {"lf": "\n", "crlf": "\r\n"}
 PLAIN_STREAMS = {"outlets": jobs.current_outlets, "registrations": jobs.monthly_registrations}
 ROAD_STREAMS = {"grid-traffic": jobs.grid_traffic, "road-load": jobs.electric_road_load}
 
@@ -42,7 +41,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def import_lookups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store the four lookups from a folder of CSV files."""
-    return csv_files.import_lookups(args.input, TableStore(spark, args.output), LINE_ENDS[args.line_end])
+    return csv_files.import_lookups(args.input, TableStore(spark, args.output))
 
 
 def export_lookups(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,7 +70,7 @@ def start_revisions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def revise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a CSV file of revised population figures into such a forecast."""
     stored = RevisableForecast(spark, args.output, args.assumptions)
-    stored.revise(csv_files.read_csv(spark, args.input, POPULATION, LINE_ENDS[args.line_end]))
+    stored.revise(csv_files.read_csv(spark, args.input, POPULATION))
     return stored.forecast.read().where("revised = 1")
 
 
@@ -123,7 +122,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     tables = "folder of input tables"
     add(ingest, "folder of register extracts")
-    importing = add(import_lookups, "folder of CSV files")
+    add(import_lookups, "folder of CSV files")
     add(export_lookups, tables)
     forecasting = add(forecast, tables)
     publishing = add(publish, tables)
@@ -136,8 +135,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--assumptions", type=read_assumptions, default=DEFAULT, metavar="FILE", help="JSON file of changes"
         )
-    for command in (importing, revising):
-        command.add_argument("--line-end", choices=list(LINE_ENDS), default="lf")
     publishing.add_argument("--years", type=int, nargs=2, default=MAP_YEARS, help="the two years to compare")
     streaming.add_argument("--network", metavar="FOLDER", help="folder with road_links, for the road tables")
     streaming.add_argument("--files-per-batch", type=int, default=Deliveries.files_per_batch)

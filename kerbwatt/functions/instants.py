@@ -13,6 +13,11 @@ def utc_hour(instant: str) -> str:
     return f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), 3600))"
 
 
+def utc_day(instant: str) -> str:
+    """The UTC date that holds the instant."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
+
+
 def utc_year(instant: str) -> str:
     """The UTC year that holds the instant."""
-    return f"year(date_from_unix_date(int(floor(unix_seconds({instant}) / 86400))))"
+    return f"year({utc_day(instant)})"

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
-from kerbwatt.codes import IS_PLUGIN, PLUGINS
+from kerbwatt.codes import IS_CAR, IS_PLUGIN, PLUGINS
 from kerbwatt.functions.formulas import s_curve
 from kerbwatt.functions.numeric import clamp, double, each_of
 from kerbwatt.functions.text import municipality_of
@@ -124,7 +124,8 @@ def adoption_forecast(
     counts: DataFrame, curve: DataFrame, population: DataFrame, assumptions: Assumptions = DEFAULT
 ) -> DataFrame:
     """Plug-in shares and counts per area, class, age and year, from ``area_fleet_counts``."""
-    projected = project_shares(with_age_share(counts), curve, population, assumptions.adoption_years, assumptions)
+    cohorts = with_age_share(counts)
+    projected = project_shares(cohorts, curve, population, assumptions.adoption_years, assumptions)
     return projected.where("is_forecast").selectExpr(
         "area_id",
         "vehicle_class",
@@ -138,3 +139,27 @@ def adoption_forecast(
         "phev_share",
         "least(total, total * phev_scaled) AS phev_count",
     )
+
+
+def adoption_backtest(counts: DataFrame, last_known_year: int) -> DataFrame:
+    """Whether ratios learnt up to one model year place the plug-in cars of later ones in the right areas.
+
+    Each area's cars are predicted twice from the true national mix of household cars: as it is, and scaled
+    by the area's ratio. The errors are the summed absolute misses, relative to the observed number.
+    """
+    cars = counts.where(f"{IS_CAR} AND area_id IS NOT NULL")
+    national = summarize(cars, ["model_year"], **{f"{p}_share": f"sum(n_{p}) / sum(n)" for p in PLUGINS})
+    ratios = local_calibration(cars.where(f"model_year <= {last_known_year}"), national)
+    unseen = cars.where(f"model_year > {last_known_year}").join(national, "model_year")
+    cases = (
+        f"struct('{p.upper()}' AS powertrain, n_{p} AS observed, n * {p}_share AS national, "
+        f"n * least(1, coalesce({p}_ratio, 1) * {p}_share) AS local)"
+        for p in PLUGINS
+    )
+    predicted = unseen.join(ratios, ["area_id", "vehicle_class"], "left").selectExpr(
+        "model_year", "n", f"inline(array({', '.join(cases)}))"
+    )
+    errors = {f"{by}_error": f"try_divide(sum(abs({by} - observed)), sum(observed))" for by in ("national", "local")}
+    return summarize(
+        predicted, ["model_year", "powertrain"], areas="count(*)", cars="sum(n)", observed="sum(observed)", **errors
+    )

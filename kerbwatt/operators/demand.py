@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbwatt.assumptions import DEFAULT, Assumptions
+from kerbwatt.assumptions import DEFAULT, Assumptions, Charging
 from kerbwatt.codes import PLUGINS
 from kerbwatt.functions import formulas
 from kerbwatt.functions.numeric import double, whole
@@ -24,6 +24,8 @@ from kerbwatt.operators.vehicles import POWERTRAIN_COUNTS
 
 # The parts of the fleet that the forecast reports on, by column suffix, with each vehicle's weight in them.
 PARTS = {"_mud": "is_mud", "_pp": "p_public"}
+# All that this module reads of a vehicle.
+VEHICLE_FACTS = ("vehicle_id", *COHORT, "powertrain", "wh_per_km", "km", "electric_share", *PARTS.values())
 
 
 def with_usage(fleet: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
@@ -98,21 +100,27 @@ def project_cohorts(
     wh_per_km = formulas.local_wh_per_km(
         f"sum(sample_wh) {area}", f"sum(if(has_climate, sample_size, 0)) {area}", assumptions.usage
     )
-    local = derive(
-        with_climate(cohorts, climate, "annual_multiplier AS climate", "true AS has_climate"),
-        base_kwh_per_km=f"{wh_per_km} / 1000",
-    )
-    return project_shares(local, curve, population, years, assumptions, by).selectExpr(
+    placed = with_climate(cohorts, climate, "annual_multiplier AS climate", "true AS has_climate")
+    local = derive(placed, base_kwh_per_km=f"{wh_per_km} / 1000")
+    projected = project_shares(local, curve, population, years, assumptions, by).selectExpr(
         "* EXCEPT (bev_share, phev_share)",
         *(f"if(age IS NULL, NULL, {plugin}_share) AS {plugin}_share" for plugin in PLUGINS),
         *named(
             kwh_per_km=f"base_kwh_per_km * {formulas.efficiency_trend('model_year', assumptions)}",
             range_km=formulas.range_km("model_year", assumptions.charging),
             battery_kwh="range_km * kwh_per_km",
-            bev_session_kwh=f"{formulas.bev_session_km('range_km', assumptions.charging)} * kwh_per_km",
-            phev_session_kwh=f"{formulas.phev_session_km('range_km', assumptions.charging)} * kwh_per_km",
         ),
     )
+    return session_energy(projected, assumptions.charging)
+
+
+def session_energy(projected: DataFrame, charging: Charging = DEFAULT.charging) -> DataFrame:
+    """Add the kWh of one session of either kind of plug-in. The climate changes their number, not their size."""
+    return derive(
+        projected,
+        bev_session_kwh=f"{formulas.bev_session_km('range_km', charging)} * kwh_per_km",
+        phev_session_kwh=f"{formulas.phev_session_km('range_km', charging)} * kwh_per_km",
+    )
 
 
 def with_outlook(rows: DataFrame, outlook: DataFrame, *columns: str) -> DataFrame:

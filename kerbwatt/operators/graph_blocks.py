@@ -29,25 +29,31 @@ def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spread_distances(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
-    """Follow the block's arcs backwards from nodes of known distance, and return the nodes that got nearer."""
+    """Follow the block's arcs backwards from its seeds, and return the nodes that a new seed brings nearer."""
     arriving = defaultdict(list)
-    for tail, head, length in zip(*(arcs[column].to_pylist() for column in ("tail", "head", "length"))):
+    for tail, head, length in _rows(arcs, "tail", "head", "length"):
         arriving[head].append((tail, length))
-    known = dict(zip(seeds["node"].to_pylist(), seeds["distance"].to_pylist()))
-    improved = {}
-    queue = sorted((distance, node) for node, distance in known.items())
+    # At equal distances an old seed sorts first, so only real improvements are returned.
+    queue = sorted(_rows(seeds, "distance", "is_new", "node"))
+    settled, nearer = set(), {}
     while queue:
-        distance, node = heapq.heappop(queue)
-        if distance > known[node]:
+        distance, is_new, node = heapq.heappop(queue)
+        if node in settled:
             continue
+        settled.add(node)
+        if is_new:
+            nearer[node] = distance
         for tail, length in arriving[node]:
-            if tail not in known or distance + length < known[tail]:
-                known[tail] = improved[tail] = distance + length
-                heapq.heappush(queue, (distance + length, tail))
+            if tail not in settled:
+                heapq.heappush(queue, (distance + length, is_new, tail))
     return pa.table(
         {
-            "node": pa.array(list(improved), pa.int64()),
-            "distance": pa.array(list(improved.values()), pa.float64()),
-            "found_in": pa.array(seeds["block"][:1].to_pylist() * len(improved), pa.int32()),
+            "node": pa.array(list(nearer), pa.int64()),
+            "distance": pa.array(list(nearer.values()), pa.float64()),
+            "found_in": pa.repeat(seeds["block"][0], len(nearer)),
         }
     )
+
+
+def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[column].to_numpy().tolist() for column in columns))

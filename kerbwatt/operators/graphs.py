@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from kerbwatt.operators import graph_blocks
-from kerbwatt.operators.relational import derive, lookup, stack, summarize
+from kerbwatt.operators.relational import derive, lookup, rewrite, stack, summarize
 from kerbwatt.sources.store import materialize
 
 # About this many edges go to one task, also when they all meet in one node.
@@ -63,24 +63,37 @@ def distances_to(targets: DataFrame, arcs: DataFrame, locality: Sequence[str] =
     block border that a shortest path crosses, so ``locality`` should name columns that sort nearby arcs
     together. It affects only the speed.
     """
-    ranges = arcs.repartitionByRange(_block_count(arcs), *locality, "head", "tail")
+    blocks = _block_count(arcs)
+    ranges = arcs.repartitionByRange(blocks, *locality, "head", "tail")
     arcs = materialize(ranges.selectExpr("tail", "head", "length", "spark_partition_id() AS block"), "arcs")
-    # ``found_in`` is the block that has just improved a distance, and null once the news has been passed on.
-    known = targets.selectExpr("node", "0D AS distance", "-1 AS found_in").distinct()
-    while True:
-        news = lookup(arcs.selectExpr("head AS node", "block"), known.where("found_in IS NOT NULL"), ["node"], "inner")
-        seeds = materialize(news.where("block != found_in").drop("found_in").distinct(), "seeds")
-        if seeds.isEmpty():
-            return known.drop("found_in")
-        reached = (
-            arcs.join(seeds, "block", "semi")
-            .groupBy("block")
-            .cogroup(seeds.groupBy("block"))
-            .applyInArrow(graph_blocks.spread_distances, "node BIGINT, distance DOUBLE, found_in INT")
-        )
-        # Null sorts first, so a distance that is only equalled does not count as news.
-        best = summarize(stack([known.drop("found_in"), reached]), ["node"], best="min(struct(distance, found_in))")
-        known = materialize(best.selectExpr("node", "best.*"), "distances")
+    starts = targets.selectExpr("node", "0D AS distance")
+    heads = arcs.selectExpr("head AS node", "block").distinct()
+    # A seed is a distance that a block has been told of, at a node that its arcs lead to.
+    seeds = materialize(derive(heads.join(starts.distinct(), "node"), is_new="true"), "seeds")
+    found = [_spread(arcs, seeds)]
+    if blocks > 1:
+        tails = summarize(arcs, ["tail AS node"], first_block="min(block)", last_block="max(block)")
+        shared = heads.join(tails, "node").where("first_block != block OR last_block != block")
+        borders = materialize(shared.select(*heads.columns), "borders")
+        while not (seeds := _pass_on(found[-1], borders, seeds)).where("is_new").isEmpty():
+            found.append(_spread(arcs, seeds))
+    return summarize(stack([starts, *found]), ["node"], distance="min(distance)")
+
+
+def _spread(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Search the blocks that have a new seed, and store the distances that improve."""
+    active = seeds.where("is_new").select("block").distinct()
+    own_arcs, own_seeds = (rows.join(active, "block", "semi").groupBy("block") for rows in (arcs, seeds))
+    schema = "node BIGINT, distance DOUBLE, found_in INT"
+    return materialize(own_arcs.cogroup(own_seeds).applyInArrow(graph_blocks.spread_distances, schema), "distances")
+
+
+def _pass_on(found: DataFrame, borders: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Tell each block what its neighbours found at its borders. A distance that is only equalled is not new."""
+    offers = derive(found.join(borders, "node").where("found_in != block"), is_new="true")
+    told = stack([rewrite(seeds, is_new="false"), offers])
+    best = summarize(told, ["node", "block"], best="min(struct(distance, is_new))")
+    return materialize(best.selectExpr("node", "block", "best.*"), "seeds")
 
 
 def _block_count(edges: DataFrame) -> int:

@@ -6,12 +6,13 @@ under a higher ``record_id`` and wins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from kerbwatt.functions.instants import end_of_day, utc_hour
+from kerbwatt.functions.instants import end_of_day, utc_day, utc_year
+from kerbwatt.functions.numeric import each_of
 from kerbwatt.operators.relational import derive, over, summarize
 
 STATE = ("station_id", "area_id", "x_m", "y_m", "power_kw", "in_service")
@@ -62,21 +63,21 @@ def outlet_history(records: DataFrame) -> DataFrame:
     """One row for each period in which an outlet's state stayed the same; the last has no ``valid_to``.
 
     A faulty outlet can flood the feed, so its records are never sorted in one task. Periods are found
-    within each hour, and only the first and last of an hour meet those of the outlet's other hours.
+    within each day, and only the first and last of a day meet those of the outlet's other days.
     """
     states = summarize(
         records,
-        ["outlet_id", "updated_at", f"{utc_hour('updated_at')} AS hour"],
+        ["outlet_id", "updated_at", f"{utc_day('updated_at')} AS day"],
         state=f"max_by(struct({', '.join(STATE)}), record_id)",
     )
-    in_hour = over("outlet_id", "hour", order="updated_at")
-    changes = derive(states, previous=f"lag(state) {in_hour}").where("state IS DISTINCT FROM previous")
-    pieces = derive(changes, ends_at=f"lead(updated_at) {in_hour}")
+    in_day = over("outlet_id", "day", order="updated_at")
+    changes = derive(states, previous=f"lag(state) {in_day}").where("state IS DISTINCT FROM previous")
+    pieces = derive(changes, ends_at=f"lead(updated_at) {in_day}")
 
-    # The pieces at the edges of all hours share one lane. The others are finished and stay in their hour's.
+    # The pieces at the edges of all days share one lane. The others are finished and stay in their day's.
     in_lane = over("outlet_id", "lane", order="updated_at")
     linked = derive(
-        derive(pieces, lane="if(previous IS NULL OR ends_at IS NULL, NULL, hour)"),
+        derive(pieces, lane="if(previous IS NULL OR ends_at IS NULL, NULL, day)"),
         continues=f"previous IS NULL AND state <=> lag(state) {in_lane}",
         until=f"coalesce(ends_at, lead(updated_at) {in_lane})",
     )
@@ -87,3 +88,18 @@ def outlet_history(records: DataFrame) -> DataFrame:
         state="min_by(state, updated_at)",
     )
     return periods.selectExpr("outlet_id", "valid_from", "valid_to", "state.*")
+
+
+def supply_by_year(history: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Stations, outlets and power that were in service per area as each UTC year ended, from ``outlet_history``."""
+    yearly = derive(history.where(IS_OPEN), calendar_year=each_of(years))
+    at_year_end = yearly.where(
+        f"{utc_year('valid_from')} <= calendar_year AND (valid_to IS NULL OR {utc_year('valid_to')} > calendar_year)"
+    )
+    return summarize(
+        at_year_end,
+        ["area_id", "calendar_year"],
+        stations="count(DISTINCT station_id)",
+        outlets="count(*)",
+        total_kw="sum(power_kw)",
+    )

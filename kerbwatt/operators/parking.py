@@ -52,7 +52,8 @@ def parking_rate(profile: DataFrame, parking: Parking = DEFAULT.parking) -> Data
 def private_parking_supply(profile: DataFrame, parking: Parking = DEFAULT.parking) -> DataFrame:
     """Add the parking rate and the ``spaces`` that a property's residents can use."""
     usable = f"if({IS_MULTI_UNIT}, {double(parking.resident_share * parking.occupancy)}, 1)"
-    return derive(parking_rate(profile, parking), spaces=f"round(households * rate * {usable}, 9)")
+    spaces = f"households * rate * {usable} * {double(parking.spaces_percent / 100)}"
+    return derive(parking_rate(profile, parking), spaces=f"round({spaces}, 9)")
 
 
 def published_parking_rate(profile: DataFrame, parking: Parking = DEFAULT.parking) -> DataFrame:

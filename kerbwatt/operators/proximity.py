@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.functions.geometry import HAS_POSITION, POSITION, cell, distance, greatest_distance, least_distance
-from kerbwatt.functions.numeric import double, each_of
+from kerbwatt.functions.numeric import clamp, double, each_of
 from kerbwatt.operators.relational import derive, lookup, named, over, stack, summarize
 from kerbwatt.sources.store import materialize
 
@@ -28,8 +28,9 @@ LEVELS_PER_STEP = 3
 FINEST_LEVEL = -10
 # With more sites than this in one tile, the search descends.
 CROWDED_SITES = 512
-# A box with no more sites than this is not split further.
+# A tile and a box are not split further once the box has this few sites and they make this few pairs.
 LEAF_SITES = 64
+LEAF_PAIRS = 8192
 
 _SITE = ("site_x", "site_y")
 _GAP = distance(POSITION, _SITE)
@@ -194,7 +195,8 @@ def _descend(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> _Ca
         level -= LEVELS_PER_STEP
         levels.append(level)
         pairs = materialize(_judge(_split(undecided, points, sites, level), sites, nearest), "tile_pairs")
-        is_leaf = "true" if level <= FINEST_LEVEL else f"box_sites <= {LEAF_SITES}"
+        few_sites = f"box_sites <= {clamp(f'{LEAF_PAIRS} / tile_points', '1', str(LEAF_SITES))}"
+        is_leaf = "true" if level <= FINEST_LEVEL else few_sites
         if count:
             found.append(_offer(pairs.where("counts_whole"), sites, level, _SITE, "true"))
         found.append(_open(pairs.where(f"is_open AND {is_leaf}"), sites, level))
@@ -225,7 +227,7 @@ def _split(undecided: DataFrame, points: DataFrame, sites: Sites, level: int) ->
     )
     one_site = {"site_x": "min(x_m)", "site_y": "min_by(y_m, x_m)"}
     boxes = _outline(sites.rows, "box", sites.by, level, box_sites="count(*)", **one_site, **sites.totals)
-    tiles = _outline(points, "tile", sites.by, level)
+    tiles = _outline(points, "tile", sites.by, level, tile_points="count(*)")
     return parents.join(boxes, [*sites.by, *box]).join(tiles, [*sites.by, *tile])
 
 
@@ -244,6 +246,7 @@ def _judge(pairs: DataFrame, sites: Sites, nearest: bool) -> DataFrame:
         *tile,
         *_TILE[0],
         *_TILE[1],
+        "tile_points",
         "box_x",
         "box_y",
         "box_sites",

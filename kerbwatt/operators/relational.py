@@ -57,11 +57,13 @@ def lookup(
     Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits a hot key's
     partition over many tasks, but only when the join has a shuffle of its own on both sides and nothing
     downstream relies on its partitioning. A neighbouring aggregate or join on the same keys would
-    silently prevent that, so an extra join column makes this join's partitioning unlike any other.
+    silently prevent that, so a salt column makes this join's partitioning unlike any other.
 
-    Rows with a null key match nothing. They are salted with the ``spread_by`` column, if one is named.
+    The salt is 0 wherever there is a key, so the table is never copied. Rows with a null key match
+    nothing, and are scattered by the ``spread_by`` columns if any are named.
     """
-    route = f"hash({', '.join(keys)})"
+    # A literal 0 would be optimised out of the join's keys.
+    zero = f"pmod(hash({keys[-1]}), 1)"
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salted = f"if({has_null}, hash({spread_by}), {route})" if spread_by else route
-    return derive(rows, _route=salted).join(derive(table, _route=route), [*keys, "_route"], how).drop("_route")
+    salt = f"if({has_null}, hash({spread_by}), {zero})" if spread_by else zero
+    return derive(rows, _salt=salt).join(derive(table, _salt=zero), [*keys, "_salt"], how).drop("_salt")

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
-from kerbwatt.operators.quality import require_unique
 from kerbwatt.plans.model import DemandModel
-from kerbwatt.plans.stages import stage
 from kerbwatt.session import concurrently
 from kerbwatt.sources.csv_files import write_csv
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.schemas import LOOKUPS, REGISTERS, VEHICLES
-from kerbwatt.sources.store import TableStore, clustered
+from kerbwatt.sources.store import TableStore
 
 # Raise this when a stage's logic or columns change, so that tables of older runs are not resumed.
 MODEL_VERSION = 1
 
-FLEET_ORDER = ("owner_id", "benefit_user_id", "owner_org_id", "vehicle_id")
+# The stages that are stored for their readers' sake. The others are there to resume from.
+DELIVERED = ("matches", "household_fleet", "area_counts", "sales_curve", "parked", "forecast")
 EXPORT_NAME = "forecast.csv"
 
 
-def checked_and_ordered(fleet: DataFrame) -> DataFrame:
-    """The fleet in the order in which it is stored. Raises ``DataError`` if a vehicle occurs twice."""
-    require_unique(fleet, VEHICLES.key, "the household fleet")
-    return clustered(fleet, *FLEET_ORDER)
-
-
 class ForecastRun(DemandModel):
     """The model with its stages kept in an output folder, where a later run finds them.
 
     A stage is reused if the input files and the assumptions that it depends on are unchanged.
     """
 
-    KEEP = DemandModel.KEEP | {"household_fleet", "area_counts", "sales_curve", "parked", "forecast"}
+    KEEP = DemandModel.KEEP.union(DELIVERED)
     CARRY = DemandModel.CARRY.union(VEHICLES.columns)
 
     def __init__(self, inputs: Inputs, tables: TableStore, assumptions: Assumptions = DEFAULT) -> None:
@@ -49,17 +43,21 @@ class ForecastRun(DemandModel):
     def store(self, name: str, settings: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         return self.tables.resume(name, (MODEL_VERSION, self._files, settings), build)
 
-    @stage("draw")
-    def household_fleet(self) -> DataFrame:
-        """The fleet with every column of the vehicle register, for lookups by owner."""
-        return checked_and_ordered(self.fleet)
+    @property
+    def demand(self) -> DataFrame:
+        """The demand, once the fleet has passed its check. A bad fleet thus never replaces a forecast."""
+        self.with_trends("checked_fleet", "cohorts")
+        return super().demand
+
+    def export(self) -> DataFrame:
+        """Write the forecast of the known areas as sorted CSV files, and return those rows."""
+        rows = self.area_forecast.orderBy("area_id", "calendar_year")
+        write_csv(rows, (self.tables.folder / EXPORT_NAME).path)
+        return rows
 
 
 def run_forecast(inputs: Inputs, tables: TableStore, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Store every stage and the forecast, export it as CSV, and return the exported rows."""
     run = ForecastRun(inputs, tables, assumptions)
-    # The fleet's check is among these, so it has passed before the forecast is replaced.
-    run.with_trends("household_fleet", "area_counts", "cohorts")
-    exported = run.area_forecast.orderBy("area_id", "calendar_year")
-    write_csv(exported, (tables.folder / EXPORT_NAME).path)
+    exported, _ = concurrently(inputs.spark, operator.call, [run.export, lambda: run.together(*DELIVERED)])
     return exported

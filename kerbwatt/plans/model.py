@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
+from kerbwatt.functions.geometry import POSITION
 from kerbwatt.operators import (
     access,
     adoption,
@@ -22,6 +23,7 @@ from kerbwatt.operators import (
     outlets,
     parking,
     people,
+    quality,
     roads,
     vehicles,
 )
@@ -30,6 +32,7 @@ from kerbwatt.operators.relational import derive
 from kerbwatt.plans.stages import Stages, stage
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.schemas import VEHICLES
+from kerbwatt.sources.store import clustered
 
 # What the draw and the sales curve read of each vehicle.
 CORE_COLUMNS = ("vehicle_id", "owner_id", "status", "leased", "vehicle_class", "model_year")
@@ -37,9 +40,11 @@ CORE_COLUMNS = ("vehicle_id", "owner_id", "status", "leased", "vehicle_class", "
 USAGE_COLUMNS = ("first_registered", "distance_10km", "wh_per_km")
 DESCRIPTIVE_COLUMNS = tuple(name for name in VEHICLES.columns if name not in CORE_COLUMNS + USAGE_COLUMNS)
 # What a vehicle can carry of its driver's home, from the residence and the housing register.
-RESIDENCE_COLUMNS = ("area_id", "x_m", "y_m", "has_residence")
+RESIDENCE_COLUMNS = ("area_id", *POSITION, "has_residence")
 HOUSING_COLUMNS = ("property_id", "in_flat", "has_housing")
 
+FLEET_ORDER = ("owner_id", "benefit_user_id", "owner_org_id", "vehicle_id")
+
 
 class RegisterModel(Stages):
     """The linked registers, and what they say about the taste for plug-ins nationally and in each area.
@@ -170,6 +175,17 @@ class FleetModel(RegisterModel):
         """The vehicles that households use."""
         return fleet.household_fleet(self.register, self.matches, self._seeds)
 
+    @stage("draw")
+    def checked_fleet(self) -> DataFrame:
+        """The fleet, once it is known to hold no vehicle twice. Raises ``DataError`` otherwise."""
+        quality.require_unique(self.fleet, [*self._by, *VEHICLES.key], "the household fleet")
+        return self.fleet
+
+    @stage("draw")
+    def household_fleet(self) -> DataFrame:
+        """The checked fleet, arranged for storing in owner order."""
+        return clustered(self.checked_fleet, *FLEET_ORDER)
+
     @stage("draw")
     def area_counts(self) -> DataFrame:
         """The fleet counted by area, class and model year."""
@@ -252,8 +268,10 @@ class DemandModel(ParkingModel):
 
     @stage("draw", "parking", "usage")
     def driven(self) -> DataFrame:
-        """The parked fleet with each vehicle's annual distance."""
-        return demand.with_usage(self.parked, self.assumptions)
+        """What each vehicle brings to the demand, and its home's position if that is carried."""
+        position = [column for column in POSITION if column in self._home_columns]
+        used = demand.with_usage(self.parked, self.assumptions)
+        return used.selectExpr(*self._by, *demand.VEHICLE_FACTS, *position)
 
     @stage("draw", "parking", "usage")
     def cohorts(self) -> DataFrame:

@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.assumptions import PUBLISHED_PARKING, Assumptions
-from kerbwatt.operators.relational import stack
+from kerbwatt.codes import PLUGINS
+from kerbwatt.functions.text import municipality_of
+from kerbwatt.operators.demand import MEASURES
+from kerbwatt.operators.relational import stack, summarize
 from kerbwatt.plans.model import DemandModel
 from kerbwatt.session import concurrently
 from kerbwatt.sources.inputs import Inputs
+from kerbwatt.sources.store import materialize
 
 
-def compare_demand(inputs: Inputs, cases: Mapping[str | int, Assumptions], column: str) -> DataFrame:
-    """Unrounded demand per known area and year under each case, labelled in ``column``.
+def compare_demand(
+    inputs: Inputs, cases: Mapping[str | int, Assumptions], column: str, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Unrounded ``measures`` per known area and year under each case, labelled in ``column``.
 
     Cases share every stage that they agree on. One that changes neither the draw, the parking nor the
     usage never touches a vehicle again: it starts from the stored cohorts.
@@ -23,9 +29,21 @@ def compare_demand(inputs: Inputs, cases: Mapping[str | int, Assumptions], colum
     model = DemandModel(inputs, keep=["cohorts"])
 
     def run(label: str | int) -> DataFrame:
-        return model.under(cases[label]).demand.withColumn(column, F.lit(label))
+        demand = model.under(cases[label]).demand.where("area_id IS NOT NULL")
+        stored = materialize(demand.selectExpr("area_id", "calendar_year", *measures), "case")
+        return stored.select(F.lit(label).alias(column), "*")
 
-    return stack(concurrently(inputs.spark, run, cases)).where("area_id IS NOT NULL")
+    return stack(concurrently(inputs.spark, run, cases))
+
+
+def compare_municipalities(inputs: Inputs, cases: Mapping[str | int, Assumptions], column: str) -> DataFrame:
+    """Publicly parked plug-ins, their energy and their sessions per municipality and year under each case."""
+    measures = [f"{plugin}_{measure}" for measure in ("pp", "kwh_pp", "sessions") for plugin in PLUGINS]
+    return summarize(
+        compare_demand(inputs, cases, column, measures),
+        [column, f"{municipality_of()} AS municipality_id", "calendar_year"],
+        **{measure: f"sum({measure})" for measure in measures},
+    )
 
 
 def standard_scenarios(base: Assumptions) -> dict[str, Assumptions]:

@@ -49,6 +49,14 @@ def adoption_forecast(spark: SparkSession, input_dir: str, assumptions: Assumpti
     return FleetModel(Inputs(spark, input_dir), assumptions).adoption_forecast
 
 
+def adoption_backtest(
+    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, hidden_years: int = 2
+) -> DataFrame:
+    """Whether local ratios beat the national mix at predicting the newest model years, which are hidden from them."""
+    counts = FleetModel(Inputs(spark, input_dir), assumptions, keep=["area_counts"]).area_counts
+    return adoption.adoption_backtest(counts, assumptions.snapshot_year - hidden_years)
+
+
 def forecast_share_audit(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Forecast cohorts whose shares are negative or sum above one, counted per municipality and year."""
     return quality.share_audit(adoption_forecast(spark, input_dir, assumptions))

@@ -1,6 +1,7 @@
 -- uses: benefit_quotas
 WITH drawn AS (
-    SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY md5('$seed:person:' || person_id), person_id) AS draw_rank
+    SELECT *,
+        row_number() OVER (PARTITION BY area_id ORDER BY md5('$seed:person:' || person_id), person_id) AS draw_rank
     FROM income JOIN residence USING (person_id) JOIN benefit_quotas USING (area_id)
     WHERE car_benefit > 0
 ), assigned AS (

@@ -32,6 +32,12 @@ def outlet_history(spark: SparkSession, input_dir: str, output_dir: str | None =
     return TableStore(spark, output_dir).replace("outlet_history", history)
 
 
+def supply_by_year(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
+    """How each area's public charging has been built out: what was in service at the end of every past year."""
+    history = outlets.outlet_history(Inputs(spark, input_dir)["outlet_records"])
+    return outlets.supply_by_year(history, range(FIRST_FEED_YEAR, assumptions.chargers.snapshot_date.year))
+
+
 def charger_walk_coverage(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Whether each resident lives within a five-minute walk of a public station, and of how many."""
     sites = access.station_sites(station_summary(spark, input_dir, assumptions), assumptions.chargers.walk_m)
@@ -50,7 +56,9 @@ def charger_walk_zones(spark: SparkSession, input_dir: str, assumptions: Assumpt
     return access.walk_zones(station_summary(spark, input_dir, assumptions), assumptions.chargers.walk_m)
 
 
-def charger_siting(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, picks: int = 5) -> DataFrame:
+def charger_siting(
+    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, picks: int = 5
+) -> DataFrame:
     """New sites per municipality that bring the most uncovered residents of flats within walking distance."""
     inputs, walk_m = Inputs(spark, input_dir), assumptions.chargers.walk_m
     flats = people.describe_dwellings(inputs["housing"]).where("in_flat").select("person_id").distinct()

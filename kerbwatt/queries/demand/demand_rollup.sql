@@ -1,6 +1,7 @@
 -- uses: charging_demand_forecast
 WITH placed AS (
-    SELECT f.*, unnest(['municipality', 'county', 'country']) AS geo_level, unnest([area_id[:4], county, NULL]) AS geo_id
+    SELECT f.*, unnest(['municipality', 'county', 'country']) AS geo_level,
+        unnest([area_id[:4], county, NULL]) AS geo_id
     FROM charging_demand_forecast f LEFT JOIN municipalities ON municipality_id = area_id[:4]
 )
 SELECT geo_level, geo_id, calendar_year, count(*) AS areas,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.operators import fleet, people, vehicles
-from kerbwatt.plans.forecast import checked_and_ordered
 from kerbwatt.plans.model import FleetModel, RegisterModel
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.schemas import VEHICLES
@@ -51,7 +50,8 @@ def household_fleet(
 ) -> DataFrame:
     """Store the private vehicles and matched benefit cars with all their columns; return who drives each."""
     model = FleetModel(Inputs(spark, input_dir), assumptions, carry=VEHICLES.columns, keep=["matches"])
-    return TableStore(spark, output_dir).replace("household_fleet", checked_and_ordered(model.fleet)).selectExpr(
+    stored = TableStore(spark, output_dir).replace("household_fleet", model.household_fleet)
+    return stored.selectExpr(
         "vehicle_id",
         "owner_id",
         "owner_org_id",

@@ -7,21 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
-from kerbwatt.codes import PLUGINS
-from kerbwatt.functions.text import municipality_of
-from kerbwatt.operators.relational import summarize
+from kerbwatt.operators.relational import named, summarize
 from kerbwatt.operators.reports import PUBLIC_KWH
 from kerbwatt.plans.model import DemandModel
-from kerbwatt.plans.scenarios import compare_demand, standard_scenarios, with_later_sales
+from kerbwatt.plans.scenarios import compare_demand, compare_municipalities, standard_scenarios, with_later_sales
 from kerbwatt.sources.inputs import Inputs
 
 
 def demand_scenarios(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Public charging demand under the given assumptions and under four alternatives, one change at a time."""
-    compared = compare_demand(Inputs(spark, input_dir), standard_scenarios(assumptions), "scenario")
-    return compared.selectExpr(
-        "scenario", "area_id", "calendar_year", f"{PUBLIC_KWH} AS kwh_pp", "bev_sessions + phev_sessions AS sessions"
-    )
+    measures = named(kwh_pp=PUBLIC_KWH, sessions="bev_sessions + phev_sessions")
+    return compare_demand(Inputs(spark, input_dir), standard_scenarios(assumptions), "scenario", measures)
 
 
 def sales_curve_sensitivity(
@@ -29,12 +25,15 @@ def sales_curve_sensitivity(
 ) -> DataFrame:
     """Municipal public charging demand if new sales go electric some years earlier or later than assumed."""
     cases = {shift: with_later_sales(assumptions, shift) for shift in shifts}
-    measures = [f"{plugin}_{measure}" for measure in ("pp", "kwh_pp", "sessions") for plugin in PLUGINS]
-    return summarize(
-        compare_demand(Inputs(spark, input_dir), cases, "shift_years"),
-        ["shift_years", f"{municipality_of()} AS municipality_id", "calendar_year"],
-        **{measure: f"sum({measure})" for measure in measures},
-    )
+    return compare_municipalities(Inputs(spark, input_dir), cases, "shift_years")
+
+
+def parking_sensitivity(
+    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, percents: Sequence[int] = (80, 100, 120)
+) -> DataFrame:
+    """Municipal public charging demand if properties have fewer or more private spaces than estimated."""
+    cases = {percent: assumptions.changed(parking={"spaces_percent": percent}) for percent in percents}
+    return compare_municipalities(Inputs(spark, input_dir), cases, "spaces_percent")
 
 
 def benefit_draw_spread(

@@ -16,6 +16,7 @@ SETTINGS = {
     "sales_shift": "0",
     "phev_fill": "0.18",
     "spaces_from": "private_parking_supply",
+    "spaces_factor": "1",
     "clamp_shares": "false",
     "grow_sessions": "false",
 }

@@ -46,7 +46,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**DIALECT, lineSep="\n").csv(path, mode="overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A CSV file, or a folder of them, under the table's own names and types.
 
     It is read through at once, so that a wrong header or an unreadable line raises ``DataError`` here.
@@ -55,8 +55,7 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n")
     reader = spark.read.schema(headed).options(
         **DIALECT,
         multiLine=True,
-        # Stated, because a detected line end would be rewritten inside quoted text too.
-        lineSep=line_end,
+        lineSep=_line_end(spark, path),
         # Spark reads "" as null unless the null marker is something else; no text will equal this one.
         nullValue=uuid.uuid4().hex,
         enforceSchema=False,
@@ -76,6 +75,14 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_end: str = "\n")
     return rows
 
 
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header line ends. Spark's own detection would rewrite carriage returns inside quoted text."""
+    header = spark.read.text(path, lineSep="\n").first()
+    if header is None:
+        raise DataError(f"{path} has no header line")
+    return "\r\n" if header.value.endswith("\r") else "\n"
+
+
 def export_lookups(inputs: Inputs, csv_dir: str | os.PathLike) -> None:
     """Write the four lookups as ``<name>.csv``, in the form that ``import_lookups`` reads."""
 
@@ -85,7 +92,7 @@ def export_lookups(inputs: Inputs, csv_dir: str | os.PathLike) -> None:
     concurrently(inputs.spark, export, LOOKUPS)
 
 
-def import_lookups(csv_dir: str | os.PathLike, store: TableStore, line_end: str = "\n") -> DataFrame:
+def import_lookups(csv_dir: str | os.PathLike, store: TableStore) -> DataFrame:
     """Replace the four stored lookups from ``<name>.csv``, and return their rows stacked for review.
 
     Every file is read to its end before any table is replaced, so a bad file changes nothing.
@@ -93,7 +100,7 @@ def import_lookups(csv_dir: str | os.PathLike, store: TableStore, line_end: str
     spark = store.spark
 
     def read(table: Table) -> DataFrame:
-        return read_csv(spark, f"{csv_dir}/{table.name}.csv", table, line_end)
+        return read_csv(spark, f"{csv_dir}/{table.name}.csv", table)
 
     files = dict(zip(LOOKUPS, concurrently(spark, read, LOOKUPS)))
 

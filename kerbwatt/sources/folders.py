@@ -84,6 +84,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{roots[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Free the scratch space that this session has made so far, as a long session may want to.
+
+    DataFrames that earlier queries returned may read from it, and stop working.
+    """
+    with _scratch_lock:
+        for root in _scratch_roots.pop(spark, {}).values():
+            Folder(spark, root).remove()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():

@@ -42,7 +42,10 @@ class Deliveries:
             session.conf.set(name, value)
         reader = session.readStream.schema(table.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark would pass over a late file that is dated a week before the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(os.fspath(self.folder))
+        rows = reader.option("maxFileAge", "36500d").parquet(os.fspath(self.folder))
+        # A file of another table would be read as nulls, and spoil the totals for good.
+        has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
+        return rows.where(f"if({has_key}, true, raise_error('a delivered row lacks the key of {table.name}'))")
 
     def so_far(self, table: Table) -> DataFrame:
         """The files that have arrived until now."""
@@ -59,14 +62,14 @@ def store_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
 
 
 def catch_up(
-    spark: SparkSession, updates: DataFrame, key: Sequence[str], output_dir: str | os.PathLike | None = None
+    spark: SparkSession, name: str, updates: DataFrame, key: Sequence[str], output_dir: str | os.PathLike | None = None
 ) -> DataFrame:
     """Run a streaming aggregate over everything that has arrived since the last run; return the stored table.
 
     Each batch yields the new totals of the keys that it touched. The table and the stream's checkpoint
-    lie side by side in ``output_dir`` and must be kept or moved together.
+    lie side by side in ``<output_dir>/<name>`` and must be kept or moved together.
     """
-    folder = Folder(spark, output_dir or scratch_folder(spark, "stream"))
+    folder = Folder(spark, output_dir or scratch_folder(spark, "stream")) / name
     table, checkpoint = KeyedTable(spark, (folder / "table").path, key), folder / "checkpoint"
     if table.last_version() >= 0 and not checkpoint.exists():
         raise FileNotFoundError(f"{checkpoint.path} is gone, so the table cannot be continued")

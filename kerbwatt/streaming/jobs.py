@@ -1,7 +1,8 @@
 """The streaming jobs. Each catches up with its deliveries, stops, and returns its stored table.
 
 Run a job again with the same ``output_dir``, on a schedule or after a failure, and it goes on where it
-left off. Repeated rows count once however far apart they arrive, and no row is dropped as late.
+left off. Repeated rows count once however far apart they arrive, and no row is dropped as late. The road
+network and its assumptions must stay the same from run to run.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ def current_outlets(deliveries: Deliveries, output_dir: str | os.PathLike | None
     Withdrawn outlets stay in the state and in the table, so that a late, older record cannot revive them.
     """
     newest = latest_records(deliveries.stream(OUTLET_RECORDS), ["record_id", *STATE, "updated_at", "remarks"])
-    return catch_up(deliveries.spark, newest, ["outlet_id"], output_dir).where(IS_OPEN).drop("in_service")
+    stored = catch_up(deliveries.spark, "outlets", newest, ["outlet_id"], output_dir)
+    return stored.where(IS_OPEN).drop("in_service")
 
 
 def monthly_registrations(deliveries: Deliveries, output_dir: str | os.PathLike | None = None) -> DataFrame:
@@ -40,7 +42,8 @@ def monthly_registrations(deliveries: Deliveries, output_dir: str | os.PathLike
         "vehicle_id", "municipality_id", "trunc(first_registered, 'month') AS registered_month", "powertrain"
     )
     counts = count_powertrains(vehicles.dropDuplicates(list(VEHICLES.key)), key)
-    return catch_up(deliveries.spark, derive(counts, plugin_share="(n_bev + n_phev) / n"), key, output_dir)
+    months = derive(counts, plugin_share="(n_bev + n_phev) / n")
+    return catch_up(deliveries.spark, "registrations", months, key, output_dir)
 
 
 def grid_traffic(
@@ -53,7 +56,8 @@ def grid_traffic(
     key = ["cell_x", "cell_y", "is_mud"]
     driven = _driven_on(deliveries, measured_links(road_network(road_links, roads))).where(HAS_HOME)
     steps = _once(driven, *named(**home_cell("home_x_m", "home_y_m", roads)), "is_mud", "km", "is_electric")
-    return catch_up(deliveries.spark, summarize(steps, key, passages="count(*)", **DISTANCES), key, output_dir)
+    cells = summarize(steps, key, passages="count(*)", **DISTANCES)
+    return catch_up(deliveries.spark, "grid_traffic", cells, key, output_dir)
 
 
 def electric_road_load(
@@ -67,7 +71,7 @@ def electric_road_load(
     driven = _driven_on(deliveries, measured_links(road_network(road_links, roads)).where("is_electric = 1"))
     steps = _once(driven, "link_id", f"{utc_hour('entered_at')} AS hour_start", "is_mud", "km")
     hours = summarize(steps, key, **PASSAGES, vehicle_km="count(*) * max(km)")
-    return catch_up(deliveries.spark, hours, key, output_dir)
+    return catch_up(deliveries.spark, "road_load", hours, key, output_dir)
 
 
 def _once(traversals: DataFrame, *columns: str) -> DataFrame:

@@ -45,7 +45,12 @@ def test_missing_input_is_reported_in_a_line(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["query", "nonsense", "in", "out"], ["stream", "road-load", "in", "out"], ["forecast", "in", "out", "--assumptions", "?"]],
+    [
+        [],
+        ["query", "nonsense", "in", "out"],
+        ["stream", "road-load", "in", "out"],
+        ["forecast", "in", "out", "--assumptions", "missing.json"],
+    ],
 )
 def test_wrong_usage_is_refused(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -10,7 +10,7 @@ import pytest
 from kerbwatt import DataError
 from kerbwatt.assumptions import DEFAULT
 from kerbwatt.operators import demand
-from kerbwatt.plans.forecast import FLEET_ORDER
+from kerbwatt.plans.model import FLEET_ORDER
 from kerbwatt.plans.views import publish_stage_views
 from kerbwatt.queries.benefit import match_benefit_cars
 from kerbwatt.queries.demand import charging_demand_forecast

@@ -156,9 +156,14 @@ def test_the_charger_effect_is_recovered_although_chargers_go_where_plugins_are(
             "is_plugin": dice.binomial(1, trend + true_effect * (registered > opened) * parks_in_public),
         }
     )
-    rows = frame(spark, "parking STRING, area_id INT, registered INT, opened INT, is_plugin INT", cars.to_dict("records"))
-    found = {(row.parking, row.period): row for row in charger_effect.estimate_effect(rows).collect()}
-    truths = {("public", "all_years_after"): true_effect, ("public", "year_before"): 0, ("private", "all_years_after"): 0}
+    ddl = "parking STRING, area_id INT, registered INT, opened INT, is_plugin INT"
+    estimates = charger_effect.estimate_effect(frame(spark, ddl, cars.to_dict("records")))
+    found = {(row.parking, row.period): row for row in estimates.collect()}
+    truths = {
+        ("public", "all_years_after"): true_effect,
+        ("public", "year_before"): 0,
+        ("private", "all_years_after"): 0,
+    }
     for key, truth in truths.items():
         assert 0.003 < found[key].std_error < 0.02
         assert abs(found[key].effect - truth) < 3 * found[key].std_error

@@ -20,7 +20,8 @@ REGISTERS = {
     "housing": [(1, 5, None, "Småhus\t ", 1970)],
 }
 # Made-up names that stress CSV quoting.
-AWKWARD_TEXTS = (None, "", " ", '"', '""', 'a "b", c', "x\ny", "x\r\ny\r", "\\", 'a\\"', "\\N", "#1", "null", " Å⚡😀\t")
+QUOTED_TEXTS = ('"', '""', 'a "b", c', 'a\\"')
+AWKWARD_TEXTS = (None, "", " ", *QUOTED_TEXTS, "x\ny", "x\r\ny\r", "\\", "\\N", "#1", "null", " Å⚡😀\t")
 
 
 def test_registers_are_stored_clean_and_a_second_run_changes_nothing(spark, tmp_path):
@@ -104,6 +105,7 @@ def test_lookups_survive_csv_to_the_last_character(spark, tmp_path):
 @pytest.mark.parametrize(
     "text",
     [
+        "",
         "municipality_id,year,population\n0100,2022,5\n",
         "municipality_id,population,År\n0100,5,2022\n",
         "municipality_id,År,population\n0100,2022\n",
@@ -119,6 +121,6 @@ def test_a_wrong_header_or_an_unreadable_line_fails(spark, tmp_path, text):
 
 
 def test_a_spreadsheet_export_is_read_with_its_own_line_end(spark, tmp_path):
-    text = '﻿municipality_id,municipality_name,Län\r\n0100,"two\nlines",Norr\r\n'
+    text = '\ufeffmunicipality_id,municipality_name,Län\r\n0100,"two\nlines",Norr\r\n'
     (tmp_path / "names.csv").write_bytes(text.encode())
-    assert tuples(read_csv(spark, str(tmp_path), MUNICIPALITIES, "\r\n")) == [("0100", "two\nlines", "Norr")]
+    assert tuples(read_csv(spark, str(tmp_path), MUNICIPALITIES)) == [("0100", "two\nlines", "Norr")]

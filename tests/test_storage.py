@@ -24,6 +24,14 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_clearing_scratch_space_spares_other_sessions(spark):
+    session = spark.newSession()
+    others, own = (materialize(owner.range(3), "numbers").inputFiles()[0] for owner in (spark, session))
+    folders.clear_scratch(session)
+    assert [folders.Folder(spark, path).exists() for path in (others, own)] == [True, False]
+    assert materialize(session.range(3), "numbers").count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

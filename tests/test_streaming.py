@@ -39,7 +39,8 @@ def at(hour, minute=0):
 
 
 def record(record_id, outlet, hour, in_service=1, kw=22):
-    return {"record_id": record_id, "outlet_id": outlet, "updated_at": at(hour), "in_service": in_service, "power_kw": kw}
+    state = {"in_service": in_service, "power_kw": kw}
+    return {"record_id": record_id, "outlet_id": outlet, "updated_at": at(hour), **state}
 
 
 def test_older_records_neither_overwrite_nor_revive_an_outlet(inbox, tmp_path):
@@ -99,5 +100,12 @@ def test_a_batch_writes_only_the_cells_that_it_changes(inbox, links, tmp_path):
     busy = [(agent, 1, 2, at(8), -0.5, 999, 1) for agent in range(300)]
     deliver(inbox, TRAVERSALS, [*busy, (500, 1, 1, at(8), 1000, 0, None), (501, 1, 1, at(8), None, 0, 1)], day=1)
     deliver(inbox, TRAVERSALS, [*busy, (500, 2, 2, at(1), 1000, 0, None)], day=2)
-    assert tuples(jobs.grid_traffic(inbox, links, tmp_path / "out")) == [(-1, 0, 1, 300, 150, 0), (1, 0, None, 2, 2.5, 2)]
-    assert pq.read_table(tmp_path / "out" / "table" / "version=1").num_rows == 1
+    cells = jobs.grid_traffic(inbox, links, tmp_path / "out")
+    assert tuples(cells) == [(-1, 0, 1, 300, 150, 0), (1, 0, None, 2, 2.5, 2)]
+    assert pq.read_table(tmp_path / "out" / "grid_traffic" / "table" / "version=1").num_rows == 1
+
+
+def test_a_file_of_another_table_stops_the_stream(inbox, tmp_path):
+    deliver(inbox, OUTLET_RECORDS, [record(1, 1, 5)], day=1)
+    with pytest.raises(StreamingQueryException, match="lacks the key of vehicles"):
+        jobs.monthly_registrations(inbox, tmp_path / "out")

@@ -14,7 +14,9 @@ from kerbwatt.operators.relational import derive
 from kerbwatt.sources import schemas
 from tests.support import frame, tuples
 
-PROFILE = "area_id STRING, property_id BIGINT, households BIGINT, build_year INT, building_class STRING, pop_density DOUBLE"
+PROFILE = (
+    "area_id STRING, property_id BIGINT, households BIGINT, build_year INT, building_class STRING, pop_density DOUBLE"
+)
 COUNTS = "area_id STRING, vehicle_class STRING, model_year INT, n BIGINT, n_bev BIGINT, n_phev BIGINT"
 CURVE = "model_year INT, bev_share DOUBLE, phev_share DOUBLE"
 INDEX = "municipality_id STRING, calendar_year INT, pop_index DOUBLE"
