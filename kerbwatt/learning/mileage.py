@@ -14,6 +14,7 @@ from kerbwatt.codes import IS_COMPANY_OWNED, IS_LEASED
 from kerbwatt.functions.formulas import annual_km
 from kerbwatt.functions.numeric import clamp
 from kerbwatt.learning.validation import HELD_OUT, report
+from kerbwatt.operators.joins import join_small
 from kerbwatt.operators.relational import derive, named, over, summarize
 from kerbwatt.sources.store import TableStore, materialize
 
@@ -76,7 +77,7 @@ def predict(model: DataFrame, rows: DataFrame) -> DataFrame:
     for depth in range(len(TRAITS) + 1):
         group = f"group_{depth}"
         level = model.selectExpr(*(f"{column} AS {column}_{depth}" for column in model.columns))
-        rows = derive(rows, **{group: f"slice(traits, 1, {depth})"}).join(level, group, "left")
+        rows = join_small(derive(rows, **{group: f"slice(traits, 1, {depth})"}), level, [group])
         if depth:
             own, weight = f"coalesce(readings_{depth} * log_median_{depth}, 0)", f"coalesce(readings_{depth}, 0)"
             estimate = f"({own} + {PRIOR_READINGS} * {estimate}) / ({weight} + {PRIOR_READINGS})"

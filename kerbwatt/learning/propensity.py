@@ -11,8 +11,9 @@ from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.codes import IS_PLUGIN
 from kerbwatt.functions.numeric import clamp
 from kerbwatt.learning.validation import HELD_OUT, report
+from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.people import dwellings
-from kerbwatt.operators.relational import lookup, named
+from kerbwatt.operators.relational import named
 from kerbwatt.operators.vehicles import with_owner
 from kerbwatt.sources.store import TableStore, materialize
 

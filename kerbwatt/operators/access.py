@@ -10,8 +10,9 @@ from kerbwatt.functions.geometry import HAS_POSITION, POSITION, cell, distance
 from kerbwatt.functions.numeric import double, each_of
 from kerbwatt.functions.text import municipality_of
 from kerbwatt.operators.graphs import connected_components
+from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.proximity import Sites, nearest_site, prepare_sites, within_reach
-from kerbwatt.operators.relational import derive, lookup, stack, summarize
+from kerbwatt.operators.relational import derive, stack, summarize
 from kerbwatt.sources.store import materialize
 
 # A grid cell's id is its column times this, plus its row.

@@ -16,6 +16,7 @@ from kerbwatt.functions.formulas import s_curve
 from kerbwatt.functions.numeric import clamp, double, each_of
 from kerbwatt.functions.text import municipality_of
 from kerbwatt.operators.fleet import with_age_share
+from kerbwatt.operators.joins import join_small
 from kerbwatt.operators.relational import derive, named, over, summarize
 from kerbwatt.operators.vehicles import POWERTRAIN_SHARES, standardized
 
@@ -63,7 +64,8 @@ def cohort_share_grid(curve: DataFrame, assumptions: Assumptions = DEFAULT) -> D
 
 def local_calibration(counts: DataFrame, curve: DataFrame) -> DataFrame:
     """Each area's plug-ins per class, relative to what the sales curve predicts for its model years."""
-    return summarize(counts.join(curve, "model_year"), ["area_id", "vehicle_class"], **standardized())
+    dated = join_small(counts, curve, ["model_year"], "inner")
+    return summarize(dated, ["area_id", "vehicle_class"], **standardized())
 
 
 def project_shares(
@@ -81,7 +83,7 @@ def project_shares(
     population is unknown. Calibration is a window over an area's few cohorts, so rows that are
     partitioned by area stay where they are from here to the final sums.
     """
-    today = cohorts.join(curve.selectExpr("model_year", *POWERTRAIN_SHARES), "model_year", "left")
+    today = join_small(cohorts, curve.selectExpr("model_year", *POWERTRAIN_SHARES), ["model_year"])
     local = standardized(over(*by, "area_id", "vehicle_class"))
     calibrated = today.selectExpr(
         "* EXCEPT (model_year, bev_share, phev_share)",
@@ -94,13 +96,9 @@ def project_shares(
     )
     national = curve.selectExpr("model_year", *(f"{plugin}_share AS {plugin}_national" for plugin in PLUGINS))
     growth = population.selectExpr("municipality_id", "calendar_year", "pop_index", "true AS has_population")
-    yearly = (
-        derive(derive(calibrated, calendar_year=each_of(years)), model_year="calendar_year - age")
-        .join(national, "model_year", "left")
-        .join(growth, ["municipality_id", "calendar_year"], "left")
-    )
+    yearly = derive(derive(calibrated, calendar_year=each_of(years)), model_year="calendar_year - age")
     return derive(
-        yearly,
+        join_small(join_small(yearly, national, ["model_year"]), growth, ["municipality_id", "calendar_year"]),
         is_forecast="has_population IS TRUE AND vehicle_class IS NOT NULL AND bev_ratio IS NOT NULL",
         **_scaled_shares(assumptions),
         **{f"{plugin}_share": f"if(is_forecast, least(1, {plugin}_scaled), NULL)" for plugin in PLUGINS},

@@ -17,8 +17,9 @@ from kerbwatt.assumptions import DEFAULT, Draw
 from kerbwatt.codes import IS_ACTIVE, IS_CAR, IS_COMPANY_OWNED, IS_PLUGIN
 from kerbwatt.functions.numeric import each_of
 from kerbwatt.functions.text import municipality_of
+from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.ranking import rank_at_random, rank_in_order
-from kerbwatt.operators.relational import derive, lookup, named, summarize, with_totals
+from kerbwatt.operators.relational import derive, named, summarize, with_totals
 
 STRATA = ("bev", "phev", "other")
 

@@ -19,7 +19,8 @@ from kerbwatt.functions.numeric import double, whole
 from kerbwatt.operators.adoption import project_shares
 from kerbwatt.operators.energy import is_in_consumption_sample, with_climate
 from kerbwatt.operators.fleet import COHORT
-from kerbwatt.operators.relational import derive, lookup, named, over, summarize
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, named, over, summarize
 from kerbwatt.operators.vehicles import POWERTRAIN_COUNTS
 
 # The parts of the fleet that the forecast reports on, by column suffix, with each vehicle's weight in them.

@@ -8,6 +8,7 @@ from kerbwatt.assumptions import DEFAULT, Assumptions, Climate, Usage
 from kerbwatt.codes import IS_BEV, IS_CAR
 from kerbwatt.functions.formulas import climate_multiplier, local_wh_per_km
 from kerbwatt.functions.text import municipality_of, plain_number
+from kerbwatt.operators.joins import join_small
 from kerbwatt.operators.relational import derive, named, summarize
 from kerbwatt.operators.vehicles import distinct_vehicles
 
@@ -36,7 +37,7 @@ def climate_multipliers(
 def with_climate(rows: DataFrame, climate: DataFrame, *columns: str, how: str = "left") -> DataFrame:
     """Add columns or expressions of ``climate_multipliers`` for the municipality of each ``area_id``."""
     local = climate.selectExpr("municipality_id AS _home", *columns)
-    return derive(rows, _home=municipality_of()).join(local, "_home", how).drop("_home")
+    return join_small(derive(rows, _home=municipality_of()), local, ["_home"], how).drop("_home")
 
 
 def is_in_consumption_sample(usage: Usage) -> str:

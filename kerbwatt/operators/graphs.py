@@ -15,7 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from kerbwatt.operators import graph_blocks
-from kerbwatt.operators.relational import derive, lookup, rewrite, stack, summarize
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, rewrite, stack, summarize
 from kerbwatt.sources.store import materialize
 
 # About this many edges go to one task, also when they all meet in one node.

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, PUBLISHED_PARKING, Parking
 from kerbwatt.functions.numeric import band_from, band_up_to, clamp, double
-from kerbwatt.operators.relational import derive, lookup, summarize
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, summarize
 
 PROPERTY = ("area_id", "property_id")
 HAS_PROPERTY = "area_id IS NOT NULL AND property_id IS NOT NULL"

@@ -1,71 +1,28 @@
 """Exact distance searches between many points and many sites, both with ``x_m`` and ``y_m``.
 
-Each point is compared only with the candidates of its square tile, found by an equi-join. At ordinary
-densities the candidates are simply the sites around the tile. Where sites crowd together, or where the
-search has no radius, that would approach comparing everything with everything. The search then descends
-through ever smaller tiles of points and boxes of sites, and decides as much as it can per box: one that
-is wholly out of reach is dropped, one that is wholly in reach counts as a single site, and one that cannot
-hold the nearest site is not opened.
+Each point is compared only with the candidates of its square tile, which an equi-join brings to it. At
+ordinary densities those are simply the sites around the tile. Where sites crowd together, or where the
+search has no radius, ``tiles.Descent`` narrows them down first.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatt.functions.geometry import HAS_POSITION, POSITION, cell, distance, greatest_distance, least_distance
-from kerbwatt.functions.numeric import clamp, double, each_of
-from kerbwatt.operators.relational import derive, lookup, named, over, stack, summarize
+from kerbwatt.functions.geometry import HAS_POSITION, POSITION, distance
+from kerbwatt.functions.numeric import each_of
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, summarize
+from kerbwatt.operators.tiles import SITE, Candidates, Sites, find_candidates, level_above, square_of
 from kerbwatt.sources.store import materialize
 
-# A tile of level k is 2**k metres wide, which keeps tiles exactly nested. A step splits it 8 by 8.
-LEVELS_PER_STEP = 3
-FINEST_LEVEL = -10
 # With more sites than this in one tile, the search descends.
 CROWDED_SITES = 512
-# A tile and a box are not split further once the box has this few sites and they make this few pairs.
-LEAF_SITES = 64
-LEAF_PAIRS = 8192
 
-_SITE = ("site_x", "site_y")
-_GAP = distance(POSITION, _SITE)
-_TILE = (("tile_x0", "tile_y0"), ("tile_x1", "tile_y1"))
-_BOX = (("box_x0", "box_y0"), ("box_x1", "box_y1"))
-
-
-@dataclass(frozen=True)
-class Sites:
-    """Sites that are ready to be searched; see ``prepare_sites``."""
-
-    rows: DataFrame
-    radius_m: float | None
-    by: tuple[str, ...]
-    merge: Mapping[str, str]
-    needs_descent: bool
-
-    def subset(self, rows: DataFrame) -> Sites:
-        """The same search over some of the rows, which cannot be more crowded than all of them."""
-        return replace(self, rows=rows)
-
-    @property
-    def totals(self) -> dict[str, str]:
-        """The aggregates that merge the values of several sites."""
-        return {column: f"{function}({column})" for column, function in self.merge.items()}
-
-
-class _Candidates(NamedTuple):
-    """The sites that the points of each tile are compared with, and the levels of those tiles.
-
-    A candidate has each value twice: under its name if it is to be counted, and always as ``own_<name>``.
-    """
-
-    rows: DataFrame
-    levels: list[int]
+_GAP = distance(POSITION, SITE)
 
 
 def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (), **merge: str) -> Sites:
@@ -74,15 +31,15 @@ def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (
     ``merge`` names the value columns and the aggregate (``sum``, ``min`` or ``max``) that combines them.
     A point only meets sites with its own values of the ``by`` columns. Rows without a position are ignored.
     """
-    if radius_m is not None and radius_m <= 0:
-        raise ValueError("radius_m must be positive")
-    sites = Sites(rows, radius_m, tuple(by), merge, needs_descent=True)
-    positions = summarize(rows.where(HAS_POSITION), [*by, *POSITION], _rows="count(*)", **sites.totals)
-    stored = materialize(positions.drop("_rows"), "sites")
-    if radius_m is None:
-        return sites.subset(stored)
-    tiles = summarize(stored, [*by, *_indices("tile", _level_above(radius_m))], sites="count(*)")
-    return replace(sites, rows=stored, needs_descent=not tiles.where(f"sites > {CROWDED_SITES}").isEmpty())
+    totals = {column: f"{function}({column})" for column, function in merge.items()}
+    placed = rows.where(HAS_POSITION).selectExpr(*by, *POSITION, *merge)
+    stored = materialize(summarize(placed, [*by, *POSITION], **totals) if totals else placed.distinct(), "sites")
+    return Sites(stored, radius_m, tuple(by), totals, radius_m is None or _is_crowded(stored, radius_m, by))
+
+
+def _is_crowded(sites: DataFrame, radius_m: float, by: Sequence[str]) -> bool:
+    tiles = summarize(sites, [*by, *square_of("tile", level_above(radius_m))], sites="count(*)")
+    return not tiles.where(f"sites > {CROWDED_SITES}").isEmpty()
 
 
 def within_reach(points: DataFrame, sites: Sites, nearest: bool = False) -> DataFrame:
@@ -92,26 +49,26 @@ def within_reach(points: DataFrame, sites: Sites, nearest: bool = False) -> Data
     """
 
     def search(rows: DataFrame) -> DataFrame:
-        candidates = _candidates(rows, sites, count=bool(sites.merge), nearest=nearest)
+        candidates = find_candidates(rows, sites, count=bool(sites.totals), nearest=nearest)
         measures = {**sites.totals, **({"nearest_m": f"min({_GAP})"} if nearest else {})}
-        return summarize(_meet(rows, candidates, sites, _reach(sites)), rows.columns, **measures)
+        return summarize(_meet(rows, candidates, sites.by, sites.reach), rows.columns, **measures)
 
     return _per_position(points, sites, search)
 
 
 def nearest_site(points: DataFrame, sites: Sites, id_column: str) -> DataFrame:
-    """Add the id of the nearest site and its ``distance_m``; ties go to the lowest id.
+    """Add the id of the nearest site and its ``distance_m``. The id must be merged by ``min``, which wins ties.
 
     Both are null where no site is in reach. No two rows of ``points`` may be equal.
     """
 
     def search(rows: DataFrame) -> DataFrame:
-        candidates = _candidates(rows, sites, count=False, nearest=True)
-        pairs = _meet(rows, candidates, sites, _reach(sites))
+        candidates = find_candidates(rows, sites, count=False, nearest=True)
+        pairs = _meet(rows, candidates, sites.by, sites.reach)
         if sites.needs_descent:
             # Breaking ties takes a sort, so only the pairs at the least distance are let into it.
-            pairs = _meet(summarize(pairs, rows.columns, least_m=f"min({_GAP})"), candidates, sites, "least_m")
-        ranked = f"struct({_GAP} AS distance_m, own_{id_column} AS {id_column})"
+            pairs = _meet(summarize(pairs, rows.columns, least_m=f"min({_GAP})"), candidates, sites.by, "least_m")
+        ranked = f"struct({_GAP} AS distance_m, {id_column})"
         best = summarize(pairs, rows.columns, best=f"min({ranked}) FILTER (WHERE site_x IS NOT NULL)")
         return best.selectExpr("* EXCEPT (best)", f"best.{id_column}", "best.distance_m")
 
@@ -128,142 +85,15 @@ def _per_position(points: DataFrame, sites: Sites, search: Callable[[DataFrame],
     return answered.selectExpr(*points.columns, *found.columns[len(place) :])
 
 
-def _level_above(metres: float) -> int:
-    """The lowest level whose tiles are wider than ``metres``."""
-    return math.frexp(metres)[1]
-
-
-def _indices(prefix: str, level: int) -> list[str]:
-    return [f"{cell(f'{axis}_m', 2.0**level)} AS {prefix}_{axis}" for axis in "xy"]
-
-
-def _reach(sites: Sites) -> str:
-    return "double('inf')" if sites.radius_m is None else double(sites.radius_m)
-
-
-def _meet(points: DataFrame, candidates: _Candidates, sites: Sites, reach: str) -> DataFrame:
+def _meet(points: DataFrame, candidates: Candidates, by: Sequence[str], reach: str) -> DataFrame:
     """Join each point to the candidates of its tiles that are within ``reach``; keep points without any."""
-    keys = [*sites.by, "level", "tile_x", "tile_y"]
+    keys = [*by, "level", "tile_x", "tile_y"]
     # Points without a position reach nothing; they get scattered tiles so that they do not pile up.
     tiled = derive(
         derive(points, level=each_of(candidates.levels)),
-        tile_x=f"coalesce(floor(x_m / pow(2, level)), hash({', '.join(points.columns)}))",
+        tile_x=f"if({HAS_POSITION}, floor(x_m / pow(2, level)), hash({', '.join(points.columns)}))",
         tile_y="floor(y_m / pow(2, level))",
     )
     same_tile = " AND ".join(f"{key} = for_{key}" for key in keys)
     offered = candidates.rows.withColumnsRenamed({key: f"for_{key}" for key in keys})
     return tiled.join(offered, F.expr(f"{same_tile} AND {_GAP} <= {reach}"), "left")
-
-
-def _candidates(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> _Candidates:
-    """What points must be compared with in order to count the sites in reach, find the nearest, or both."""
-    if sites.needs_descent:
-        return _descend(points, sites, count, nearest)
-    level = _level_above(sites.radius_m)
-    # The margin covers the rounding of a coordinate plus the radius.
-    reach = double(sites.radius_m * 1.000001)
-    spread = sites.rows
-    for axis in "xy":
-        first, last = (cell(f"{axis}_m {sign} {reach}", 2.0**level) for sign in "-+")
-        spread = derive(spread, **{f"tile_{axis}": f"explode(sequence({first}, {last}))"})
-    return _Candidates(_offer(spread, sites, level, POSITION, "true"), [level])
-
-
-def _offer(rows: DataFrame, sites: Sites, level: int, position: Sequence[str], counted: str) -> DataFrame:
-    return rows.selectExpr(
-        *sites.by,
-        *named(level=str(level), site_x=position[0], site_y=position[1]),
-        "tile_x",
-        "tile_y",
-        *(f"if({counted}, {column}, NULL) AS {column}" for column in sites.merge),
-        *(f"{column} AS own_{column}" for column in sites.merge),
-    )
-
-
-def _descend(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> _Candidates:
-    """Split pairs of a tile and a box until every pair is decided or has few sites."""
-    level = _level_above(sites.radius_m or _extent(points, sites.rows))
-    occupied = sites.rows.selectExpr(*sites.by, *_indices("box", level)).distinct()
-    undecided = derive(
-        derive(occupied, tile_x="explode(sequence(box_x - 1, box_x + 1))"),
-        tile_y="explode(sequence(box_y - 1, box_y + 1))",
-        uncounted=str(count),
-        bound_m=_reach(sites),
-    )
-    found, levels = [], []
-    while True:
-        level -= LEVELS_PER_STEP
-        levels.append(level)
-        pairs = materialize(_judge(_split(undecided, points, sites, level), sites, nearest), "tile_pairs")
-        few_sites = f"box_sites <= {clamp(f'{LEAF_PAIRS} / tile_points', '1', str(LEAF_SITES))}"
-        is_leaf = "true" if level <= FINEST_LEVEL else few_sites
-        if count:
-            found.append(_offer(pairs.where("counts_whole"), sites, level, _SITE, "true"))
-        found.append(_open(pairs.where(f"is_open AND {is_leaf}"), sites, level))
-        undecided = pairs.where(f"is_open AND NOT {is_leaf}")
-        if undecided.isEmpty():
-            return _Candidates(stack(found), levels)
-
-
-def _extent(*tables: DataFrame) -> float:
-    """The longer side of the box around all positions, and at least a metre."""
-    positions = stack(table.selectExpr(*POSITION) for table in tables)
-    return positions.selectExpr("greatest(1D, max(x_m) - min(x_m), max(y_m) - min(y_m))").first()[0]
-
-
-def _outline(rows: DataFrame, prefix: str, by: Sequence[str], level: int, **measures: str) -> DataFrame:
-    """Each occupied square of a level, with the box around its rows and the index of its parent."""
-    for axis in "xy":
-        measures |= {f"{prefix}_{axis}0": f"min({axis}_m)", f"{prefix}_{axis}1": f"max({axis}_m)"}
-    parents = {f"parent_{prefix}_{axis}": f"shiftright({prefix}_{axis}, {LEVELS_PER_STEP})" for axis in "xy"}
-    return derive(summarize(rows, [*by, *_indices(prefix, level)], **measures), **parents)
-
-
-def _split(undecided: DataFrame, points: DataFrame, sites: Sites, level: int) -> DataFrame:
-    """Replace each pair by the pairs of its occupied parts. ``site_x``, ``site_y`` is one site of the box."""
-    tile, box = ["parent_tile_x", "parent_tile_y"], ["parent_box_x", "parent_box_y"]
-    parents = undecided.selectExpr(
-        *sites.by, "uncounted", "bound_m", *(f"{name.removeprefix('parent_')} AS {name}" for name in tile + box)
-    )
-    one_site = {"site_x": "min(x_m)", "site_y": "min_by(y_m, x_m)"}
-    boxes = _outline(sites.rows, "box", sites.by, level, box_sites="count(*)", **one_site, **sites.totals)
-    tiles = _outline(points, "tile", sites.by, level, tile_points="count(*)")
-    return parents.join(boxes, [*sites.by, *box]).join(tiles, [*sites.by, *tile])
-
-
-def _judge(pairs: DataFrame, sites: Sites, nearest: bool) -> DataFrame:
-    """Keep the pairs that matter: their box ``counts_whole``, or ``is_open`` to a closer look, or both.
-
-    No point of a tile is farther than ``bound_m`` from its nearest site in reach.
-    """
-    tile = [*sites.by, "tile_x", "tile_y"]
-    judged = derive(
-        pairs.where(f"{least_distance(_TILE, _BOX)} <= if(uncounted, {_reach(sites)}, bound_m)"),
-        closer_m=f"min({greatest_distance(_TILE, (_SITE, _SITE))}) {over(*tile)}" if nearest else "-1D",
-        is_inside=f"{greatest_distance(_TILE, _BOX)} <= {_reach(sites)}",
-    )
-    return judged.selectExpr(
-        *tile,
-        *_TILE[0],
-        *_TILE[1],
-        "tile_points",
-        "box_x",
-        "box_y",
-        "box_sites",
-        *_SITE,
-        *sites.merge,
-        *named(
-            bound_m="least(bound_m, closer_m)",
-            counts_whole="uncounted AND is_inside",
-            uncounted="uncounted AND NOT is_inside",
-            is_open=f"(uncounted AND NOT is_inside) OR {least_distance(_TILE, _BOX)} <= least(bound_m, closer_m)",
-        ),
-    ).where("counts_whole OR is_open")
-
-
-def _open(pairs: DataFrame, sites: Sites, level: int) -> DataFrame:
-    """Offer the single sites of each pair's box to its tile."""
-    boxed = sites.rows.selectExpr(*sites.by, *POSITION, *sites.merge, *_indices("box", level))
-    members = pairs.drop(*sites.merge).join(boxed, [*sites.by, "box_x", "box_y"])
-    may_matter = f"{least_distance(_TILE, (POSITION, POSITION))} <= if(uncounted, {_reach(sites)}, bound_m)"
-    return _offer(members.where(may_matter), sites, level, POSITION, "uncounted")

@@ -13,6 +13,7 @@ from kerbwatt.functions.formulas import days_in_service
 from kerbwatt.functions.numeric import double
 from kerbwatt.functions.text import clean_label, is_plain_number, municipality_of
 from kerbwatt.operators.energy import with_climate
+from kerbwatt.operators.joins import join_small
 from kerbwatt.operators.relational import derive, named, over, summarize
 from kerbwatt.sources.schemas import Table
 
@@ -66,7 +67,7 @@ def linkage_audit(fleet: DataFrame, population: DataFrame, climate: DataFrame) -
     }
     first_gap = " ".join(f"WHEN {column} IS NULL THEN '{outcome}'" for outcome, column in needed.items())
     counts = summarize(
-        linked.join(indexed, "home", "left"),
+        join_small(linked, indexed, ["home"]),
         ["municipality_id", f"CASE {first_gap} ELSE 'linked' END AS outcome"],
         n="count(*)",
     )

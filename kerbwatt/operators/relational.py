@@ -6,7 +6,7 @@ several calls to the JVM for each operator in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,7 +24,7 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 
 def rewrite(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Replace columns where they stand."""
+    """Replace columns where they stand, or add them. Every expression sees the old values."""
     return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
@@ -47,23 +47,3 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     """Put the columns of a one-row aggregate beside every row, through a scalar subquery."""
     beside = rows.withColumn("_totals", totals.selectExpr("struct(*)").scalar())
     return beside.selectExpr("* EXCEPT (_totals)", "_totals.*")
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", spread_by: str | None = None
-) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has few rows per key, however many of them share a key.
-
-    Spark broadcasts the table if it measures it as small. Otherwise adaptive execution splits a hot key's
-    partition over many tasks, but only when the join has a shuffle of its own on both sides and nothing
-    downstream relies on its partitioning. A neighbouring aggregate or join on the same keys would
-    silently prevent that, so a salt column makes this join's partitioning unlike any other.
-
-    The salt is 0 wherever there is a key, so the table is never copied. Rows with a null key match
-    nothing, and are scattered by the ``spread_by`` columns if any are named.
-    """
-    # A literal 0 would be optimised out of the join's keys.
-    zero = f"pmod(hash({keys[-1]}), 1)"
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"if({has_null}, hash({spread_by}), {zero})" if spread_by else zero
-    return derive(rows, _salt=salt).join(derive(table, _salt=zero), [*keys, "_salt"], how).drop("_salt")

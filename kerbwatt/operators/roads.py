@@ -10,7 +10,8 @@ from kerbwatt.assumptions import DEFAULT, Roads
 from kerbwatt.functions.geometry import cell
 from kerbwatt.functions.numeric import double
 from kerbwatt.operators.graphs import connected_components, distances_to
-from kerbwatt.operators.relational import derive, lookup, named, summarize
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, named, summarize
 from kerbwatt.sources.schemas import TRAVERSALS
 
 HAS_HOME = "home_x_m IS NOT NULL AND home_y_m IS NOT NULL"

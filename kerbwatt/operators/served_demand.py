@@ -15,7 +15,8 @@ from kerbwatt.functions.geometry import POSITION
 from kerbwatt.functions.numeric import each_of
 from kerbwatt.functions.text import municipality_of
 from kerbwatt.operators.demand import distance_sums, plugin_energy, with_outlook
-from kerbwatt.operators.relational import derive, lookup, over, summarize
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, over, summarize
 from kerbwatt.operators.roads import home_cell
 
 PUBLIC_PART = {"_pp": "p_public"}

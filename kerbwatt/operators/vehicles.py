@@ -10,7 +10,8 @@ from kerbwatt import codes
 from kerbwatt.codes import IS_ACTIVE, IS_BEV, IS_CAR, IS_COMPANY_OWNED, IS_LEASED, IS_PHEV, IS_PRIVATE, PLUGINS
 from kerbwatt.functions.numeric import observed_to_expected
 from kerbwatt.functions.text import clean_label
-from kerbwatt.operators.relational import derive, lookup, rewrite, summarize
+from kerbwatt.operators.joins import lookup
+from kerbwatt.operators.relational import derive, rewrite, summarize
 from kerbwatt.sources.schemas import VEHICLES
 
 IS_PRIVATE_CAR = f"{IS_ACTIVE} AND {IS_CAR} AND {IS_PRIVATE}"

@@ -10,6 +10,7 @@ from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.functions.text import municipality_of
 from kerbwatt.operators import demand
 from kerbwatt.operators.adoption import population_index
+from kerbwatt.operators.joins import join_small
 from kerbwatt.operators.quality import require_unique
 from kerbwatt.operators.relational import derive
 from kerbwatt.plans.model import DemandModel
@@ -59,7 +60,7 @@ class RevisableForecast:
 
         cohorts, curve, climate = concurrently(self._tables.spark, self._tables.read, BASIS)
         named = revision.selectExpr("municipality_id AS home").distinct()
-        affected = derive(cohorts, home=municipality_of()).join(named, "home", "semi")
+        affected = join_small(derive(cohorts, home=municipality_of()), named, ["home"], "semi")
         self.forecast.upsert(derive(self._compute(affected, curve, climate, self.population.read()), revised="1"))
 
     def _compute(self, cohorts: DataFrame, curve: DataFrame, climate: DataFrame, population: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.operators import evidence, parking
+from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.people import describe_dwellings
-from kerbwatt.operators.relational import lookup
 from kerbwatt.plans.model import ParkingModel
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.store import TableStore

@@ -47,6 +47,10 @@ class Folder:
         path = self._file_system.makeQualified(self._location).toString()
         return os.path.realpath(path.removeprefix("file:")) if path.startswith("file:") else path
 
+    def size(self) -> int:
+        """The number of bytes at or below the path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

@@ -20,8 +20,7 @@ from kerbwatt.operators.vehicles import classify_powertrain, count_powertrains
 from kerbwatt.sources.schemas import OUTLET_RECORDS, TRAVERSALS, VEHICLES
 from kerbwatt.streaming.deliveries import Deliveries, catch_up
 
-# A link with this share of the traversals is joined in many tasks. At most 1 / share links can be so busy.
-BUSY_LINK_SHARE = 0.01
+# A hot link is joined in up to this many tasks.
 SALTS = 128
 
 
@@ -38,7 +37,8 @@ def current_outlets(deliveries: Deliveries, output_dir: str | os.PathLike | None
 def monthly_registrations(deliveries: Deliveries, output_dir: str | os.PathLike | None = None) -> DataFrame:
     """Keep the number of new vehicles and their plug-in share per municipality and month."""
     key = ["municipality_id", "registered_month"]
-    vehicles = classify_powertrain(deliveries.stream(VEHICLES)).selectExpr(
+    hot = deliveries.hot_values(VEHICLES, rows="vehicle_id")
+    vehicles = classify_powertrain(deliveries.stream(VEHICLES, thin_copies=bool(hot["rows"]))).selectExpr(
         "vehicle_id", "municipality_id", "trunc(first_registered, 'month') AS registered_month", "powertrain"
     )
     counts = count_powertrains(vehicles.dropDuplicates(list(VEHICLES.key)), key)
@@ -79,12 +79,9 @@ def _once(traversals: DataFrame, *columns: str) -> DataFrame:
 
 
 def _driven_on(deliveries: Deliveries, links: DataFrame) -> DataFrame:
-    """The stream of traversals, joined to the given links.
-
-    Spark does not split skewed joins in a stateful stream, so the links that have been busy so far are salted.
-    """
-    busy = deliveries.so_far(TRAVERSALS).freqItems(["link_id"], BUSY_LINK_SHARE).first()[0]
-    listed = ", ".join(str(link_id) for link_id in busy if link_id is not None) or "NULL"
-    salts = f"if(link_id IN ({listed}), {SALTS}, 1)"
-    salted = derive(deliveries.stream(TRAVERSALS), salt=f"pmod(hash(agent_id, step_no), {salts})")
+    """The stream of traversals, joined to the given links. Only the hot links are salted."""
+    hot = deliveries.hot_values(TRAVERSALS, links="link_id", rows="xxhash64(agent_id, step_no)")
+    salts = f"if(link_id IN ({', '.join(map(str, hot['links'])) or 'NULL'}), {SALTS}, 1)"
+    traversals = deliveries.stream(TRAVERSALS, thin_copies=bool(hot["rows"]))
+    salted = derive(traversals, salt=f"pmod(hash(agent_id, step_no), {salts})")
     return salted.join(derive(links, salt=f"explode(sequence(0, {salts} - 1))"), ["link_id", "salt"])

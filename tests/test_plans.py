@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from kerbwatt.operators.relational import lookup, summarize
+from kerbwatt.operators import joins
+from kerbwatt.operators.joins import join_small, lookup
+from kerbwatt.operators.relational import summarize
 from kerbwatt.plans.model import DemandModel
 from kerbwatt.queries import energy, roads
 from kerbwatt.queries.statements import statement
@@ -15,7 +17,7 @@ from tests.support import assert_same_rows, run_sql
 
 @pytest.fixture
 def cluster(spark):
-    """A session that treats the test data as large: nothing is broadcast and a few kilobytes are a hot key."""
+    """A session to which the test data are large: it broadcasts nothing unasked, and a few kilobytes are hot."""
     session = spark.newSession()
     for name, value in {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -53,7 +55,16 @@ def test_keys_of_different_integer_types_still_match(spark):
     assert lookup(rows, table, ["k"], "inner").count() == 3
 
 
-def test_the_forecast_needs_no_broadcast_no_product_no_python_and_no_single_task(cluster, odd_dir, monkeypatch):
+def test_a_small_table_is_broadcast_only_while_its_files_are_small(cluster, tmp_path, monkeypatch):
+    table = TableStore(cluster, tmp_path / "a b%20å").replace("years", cluster.range(100))
+    assert "BroadcastHashJoin" in plan_of(join_small(cluster.range(5), table, ["id"]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    shuffled = join_small(cluster.range(5), table, ["id"], "inner")
+    assert "Broadcast" not in plan_of(shuffled)
+    assert shuffled.count() == 5
+
+
+def test_the_forecast_broadcasts_nothing_that_grows_and_needs_no_single_task(cluster, odd_dir, monkeypatch):
     plans, replace = [], TableStore.replace
 
     def record(store, name, rows):
@@ -63,7 +74,9 @@ def test_the_forecast_needs_no_broadcast_no_product_no_python_and_no_single_task
     monkeypatch.setattr(TableStore, "replace", record)
     forecast = DemandModel(Inputs(cluster, odd_dir)).area_forecast
     text = "\n".join([*plans, plan_of(forecast)])
-    assert not re.search(r"Broadcast|CartesianProduct|NestedLoop|Python|InArrow|InPandas", text)
+    for keys in re.findall(r"BroadcastHashJoin \[(.*?)]", text):
+        assert set(re.findall(r"(\w+)#", keys)) <= {"_home", "municipality_id", "calendar_year", "model_year"}
+    assert not re.search(r"CartesianProduct|NestedLoop|Python|InArrow|InPandas", text)
     # The only gathering in one place is the partial sums of the one-row leased mix.
     assert all("partial_avg" in source for source in re.findall(r"Exchange SinglePartition.*\n(.*)", text))
     for spec in re.findall(r"row_number\(\) windowspecdefinition\(([^(]*)", text):

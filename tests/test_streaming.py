@@ -97,11 +97,11 @@ def test_a_late_row_corrects_its_hour_even_in_a_file_dated_long_ago(inbox, links
 
 
 def test_a_batch_writes_only_the_cells_that_it_changes(inbox, links, tmp_path):
-    busy = [(agent, 1, 2, at(8), -0.5, 999, 1) for agent in range(300)]
+    busy = [(agent, 1, 2, at(8), -0.5, 999, 1) for agent in range(1000, 3000)]
     deliver(inbox, TRAVERSALS, [*busy, (500, 1, 1, at(8), 1000, 0, None), (501, 1, 1, at(8), None, 0, 1)], day=1)
     deliver(inbox, TRAVERSALS, [*busy, (500, 2, 2, at(1), 1000, 0, None)], day=2)
     cells = jobs.grid_traffic(inbox, links, tmp_path / "out")
-    assert tuples(cells) == [(-1, 0, 1, 300, 150, 0), (1, 0, None, 2, 2.5, 2)]
+    assert tuples(cells) == [(-1, 0, 1, 2000, 1000, 0), (1, 0, None, 2, 2.5, 2)]
     assert pq.read_table(tmp_path / "out" / "grid_traffic" / "table" / "version=1").num_rows == 1
 
 
@@ -109,3 +109,17 @@ def test_a_file_of_another_table_stops_the_stream(inbox, tmp_path):
     deliver(inbox, OUTLET_RECORDS, [record(1, 1, 5)], day=1)
     with pytest.raises(StreamingQueryException, match="lacks the key of vehicles"):
         jobs.monthly_registrations(inbox, tmp_path / "out")
+
+
+def test_a_flood_of_one_row_is_thinned_before_the_shuffle_and_counts_once(inbox, links, tmp_path):
+    def passages():
+        return tuples(jobs.electric_road_load(inbox, links, tmp_path / "out"), "unix_seconds(hour_start)", "passages")
+
+    deliver(inbox, TRAVERSALS, [(1, 1, 1, at(7), None, None, 1)], day=1)
+    assert inbox.hot_values(TRAVERSALS, agents="agent_id") == {"agents": []}
+    assert passages() == [(at(7).timestamp(), 1)]
+
+    flood = [(2, 1, 1, at(7, 59), 0.5, None, None)] * 25_000
+    deliver(inbox, TRAVERSALS, [*flood, (1, 1, 1, at(7), None, None, 1), (3, 1, 1, at(7), 0, 0, 0)], day=2)
+    assert inbox.hot_values(TRAVERSALS, agents="agent_id") == {"agents": [2]}
+    assert passages() == [(at(7).timestamp(), 3)]
