@@ -8,6 +8,7 @@ search has no radius, ``tiles.Descent`` narrows them down first.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,18 @@ def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (
     totals = {column: f"{function}({column})" for column, function in merge.items()}
     placed = rows.where(HAS_POSITION).selectExpr(*by, *POSITION, *merge)
     stored = materialize(summarize(placed, [*by, *POSITION], **totals) if totals else placed.distinct(), "sites")
-    return Sites(stored, radius_m, tuple(by), totals, radius_m is None or _is_crowded(stored, radius_m, by))
+    return Sites(stored, radius_m, tuple(by), totals, _needs_descent(stored, radius_m, by))
 
 
-def _is_crowded(sites: DataFrame, radius_m: float, by: Sequence[str]) -> bool:
+def some_sites(sites: Sites, rows: DataFrame) -> Sites:
+    """The same search over some of the prepared rows, which can be crowded only if all of them were."""
+    still_crowded = sites.needs_descent and _needs_descent(rows, sites.radius_m, sites.by)
+    return replace(sites, rows=rows, needs_descent=still_crowded)
+
+
+def _needs_descent(sites: DataFrame, radius_m: float | None, by: Sequence[str]) -> bool:
+    if radius_m is None:
+        return True
     tiles = summarize(sites, [*by, *square_of("tile", level_above(radius_m))], sites="count(*)")
     return not tiles.where(f"sites > {CROWDED_SITES}").isEmpty()
 

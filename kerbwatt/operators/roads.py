@@ -22,8 +22,8 @@ LINK_LAYER = ("link_id", "from_x_m", "from_y_m", "to_x_m", "to_y_m", "is_electri
 
 # The map's colours by the lowest share of driving on electric roads; anything less is pink.
 COVERAGE_BANDS = {"green": 0.5, "yellow": 0.3, "white": 0.2}
-# An agent's steps are gathered in runs of 2**16. Step numbers have 32 bits, so there are at most 2**16 runs.
-STEP_BITS = 16
+# An agent's steps are gathered in runs of 2**12. Step numbers have 32 bits, which bounds the runs too.
+STEP_BITS = 12
 # Side of the squares by which nearby links are put in the same block of a path search.
 REGION_M = 50_000
 

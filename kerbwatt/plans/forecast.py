@@ -52,7 +52,7 @@ class ForecastRun(DemandModel):
     def export(self) -> DataFrame:
         """Write the forecast of the known areas as sorted CSV files, and return those rows."""
         rows = self.area_forecast.orderBy("area_id", "calendar_year")
-        write_csv(rows, (self.tables.folder / EXPORT_NAME).path)
+        write_csv(rows, (self.tables.folder / EXPORT_NAME).path, mode="overwrite")
         return rows
 
 

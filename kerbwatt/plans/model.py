@@ -39,7 +39,7 @@ CORE_COLUMNS = ("vehicle_id", "owner_id", "status", "leased", "vehicle_class", "
 # What the demand stages read of each vehicle besides, and what no stage reads.
 USAGE_COLUMNS = ("first_registered", "distance_10km", "wh_per_km")
 DESCRIPTIVE_COLUMNS = tuple(name for name in VEHICLES.columns if name not in CORE_COLUMNS + USAGE_COLUMNS)
-# What a vehicle can carry of its driver's home, from the residence and the housing register.
+# What a vehicle can carry of its user's home, from the residence and the housing register.
 RESIDENCE_COLUMNS = ("area_id", *POSITION, "has_residence")
 HOUSING_COLUMNS = ("property_id", "in_flat", "has_housing")
 

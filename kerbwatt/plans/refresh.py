@@ -18,7 +18,7 @@ from kerbwatt.session import concurrently
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.keyed_table import KeyedTable
 from kerbwatt.sources.schemas import POPULATION
-from kerbwatt.sources.store import TableStore
+from kerbwatt.sources.store import TableStore, materialize
 
 # The stages that a forecast needs besides the population. None of them depends on it.
 BASIS = ("cohorts", "sales_curve", "climate")
@@ -54,9 +54,10 @@ class RevisableForecast:
         """
         if not all(self._tables.is_finished(name, self._assumptions) for name in BASIS):
             raise ValueError(f"no forecast was started in {self._tables.folder.path} with these assumptions")
-        require_unique(revision, POPULATION.key, "a revision")
         typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in POPULATION.types.items())
-        self.population.upsert(revision.selectExpr(*typed))
+        revision = materialize(revision.selectExpr(*typed), "revision")
+        require_unique(revision, POPULATION.key, "a revision")
+        self.population.upsert(revision)
 
         cohorts, curve, climate = concurrently(self._tables.spark, self._tables.read, BASIS)
         named = revision.selectExpr("municipality_id AS home").distinct()

@@ -41,9 +41,9 @@ OVERVIEW_COLUMNS = (
 )
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the folder at ``path`` with CSV files. Sorted rows stay sorted across the numbered files."""
-    rows.write.options(**DIALECT, lineSep="\n").csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a folder of CSV files. Sorted rows stay sorted across the numbered files."""
+    rows.write.options(**DIALECT, lineSep="\n").csv(path, mode=mode)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -84,7 +84,7 @@ def _line_end(spark: SparkSession, path: str) -> str:
 
 
 def export_lookups(inputs: Inputs, csv_dir: str | os.PathLike) -> None:
-    """Write the four lookups as ``<name>.csv``, in the form that ``import_lookups`` reads."""
+    """Write the four lookups as ``<name>.csv``, for ``import_lookups``. Edited files are never replaced."""
 
     def export(table: Table) -> None:
         write_csv(inputs[table.name].withColumnsRenamed(HEADERS), f"{csv_dir}/{table.name}.csv")
@@ -93,7 +93,7 @@ def export_lookups(inputs: Inputs, csv_dir: str | os.PathLike) -> None:
 
 
 def import_lookups(csv_dir: str | os.PathLike, store: TableStore) -> DataFrame:
-    """Replace the four stored lookups from ``<name>.csv``, and return their rows stacked for review.
+    """Replace the four stored lookups from ``<name>.csv``, and return their rows stacked in one table.
 
     Every file is read to its end before any table is replaced, so a bad file changes nothing.
     """

@@ -42,29 +42,18 @@ class Deliveries:
     state_partitions: int | None = None
 
     def stream(self, table: Table, thin_copies: bool = False) -> DataFrame:
-        """The files as a stream, in a session of its own so that the caller's settings stay as they are.
+        """The files as a stream.
 
         A stream's ``dropDuplicates`` sends every copy of a row to one task. With ``thin_copies`` most copies
         are dropped where they are read instead, which pays only if one row floods the deliveries.
         """
-        session = self.spark.newSession()
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        for name, value in {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}.items():
-            session.conf.set(name, value)
-        reader = session.readStream.schema(table.ddl).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self._own_session().readStream.schema(table.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark would pass over a late file that is dated a week before the newest one.
         rows = reader.option("maxFileAge", "36500d").parquet(os.fspath(self.folder))
-        if thin_copies:
-            columns = table.columns
-
-            def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
-                    yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
-
-            rows = rows.mapInArrow(distinct, table.ddl)
         # A file of another table would be read as nulls, and spoil the totals for good.
         has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
-        return rows.where(f"if({has_key}, true, raise_error('a delivered row lacks the key of {table.name}'))")
+        checked = rows.where(f"if({has_key}, true, raise_error('a delivered row lacks the key of {table.name}'))")
+        return _thinned(checked) if thin_copies else checked
 
     def hot_values(self, table: Table, **expressions: str) -> dict[str, list[int]]:
         """For each whole-number expression, the values that are hot in the last batch of files by name.
@@ -83,6 +72,26 @@ class Deliveries:
         found = summarize(reader.parquet(*map(unquote, files)), [], **hot).first()
         return {name: [value for value in found[name] if value is not None] for name in expressions}
 
+    def _own_session(self) -> SparkSession:
+        """A copy of the caller's session with the settings of the state, so that the caller's stay as they are."""
+        session = self.spark.newSession()
+        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
+        wanted = {**self.spark.conf.getAll, **STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        for name, value in wanted.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        return session
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """The rows without the copies that lie within one Arrow batch."""
+
+    # Defined here so that it travels with its tasks, and executors need not have this package installed.
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
 
 def store_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch as the table's version of the same number, unless that has been done already."""

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from kerbwatt import DataError
 from kerbwatt.queries.registers import duplicate_keys, ingest_registers, quarantine_vehicles
@@ -94,6 +95,9 @@ def test_lookups_survive_csv_to_the_last_character(spark, tmp_path):
         assert tuples(store.read(table.name)) == tuples(Inputs(spark, tables)[table.name])
     assert ("population", "0007", 2022) in tuples(overview, "table_name", "lookup_key", "calendar_year")
 
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_lookups(Inputs(spark, tables), tmp_path / "csv")
+
     # A made-up damaged file beside the good ones.
     (tmp_path / "csv" / "population.csv" / "more.csv").write_text("municipality_id,År,population\n1,x,1\n", "utf-8")
     with pytest.raises(DataError, match="population"):

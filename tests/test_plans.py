@@ -7,6 +7,7 @@ import pytest
 from kerbwatt.operators import joins
 from kerbwatt.operators.joins import join_small, lookup
 from kerbwatt.operators.relational import summarize
+from kerbwatt.operators.served_demand import top_underserved
 from kerbwatt.plans.model import DemandModel
 from kerbwatt.queries import energy, roads
 from kerbwatt.queries.statements import statement
@@ -91,3 +92,8 @@ def test_filters_and_column_choices_reach_the_files(spark, odd_dir, capsys):
     energy.range_by_model_year(spark, odd_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(model_year,2014)" in plan and "distance_10km" not in plan
+
+
+def test_the_top_areas_are_chosen_before_the_shuffle(cluster):
+    areas = cluster.range(100).selectExpr("'0100A' || id AS area_id", "double(id) AS kwh_uncovered")
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of(top_underserved(areas, 5)))
