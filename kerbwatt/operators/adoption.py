@@ -68,37 +68,36 @@ def local_calibration(counts: DataFrame, curve: DataFrame) -> DataFrame:
     return summarize(dated, ["area_id", "vehicle_class"], **standardized())
 
 
+def with_local_ratios(cohorts: DataFrame, curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Put the two ratios of ``local_calibration`` beside powertrain counts by ``by``, area, class and model year.
+
+    This is a window over an area's few cohorts, so rows that are partitioned by area stay where they are.
+    """
+    dated = join_small(cohorts, curve.selectExpr("model_year", *POWERTRAIN_SHARES), ["model_year"])
+    local = standardized(over(*by, "area_id", "vehicle_class"))
+    ratios = named(bev_ratio=local["bev_ratio"], phev_ratio=local["phev_ratio"])
+    return dated.selectExpr("* EXCEPT (bev_share, phev_share)", *ratios)
+
+
 def project_shares(
-    cohorts: DataFrame,
-    curve: DataFrame,
-    population: DataFrame,
-    years: Iterable[int],
-    assumptions: Assumptions = DEFAULT,
-    by: Sequence[str] = (),
+    rows: DataFrame, curve: DataFrame, population: DataFrame, years: Iterable[int], assumptions: Assumptions = DEFAULT
 ) -> DataFrame:
-    """Repeat each cohort for each year, with its ``age``, new ``model_year``, shares and ``pop_index``.
+    """Repeat each row for each year, with its ``age``, new ``model_year``, shares and ``pop_index``.
 
-    ``cohorts`` are powertrain counts by ``by``, area, class and model year; their other columns pass
-    through. ``is_forecast`` is false, and the shares are null, where the area, class, calibration or
-    population is unknown. Calibration is a window over an area's few cohorts, so rows that are
-    partitioned by area stay where they are from here to the final sums.
+    Rows need an area, class, model year and the local ratios; their other columns pass through.
+    ``is_forecast`` is false, and the shares are null, where the area, class, ratios or population are unknown.
     """
-    today = join_small(cohorts, curve.selectExpr("model_year", *POWERTRAIN_SHARES), ["model_year"])
-    local = standardized(over(*by, "area_id", "vehicle_class"))
-    calibrated = today.selectExpr(
-        "* EXCEPT (model_year, bev_share, phev_share)",
+    yearly = rows.selectExpr(
+        "* EXCEPT (model_year)",
         *named(
-            bev_ratio=local["bev_ratio"],
-            phev_ratio=local["phev_ratio"],
-            age=f"{assumptions.next_year} - model_year",
-            municipality_id=municipality_of(),
+            age=f"{assumptions.next_year} - model_year", municipality_id=municipality_of(), calendar_year=each_of(years)
         ),
     )
     national = curve.selectExpr("model_year", *(f"{plugin}_share AS {plugin}_national" for plugin in PLUGINS))
+    dated = join_small(derive(yearly, model_year="calendar_year - age"), national, ["model_year"])
     growth = population.selectExpr("municipality_id", "calendar_year", "pop_index", "true AS has_population")
-    yearly = derive(derive(calibrated, calendar_year=each_of(years)), model_year="calendar_year - age")
     return derive(
-        join_small(join_small(yearly, national, ["model_year"]), growth, ["municipality_id", "calendar_year"]),
+        join_small(dated, growth, ["municipality_id", "calendar_year"]),
         is_forecast="has_population IS TRUE AND vehicle_class IS NOT NULL AND bev_ratio IS NOT NULL",
         **_scaled_shares(assumptions),
         **{f"{plugin}_share": f"if(is_forecast, least(1, {plugin}_scaled), NULL)" for plugin in PLUGINS},
@@ -122,7 +121,7 @@ def adoption_forecast(
     counts: DataFrame, curve: DataFrame, population: DataFrame, assumptions: Assumptions = DEFAULT
 ) -> DataFrame:
     """Plug-in shares and counts per area, class, age and year, from ``area_fleet_counts``."""
-    cohorts = with_age_share(counts)
+    cohorts = with_local_ratios(with_age_share(counts), curve)
     projected = project_shares(cohorts, curve, population, assumptions.adoption_years, assumptions)
     return projected.where("is_forecast").selectExpr(
         "area_id",

@@ -16,7 +16,7 @@ from kerbwatt.assumptions import DEFAULT, Assumptions, Charging
 from kerbwatt.codes import PLUGINS
 from kerbwatt.functions import formulas
 from kerbwatt.functions.numeric import double, whole
-from kerbwatt.operators.adoption import project_shares
+from kerbwatt.operators.adoption import project_shares, with_local_ratios
 from kerbwatt.operators.energy import is_in_consumption_sample, with_climate
 from kerbwatt.operators.fleet import COHORT
 from kerbwatt.operators.joins import lookup
@@ -27,6 +27,7 @@ from kerbwatt.operators.vehicles import POWERTRAIN_COUNTS
 PARTS = {"_mud": "is_mud", "_pp": "p_public"}
 # All that this module reads of a vehicle.
 VEHICLE_FACTS = ("vehicle_id", *COHORT, "powertrain", "wh_per_km", "km", "electric_share", *PARTS.values())
+LOCAL_FACTORS = ("bev_ratio", "phev_ratio", "base_kwh_per_km", "climate")
 
 
 def with_usage(fleet: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
@@ -84,26 +85,33 @@ def sum_cohorts(
     )
 
 
-def project_cohorts(
-    cohorts: DataFrame,
-    curve: DataFrame,
-    population: DataFrame,
-    climate: DataFrame,
-    years: Iterable[int],
-    assumptions: Assumptions = DEFAULT,
-    by: Sequence[str] = (),
+def with_local_factors(
+    cohorts: DataFrame, curve: DataFrame, climate: DataFrame, assumptions: Assumptions = DEFAULT, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Repeat ``sum_cohorts`` for each year, with that year's shares, consumption, range and session sizes.
-
-    A cohort of unknown age has no model year to follow, so it gets no shares.
-    """
+    """Add the ``LOCAL_FACTORS`` to ``sum_cohorts``: what sets its area and class apart from the country."""
     area = over(*by, "area_id")
     wh_per_km = formulas.local_wh_per_km(
         f"sum(sample_wh) {area}", f"sum(if(has_climate, sample_size, 0)) {area}", assumptions.usage
     )
     placed = with_climate(cohorts, climate, "annual_multiplier AS climate", "true AS has_climate")
-    local = derive(placed, base_kwh_per_km=f"{wh_per_km} / 1000")
-    projected = project_shares(local, curve, population, years, assumptions, by).selectExpr(
+    return with_local_ratios(derive(placed, base_kwh_per_km=f"{wh_per_km} / 1000"), curve, by)
+
+
+def with_factors_of(rows: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Give other rows the local factors that ``cohorts`` have for their area and class, null ones included."""
+    group = "struct(area_id, vehicle_class) AS _group"
+    factors = summarize(cohorts, ["area_id", "vehicle_class"], **{name: f"max({name})" for name in LOCAL_FACTORS})
+    return lookup(rows.selectExpr("*", group), factors.selectExpr(group, *LOCAL_FACTORS), ["_group"]).drop("_group")
+
+
+def project(
+    rows: DataFrame, curve: DataFrame, population: DataFrame, years: Iterable[int], assumptions: Assumptions = DEFAULT
+) -> DataFrame:
+    """Repeat cohorts or vehicles with local factors for each year, with its shares, consumption and range.
+
+    No row is shuffled. One of unknown age has no model year to follow, so it gets no shares.
+    """
+    projected = project_shares(rows, curve, population, years, assumptions).selectExpr(
         "* EXCEPT (bev_share, phev_share)",
         *(f"if(age IS NULL, NULL, {plugin}_share) AS {plugin}_share" for plugin in PLUGINS),
         *named(
@@ -124,29 +132,22 @@ def session_energy(projected: DataFrame, charging: Charging = DEFAULT.charging)
     )
 
 
-def with_outlook(rows: DataFrame, outlook: DataFrame, *columns: str) -> DataFrame:
-    """Repeat rows that belong to a cohort for each year of ``project_cohorts``, with columns of that year.
-
-    The cohort's columns in ``rows`` give way to those named. Rows multiply in the join, after their shuffle.
-    """
-    own = rows.selectExpr(
-        "* EXCEPT (area_id, vehicle_class, age)", "struct(area_id, vehicle_class, age) AS cohort"
-    )
-    yearly = outlook.selectExpr("struct(area_id, vehicle_class, age) AS cohort", "calendar_year", *columns)
-    return lookup(own, yearly, ["cohort"], "inner").drop("cohort")
-
-
-def project_vehicle_years(
-    vehicles: DataFrame, outlook: DataFrame, assumptions: Assumptions = DEFAULT
-) -> DataFrame:
-    """One row per vehicle and year. A vehicle is a slot of constant age; its powertrain today is ignored."""
-    slots = vehicles.selectExpr(
-        "vehicle_id", "area_id", "vehicle_class", f"{assumptions.next_year} - model_year AS age", "km"
-    )
-    build = ["area_id", "model_year", "kwh_per_km", "range_km", "battery_kwh"]
-    charging = ["bev_session_kwh", "phev_session_kwh", "bev_share", "phev_share", "pop_index"]
-    return with_outlook(slots, outlook, *build, "climate", *charging).selectExpr(
-        "vehicle_id", "calendar_year", *build, "km * kwh_per_km * climate AS kwh", *charging
+def project_vehicle_years(projected: DataFrame) -> DataFrame:
+    """What each projected vehicle is in each year: a slot of constant age, whatever its powertrain today."""
+    return projected.selectExpr(
+        "vehicle_id",
+        "calendar_year",
+        "area_id",
+        "model_year",
+        "kwh_per_km",
+        "range_km",
+        "battery_kwh",
+        "km * kwh_per_km * climate AS kwh",
+        "bev_session_kwh",
+        "phev_session_kwh",
+        "bev_share",
+        "phev_share",
+        "pop_index",
     )
 
 
@@ -177,7 +178,7 @@ MEASURES = tuple(_measures())
 
 
 def aggregate_demand(outlook: DataFrame, assumptions: Assumptions = DEFAULT, by: Sequence[str] = ()) -> DataFrame:
-    """Sum ``project_cohorts`` per area and year, unrounded. Sessions cover publicly parked vehicles only."""
+    """Sum projected cohorts per area and year, unrounded. Sessions cover publicly parked vehicles only."""
     return summarize(outlook, [*by, "area_id", "calendar_year"], **_measures(assumptions.charging.grow_sessions))
 
 

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from kerbwatt.assumptions import DEFAULT, Assumptions, Roads
+from kerbwatt.assumptions import DEFAULT, Roads
 from kerbwatt.functions.formulas import DAYS_PER_YEAR
 from kerbwatt.functions.geometry import POSITION
 from kerbwatt.functions.numeric import each_of
 from kerbwatt.functions.text import municipality_of
-from kerbwatt.operators.demand import distance_sums, plugin_energy, with_outlook
+from kerbwatt.operators.demand import distance_sums, plugin_energy
+from kerbwatt.operators.fleet import COHORT
 from kerbwatt.operators.joins import lookup
 from kerbwatt.operators.relational import derive, over, summarize
 from kerbwatt.operators.roads import home_cell
@@ -63,22 +64,16 @@ def top_underserved(uncovered: DataFrame, top: int) -> DataFrame:
     )
 
 
-def catchment_demand(
-    vehicles: DataFrame,
-    outlook: DataFrame,
-    stations: DataFrame,
-    years: Sequence[int],
-    assumptions: Assumptions = DEFAULT,
-) -> DataFrame:
-    """The load on every station in each year of ``outlook``, from vehicles that know their ``station_id``."""
-    customers = summarize(
-        vehicles.where("station_id IS NOT NULL"),
-        ["station_id", "area_id", "vehicle_class", f"{assumptions.next_year} - model_year AS age"],
-        vehicles="count(*)",
-        **distance_sums(PUBLIC_PART),
-    )
+def sum_customers(vehicles: DataFrame) -> DataFrame:
+    """Sum the vehicles that have a ``station_id`` by station and cohort."""
+    served = vehicles.where("station_id IS NOT NULL")
+    return summarize(served, ["station_id", *COHORT], vehicles="count(*)", **distance_sums(PUBLIC_PART))
+
+
+def catchment_demand(customers: DataFrame, stations: DataFrame, years: Sequence[int]) -> DataFrame:
+    """The load on every station in each of the years over which ``sum_customers`` was projected."""
     load = summarize(
-        with_outlook(customers, outlook, "pop_index", "bev_share", "phev_share", "kwh_per_km", "climate"),
+        customers,
         ["station_id", "calendar_year"],
         vehicles="sum(vehicles)",
         kwh_per_day=f"sum({plugin_energy('_pp')}) / {DAYS_PER_YEAR}",

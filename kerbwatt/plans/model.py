@@ -279,30 +279,27 @@ class DemandModel(ParkingModel):
         return demand.sum_cohorts(self.driven, self.assumptions, by=self._by)
 
     def with_trends(self, *names: str) -> list[DataFrame]:
-        """The named stages, built at the same time as the lookups that ``project`` will need."""
+        """The named stages, built at the same time as the lookups that ``localize`` and ``project`` need."""
         return self.together(*names, "sales_curve", "population", "climate")[: len(names)]
 
-    def project(self, cohorts: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
-        """Project summed cohorts over ``years``, by default the output years."""
-        return demand.project_cohorts(
-            cohorts,
-            self.sales_curve,
-            self.population,
-            self.climate,
-            years or self.assumptions.output_years,
-            self.assumptions,
-            self._by,
-        )
+    def localize(self, cohorts: DataFrame) -> DataFrame:
+        """Add the local factors to summed cohorts."""
+        return demand.with_local_factors(cohorts, self.sales_curve, self.climate, self.assumptions, self._by)
 
-    @stage(*_EVERYTHING)
-    def outlook(self) -> DataFrame:
-        """Every cohort in every output year."""
-        return self.project(*self.with_trends("cohorts"))
+    def project(self, rows: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+        """Project rows with local factors over ``years``, by default the output years."""
+        years = years or self.assumptions.output_years
+        return demand.project(rows, self.sales_curve, self.population, years, self.assumptions)
+
+    @stage("draw", "parking", "usage", "sales", "climate")
+    def local_cohorts(self) -> DataFrame:
+        """The cohorts with their local factors. Only national trends and population growth remain to be added."""
+        return self.localize(*self.with_trends("cohorts"))
 
     @stage(*_EVERYTHING)
     def demand(self) -> DataFrame:
         """Unrounded demand per area and year, the null area included."""
-        return demand.aggregate_demand(self.outlook, self.assumptions, self._by)
+        return demand.aggregate_demand(self.project(self.local_cohorts), self.assumptions, self._by)
 
     @stage(*_EVERYTHING)
     def forecast(self) -> DataFrame:

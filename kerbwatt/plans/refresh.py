@@ -20,8 +20,8 @@ from kerbwatt.sources.keyed_table import KeyedTable
 from kerbwatt.sources.schemas import POPULATION
 from kerbwatt.sources.store import TableStore, materialize
 
-# The stages that a forecast needs besides the population. None of them depends on it.
-BASIS = ("cohorts", "sales_curve", "climate")
+# The stages that a forecast needs besides the population. Neither depends on it.
+BASIS = ("local_cohorts", "sales_curve")
 
 
 class RevisableForecast:
@@ -59,14 +59,14 @@ class RevisableForecast:
         require_unique(revision, POPULATION.key, "a revision")
         self.population.upsert(revision)
 
-        cohorts, curve, climate = concurrently(self._tables.spark, self._tables.read, BASIS)
+        cohorts, curve = concurrently(self._tables.spark, self._tables.read, BASIS)
         named = revision.selectExpr("municipality_id AS home").distinct()
         affected = join_small(derive(cohorts, home=municipality_of()), named, ["home"], "semi")
-        self.forecast.upsert(derive(self._compute(affected, curve, climate, self.population.read()), revised="1"))
+        self.forecast.upsert(derive(self._compute(affected, curve, self.population.read()), revised="1"))
 
-    def _compute(self, cohorts: DataFrame, curve: DataFrame, climate: DataFrame, population: DataFrame) -> DataFrame:
+    def _compute(self, cohorts: DataFrame, curve: DataFrame, population: DataFrame) -> DataFrame:
         assumptions = self._assumptions
         growth = population_index(population, assumptions)
         placed = cohorts.where("area_id IS NOT NULL")
-        outlook = demand.project_cohorts(placed, curve, growth, climate, assumptions.output_years, assumptions)
+        outlook = demand.project(placed, curve, growth, assumptions.output_years, assumptions)
         return demand.round_demand(demand.aggregate_demand(outlook, assumptions))

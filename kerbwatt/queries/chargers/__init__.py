@@ -80,7 +80,7 @@ def uncovered_public_demand(
     model = PlanningModel(Inputs(spark, input_dir), assumptions, carry=POSITION)
     vehicles = access.walk_coverage(*model.with_trends("driven", "walkable_stations"))
     cohorts = demand.sum_cohorts(vehicles, assumptions, served_demand.UNCOVERED_PARTS)
-    return served_demand.uncovered_demand(model.project(cohorts, [year]))
+    return served_demand.uncovered_demand(model.project(model.localize(cohorts), [year]))
 
 
 def top_underserved_areas(
@@ -97,8 +97,8 @@ def station_catchment_demand(
     """The home-charging load on each station if people use their nearest one within walking distance."""
     model = PlanningModel(Inputs(spark, input_dir), assumptions, carry=POSITION, keep=["driven"])
     vehicles = access.nearest_station(*model.with_trends("driven", "walkable_stations"))
-    outlook = model.project(model.cohorts, years)
-    return served_demand.catchment_demand(vehicles, outlook, model.stations, years, assumptions)
+    customers = demand.with_factors_of(served_demand.sum_customers(vehicles), model.local_cohorts)
+    return served_demand.catchment_demand(model.project(customers, years), model.stations, years)
 
 
 def supply_adoption_correlation(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:

@@ -8,7 +8,7 @@ from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.operators import demand, reports
 from kerbwatt.plans import publish
 from kerbwatt.plans.forecast import run_forecast
-from kerbwatt.plans.model import DemandModel
+from kerbwatt.plans.model import USAGE_COLUMNS, DemandModel, FleetModel
 from kerbwatt.plans.publish import MAP_YEARS
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.store import TableStore
@@ -32,9 +32,12 @@ def vehicle_features(spark: SparkSession, input_dir: str, assumptions: Assumptio
 
 def project_vehicle_years(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Every vehicle as a slot of constant age over the years: consumption, range, energy and session sizes."""
-    model = DemandModel(Inputs(spark, input_dir), assumptions)
-    outlook = model.outlook
-    return demand.project_vehicle_years(demand.with_usage(model.fleet, assumptions), outlook, assumptions)
+    model = FleetModel(Inputs(spark, input_dir), assumptions, carry=USAGE_COLUMNS, keep=["matches"])
+    fleet, curve, population, climate = model.together("fleet", "sales_curve", "population", "climate")
+    used = demand.with_usage(fleet, assumptions)
+    cohorts = demand.with_local_factors(demand.sum_cohorts(used, assumptions, parts={}), curve, climate, assumptions)
+    slots = demand.with_factors_of(used, cohorts)
+    return demand.project_vehicle_years(demand.project(slots, curve, population, assumptions.output_years, assumptions))
 
 
 def aggregate_demand(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:

@@ -71,4 +71,4 @@ def electric_road_replaceable_demand(
     model = PlanningModel(Inputs(spark, input_dir), assumptions, carry=POSITION)
     vehicles = served_demand.with_road_coverage(*model.with_trends("driven", "road_coverage"), assumptions.roads)
     cohorts = demand.sum_cohorts(vehicles, assumptions, served_demand.REPLACEABLE_PARTS)
-    return served_demand.replaceable_demand(model.project(cohorts))
+    return served_demand.replaceable_demand(model.project(model.localize(cohorts)))

@@ -1,4 +1,6 @@
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -38,6 +40,11 @@ def test_listing_queries_and_assumptions_needs_no_session(capsys):
     assert json.loads(capsys.readouterr().out)["draw"]["seed"] == 42
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^### `(\w+)`", guide, re.MULTILINE)) == list(catalog())
+
+
 def test_missing_input_is_reported_in_a_line(spark, tmp_path, capsys):
     assert main(["ingest", str(tmp_path / "nowhere"), str(tmp_path / "out")], spark) == 1
     assert "nowhere" in capsys.readouterr().err
