@@ -27,7 +27,8 @@ BASIS = ("local_cohorts", "sales_curve")
 class RevisableForecast:
     """The ``forecast`` and ``population`` tables in a folder, with what it takes to recompute part of them.
 
-    A revision reads no register, and writes only the rows of the municipalities that it names.
+    A revision reads no register, and writes only the rows of the municipalities that it names. The
+    forecast's version is that of the population which it reflects.
     """
 
     def __init__(
@@ -43,7 +44,8 @@ class RevisableForecast:
         model = DemandModel(inputs, self._assumptions)
         basis = concurrently(inputs.spark, lambda name: self._tables.replace(name, getattr(model, name)), BASIS)
         self.population.replace(inputs["population"])
-        self.forecast.replace(derive(self._compute(*basis, inputs["population"]), revised="0"))
+        first = self._compute(*basis, inputs["population"])
+        self.forecast.replace(derive(first, revised="0"), self.population.last_version())
         for name in BASIS:
             self._tables.mark_finished(name, self._assumptions)
 
@@ -51,6 +53,7 @@ class RevisableForecast:
         """Upsert rows into the population, then recompute their municipalities and mark them ``revised``.
 
         Both steps are atomic and give the same rows when repeated, so after a stop just call it again.
+        Any other revision also catches up with one that was stopped between them.
         """
         if not all(self._tables.is_finished(name, self._assumptions) for name in BASIS):
             raise ValueError(f"no forecast was started in {self._tables.folder.path} with these assumptions")
@@ -60,9 +63,11 @@ class RevisableForecast:
         self.population.upsert(revision)
 
         cohorts, curve = concurrently(self._tables.spark, self._tables.read, BASIS)
-        named = revision.selectExpr("municipality_id AS home").distinct()
-        affected = join_small(derive(cohorts, home=municipality_of()), named, ["home"], "semi")
-        self.forecast.upsert(derive(self._compute(affected, curve, self.population.read()), revised="1"))
+        pending = self.population.changes_since(self.forecast.last_version())
+        homes = pending.selectExpr("municipality_id AS home").distinct()
+        affected = join_small(derive(cohorts, home=municipality_of()), homes, ["home"], "semi")
+        renewed = self._compute(affected, curve, self.population.read())
+        self.forecast.upsert(derive(renewed, revised="1"), self.population.last_version())
 
     def _compute(self, cohorts: DataFrame, curve: DataFrame, population: DataFrame) -> DataFrame:
         assumptions = self._assumptions

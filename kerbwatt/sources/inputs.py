@@ -31,7 +31,7 @@ class Inputs:
     def check_columns(self, name: str) -> None:
         """Raise ``DataError`` if the files lack a declared column or hold it under another type.
 
-        Without this check Spark would read a missing column as nulls.
+        Without this check Spark would read a missing column as nulls. One file stands for all.
         """
         found = dict(self._store.read(name).dtypes)
         problems = [

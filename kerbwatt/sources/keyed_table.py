@@ -24,7 +24,7 @@ class KeyedTable:
 
     An upsert writes only its own rows. A version counts once its marker exists and is never touched again,
     so a stopped write loses nothing and readers always see a whole state. After ``max_changes`` upserts the
-    next one writes a new snapshot, which bounds the work of reading. There may be one writer at a time.
+    next one also writes a snapshot, which bounds the work of reading. There may be one writer at a time.
     """
 
     def __init__(
@@ -39,49 +39,60 @@ class KeyedTable:
 
     def last_version(self) -> int:
         """The number of the newest version, or -1 if nothing is stored."""
-        return max((version.number for version in self._current()), default=-1)
+        return max((version.number for version in self._versions()), default=-1)
 
     def read(self) -> DataFrame:
         """The newest row of every key. Null is a key value like any other."""
         if not (current := self._current()):
             raise FileNotFoundError(f"no table is stored in {self.folder.path}")
-        snapshot, *changes = (self._data(version).path for version in current)
-        rows = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(snapshot)
-        if not changes:
+        rows = self._read(current[:1]).drop("snapshot")
+        if len(current) == 1:
             return rows
-        changed = self.spark.read.schema(rows.schema).option("basePath", self.folder.path).parquet(*changes)
+        changed = self._read(current[1:])
         newest = derive(changed, _age=f"row_number() {over(*self.key, order='version DESC')}").where("_age = 1")
-        return self._without(rows, changed).unionByName(newest.drop("_age", "version"))
+        keys = changed.selectExpr(*(f"{column} AS _{column}" for column in self.key))
+        is_changed = F.expr(" AND ".join(f"{column} <=> _{column}" for column in self.key))
+        return rows.join(keys, is_changed, "anti").unionByName(newest.drop("_age", "version"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, _Version(self.last_version() + 1, is_snapshot=True))
+    def changes_since(self, number: int) -> DataFrame:
+        """The rows of the upserts after a version, each with its own ``version``. There must be such an upsert."""
+        return self._read([each for each in self._versions() if each.number > number and not each.is_snapshot])
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows``, one per key, in place of any stored rows with their keys.
+    def replace(self, rows: DataFrame, number: int | None = None) -> None:
+        """Make ``rows`` the whole table, as the version ``number`` or by default the next one."""
+        self._commit(rows, _Version(self._next(number), is_snapshot=True))
 
-        ``version`` must be higher than the last one; by default it is the next number.
-        """
-        current = self._current()
-        last = current[-1].number if current else -1
-        number = last + 1 if version is None else version
-        if number <= last:
-            raise ValueError(f"version {number} is not newer than the stored version {last}")
+    def upsert(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add ``rows``, one per key, in place of any stored rows with their keys. Numbered like ``replace``."""
+        current, number = self._current(), self._next(number)
         self._commit(rows, _Version(number, is_snapshot=not current))
         if len(current) > self.max_changes:
             self._commit(self.read(), _Version(number, is_snapshot=True))
             self._remove_own_versions(before=current[0])
 
+    def superseded(self) -> list[str]:
+        """The folders that the current state no longer needs, for whoever tidies up after earlier runs."""
+        return [self._data(version).path for version in self._versions()[: -len(self._current())]]
+
+    def _next(self, number: int | None) -> int:
+        last = self.last_version()
+        if number is not None and number <= last:
+            raise ValueError(f"version {number} is not newer than the stored version {last}")
+        return last + 1 if number is None else number
+
+    def _versions(self) -> list[_Version]:
+        markers = (re.fullmatch(r"_(snapshot|changes)-(\d+)", name) for name in self.folder.names())
+        return sorted(_Version(int(found[2]), found[1] == "snapshot") for found in markers if found)
+
     def _current(self) -> list[_Version]:
         """The newest snapshot and the versions after it."""
-        markers = (re.fullmatch(r"_(snapshot|changes)-(\d+)", name) for name in self.folder.names())
-        versions = sorted(_Version(int(found[2]), found[1] == "snapshot") for found in markers if found)
+        versions = self._versions()
         snapshots = [index for index, version in enumerate(versions) if version.is_snapshot]
         return versions[snapshots[-1] :] if snapshots else []
 
-    def _without(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        keys = changed.selectExpr(*(f"{column} AS _{column}" for column in self.key))
-        return rows.join(keys, F.expr(" AND ".join(f"{column} <=> _{column}" for column in self.key)), "anti")
+    def _read(self, versions: Sequence[_Version]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.option("basePath", self.folder.path).parquet(*(self._data(each).path for each in versions))
 
     def _commit(self, rows: DataFrame, version: _Version) -> None:
         rows.write.parquet(self._data(version).path, mode="overwrite")

@@ -26,15 +26,16 @@ def stop(*_):
     raise InterruptedError
 
 
-def test_a_stopped_and_repeated_revision_equals_a_full_run(spark, folder, odd_dir, tmp_path, monkeypatch):
-    revision = frame(spark, POPULATION.ddl, REVISION)
+def test_stopped_and_repeated_revisions_equal_a_full_run(spark, folder, odd_dir, tmp_path, monkeypatch):
     stopped = RevisableForecast(spark, folder)
     monkeypatch.setattr(stopped.forecast, "upsert", stop)
-    with pytest.raises(InterruptedError):
-        stopped.revise(revision)
+    abandoned, repeated = (frame(spark, POPULATION.ddl, rows) for rows in (REVISION[:2], REVISION[2:]))
+    for revision in (abandoned, repeated):
+        with pytest.raises(InterruptedError):
+            stopped.revise(revision)
     stored = RevisableForecast(spark, folder)
     for _ in range(2):
-        stored.revise(revision)
+        stored.revise(repeated)
 
     original = [tuple(row.values()) for row in pq.read_table(f"{odd_dir}/population.parquet").to_pylist()]
     merged = list({row[:2]: row for row in original + REVISION}.values())
@@ -43,7 +44,7 @@ def test_a_stopped_and_repeated_revision_equals_a_full_run(spark, folder, odd_di
     assert_same_rows(stored.population.read(), frame(spark, POPULATION.ddl, merged))
     assert_same_rows(forecast.drop("revised"), run_sql(statement("charging_demand_forecast"), revised_dir))
     assert set(tuples(forecast, "revised", "left(area_id, 4) IN ('0200', '0300')")) == {(0, False), (1, True)}
-    rewritten = pq.read_table(folder / "forecast" / "version=1")["area_id"].to_pylist()
+    rewritten = pq.read_table(folder / "forecast" / "version=3")["area_id"].to_pylist()
     assert {area[:4] for area in rewritten} == {"0200", "0300"}
 
 

@@ -70,6 +70,8 @@ def test_a_writer_never_removes_what_another_wrote(spark, tmp_path):
     for step in (1, 2):
         later.upsert(frame(spark, DDL, [("b", step)]))
     assert (tmp_path / "snapshot=0").exists()
+    assert str(tmp_path / "snapshot=0") in later.superseded()
+    assert str(tmp_path / "snapshot=2") not in later.superseded()
     assert tuples(later.read()) == [("a", 0), ("b", 2)]
 
 
@@ -83,4 +85,4 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, tmp_path):
     table.upsert(changes)
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
     with pytest.raises(ValueError, match="not newer"):
-        table.upsert(changes, version=1)
+        table.upsert(changes, number=1)
