@@ -138,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
     publishing.add_argument("--years", type=int, nargs=2, default=MAP_YEARS, help="the two years to compare")
     streaming.add_argument("--network", metavar="FOLDER", help="folder with road_links, for the road tables")
     streaming.add_argument("--files-per-batch", type=int, default=Deliveries.files_per_batch)
-    streaming.add_argument("--state-partitions", type=int, help="fixed by the first run; default: one per core")
+    streaming.add_argument("--state-partitions", type=int, help="fixed by the first run; about one per core")
 
     commands.add_parser("queries", help="List the queries.").set_defaults(text=describe_queries())
     defaults = json.dumps(asdict(DEFAULT), indent=2, default=str)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, Assumptions, Climate, Usage
 from kerbwatt.codes import IS_BEV, IS_CAR
-from kerbwatt.functions.formulas import climate_multiplier, local_wh_per_km
+from kerbwatt.functions.formulas import climate_multiplier, efficiency_trend, local_wh_per_km, range_km
+from kerbwatt.functions.numeric import double, each_of
 from kerbwatt.functions.text import municipality_of, plain_number
 from kerbwatt.operators.joins import join_small
 from kerbwatt.operators.relational import derive, named, summarize
@@ -56,6 +57,22 @@ def area_consumption(fleet: DataFrame, climate: DataFrame, usage: Usage = DEFAUL
     return with_climate(samples, climate, *MULTIPLIERS, how="inner")
 
 
+def battery_capacity(fleet: DataFrame, consumption: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
+    """The consumption, range and batteries of a new car in each of the fleet's areas and each output year."""
+    areas = fleet.where("area_id IS NOT NULL").select("area_id").distinct().join(consumption, "area_id", "left")
+    today = f"coalesce(wh_per_km, {double(assumptions.usage.national_wh_per_km)}) / 1000"
+    return derive(areas, model_year=each_of(assumptions.output_years)).selectExpr(
+        "area_id",
+        "model_year",
+        *named(
+            kwh_per_km=f"{today} * {efficiency_trend('model_year', assumptions)}",
+            range_km=range_km("model_year", assumptions.charging),
+            bev_battery_kwh="range_km * kwh_per_km",
+            phev_battery_kwh=f"bev_battery_kwh * {double(assumptions.charging.phev_battery_fraction)}",
+        ),
+    )
+
+
 def range_sample(vehicles: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """The raw register's battery-electric cars of the last ten model years that state a range."""
     years = f"{assumptions.next_year - RANGE_HISTORY_YEARS} AND {assumptions.snapshot_year}"

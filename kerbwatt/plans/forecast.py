@@ -41,6 +41,7 @@ class ForecastRun(DemandModel):
         concurrently(inputs.spark, inputs.check_columns, names)
 
     def store(self, name: str, settings: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """Reuse the stage's table if an earlier run finished it; otherwise build and replace it."""
         return self.tables.resume(name, (MODEL_VERSION, self._files, settings), build)
 
     @property
@@ -59,5 +60,6 @@ class ForecastRun(DemandModel):
 def run_forecast(inputs: Inputs, tables: TableStore, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Store every stage and the forecast, export it as CSV, and return the exported rows."""
     run = ForecastRun(inputs, tables, assumptions)
+    # The forecast does not wait for the tables that only readers need, so those are written beside it.
     exported, _ = concurrently(inputs.spark, operator.call, [run.export, lambda: run.together(*DELIVERED)])
     return exported

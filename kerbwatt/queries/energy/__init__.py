@@ -26,6 +26,12 @@ def area_consumption(spark: SparkSession, input_dir: str, assumptions: Assumptio
     return FleetModel(Inputs(spark, input_dir), assumptions, carry=["wh_per_km"]).consumption
 
 
+def battery_capacity_forecast(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
+    """The battery sizes that the forecast assumes for new cars, per area and model year."""
+    model = FleetModel(Inputs(spark, input_dir), assumptions, carry=["wh_per_km"], keep=["matches"])
+    return energy.battery_capacity(model.fleet, model.consumption, assumptions)
+
+
 def range_by_model_year(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """The mean range of battery-electric cars by model year, on which the assumed trend rests."""
     return energy.range_by_model_year(energy.range_sample(Inputs(spark, input_dir)["vehicles"], assumptions))

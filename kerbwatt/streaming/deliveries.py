@@ -33,7 +33,8 @@ MIN_HOT_ROWS = 1000
 class Deliveries:
     """A folder into which Parquet files of one table keep arriving.
 
-    The number of state partitions is fixed when a stream first starts; by default there is one per core.
+    The number of state partitions is fixed when a stream first starts. It defaults to the session's shuffle
+    partitions, but they are never merged when small, so about one per core is usually better.
     """
 
     spark: SparkSession
@@ -75,8 +76,9 @@ class Deliveries:
     def _own_session(self) -> SparkSession:
         """A copy of the caller's session with the settings of the state, so that the caller's stay as they are."""
         session = self.spark.newSession()
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        wanted = {**self.spark.conf.getAll, **STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        wanted = {**self.spark.conf.getAll, **STATE_SETTINGS}
+        if self.state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         for name, value in wanted.items() - session.conf.getAll.items():
             session.conf.set(name, value)
         return session
