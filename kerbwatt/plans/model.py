@@ -294,12 +294,14 @@ class DemandModel(ParkingModel):
     @stage("draw", "parking", "usage", "sales", "climate")
     def local_cohorts(self) -> DataFrame:
         """The cohorts with their local factors. Only national trends and population growth remain to be added."""
-        return self.localize(*self.with_trends("cohorts"))
+        cohorts, *_ = self.together("cohorts", "sales_curve", "climate")
+        return self.localize(cohorts)
 
     @stage(*_EVERYTHING)
     def demand(self) -> DataFrame:
         """Unrounded demand per area and year, the null area included."""
-        return demand.aggregate_demand(self.project(self.local_cohorts), self.assumptions, self._by)
+        outlook = self.project(*self.with_trends("local_cohorts"))
+        return demand.aggregate_demand(outlook, self.assumptions, self._by)
 
     @stage(*_EVERYTHING)
     def forecast(self) -> DataFrame:

@@ -25,6 +25,8 @@ class Stages:
         self.inputs = inputs
         self.assumptions = assumptions
         self._keep = self.KEEP.union(keep)
+        if unknown := [name for name in self._keep if not hasattr(type(self), name)]:
+            raise ValueError(f"{type(self).__name__} has no stage named {', '.join(sorted(unknown))}")
         self._built: dict[tuple, DataFrame] = {}
         self._locks: dict[tuple, threading.Lock] = {}
 
