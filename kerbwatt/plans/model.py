@@ -183,7 +183,7 @@ class FleetModel(RegisterModel):
 
     @stage("draw")
     def household_fleet(self) -> DataFrame:
-        """The checked fleet, arranged for storing in owner order."""
+        """The checked fleet, arranged for storing in owner order. The model must carry ``owner_org_id``."""
         return clustered(self.checked_fleet, *FLEET_ORDER)
 
     @stage("draw")

@@ -47,7 +47,7 @@ def test_every_stage_declares_the_assumptions_that_it_depends_on(spark, odd_dir)
 
     stages = [name for name in dir(Traced) if isinstance(getattr(Traced, name), property)]
     assert "forecast" in stages
-    Traced(Inputs(spark, odd_dir), Watched()).together(*stages)
+    Traced(Inputs(spark, odd_dir), Watched(), carry=["owner_org_id"]).together(*stages)
 
 
 def test_no_year_is_built_in(spark, odd_dir, tmp_path):
