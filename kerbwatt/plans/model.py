@@ -173,7 +173,7 @@ class FleetModel(RegisterModel):
     @stage("draw")
     def fleet(self) -> DataFrame:
         """The vehicles that households use."""
-        return fleet.household_fleet(self.register, self.matches, self._seeds)
+        return fleet.household_fleet(*self.together("register", "matches"), self._seeds)
 
     @stage("draw")
     def checked_fleet(self) -> DataFrame:
