@@ -118,8 +118,9 @@ def test_range_trend_of_few_cars(spark, cars, expected):
     assert tuples(fitted) == [pytest.approx(expected)]
 
 
-def test_every_area_is_nearest_to_its_own_segment(spark):
-    folder = sample_dir("sf0.01")
+@pytest.mark.parametrize("data", ["odd", "sample"])
+def test_every_area_is_nearest_to_its_own_segment(spark, odd_dir, data):
+    folder = odd_dir if data == "odd" else sample_dir("sf0.01")
     segmented = learning.area_segments(spark, folder)
     assert_same_rows(segmented.drop("segment"), run_sql(complete(AREA_PROFILES), folder))
     areas = segmented.toPandas()
@@ -168,12 +169,3 @@ def test_the_charger_effect_is_recovered_although_chargers_go_where_plugins_are(
         assert 0.003 < found[key].std_error < 0.02
         assert abs(found[key].effect - truth) < 3 * found[key].std_error
         assert found[key].baseline_gap == pytest.approx(0.1, abs=0.02)
-
-
-def test_the_charger_effect_covers_both_kinds_of_parking_and_every_period(spark):
-    rows = learning.charger_effect_on_adoption(spark, sample_dir("sf0.01")).collect()
-    cars = {(row.parking, row.period): row.cars for row in rows}
-    assert len(cars) == 2 * len(charger_effect.PERIODS)
-    after = ("first_year_after", "second_year_after", "later_years")
-    assert cars["public", "all_years_after"] == sum(cars["public", period] for period in after) > 0
-    assert all(row.effect_low < row.effect < row.effect_high for row in rows)

@@ -40,7 +40,6 @@ def test_only_estimates_and_open_results_lack_a_statement():
         "approx_link_agents",
         "approx_mileage_quantiles",
         "area_segments",
-        "charger_effect_on_adoption",
         "impute_mileage",
         "plugin_propensity",
         "publish_map_layers",
