@@ -33,19 +33,22 @@ class TableStore:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of the table, and return them as read back."""
         path = self.location(name).path
-        rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+        # Whatever the session prefers, partitions that ``rows`` no longer has must go too.
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def mark_finished(self, name: str, recipe: object) -> None:
         """Record that the table is complete, and was made from what the ``repr`` of ``recipe`` describes.
 
-        The marker lies inside the table's folder, so it cannot outlive the rows that it vouches for.
+        The marker lies inside the table's folder and covers its size, so it stops counting when the table
+        is replaced or loses a file.
         """
         self._marker(name, recipe).touch()
 
     def is_finished(self, name: str, recipe: object) -> bool:
         """Whether the table was marked as finished with the same recipe."""
-        return self._marker(name, recipe).exists()
+        return self.location(name).exists() and self._marker(name, recipe).exists()
 
     def resume(self, name: str, recipe: object, build: Callable[[], DataFrame]) -> DataFrame:
         """Return the table if it was finished with the same recipe; otherwise build and replace it."""
@@ -58,7 +61,8 @@ class TableStore:
         return stored
 
     def _marker(self, name: str, recipe: object) -> Folder:
-        return self.location(name) / f"_FINISHED-{hashlib.sha256(repr(recipe).encode()).hexdigest()[:16]}"
+        table = self.location(name)
+        return table / f"_FINISHED-{hashlib.sha256(repr((recipe, table.size())).encode()).hexdigest()[:16]}"
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:

@@ -52,6 +52,21 @@ def test_a_table_is_resumed_only_if_it_was_finished_with_the_same_recipe(spark,
     assert resume("second", 5) == [("a", 5)]
 
 
+def test_a_table_that_has_lost_a_file_is_not_resumed(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.resume("t", "same", lambda: spark.range(0, 10, 1, 2))
+    next((tmp_path / "t.parquet").glob("part-*")).unlink()
+    assert store.resume("t", "same", lambda: spark.range(10)).count() == 10
+
+
+def test_replacing_a_table_drops_its_old_partitions_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    for rows in ([("a", 1)], [("b", 2)]):
+        stored = TableStore(session, tmp_path).replace("t", frame(session, DDL, rows), partition_by=["v"])
+    assert tuples(stored) == [("b", 2)]
+
+
 def test_upserts_replace_and_add_rows_through_compactions(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["k"], max_changes=1)
     expected = {}
