@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -86,11 +87,23 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one query and store its rows as results/NAME.parquet."""
     run = catalog()[args.name]
-    offered = {"output_dir": args.output, "assumptions": args.assumptions}
-    options = {name: value for name, value in offered.items() if name in inspect.signature(run).parameters}
+    accepted = list(inspect.signature(run).parameters)[2:]
+    common = {"output_dir": args.output, "assumptions": args.assumptions}
+    if unknown := [name for name, _ in args.option if name not in accepted or name in common]:
+        raise ValueError(f"{args.name} has no option named {', '.join(unknown)}")
+    options = {name: value for name, value in common.items() if name in accepted} | dict(args.option)
     return TableStore(spark, f"{args.output}/results").replace(args.name, run(spark, args.input, **options))
 
 
+def option(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is JSON or an ISO date."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, date.fromisoformat(value)
+
+
 def read_assumptions(path: str) -> Assumptions:
     """The default assumptions with the changes that a JSON file holds."""
     try:
@@ -135,6 +148,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--assumptions", type=read_assumptions, default=DEFAULT, metavar="FILE", help="JSON file of changes"
         )
+    querying.add_argument(
+        "--option", type=option, action="append", default=[], metavar="NAME=VALUE", help="such as year=2040"
+    )
     publishing.add_argument("--years", type=int, nargs=2, default=MAP_YEARS, help="the two years to compare")
     streaming.add_argument("--network", metavar="FOLDER", help="folder with road_links, for the road tables")
     streaming.add_argument("--files-per-batch", type=int, default=Deliveries.files_per_batch)

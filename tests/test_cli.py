@@ -33,6 +33,15 @@ def test_a_query_runs_under_assumptions_from_a_file(spark, odd_dir, tmp_path):
     assert set(tuples(stored.where("calendar_year = 2031"), "pop_index")) == {(1,)}
 
 
+def test_a_query_takes_its_own_options_and_no_others(spark, odd_dir, tmp_path, capsys):
+    command = ["query", "station_summary", odd_dir, str(tmp_path), "--option"]
+    assert main([*command, "snapshot_date=2019-12-31"], spark) == 0
+    earlier = statement("station_summary").replace("2025-08-20", "2020-01-01")
+    assert_same_rows(TableStore(spark, tmp_path / "results").read("station_summary"), run_sql(earlier, odd_dir))
+    assert main([*command, "year=2030"], spark) == 1
+    assert "no option named year" in capsys.readouterr().err
+
+
 def test_listing_queries_and_assumptions_needs_no_session(capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog())
