@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,40 +18,42 @@ def find_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     nodes, first, index = np.unique(ends, return_index=True, return_inverse=True)
     by_lot = np.argsort(lots[first], kind="stable")
     a, b = np.argsort(by_lot)[index].reshape(2, -1)
-    root = np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[by_lot][lowest_connected(a, b, len(nodes))]})
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For the nodes from 0 up to ``count``, the lowest node that the edges (``a``, ``b``) connect each to."""
+    root = np.arange(count)
     while (root[a] != root[b]).any():
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch({"node": nodes[by_lot], "leader": nodes[by_lot][root]})
-
-
-def spread_distances(arcs: pa.Table, seeds: pa.Table) -> pa.Table:
-    """Follow the block's arcs backwards from its seeds, and return the nodes that a new seed brings nearer."""
-    arriving = defaultdict(list)
-    for tail, head, length in _rows(arcs, "tail", "head", "length"):
-        arriving[head].append((tail, length))
-    # At equal distances an old seed sorts first, so only real improvements are returned.
-    queue = sorted(_rows(seeds, "distance", "is_new", "node"))
-    settled, nearer = set(), {}
-    while queue:
-        distance, is_new, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled.add(node)
-        if is_new:
-            nearer[node] = distance
-        for tail, length in arriving[node]:
-            if tail not in settled:
-                heapq.heappush(queue, (distance + length, is_new, tail))
+    return root
+
+
+def spread_distances(arcs: pa.Table, known: pa.Table) -> pa.Table:
+    """Relax the block's arcs, a whole frontier at a time, until no node comes nearer.
+
+    ``known`` has a row for each node of the block, with its ``listeners``, and a row without them for each
+    distance that another block offers. The result has the former, with their best distance and whether one
+    of the block's own arcs has ``improved`` it.
+    """
+    own = known.filter(known["listeners"].is_valid()).sort_by("node")
+    nodes = own["node"].to_numpy()
+    told = np.full(len(nodes), np.inf)
+    np.minimum.at(told, np.searchsorted(nodes, known["node"].to_numpy()), known["distance"].to_numpy())
+
+    arcs = arcs.sort_by("head")
+    tail, head = (np.searchsorted(nodes, arcs[end].to_numpy()) for end in ("tail", "head"))
+    length, first_arc = arcs["length"].to_numpy(), np.searchsorted(head, np.arange(len(nodes) + 1))
+    distance, frontier = told.copy(), np.flatnonzero(told < np.inf)
+    while len(frontier):
+        counts = first_arc[frontier + 1] - first_arc[frontier]
+        arriving = np.repeat(first_arc[frontier] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        start, through = tail[arriving], distance[head[arriving]] + length[arriving]
+        frontier = np.unique(start[through < distance[start]])
+        np.minimum.at(distance, start, through)
+    listeners = own["listeners"].cast(pa.list_(pa.int32()))
     return pa.table(
-        {
-            "node": pa.array(list(nearer), pa.int64()),
-            "distance": pa.array(list(nearer.values()), pa.float64()),
-            "found_in": pa.repeat(seeds["block"][0], len(nearer)),
-        }
+        {"block": own["block"], "node": nodes, "listeners": listeners, "distance": distance, "improved": distance < told}
     )
-
-
-def _rows(table: pa.Table, *columns: str) -> Iterator[tuple]:
-    return zip(*(table[column].to_numpy().tolist() for column in columns))

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame
 
 from kerbwatt.operators import graph_blocks
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.relational import derive, rewrite, stack, summarize
-from kerbwatt.sources.store import materialize
+from kerbwatt.operators.relational import derive, stack, summarize
+from kerbwatt.sources.store import TableStore, materialize
 
-# About this many edges go to one task, also when they all meet in one node.
+# No more than about this many edges go to one task, also when they all meet in one node.
 BLOCK_EDGES = 100_000
+# Even a small graph is cut up, so that every graph is searched in the same way.
+MIN_BLOCKS = 4
+
+# A block's nodes. The ``listeners`` of one are the other blocks that have an arc leading to it.
+NODES = "block INT, node BIGINT, listeners ARRAY<INT>, distance DOUBLE"
 
 # Ship the block functions with their tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(graph_blocks)
@@ -29,28 +34,34 @@ cloudpickle.register_pickle_by_value(graph_blocks)
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``, named after one of its nodes.
 
-    Each pass merges nodes into leaders and continues with the edges between leaders. Where neighbours
-    have similar ids, one pass does nearly everything. Leaders are chosen by lot, so in any other case a
-    pass is still expected to remove a fixed share of the nodes.
+    Each pass merges nodes into leaders and continues with the edges between leaders, until those fit one
+    block. Where neighbours have similar ids, one pass does nearly everything. Leaders are chosen by lot,
+    so in any other case a pass is still expected to remove a fixed share of the nodes.
     """
+    edges = _distinct_edges(edges)
+    block_size = _block_size(count := edges.count())
     merges = []
-    for pass_no in itertools.count():
-        edges = materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
-        blocks = _block_count(edges)
-        lots = {f"{end}_lot": f"xxhash64({end}, {pass_no})" for end in "ab"}
-        leaders = derive(edges.repartitionByRange(blocks, "a", "b"), **lots).mapInArrow(
-            graph_blocks.find_leaders, "node BIGINT, leader BIGINT"
-        )
-        if blocks == 1:
-            break
-        chosen = summarize(leaders, ["node"], leader=f"min_by(leader, xxhash64(leader, {pass_no}))")
-        merges.append(materialize(chosen, "leaders"))
-        edges = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
+    while count > block_size:
+        blocks = edges.repartitionByRange(math.ceil(count / block_size), "a", "b")
+        lowest = f"min_by(leader, xxhash64(leader, {len(merges)}))"
+        merges.append(materialize(summarize(_leaders(blocks, len(merges)), ["node"], leader=lowest), "leaders"))
+        edges = _distinct_edges(_follow(_follow(edges, "a", merges[-1]), "b", merges[-1]).where("a != b"))
+        count = edges.count()
+    leaders = _leaders(edges.coalesce(1), len(merges))
     for earlier in reversed(merges):
         leaders = _follow(earlier, "leader", leaders)
     return materialize(leaders.selectExpr("node", "leader AS component"), "components")
 
 
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    return materialize(edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+
+
+def _leaders(blocks: DataFrame, pass_no: int) -> DataFrame:
+    lots = {f"{end}_lot": f"xxhash64({end}, {pass_no})" for end in "ab"}
+    return derive(blocks, **lots).mapInArrow(graph_blocks.find_leaders, "node BIGINT, leader BIGINT")
+
+
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
     followed = lookup(rows, leaders.selectExpr(f"node AS {column}", "leader AS _next"), [column])
@@ -62,40 +73,48 @@ def distances_to(targets: DataFrame, arcs: DataFrame, locality: Sequence[str] =
 
     ``arcs`` lead from ``tail`` to ``head`` and have a positive ``length``. There is one pass for each
     block border that a shortest path crosses, so ``locality`` should name columns that sort nearby arcs
-    together. It affects only the speed.
+    together. It affects only the speed. A pass reads and writes only the blocks that were offered a distance.
     """
-    blocks = _block_count(arcs)
-    ranges = arcs.repartitionByRange(blocks, *locality, "head", "tail")
-    arcs = materialize(ranges.selectExpr("tail", "head", "length", "spark_partition_id() AS block"), "arcs")
-    starts = targets.selectExpr("node", "0D AS distance")
-    heads = arcs.selectExpr("head AS node", "block").distinct()
-    # A seed is a distance that a block has been told of, at a node that its arcs lead to.
-    seeds = materialize(derive(heads.join(starts.distinct(), "node"), is_new="true"), "seeds")
-    found = [_spread(arcs, seeds)]
-    if blocks > 1:
-        tails = summarize(arcs, ["tail AS node"], first_block="min(block)", last_block="max(block)")
-        shared = heads.join(tails, "node").where("first_block != block OR last_block != block")
-        borders = materialize(shared.select(*heads.columns), "borders")
-        while not (seeds := _pass_on(found[-1], borders, seeds)).where("is_new").isEmpty():
-            found.append(_spread(arcs, seeds))
-    return summarize(stack([starts, *found]), ["node"], distance="min(distance)")
-
-
-def _spread(arcs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Search the blocks that have a new seed, and store the distances that improve."""
-    active = seeds.where("is_new").select("block").distinct()
-    own_arcs, own_seeds = (rows.join(active, "block", "semi").groupBy("block") for rows in (arcs, seeds))
-    schema = "node BIGINT, distance DOUBLE, found_in INT"
-    return materialize(own_arcs.cogroup(own_seeds).applyInArrow(graph_blocks.spread_distances, schema), "distances")
-
-
-def _pass_on(found: DataFrame, borders: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Tell each block what its neighbours found at its borders. A distance that is only equalled is not new."""
-    offers = derive(found.join(borders, "node").where("found_in != block"), is_new="true")
-    told = stack([rewrite(seeds, is_new="false"), offers])
-    best = summarize(told, ["node", "block"], best="min(struct(distance, is_new))")
-    return materialize(best.selectExpr("node", "block", "best.*"), "seeds")
-
-
-def _block_count(edges: DataFrame) -> int:
-    return max(1, math.ceil(edges.count() / BLOCK_EDGES))
+    spark, store = arcs.sparkSession, TableStore(arcs.sparkSession)
+    count = max(1, arcs.count())
+    ranges = arcs.repartitionByRange(math.ceil(count / _block_size(count)), *locality, "head", "tail")
+    numbered = ranges.selectExpr("tail", "head", "length", "spark_partition_id() AS block")
+    arcs, arc_folders = _store_blocks(store, "arcs", numbered)
+    starts = targets.selectExpr("node", "0D AS distance").distinct()
+
+    known, active, node_folders = _block_nodes(arcs, starts), list(arc_folders), {}
+    for pass_no in itertools.count():
+        if not active:
+            break
+        own_arcs = spark.read.schema(arcs.schema).parquet(*map(arc_folders.get, active))
+        own_arcs, own_nodes = (rows.repartition(len(active), "block").groupBy("block") for rows in (own_arcs, known))
+        spread = own_arcs.cogroup(own_nodes).applyInArrow(graph_blocks.spread_distances, f"{NODES}, improved BOOLEAN")
+        spread, written = _store_blocks(store, f"pass-{pass_no}", spread)
+        node_folders |= written
+        offers = spread.where("improved").selectExpr("explode(listeners) AS block", "node", "distance")
+        active = [row.block for row in offers.select("block").distinct().collect()]
+        known = stack([spark.read.schema(NODES).parquet(*map(node_folders.get, active)), offers])
+    reached = spark.read.schema(NODES).parquet(*node_folders.values()).where("distance < double('inf')")
+    return summarize(stack([starts, reached]), ["node"], distance="min(distance)")
+
+
+def _block_nodes(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """The ``NODES`` of each block before the search."""
+    ends = arcs.selectExpr("block", "stack(2, tail, false, head, true) AS (node, is_head)")
+    members = summarize(ends, ["block", "node"], is_head="any(is_head)")
+    led_to = summarize(members, ["node"], led_to="collect_list(block) FILTER (WHERE is_head)")
+    return lookup(members, led_to.join(starts, "node", "left"), ["node"]).selectExpr(
+        "block", "node", "array_remove(led_to, block) AS listeners", "coalesce(distance, double('inf')) AS distance"
+    )
+
+
+def _store_blocks(store: TableStore, name: str, rows: DataFrame) -> tuple[DataFrame, dict[int, str]]:
+    """Store each block's rows in a folder of their own, and return all rows and those folders."""
+    stored = store.replace(name, derive(rows, folder="block"), ["folder"]).drop("folder")
+    table = store.location(name)
+    folders = [entry for entry in table.names() if entry.startswith("folder=")]
+    return stored, {int(entry.removeprefix("folder=")): (table / entry).path for entry in folders}
+
+
+def _block_size(edge_count: int) -> int:
+    return min(BLOCK_EDGES, math.ceil(edge_count / MIN_BLOCKS))
