@@ -156,13 +156,17 @@ def _examples(seeds: DataFrame, background: list[list[int]]) -> DataFrame:
     """The ``label`` and ``grams`` of all examples, and whether each is ``held_out``."""
     paragraphs = constant(background, "array<array<bigint>>")
     variants = derive(seeds, variant=f"explode(sequence(0, {VARIANTS - 1}))")
+    words, lot, held_out = "split(text, '[ -]')", "pmod(hash(text, variant, i), 10)", "variant % 8 >= 6 AS held_out"
     # All but the first variants lose every tenth word.
-    damaged = "array_join(filter(split(text, ' '), (word, i) -> variant < 4 OR pmod(hash(text, variant, i), 10) > 0), ' ')"
+    damaged = f"array_join(filter({words}, (word, i) -> variant < 4 OR {lot} > 0), ' ')"
     around = F.when(F.expr("variant % 2 = 1"), paragraphs[F.pmod(F.hash("text", "variant"), len(background))])
     grams = F.concat(F.expr(_ngrams(damaged)), F.coalesce(around, F.array()))
-    noticed = variants.select("label", grams.alias("grams"), F.expr("variant % 8 >= 6 AS held_out"))
+    noticed = variants.select("label", grams.alias("grams"), F.expr(held_out))
+    # A few of a notice's words, with others between them, are no notice.
+    scattered = f"array_join(filter({words}, (word, i) -> {lot} < 3), ' elsewhere ')"
+    stray = variants.where("variant % 2 = 0").selectExpr("0", _ngrams(scattered), held_out)
     plain = seeds.sparkSession.range(0, 1, 1, 1).select(F.posexplode(paragraphs))
-    return noticed.union(plain.selectExpr("0", "col", "pos % 4 = 3"))
+    return noticed.union(stray).union(plain.selectExpr("0", "col", "pos % 4 = 3"))
 
 
 def _calibrate(logits: np.ndarray, labels: Sequence[int]) -> tuple[float, np.ndarray]:

@@ -74,6 +74,8 @@ def _colliding_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
 
 def _components(sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
     """The ``component`` of every ``node`` that has a confirmed link."""
+    if sets.isEmpty():
+        return sets.selectExpr("node", "node AS component")
     members = sets.selectExpr("node", "reach", "place", "explode(buckets) AS bucket")
     # The node in the fullest buckets is the most central, so it settles the most members at once.
     hubs = summarize(members, ["bucket"], hub="min_by(node, struct(-reach, place))")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from kerbwatt.llm.arrays import batch_slices, chain, extended, ragged, run_starts, slide
 from kerbwatt.llm.frames import KEY, KEY_DDL, Steps, keyed, restored, stored
-from kerbwatt.llm.linking import PLACE, SPAN_DDL, group_near_copies
+from kerbwatt.llm.linking import SPAN_DDL, group_near_copies
 from kerbwatt.llm.shingles import ShingleSets, Similarity, Words, minhash_sketches
 from kerbwatt.llm.spans import cut_spans, merge_spans
 from kerbwatt.operators.relational import summarize
@@ -64,7 +64,9 @@ def remove_repeated_paragraphs(
             marks = steps.keep(summarize(shared, KEY, marks="sort_array(collect_set(struct(word, holders)))"), "marks")
         paragraphs = bare.join(marks, KEY, "left").mapInArrow(sketch, SPAN_DDL)
         grouped = group_near_copies(paragraphs, texts, similarity, steps).where("members > 1")
-        repeated = steps.keep(grouped.selectExpr(*KEY, "start", "stop", f"first = {PLACE} AS kept").distinct(), "repeats")
+        # A line and a stretch inside it can be in one group, but they are the same occurrence.
+        is_first = "first.doc = doc AND first.content = content AND start < first.stop"
+        repeated = steps.keep(grouped.selectExpr(*KEY, "start", "stop", f"{is_first} AS kept").distinct(), "repeats")
         counts = summarize(repeated, KEY, n_repeated="count(*)")
         verdicts = stored(counts.join(merge_spans(repeated.where("NOT kept")), KEY, "left"), "repeated_paragraphs")
     return restored(
