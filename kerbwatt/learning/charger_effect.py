@@ -21,6 +21,7 @@ from kerbwatt.functions.instants import utc_year
 from kerbwatt.operators.outlets import IS_OPEN
 from kerbwatt.operators.proximity import Sites, prepare_sites, within_reach
 from kerbwatt.operators.relational import derive, named, over, summarize
+from kerbwatt.sources.store import materialize
 
 STUDY_YEARS = 12
 # Periods by the years from the charger's opening to the car's first registration.
@@ -62,7 +63,7 @@ def exposed_cars(parked: DataFrame, chargers: Sites, assumptions: Assumptions =
             is_plugin=f"int({IS_PLUGIN})",
         ),
     )
-    return within_reach(cars, chargers)
+    return within_reach(materialize(cars, "new_cars"), chargers)
 
 
 def estimate_effect(cars: DataFrame) -> DataFrame:

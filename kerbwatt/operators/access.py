@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from kerbwatt.functions.numeric import double, each_of
 from kerbwatt.functions.text import municipality_of
 from kerbwatt.operators.graphs import connected_components
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.proximity import Sites, nearest_site, prepare_sites, some_sites, within_reach
+from kerbwatt.operators.proximity import Sites, nearest_site, prepare_sites, within_reach
 from kerbwatt.operators.relational import derive, stack, summarize
 from kerbwatt.sources.store import materialize
 
@@ -100,5 +101,5 @@ def _after_pick(candidates: DataFrame, best: DataFrame, homes: Sites) -> DataFra
     served = placed.where(f"{gap} <= {walk}").selectExpr("municipality_id", *POSITION, "living_here AS residents")
     near = placed.where(f"{gap} > {walk} AND {gap} <= {two_walks}").selectExpr(*columns, "score")
     far = placed.where(f"{gap} > {two_walks}").selectExpr(*columns, "score")
-    rescored = within_reach(near, some_sites(homes, served))
+    rescored = within_reach(near, replace(homes, rows=served))
     return far.unionByName(rescored.selectExpr(*columns, "score - coalesce(residents, 0) AS score"))

@@ -1,29 +1,27 @@
 """Exact distance searches between many points and many sites, both with ``x_m`` and ``y_m``.
 
-Each point is compared only with the candidates of its square tile, which an equi-join brings to it. At
-ordinary densities those are simply the sites around the tile. Where sites crowd together, or where the
-search has no radius, ``tiles.Descent`` narrows them down first.
+Every search starts as a grid join: each distinct position is compared with the sites around its square tile.
+Only the positions that this cannot settle go further. Those of a crowded tile go to ``tiles.Descent``, and
+in a search without a radius, those with no site nearby are searched again in a wider ring.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kerbwatt.functions.geometry import HAS_POSITION, POSITION, distance
-from kerbwatt.functions.numeric import each_of
+from kerbwatt.functions.geometry import HAS_POSITION, POSITION
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.relational import derive, summarize
-from kerbwatt.operators.tiles import SITE, Candidates, Sites, find_candidates, level_above, square_of
+from kerbwatt.operators.relational import stack, summarize
+from kerbwatt.operators.tiles import TILE, Descent, Sites, grid_offers, level_above, meet, square_of
 from kerbwatt.sources.store import materialize
 
-# With more sites than this in one tile, the search descends.
-CROWDED_SITES = 512
-
-_GAP = distance(POSITION, SITE)
+# A tile with more sites than this around it is subdivided.
+CROWDED_SITES = 1024
+# The radii that a search at any distance tries, before one that spans all that is left.
+RINGS_M = (2000.0, 32_000.0)
 
 
 def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (), **merge: str) -> Sites:
@@ -35,74 +33,67 @@ def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (
     totals = {column: f"{function}({column})" for column, function in merge.items()}
     placed = rows.where(HAS_POSITION).selectExpr(*by, *POSITION, *merge)
     stored = materialize(summarize(placed, [*by, *POSITION], **totals) if totals else placed.distinct(), "sites")
-    return Sites(stored, radius_m, tuple(by), totals, _needs_descent(stored, radius_m, by))
-
-
-def some_sites(sites: Sites, rows: DataFrame) -> Sites:
-    """The same search over some of the prepared rows, which can be crowded only if all of them were."""
-    still_crowded = sites.needs_descent and _needs_descent(rows, sites.radius_m, sites.by)
-    return replace(sites, rows=rows, needs_descent=still_crowded)
-
-
-def _needs_descent(sites: DataFrame, radius_m: float | None, by: Sequence[str]) -> bool:
-    if radius_m is None:
-        return True
-    tiles = summarize(sites, [*by, *square_of("tile", level_above(radius_m))], sites="count(*)")
-    return not tiles.where(f"sites > {CROWDED_SITES}").isEmpty()
+    return Sites(stored, radius_m, tuple(by), totals)
 
 
 def within_reach(points: DataFrame, sites: Sites, nearest: bool = False) -> DataFrame:
     """Add the merged values of the sites within the radius, inclusive, and optionally ``nearest_m``.
 
-    They are null where no site is in reach. No two rows of ``points`` may be equal.
+    They are null where no site is in reach. ``points`` are read twice, so store them if they are costly.
     """
-
-    def search(rows: DataFrame) -> DataFrame:
-        candidates = find_candidates(rows, sites, count=bool(sites.totals), nearest=nearest)
-        measures = {**sites.totals, **({"nearest_m": f"min({_GAP})"} if nearest else {})}
-        return summarize(_meet(rows, candidates, sites.by, sites.reach), rows.columns, **measures)
-
-    return _per_position(points, sites, search)
+    pairs = _pairs_in_reach(_positions(points, sites), sites, count=bool(sites.totals), nearest=nearest)
+    measures = {**sites.totals, **({"nearest_m": "min(distance_m)"} if nearest else {})}
+    return _answered(points, summarize(pairs, sites.place, **measures), sites)
 
 
 def nearest_site(points: DataFrame, sites: Sites, id_column: str) -> DataFrame:
     """Add the id of the nearest site and its ``distance_m``. The id must be merged by ``min``, which wins ties.
 
-    Both are null where no site is in reach. No two rows of ``points`` may be equal.
+    Both are null where no site is in reach. ``points`` are read twice, so store them if they are costly.
     """
 
-    def search(rows: DataFrame) -> DataFrame:
-        candidates = find_candidates(rows, sites, count=False, nearest=True)
-        pairs = _meet(rows, candidates, sites.by, sites.reach)
-        if sites.needs_descent:
-            # Breaking ties takes a sort, so only the pairs at the least distance are let into it.
-            pairs = _meet(summarize(pairs, rows.columns, least_m=f"min({_GAP})"), candidates, sites.by, "least_m")
-        ranked = f"struct({_GAP} AS distance_m, {id_column})"
-        best = summarize(pairs, rows.columns, best=f"min({ranked}) FILTER (WHERE site_x IS NOT NULL)")
-        return best.selectExpr("* EXCEPT (best)", f"best.{id_column}", "best.distance_m")
-
-    return _per_position(points, sites, search)
-
-
-def _per_position(points: DataFrame, sites: Sites, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Run a search. A descent reads its points many times, so it gets each position once, stored."""
-    if not sites.needs_descent:
-        return search(points)
-    place = [*sites.by, *POSITION]
-    found = search(materialize(points.where(HAS_POSITION).selectExpr(*place).distinct(), "positions"))
-    answered = lookup(points, found, place, spread_by=", ".join(points.columns))
-    return answered.selectExpr(*points.columns, *found.columns[len(place) :])
-
-
-def _meet(points: DataFrame, candidates: Candidates, by: Sequence[str], reach: str) -> DataFrame:
-    """Join each point to the candidates of its tiles that are within ``reach``; keep points without any."""
-    keys = [*by, "level", "tile_x", "tile_y"]
-    # Points without a position reach nothing; they get scattered tiles so that they do not pile up.
-    tiled = derive(
-        derive(points, level=each_of(candidates.levels)),
-        tile_x=f"if({HAS_POSITION}, floor(x_m / pow(2, level)), hash({', '.join(points.columns)}))",
-        tile_y="floor(y_m / pow(2, level))",
-    )
-    same_tile = " AND ".join(f"{key} = for_{key}" for key in keys)
-    offered = candidates.rows.withColumnsRenamed({key: f"for_{key}" for key in keys})
-    return tiled.join(offered, F.expr(f"{same_tile} AND {_GAP} <= {reach}"), "left")
+    def search(positions: DataFrame, radius_m: float) -> DataFrame:
+        pairs = _pairs_in_reach(positions, replace(sites, radius_m=radius_m), count=False, nearest=True)
+        best = summarize(pairs, sites.place, best=f"min(struct(distance_m, {id_column}))")
+        return best.selectExpr(*sites.place, f"best.{id_column}", "best.distance_m")
+
+    if sites.radius_m is not None:
+        return _answered(points, search(_positions(points, sites), sites.radius_m), sites)
+    unsettled, settled = materialize(_positions(points, sites), "positions"), []
+    for radius_m in (*RINGS_M, None):
+        found = search(unsettled, radius_m or _span(unsettled, sites))
+        ring = materialize(unsettled.join(found, sites.place, "left"), "ring")
+        settled.append(ring.where("distance_m IS NOT NULL"))
+        if (unsettled := ring.where("distance_m IS NULL").select(*sites.place)).isEmpty():
+            break
+    return _answered(points, stack(settled), sites)
+
+
+def _positions(points: DataFrame, sites: Sites) -> DataFrame:
+    return points.where(HAS_POSITION).select(*sites.place).distinct()
+
+
+def _answered(points: DataFrame, found: DataFrame, sites: Sites) -> DataFrame:
+    """Give each point what was found for its position."""
+    answered = lookup(points, found, sites.place, spread_by=", ".join(points.columns))
+    return answered.selectExpr(*points.columns, *found.columns[len(sites.place) :])
+
+
+def _span(positions: DataFrame, sites: Sites) -> float:
+    """A radius within which every position has every site."""
+    both = stack(rows.select(*POSITION) for rows in (positions, sites.rows))
+    return both.selectExpr("1.5 * greatest(1D, max(x_m) - min(x_m), max(y_m) - min(y_m))").first()[0]
+
+
+def _pairs_in_reach(positions: DataFrame, sites: Sites, count: bool, nearest: bool) -> DataFrame:
+    """Positions beside the sites that it takes to ``count`` those in reach, find the ``nearest``, or both."""
+    level, tile = level_above(sites.radius_m), [*sites.by, *TILE]
+    offers = grid_offers(sites, level)
+    crowded = summarize(offers, tile, sites="count(*)").where(f"sites > {CROWDED_SITES}")
+    if crowded.isEmpty():
+        return meet(positions, offers, sites, level)
+    crowded, positions = materialize(crowded, "crowded"), materialize(positions, "positions")
+    inside = positions.selectExpr("*", *square_of("tile", level)).join(crowded, tile, "semi").select(*sites.place)
+    around = offers.join(crowded, tile, "semi").selectExpr(*sites.by, "site_x AS x_m", "site_y AS y_m", *sites.totals)
+    refined = Descent(inside, replace(sites, rows=around.distinct()), count, nearest).pairs_in_reach()
+    return stack([meet(positions, offers.join(crowded, tile, "anti"), sites, level), refined])

@@ -1,4 +1,4 @@
-"""Which sites the points of each square tile must be compared with; ``proximity`` does the comparing.
+"""Which sites the positions of each square tile must be compared with.
 
 A square of level k is 2**k metres wide, which keeps the levels exactly nested. A square of points is
 called a tile and a square of sites a box.
@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from kerbwatt.functions.geometry import POSITION, Point, cell, greatest_distance, least_distance
+from kerbwatt.functions.geometry import POSITION, Point, cell, distance, greatest_distance, least_distance
 from kerbwatt.functions.numeric import clamp, double
 from kerbwatt.operators.relational import derive, named, over, rewrite, stack, summarize
+from kerbwatt.session import concurrently
 from kerbwatt.sources.store import materialize
 
 # A step splits a square 8 by 8, down to about a millimetre.
@@ -26,6 +26,7 @@ LEAF_SITES = 64
 LEAF_PAIRS = 8192
 
 SITE = ("site_x", "site_y")
+TILE = ("tile_x", "tile_y")
 _TILE = (("tile_x0", "tile_y0"), ("tile_x1", "tile_y1"))
 _BOX = (("box_x0", "box_y0"), ("box_x1", "box_y1"))
 
@@ -38,19 +39,16 @@ class Sites:
     radius_m: float | None
     by: tuple[str, ...]
     totals: Mapping[str, str]
-    needs_descent: bool
+
+    @property
+    def place(self) -> list[str]:
+        """The columns that identify a position."""
+        return [*self.by, *POSITION]
 
     @property
     def reach(self) -> str:
         """The radius as an expression."""
-        return "double('inf')" if self.radius_m is None else double(self.radius_m)
-
-
-class Candidates(NamedTuple):
-    """Rows of a tile, its ``level`` and a site with its values; and all levels that occur."""
-
-    rows: DataFrame
-    levels: list[int]
+        return double(self.radius_m)
 
 
 def level_above(metres: float) -> int:
@@ -63,25 +61,27 @@ def square_of(name: str, level: int) -> list[str]:
     return [f"{cell(f'{axis}_m', 2.0**level)} AS {name}_{axis}" for axis in "xy"]
 
 
-def find_candidates(points: DataFrame, sites: Sites, count: bool, nearest: bool) -> Candidates:
-    """What points must be compared with in order to ``count`` the sites in reach, find the ``nearest``, or both."""
-    if sites.needs_descent:
-        return Descent(points, sites, count, nearest).candidates()
-    level = level_above(sites.radius_m)
+def grid_offers(sites: Sites, level: int) -> DataFrame:
+    """Each site with its values, once for every tile that it can reach."""
     # The margin covers the rounding of a coordinate plus the radius.
     reach = double(sites.radius_m * 1.000001)
     spread = sites.rows
     for axis in "xy":
         first, last = (cell(f"{axis}_m {sign} {reach}", 2.0**level) for sign in "-+")
         spread = derive(spread, **{f"tile_{axis}": f"explode(sequence({first}, {last}))"})
-    return Candidates(_offer(spread, sites, level, POSITION), [level])
+    return _offer(spread, sites, POSITION)
+
 
+def meet(positions: DataFrame, offers: DataFrame, sites: Sites, level: int) -> DataFrame:
+    """Each position with the values and ``distance_m`` of the sites in reach that its tile was offered."""
+    pairs = positions.selectExpr("*", *square_of("tile", level)).join(offers, [*sites.by, *TILE])
+    measured = pairs.selectExpr(*sites.place, *sites.totals, f"{distance(POSITION, SITE)} AS distance_m")
+    return measured.where(f"distance_m <= {sites.reach}")
 
-def _offer(rows: DataFrame, sites: Sites, level: int, position: Point, with_values: str = "true") -> DataFrame:
+
+def _offer(rows: DataFrame, sites: Sites, position: Point, with_values: str = "true") -> DataFrame:
     values = {column: f"if({with_values}, {column}, NULL)" for column in sites.totals}
-    return rows.selectExpr(
-        *sites.by, "tile_x", "tile_y", *named(level=str(level), site_x=position[0], site_y=position[1], **values)
-    )
+    return rows.selectExpr(*sites.by, *TILE, *named(site_x=position[0], site_y=position[1], **values))
 
 
 @dataclass(frozen=True)
@@ -99,33 +99,42 @@ class Descent:
     count: bool
     nearest: bool
 
-    def candidates(self) -> Candidates:
-        """Descend, one stored step at a time, until every pair is decided or small."""
-        level = level_above(self.sites.radius_m or self._extent())
-        undecided, found, levels = self._neighbours(level), [], []
+    def pairs_in_reach(self) -> DataFrame:
+        """Descend until every pair is decided or small. A step reads only the rows under undecided pairs."""
+        level = level_above(self.sites.radius_m)
+        rest = self._over(self.points, self.sites.rows)
+        undecided, found = rest._neighbours(level), []
         while True:
             level -= LEVELS_PER_STEP
-            levels.append(level)
-            pairs = materialize(self._sift(self._split(undecided, level)), "tile_pairs")
+            pairs = materialize(rest._sift(rest._split(undecided, level)), "tile_pairs")
             few_sites = f"box_sites <= {clamp(f'{LEAF_PAIRS} / tile_points', '1', str(LEAF_SITES))}"
             is_small = "true" if level <= FINEST_LEVEL else few_sites
+            offers = rest._open(pairs.where(f"is_open AND {is_small}"), level)
             if self.count:
-                found.append(_offer(pairs.where("counts_whole"), self.sites, level, SITE))
-            found.append(self._open(pairs.where(f"is_open AND {is_small}"), level))
-            undecided = pairs.where(f"is_open AND NOT {is_small}")
-            if undecided.isEmpty():
-                return Candidates(stack(found), levels)
+                offers = offers.union(_offer(pairs.where("counts_whole"), self.sites, SITE))
+            found.append(meet(rest.points, offers, self.sites, level))
+            if (undecided := pairs.where(f"is_open AND NOT {is_small}")).isEmpty():
+                return stack(found)
+            rest = self._over(
+                self._under(rest.points, undecided, "tile", level),
+                self._under(rest.sites.rows, undecided, "box", level),
+            )
+
+    def _over(self, points: DataFrame, sites: DataFrame) -> Descent:
+        """The same search over other rows, which are stored."""
+        points, sites = concurrently(points.sparkSession, lambda rows: materialize(rows, "undecided"), [points, sites])
+        return replace(self, points=points, sites=replace(self.sites, rows=sites))
+
+    def _under(self, rows: DataFrame, pairs: DataFrame, name: str, level: int) -> DataFrame:
+        """The rows that lie in a tile, or in a box, of the pairs."""
+        square = [*self.sites.by, f"{name}_x", f"{name}_y"]
+        return rows.selectExpr("*", *square_of(name, level)).join(pairs, square, "semi").select(*rows.columns)
 
     @property
     def _limit(self) -> str:
         """The distance from a pair's tile beyond which no site of its box matters."""
         return f"if(uncounted, {self.sites.reach}, bound_m)"
 
-    def _extent(self) -> float:
-        """The longer side of the rectangle around all positions, and at least a metre."""
-        positions = stack(rows.selectExpr(*POSITION) for rows in (self.points, self.sites.rows))
-        return positions.selectExpr("greatest(1D, max(x_m) - min(x_m), max(y_m) - min(y_m))").first()[0]
-
     def _neighbours(self, level: int) -> DataFrame:
         """Pair each occupied box with the nine tiles around it."""
         boxes = self.sites.rows.selectExpr(*self.sites.by, *square_of("box", level)).distinct()

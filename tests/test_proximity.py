@@ -5,6 +5,7 @@ import pytest
 
 from kerbwatt.operators import proximity
 from kerbwatt.operators.proximity import nearest_site, prepare_sites, within_reach
+from kerbwatt.operators.tiles import Descent
 from kerbwatt.queries import chargers
 from kerbwatt.queries.statements import statement
 from tests.support import arrow, assert_same_rows, frame, run_sql, tuples
@@ -27,6 +28,19 @@ def scatter(seed, crowd):
     )
 
 
+@pytest.fixture
+def descents(monkeypatch):
+    """The positions that each descent started from."""
+    started, descend = [], Descent.pairs_in_reach
+
+    def record(descent):
+        started.append(tuples(descent.points, "x_m", "y_m"))
+        return descend(descent)
+
+    monkeypatch.setattr(Descent, "pairs_in_reach", record)
+    return started
+
+
 def build(spark, crowd):
     homes, stations = scatter(1, crowd), scatter(2, crowd)
     points = frame(spark, POINTS, [(n, *place) for n, place in enumerate(homes)])
@@ -35,10 +49,9 @@ def build(spark, crowd):
 
 
 @pytest.mark.parametrize("crowd", [0, 1500])
-def test_totals_and_nearest_distance_within_a_radius(spark, crowd):
+def test_totals_and_nearest_distance_within_a_radius(spark, crowd, descents):
     points, rows, gaps = build(spark, crowd)
     sites = prepare_sites(rows, 400, weight="sum", site="min")
-    assert sites.needs_descent == bool(crowd)
     assert (gaps == 400).any()
     expected = [
         (n, (1 + near % 3).sum(), near.min(), row.min()) if len(near := np.flatnonzero(row <= 400)) else {"id": n}
@@ -48,6 +61,29 @@ def test_totals_and_nearest_distance_within_a_radius(spark, crowd):
         within_reach(points, sites, nearest=True).drop("x_m", "y_m"),
         arrow("id BIGINT, weight BIGINT, site BIGINT, nearest_m DOUBLE", expected),
     )
+    assert bool(descents) == bool(crowd)
+
+
+def test_a_crowded_tile_sends_no_other_position_into_the_descent(spark, descents):
+    crowd = [(n, 200 + n % 40, 200 + n // 40, 1) for n in range(proximity.CROWDED_SITES + 1)]
+    sites = prepare_sites(frame(spark, SITES, [*crowd, (-1, 9000, 0, 1)]), 400, weight="sum")
+    points = frame(spark, POINTS, [(1, 210, 210), (2, 210, 210), (3, 9000, 400), (4, 5000, 0)])
+    assert tuples(within_reach(points, sites), "id", "weight") == [(1, len(crowd)), (2, len(crowd)), (3, 1), (4, None)]
+    assert descents == [[(210, 210)]]
+
+
+def test_a_far_resident_sends_no_other_position_into_wider_rings(spark, monkeypatch):
+    searched, search = [], proximity._pairs_in_reach
+
+    def record(positions, sites, **wanted):
+        searched.append([x for (x,) in tuples(positions, "x_m")])
+        return search(positions, sites, **wanted)
+
+    monkeypatch.setattr(proximity, "_pairs_in_reach", record)
+    sites = prepare_sites(frame(spark, SITES, [(7, 0, 0, 1), (8, 1000, 0, 1)]), None, site="min")
+    found = nearest_site(frame(spark, POINTS, [(1, 100, 0), (2, -9000, 0), (3, 1e9, 0)]), sites, "site")
+    assert tuples(found, "id", "site", "distance_m") == [(1, 7, 100), (2, 7, 9000), (3, 8, 1e9 - 1000)]
+    assert searched == [[-9000, 100, 1e9], [-9000, 1e9], [1e9]]
 
 
 @pytest.mark.parametrize("radius", [400, None])
