@@ -4,10 +4,11 @@ WITH tidy AS (
     FROM vehicles
 )
 SELECT *,
-    coalesce(
-        if(ev_label = 'LADDHYBRID', 'PHEV', NULL),
-        if(fuel1 <> 3 OR ev_label = 'ELHYBRID', 'ICEV', NULL),
-        if((fuel1 = 3 AND fuel2 = 0) OR ev_label = 'EL', 'BEV', NULL),
-        'OTHER'
-    ) AS powertrain
+    -- The register's labels and fuel codes; 3 is electric and 0 none.
+    CASE
+        WHEN ev_label = 'LADDHYBRID' THEN 'PHEV'
+        WHEN fuel1 <> 3 OR ev_label = 'ELHYBRID' THEN 'ICEV'
+        WHEN (fuel1 = 3 AND fuel2 = 0) OR ev_label = 'EL' THEN 'BEV'
+        ELSE 'OTHER'
+    END AS powertrain
 FROM tidy
