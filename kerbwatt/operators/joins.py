@@ -41,8 +41,11 @@ def join_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     The size of the files behind the table is checked first. If they are not tiny, this is a ``lookup``.
     """
+    return rows.join(F.broadcast(table), list(keys), how) if is_small(table) else lookup(rows, table, keys, how)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether the files behind a table are few and small enough to broadcast it."""
     files = table.inputFiles()
     sizes = (Folder(table.sparkSession, unquote(file)).size() for file in files)
-    if 0 < len(files) <= MAX_BROADCAST_FILES and sum(sizes) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how)
+    return 0 < len(files) <= MAX_BROADCAST_FILES and sum(sizes) <= MAX_BROADCAST_BYTES

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatt.operators.relational import summarize
 from kerbwatt.sources.folders import Folder, scratch_folder
 from kerbwatt.sources.keyed_table import KeyedTable
 from kerbwatt.sources.schemas import Table
@@ -24,10 +21,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A value is hot if it has one row in this many, so there are never more hot values than that.
-MAX_HOT_VALUES = 100
-MIN_HOT_ROWS = 1000
-
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -42,36 +35,14 @@ class Deliveries:
     files_per_batch: int = 1000
     state_partitions: int | None = None
 
-    def stream(self, table: Table, thin_copies: bool = False) -> DataFrame:
-        """The files as a stream.
-
-        A stream's ``dropDuplicates`` sends every copy of a row to one task. With ``thin_copies`` most copies
-        are dropped where they are read instead, which pays only if one row floods the deliveries.
-        """
+    def stream(self, table: Table) -> DataFrame:
+        """The files as a stream."""
         reader = self._own_session().readStream.schema(table.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         # By default Spark would pass over a late file that is dated a week before the newest one.
         rows = reader.option("maxFileAge", "36500d").parquet(os.fspath(self.folder))
         # A file of another table would be read as nulls, and spoil the totals for good.
         has_key = " AND ".join(f"{column} IS NOT NULL" for column in table.key)
-        checked = rows.where(f"if({has_key}, true, raise_error('a delivered row lacks the key of {table.name}'))")
-        return _thinned(checked) if thin_copies else checked
-
-    def hot_values(self, table: Table, **expressions: str) -> dict[str, list[int]]:
-        """For each whole-number expression, the values that are hot in the last batch of files by name.
-
-        Spark does not split skewed partitions in a stateful stream, so the jobs look ahead and do it
-        themselves. What is found here affects only their speed.
-        """
-        reader = self.spark.read.schema(table.ddl)
-        if not (files := sorted(reader.parquet(os.fspath(self.folder)).inputFiles())[-self.files_per_batch :]):
-            return {name: [] for name in expressions}
-        is_hot = f"found -> found.count >= greatest({MIN_HOT_ROWS}, count(*) / {MAX_HOT_VALUES})"
-        hot = {
-            name: f"filter(approx_top_k({expression}, {MAX_HOT_VALUES}), {is_hot}).item"
-            for name, expression in expressions.items()
-        }
-        found = summarize(reader.parquet(*map(unquote, files)), [], **hot).first()
-        return {name: [value for value in found[name] if value is not None] for name in expressions}
+        return rows.where(f"if({has_key}, true, raise_error('a delivered row lacks the key of {table.name}'))")
 
     def _own_session(self) -> SparkSession:
         """A copy of the caller's session with the settings of the state, so that the caller's stay as they are."""
@@ -84,17 +55,6 @@ class Deliveries:
         return session
 
 
-def _thinned(rows: DataFrame) -> DataFrame:
-    """The rows without the copies that lie within one Arrow batch."""
-
-    # Defined here so that it travels with its tasks, and executors need not have this package installed.
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 def store_batch(table: KeyedTable, batch: DataFrame, batch_id: int) -> None:
     """Upsert a batch as the table's version of the same number, unless that has been done already."""
     if batch_id > table.last_version():

@@ -10,18 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbwatt.assumptions import DEFAULT, Roads
 from kerbwatt.functions.instants import utc_hour
+from kerbwatt.operators.joins import is_small
 from kerbwatt.operators.outlets import IS_OPEN, STATE, latest_records
 from kerbwatt.operators.relational import derive, named, summarize
 from kerbwatt.operators.roads import DISTANCES, HAS_HOME, PASSAGES, home_cell, measured_links, road_network
 from kerbwatt.operators.vehicles import classify_powertrain, count_powertrains
 from kerbwatt.sources.schemas import OUTLET_RECORDS, TRAVERSALS, VEHICLES
+from kerbwatt.sources.store import materialize
 from kerbwatt.streaming.deliveries import Deliveries, catch_up
 
-# A hot link is joined in up to this many tasks.
-SALTS = 128
+# In a network too large to broadcast, every link is joined in this many tasks.
+SALTS = 32
 
 
 def current_outlets(deliveries: Deliveries, output_dir: str | os.PathLike | None = None) -> DataFrame:
@@ -37,8 +40,7 @@ def current_outlets(deliveries: Deliveries, output_dir: str | os.PathLike | None
 def monthly_registrations(deliveries: Deliveries, output_dir: str | os.PathLike | None = None) -> DataFrame:
     """Keep the number of new vehicles and their plug-in share per municipality and month."""
     key = ["municipality_id", "registered_month"]
-    hot = deliveries.hot_values(VEHICLES, rows="vehicle_id")
-    vehicles = classify_powertrain(deliveries.stream(VEHICLES, thin_copies=bool(hot["rows"]))).selectExpr(
+    vehicles = classify_powertrain(deliveries.stream(VEHICLES)).selectExpr(
         "vehicle_id", "municipality_id", "trunc(first_registered, 'month') AS registered_month", "powertrain"
     )
     counts = count_powertrains(vehicles.dropDuplicates(list(VEHICLES.key)), key)
@@ -79,9 +81,13 @@ def _once(traversals: DataFrame, *columns: str) -> DataFrame:
 
 
 def _driven_on(deliveries: Deliveries, links: DataFrame) -> DataFrame:
-    """The stream of traversals, joined to the given links. Only the hot links are salted."""
-    hot = deliveries.hot_values(TRAVERSALS, links="link_id", rows="xxhash64(agent_id, step_no)")
-    salts = f"if(link_id IN ({', '.join(map(str, hot['links'])) or 'NULL'}), {SALTS}, 1)"
-    traversals = deliveries.stream(TRAVERSALS, thin_copies=bool(hot["rows"]))
-    salted = derive(traversals, salt=f"pmod(hash(agent_id, step_no), {salts})")
-    return salted.join(derive(links, salt=f"explode(sequence(0, {salts} - 1))"), ["link_id", "salt"])
+    """The stream of traversals, joined to the given links, which are stored once for all batches.
+
+    Spark does not split skewed partitions in a stateful stream. So whichever links are busy, their traversals
+    either stay where they are read or are spread by a salt.
+    """
+    traversals, links = deliveries.stream(TRAVERSALS), materialize(links.hint("rebalance"), "links")
+    if is_small(links):
+        return traversals.join(F.broadcast(links), "link_id")
+    salted = derive(traversals, salt=f"pmod(hash(agent_id, step_no), {SALTS})")
+    return salted.join(derive(links, salt=f"explode(sequence(0, {SALTS - 1}))"), ["link_id", "salt"])

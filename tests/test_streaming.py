@@ -1,12 +1,15 @@
 """The streaming jobs, fed one made-up delivery per batch and restarted in between."""
 
 import os
+import re
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from kerbwatt.operators import joins
 from kerbwatt.sources.schemas import OUTLET_RECORDS, TRAVERSALS, VEHICLES
 from kerbwatt.streaming import deliveries, jobs
 from kerbwatt.streaming.deliveries import Deliveries
@@ -111,15 +114,36 @@ def test_a_file_of_another_table_stops_the_stream(inbox, tmp_path):
         jobs.monthly_registrations(inbox, tmp_path / "out")
 
 
-def test_a_flood_of_one_row_is_thinned_before_the_shuffle_and_counts_once(inbox, links, tmp_path):
+def test_a_flood_of_one_row_counts_once(inbox, links, tmp_path):
     def passages():
         return tuples(jobs.electric_road_load(inbox, links, tmp_path / "out"), "unix_seconds(hour_start)", "passages")
 
     deliver(inbox, TRAVERSALS, [(1, 1, 1, at(7), None, None, 1)], day=1)
-    assert inbox.hot_values(TRAVERSALS, agents="agent_id") == {"agents": []}
     assert passages() == [(at(7).timestamp(), 1)]
 
     flood = [(2, 1, 1, at(7, 59), 0.5, None, None)] * 25_000
     deliver(inbox, TRAVERSALS, [*flood, (1, 1, 1, at(7), None, None, 1), (3, 1, 1, at(7), 0, 0, 0)], day=2)
-    assert inbox.hot_values(TRAVERSALS, agents="agent_id") == {"agents": [2]}
     assert passages() == [(at(7).timestamp(), 3)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_a_link_that_is_hot_only_in_the_first_delivery_is_never_shuffled_by_its_id_alone(
+    inbox, links, tmp_path, monkeypatch, broadcast_bytes
+):
+    plans, wait = [], StreamingQuery.awaitTermination
+
+    def record(query):
+        wait(query)
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", record)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setitem(deliveries.STATE_SETTINGS, "spark.sql.autoBroadcastJoinThreshold", "-1")
+    rush = [(agent, 1, 1, at(7), 0, 0, 1) for agent in range(5000)]
+    deliver(inbox, TRAVERSALS, rush, day=1)
+    deliver(inbox, TRAVERSALS, [rush[0], (-1, 1, 2, at(0), 0, 0, 1)], day=2)
+    assert tuples(jobs.grid_traffic(inbox, links, tmp_path / "out")) == [(0, 0, 1, 5001, 10_000.5, 10_000)]
+    (plan,) = plans
+    by_link = re.findall(r"Exchange hashpartitioning\(link_id[^)]*", plan)
+    assert len(by_link) == (0 if broadcast_bytes else 2) and all("salt" in keys for keys in by_link)
+    assert not re.search("Python|Arrow|Pandas", plan)
