@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.codes import IS_PLUGIN
+from kerbwatt.errors import DataError
 from kerbwatt.operators.relational import derive, summarize
 from kerbwatt.sources.store import materialize
 
@@ -31,5 +32,5 @@ def segment_areas(profiles: DataFrame, segments: int = 5, seed: int = 42) -> Dat
         learner = KMeans(k=possible, predictionCol="segment", seed=seed + start, initSteps=2 + start)
         model = learner.setMaxIter(300).setTol(1e-5).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise DataError(f"k-means left one of {possible} segments empty in each of {MAX_STARTS} starts")
