@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
+from kerbwatt.plans.extracts import load_extracts
 from kerbwatt.plans.forecast import run_forecast
 from kerbwatt.plans.publish import MAP_YEARS, Releases, map_layers
 from kerbwatt.plans.refresh import RevisableForecast
@@ -37,7 +38,12 @@ ROAD_STREAMS = {"grid-traffic": jobs.grid_traffic, "road-load": jobs.electric_ro
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Check the five register extracts and store them as clean tables."""
-    return ingest_registers(Inputs(spark, args.input), TableStore(spark, args.output))
+    return ingest_registers(Inputs(spark, args.input, args.column_names), TableStore(spark, args.output))
+
+
+def load_fleet(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Ingest the extracts, and store the household fleet beside the registers."""
+    return load_extracts(spark, args.input, args.column_names, args.output, args.assumptions)
 
 
 def import_lookups(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -112,6 +118,14 @@ def read_assumptions(path: str) -> Assumptions:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def read_column_names(path: str) -> dict[str, dict[str, str]]:
+    """For each register in a JSON file, the map from the extract's column names to the table's."""
+    try:
+        return {table: dict(names) for table, names in dict(json.loads(Path(path).read_text(encoding="utf-8"))).items()}
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def describe_queries() -> str:
     """Each query's name and purpose."""
     return "\n".join(f"{name:34}{inspect.getdoc(run).splitlines()[0]}" for name, run in catalog().items())
@@ -134,7 +148,8 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     tables = "folder of input tables"
-    add(ingest, "folder of register extracts")
+    ingesting = add(ingest, "folder of register extracts")
+    loading = add(load_fleet, "folder of register extracts")
     add(import_lookups, "folder of CSV files")
     add(export_lookups, tables)
     forecasting = add(forecast, tables)
@@ -144,7 +159,11 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = add(stream, "folder of delivered files", table={"choices": [*PLAIN_STREAMS, *ROAD_STREAMS]})
     querying = add(query, tables, name={"choices": list(catalog()), "metavar": "NAME"})
 
-    for command in (forecasting, publishing, starting, revising, streaming, querying):
+    for command in (ingesting, loading):
+        command.add_argument(
+            "--column-names", type=read_column_names, metavar="FILE", help='JSON: {"vehicles": {"theirs": "ours"}}'
+        )
+    for command in (loading, forecasting, publishing, starting, revising, streaming, querying):
         command.add_argument(
             "--assumptions", type=read_assumptions, default=DEFAULT, metavar="FILE", help="JSON file of changes"
         )

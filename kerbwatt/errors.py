@@ -1,5 +1,15 @@
 """Errors that the jobs raise on purpose."""
 
+from py4j.protocol import Py4JJavaError
+
 
 class DataError(ValueError):
     """The data breaks a rule that a job relies on, so the job stopped before replacing its output."""
+
+
+def root_cause(error: Py4JJavaError) -> str:
+    """The message of the innermost cause of an error in the JVM."""
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.getMessage()

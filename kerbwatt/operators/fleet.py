@@ -14,6 +14,8 @@ from kerbwatt.operators.relational import derive, named, over
 from kerbwatt.operators.vehicles import count_powertrains
 
 COHORT = ("area_id", "vehicle_class", "model_year")
+# What says whose each vehicle of the fleet is.
+USERS = ("vehicle_id", "owner_id", "owner_org_id", "benefit_user_id", "is_benefit_car", "driver_id")
 
 
 def household_fleet(register: DataFrame, matches: DataFrame, seeds: Sequence[int] = ()) -> DataFrame:
@@ -31,11 +33,9 @@ def household_fleet(register: DataFrame, matches: DataFrame, seeds: Sequence[int
     return private.selectExpr(*shared, *own).unionByName(matches.selectExpr(*shared, *lent))
 
 
-def area_fleet_counts(fleet: DataFrame) -> DataFrame:
-    """Count the fleet by home area, class and model year. Vehicles without an area stay."""
-    return count_powertrains(fleet, COHORT).selectExpr(
-        *COHORT, "n_bev", "n_phev", "n - n_bev - n_phev AS n_other", "n"
-    )
+def area_fleet_counts(cohorts: DataFrame) -> DataFrame:
+    """The fleet by home area, class and model year, from its powertrain counts. Vehicles without an area stay."""
+    return cohorts.selectExpr(*COHORT, "n_bev", "n_phev", "n - n_bev - n_phev AS n_other", "n")
 
 
 def with_age_share(counts: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def named(**columns: str) -> list[str]:
     return [f"{expression} AS {name}" for name, expression in columns.items()]
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever signs it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add columns. An expression may use the columns that are named before it."""
     return rows.selectExpr("*", *named(**columns))

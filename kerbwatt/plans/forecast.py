@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
-from kerbwatt.plans.model import DemandModel
+from kerbwatt.plans.model import FURTHER, DemandModel
 from kerbwatt.session import concurrently
 from kerbwatt.sources.csv_files import write_csv
 from kerbwatt.sources.inputs import Inputs
@@ -16,12 +16,27 @@ from kerbwatt.sources.schemas import LOOKUPS, REGISTERS, VEHICLES
 from kerbwatt.sources.store import TableStore
 
 # Raise this when a stage's logic or columns change, so that tables of older runs are not resumed.
-MODEL_VERSION = 1
+MODEL_VERSION = 2
 
 # The stages that are stored for their readers' sake. The others are there to resume from.
 DELIVERED = ("matches", "household_fleet", "area_counts", "sales_curve", "parked", "forecast")
 EXPORT_NAME = "forecast.csv"
 
+_PEOPLE = ("persons", "residence", "housing")
+_REGISTER = (*_PEOPLE, "vehicles")
+_FLEET = (*_REGISTER, "income")
+# The input tables behind each stored stage.
+READS = {
+    "residents": _PEOPLE,
+    "recipients": (*_PEOPLE, "income"),
+    "properties": (*_PEOPLE, "areas"),
+    **dict.fromkeys(["register", "pool", "sales_history", "sales_curve"], _REGISTER),
+    **dict.fromkeys(["matches", "household_fleet"], _FLEET),
+    **dict.fromkeys(["parked", "cohorts", "area_counts"], (*_FLEET, "areas")),
+    "climate": ("municipalities", "county_temperatures"),
+    "forecast": tuple(table.name for table in (*REGISTERS, *LOOKUPS)),
+}
+
 
 class ForecastRun(DemandModel):
     """The model with its stages kept in an output folder, where a later run finds them.
@@ -29,20 +44,20 @@ class ForecastRun(DemandModel):
     A stage is reused if the input files and the assumptions that it depends on are unchanged.
     """
 
-    KEEP = DemandModel.KEEP.union(DELIVERED)
-    CARRY = DemandModel.CARRY.union(VEHICLES.columns)
+    KEEP = frozenset(READS)
+    CARRY = DemandModel.CARRY.union(VEHICLES.columns, [FURTHER])
 
     def __init__(self, inputs: Inputs, tables: TableStore, assumptions: Assumptions = DEFAULT) -> None:
+        # Taken before the tables are listed: if a file arrives in between, the next run starts afresh.
+        self._files = inputs.signatures(READS["forecast"])
+        concurrently(inputs.spark, inputs.checked, self._files)
         super().__init__(inputs, assumptions)
         self.tables = tables
-        names = [table.name for table in (*REGISTERS, *LOOKUPS)]
-        # Taken before the tables are listed: if a file arrives in between, the next run starts afresh.
-        self._files = inputs.signature(names)
-        concurrently(inputs.spark, inputs.check_columns, names)
 
     def store(self, name: str, settings: tuple, build: Callable[[], DataFrame]) -> DataFrame:
         """Reuse the stage's table if an earlier run finished it; otherwise build and replace it."""
-        return self.tables.resume(name, (MODEL_VERSION, self._files, settings), build)
+        files = [self._files[table] for table in READS[name]]
+        return self.tables.resume(name, (MODEL_VERSION, files, settings), build)
 
     @property
     def demand(self) -> DataFrame:
@@ -53,7 +68,7 @@ class ForecastRun(DemandModel):
     def export(self) -> DataFrame:
         """Write the forecast of the known areas as sorted CSV files, and return those rows."""
         rows = self.area_forecast.orderBy("area_id", "calendar_year")
-        write_csv(rows, (self.tables.folder / EXPORT_NAME).path, mode="overwrite")
+        (self.tables.folder / EXPORT_NAME).replace_with(lambda path: write_csv(rows, path))
         return rows
 
 

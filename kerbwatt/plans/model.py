@@ -28,7 +28,7 @@ from kerbwatt.operators import (
     vehicles,
 )
 from kerbwatt.operators.proximity import Sites
-from kerbwatt.operators.relational import derive
+from kerbwatt.operators.relational import derive, quoted
 from kerbwatt.plans.stages import Stages, stage
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.schemas import VEHICLES
@@ -39,6 +39,8 @@ CORE_COLUMNS = ("vehicle_id", "owner_id", "status", "leased", "vehicle_class", "
 # What the demand stages read of each vehicle besides, and what no stage reads.
 USAGE_COLUMNS = ("first_registered", "distance_10km", "wh_per_km")
 DESCRIPTIVE_COLUMNS = tuple(name for name in VEHICLES.columns if name not in CORE_COLUMNS + USAGE_COLUMNS)
+# Stands for all undeclared columns of the vehicle register. They travel in a struct of this name.
+FURTHER = "further"
 # What a vehicle can carry of its user's home, from the residence and the housing register.
 RESIDENCE_COLUMNS = ("area_id", *POSITION, "has_residence")
 HOUSING_COLUMNS = ("property_id", "in_flat", "has_housing")
@@ -69,13 +71,20 @@ class RegisterModel(Stages):
         carried = self.CARRY.union(carry)
         self._vehicle_columns = [name for name in VEHICLES.columns if name in carried]
         self._home_columns = [name for name in (*RESIDENCE_COLUMNS, *HOUSING_COLUMNS) if name in carried]
-        if unknown := carried.difference(self._vehicle_columns, self._home_columns):
+        if unknown := carried.difference(self._vehicle_columns, self._home_columns, [FURTHER]):
             raise ValueError(f"cannot carry {', '.join(sorted(unknown))}")
+        self._further_columns = inputs.further_columns("vehicles") if FURTHER in carried else []
+        if self._further_columns:
+            self._vehicle_columns.append(FURTHER)
 
     @stage()
     def classified(self) -> DataFrame:
         """One row per vehicle, with its powertrain."""
-        return vehicles.distinct_vehicles(self.inputs["vehicles"], [*self._vehicle_columns, "powertrain"])
+        register = self.inputs["vehicles"]
+        if self._further_columns:
+            further = f"struct({', '.join(map(quoted, self._further_columns))}) AS {FURTHER}"
+            register = self.inputs.checked("vehicles").selectExpr(*VEHICLES.columns, further)
+        return vehicles.distinct_vehicles(register, [*self._vehicle_columns, "powertrain"])
 
     @stage()
     def homes(self) -> DataFrame:
@@ -183,13 +192,21 @@ class FleetModel(RegisterModel):
 
     @stage("draw")
     def household_fleet(self) -> DataFrame:
-        """The checked fleet, arranged for storing in owner order. The model must carry ``owner_org_id``."""
-        return clustered(self.checked_fleet, *FLEET_ORDER)
+        """The checked fleet, arranged for storing in owner order. The model must carry ``owner_org_id``.
+
+        Further columns get their names back, after ``vehicle_`` where the fleet has such a column of its own.
+        """
+        own = self.checked_fleet.drop(FURTHER).columns
+        further = (
+            f"{FURTHER}.{quoted(name)} AS {quoted(f'vehicle_{name}' if name.lower() in own else name)}"
+            for name in self._further_columns
+        )
+        return clustered(self.checked_fleet.selectExpr(*own, *further), *FLEET_ORDER)
 
     @stage("draw")
     def area_counts(self) -> DataFrame:
         """The fleet counted by area, class and model year."""
-        return fleet.area_fleet_counts(self.fleet)
+        return fleet.area_fleet_counts(vehicles.count_powertrains(self.fleet, fleet.COHORT))
 
     @stage()
     def sales_history(self) -> DataFrame:
@@ -255,7 +272,7 @@ class ParkingModel(FleetModel):
     def parked(self) -> DataFrame:
         """The fleet with ``p_public`` and ``is_mud``."""
         overflow = self.overflow
-        narrow = self.fleet.drop(*DESCRIPTIVE_COLUMNS)
+        narrow = self.fleet.drop(*DESCRIPTIVE_COLUMNS, FURTHER)
         return derive(parking.with_public_parking(narrow, overflow, self._by), is_mud="int(in_flat IS TRUE)")
 
 
@@ -278,6 +295,11 @@ class DemandModel(ParkingModel):
         """The fleet summed by area, class and model year."""
         return demand.sum_cohorts(self.driven, self.assumptions, by=self._by)
 
+    @stage("draw", "parking", "usage")
+    def area_counts(self) -> DataFrame:
+        """The counts that the cohorts already hold."""
+        return fleet.area_fleet_counts(self.cohorts)
+
     def with_trends(self, *names: str) -> list[DataFrame]:
         """The named stages, built at the same time as the lookups that ``localize`` and ``project`` need."""
         return self.together(*names, "sales_curve", "population", "climate")[: len(names)]

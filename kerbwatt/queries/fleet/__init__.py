@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.operators import fleet, people, vehicles
+from kerbwatt.plans.extracts import store_fleet
 from kerbwatt.plans.model import FleetModel, RegisterModel
 from kerbwatt.sources.inputs import Inputs
-from kerbwatt.sources.schemas import VEHICLES
 from kerbwatt.sources.store import TableStore
 
 
@@ -49,18 +49,8 @@ def household_fleet(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, assumptions: Assumptions = DEFAULT
 ) -> DataFrame:
     """Store the private vehicles and matched benefit cars with all their columns; return who drives each."""
-    model = FleetModel(Inputs(spark, input_dir), assumptions, carry=VEHICLES.columns, keep=["matches"])
-    stored = TableStore(spark, output_dir).replace("household_fleet", model.household_fleet)
-    return stored.selectExpr(
-        "vehicle_id",
-        "owner_id",
-        "owner_org_id",
-        "benefit_user_id",
-        "is_benefit_car",
-        "driver_id",
-        *fleet.COHORT,
-        "powertrain",
-    )
+    stored = store_fleet(Inputs(spark, input_dir), TableStore(spark, output_dir), assumptions)
+    return stored.selectExpr(*fleet.USERS, *fleet.COHORT, "powertrain")
 
 
 def area_fleet_counts(

@@ -8,7 +8,7 @@ import uuid
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatt.errors import DataError
+from kerbwatt.errors import DataError, root_cause
 from kerbwatt.operators.relational import stack
 from kerbwatt.session import concurrently
 from kerbwatt.sources.inputs import Inputs
@@ -41,9 +41,9 @@ OVERVIEW_COLUMNS = (
 )
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of CSV files. Sorted rows stay sorted across the numbered files."""
-    rows.write.options(**DIALECT, lineSep="\n").csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files. Sorted rows stay sorted across the numbered files."""
+    rows.write.options(**DIALECT, lineSep="\n").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -66,12 +66,9 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     try:
         rows.write.save(format="noop", mode="append")
     except Py4JJavaError as error:
-        cause = error.java_exception
-        if "FAILED_READ_FILE" not in cause.toString():
+        if "FAILED_READ_FILE" not in error.java_exception.toString():
             raise
-        while cause.getCause() is not None:
-            cause = cause.getCause()
-        raise DataError(f"{path} cannot be read as {table.name}: {cause.getMessage()}") from error
+        raise DataError(f"{path} cannot be read as {table.name}: {root_cause(error)}") from error
     return rows
 
 

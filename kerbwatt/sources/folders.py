@@ -6,12 +6,16 @@ import os
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import cached_property
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Where replaced tables go, beside the current ones. Spark's readers skip names that begin with an underscore.
+SUPERSEDED = "_superseded"
 
 _scratch_roots: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionary()
 _scratch_lock = threading.Lock()
@@ -65,6 +69,29 @@ class Folder:
         """Delete the path. Only for what the caller itself has written in this run."""
         self._file_system.delete(self._location, True)
 
+    def replace_with(self, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new path, and put that in this one's place only once it has succeeded.
+
+        What stood here is not deleted, but moved to ``SUPERSEDED``.
+        """
+        parent, _, name = self.path.rpartition("/")
+        beside, stamp = Folder(self.spark, parent), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        new = beside / f"_writing-{stamp}-{name}" if self.exists() else self
+        try:
+            write(new.path)
+        except BaseException:
+            if new is not self:
+                new.remove()
+            raise
+        if new is not self:
+            self._move_to(beside / SUPERSEDED / f"{stamp}-{name}")
+            new._move_to(self)
+
+    def _move_to(self, target: Folder) -> None:
+        self._file_system.mkdirs(target._location.getParent())
+        if not self._file_system.rename(self._location, target._location):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
     def create_until_exit(self) -> None:
         """Create a folder that did not exist before, and have it deleted when this process ends."""
         if self.exists():
@@ -99,10 +126,9 @@ def clear_scratch(spark: SparkSession) -> None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session that names none is given a temporary one."""
+    """The session's checkpoint folder. Only a local session that names none uses the machine's temporary folder."""
     if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return named
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbwatt-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

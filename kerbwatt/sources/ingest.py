@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 
 from kerbwatt.errors import DataError
 from kerbwatt.functions.text import clean_label
-from kerbwatt.operators.relational import named, rewrite, stack, summarize
+from kerbwatt.operators.relational import named, quoted, rewrite, stack, summarize
 from kerbwatt.session import concurrently
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.schemas import REGISTERS, Table
@@ -20,15 +20,15 @@ def ingest_registers(extracts: Inputs, store: TableStore) -> DataFrame:
     """Store the five registers with clean labels and without repeats, and account for their rows.
 
     All five are checked before any is replaced, so a bad delivery leaves the previous one whole. The
-    store's folder can then serve as the registers of an input folder.
+    store's folder can then serve as the registers of an input folder. Further columns are stored unchanged.
     """
     if store.folder.is_same(extracts.folder):
         raise ValueError(f"loading into {store.folder.path} would overwrite the load's own input")
     checks = dict(zip(REGISTERS, concurrently(extracts.spark, lambda table: check(extracts, table), REGISTERS)))
 
     def load(table: Table) -> DataFrame:
-        found = checks[table]
-        rows = extracts[table.name].distinct() if found.has_repeats else extracts[table.name]
+        found, rows = checks[table], extracts.checked(table.name)
+        rows = rows.distinct() if found.has_repeats else rows
         cleaned = rewrite(rows, **{label: clean_label(label) for label in table.labels})
         stored = store.replace(table.name, cleaned, PARTITIONS.get(table.name, ()))
         account = named(
@@ -48,11 +48,11 @@ def check(extracts: Inputs, table: Table) -> Row:
 
     Rows of one key are compared by a 64-bit digest, so only keys and digests are shuffled.
     """
-    extracts.check_columns(table.name)
-    digest = f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in table.columns)})"
+    rows = extracts.checked(table.name)
+    digest = f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in map(quoted, rows.columns))})"
     is_relabelled = " OR ".join(["false", *(f"{label} != {clean_label(label)}" for label in table.labels)])
     keys = summarize(
-        extracts[table.name],
+        rows,
         table.key,
         copies="count(*)",
         conflicts=f"min({digest}) != max({digest})",

@@ -3,47 +3,127 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
-from kerbwatt.errors import DataError
+from kerbwatt.errors import DataError, root_cause
+from kerbwatt.operators.relational import quoted
 from kerbwatt.sources.schemas import TABLES
 from kerbwatt.sources.store import TableStore
 
+# For each type, a value that Spark is told to read where a file lacks a column. It may also occur for real.
+STAND_INS = {
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.7E308D",
+    "string": "' (absent)'",
+    "date": "DATE '1583-01-01'",
+    "timestamp": "TIMESTAMP_LTZ '1583-01-01 00:00:00Z'",
+}
+
 
 class Inputs:
-    """A folder of ``<table>.parquet`` files or folders: ``inputs["vehicles"]`` reads one."""
+    """A folder of ``<table>.parquet`` files or folders: ``inputs["vehicles"]`` reads one.
+
+    For files with column names of their own, ``column_names`` maps those to the table's, per table. Case does
+    not matter in names.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        column_names: Mapping[str, Mapping[str, str]] | None = None,
+    ) -> None:
         self.spark = spark
         self._store = TableStore(spark, folder)
         self.folder = self._store.folder
+        self._column_names = column_names or {}
+        if unknown := set(self._column_names) - set(TABLES):
+            raise ValueError(f"there is no table named {', '.join(sorted(unknown))}")
         self._tables: dict[str, DataFrame] = {}
+        self._checked: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table under its declared schema. Its files are listed once, so a run sees one state of it."""
         if name not in self._tables:
-            path = self._store.location(name).path
-            self._tables.setdefault(name, self.spark.read.schema(TABLES[name].ddl).parquet(path))
+            table = TABLES[name]
+            theirs = {ours.lower(): own for own, ours in self._column_names.get(name, {}).items()}
+            ddl = ", ".join(f"{quoted(theirs.get(column, column))} {kind}" for column, kind in table.types.items())
+            rows = self.spark.read.schema(ddl).parquet(self._store.location(name).path)
+            self._tables.setdefault(name, rows.toDF(*table.columns) if theirs else rows)
         return self._tables[name]
 
-    def check_columns(self, name: str) -> None:
-        """Raise ``DataError`` if the files lack a declared column or hold it under another type.
+    def checked(self, name: str) -> DataFrame:
+        """The table's declared columns, followed by any further ones that its files hold.
 
-        Without this check Spark would read a missing column as nulls. One file stands for all.
+        Raises ``DataError`` if any file lacks a declared column, which Spark would read as nulls, or holds it
+        under another type.
         """
-        found = dict(self._store.read(name).dtypes)
+        if name not in self._checked:
+            rows = self._checked.setdefault(name, self._check(name))
+            self._tables.setdefault(name, rows.selectExpr(*TABLES[name].columns))
+        return self._checked[name]
+
+    def further_columns(self, name: str) -> list[str]:
+        """The columns of ``checked`` that are not declared."""
+        return self.checked(name).columns[len(TABLES[name].columns) :]
+
+    def signatures(self, names: Iterable[str]) -> dict[str, int]:
+        """For each table, a digest that changes whenever one of its files is added, removed or rewritten."""
+        paths = {name: self._store.location(name).path for name in names}
+        files = self.spark.read.load(list(paths.values()), format="binaryFile", recursiveFileLookup=True)
+        digest = "bit_xor(xxhash64(path, length, modificationTime))"
+        digests = (f"{digest} FILTER (WHERE contains(path, '/{name}.parquet')) AS {name}" for name in paths)
+        return files.selectExpr(*digests).first().asDict()
+
+    def _check(self, name: str) -> DataFrame:
+        merged = self._merged(name)
+        ours = {own.lower(): column for own, column in self._column_names.get(name, {}).items()}
+        renamed = [ours.get(own.lower(), own) for own in merged.columns]
+        found = dict(zip(map(str.lower, renamed), merged.schema))
+        if len(found) < len(renamed):
+            raise DataError(f"{name}: several columns have one name among {', '.join(renamed)}")
+        declared = {column: kind.lower().removesuffix("_ltz") for column, kind in TABLES[name].types.items()}
+        types = {column: field.dataType.simpleString() for column, field in found.items()}
         problems = [
-            f"{column} is {found[column]}, not {declared}" if column in found else f"{column} is missing"
-            for column, declared in self[name].dtypes
-            if found.get(column) != declared
+            f"{column} is {types[column]}, not {kind}" if column in types else f"{column} is missing"
+            for column, kind in declared.items()
+            if types.get(column) != kind
         ]
         if problems:
             raise DataError(f"{name}: {'; '.join(problems)}")
+        if len(merged.inputFiles()) > 1:
+            self._require_in_every_file(name, {column: found[column] for column in declared})
+        order = [*declared, *(column for column in renamed if column.lower() not in declared)]
+        return merged.selectExpr(*(f"{quoted(found[column.lower()].name)} AS {quoted(column)}" for column in order))
+
+    def _merged(self, name: str) -> DataFrame:
+        """The table with the columns of all its files, whose footers the executors read."""
+        try:
+            return self.spark.read.parquet(self._store.location(name).path, mergeSchema=True)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE_SCHEMAS" not in error.java_exception.toString():
+                raise
+            raise DataError(f"{name}: its files hold a column under different types: {root_cause(error)}") from error
 
-    def signature(self, names: Iterable[str]) -> int:
-        """A digest that changes whenever a file of one of the tables is added, removed or rewritten."""
-        paths = [self._store.location(name).path for name in names]
-        files = self.spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    def _require_in_every_file(self, name: str, fields: Mapping[str, StructField]) -> None:
+        """Look for the stand-ins on the executors, where Parquet's statistics spare most of the reading."""
+        stand_ins = {field: STAND_INS[field.dataType.simpleString()] for field in fields.values()}
+        schema = StructType(
+            [
+                StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": value})
+                for field, value in stand_ins.items()
+            ]
+        )
+        rows = self.spark.read.schema(schema).parquet(self._store.location(name).path)
+        suspect = rows.where(" OR ".join(f"{quoted(field.name)} = {value}" for field, value in stand_ins.items()))
+        for (file,) in suspect.select("_metadata.file_path").distinct().toLocalIterator():
+            reader = self.spark.read.option("basePath", self._store.location(name).path)
+            held = {column.lower() for column in reader.parquet(unquote(file)).columns}
+            if missing := [column for column, field in fields.items() if field.name.lower() not in held]:
+                raise DataError(f"{name}: {', '.join(missing)} is missing in {file}")

@@ -81,6 +81,19 @@ TRAVERSALS = Table(
     "home_x_m DOUBLE, home_y_m DOUBLE, is_mud INT",
 )
 
+RESIDENCE_HISTORY = Table(
+    "residence_history",
+    ("person_id", "register_year"),
+    "person_id BIGINT, register_year INT, area_id STRING, x_m DOUBLE, y_m DOUBLE, property_id BIGINT",
+)
+VEHICLE_HISTORY = Table(
+    "vehicle_history",
+    ("vehicle_id", "register_year"),
+    "vehicle_id BIGINT, register_year INT, owner_id BIGINT, status INT, vehicle_class STRING, model_year INT, "
+    "ev_label STRING, fuel1 INT, fuel2 INT",
+)
+
 REGISTERS = (VEHICLES, PERSONS, RESIDENCE, INCOME, HOUSING)
 LOOKUPS = (AREAS, POPULATION, MUNICIPALITIES, COUNTY_TEMPERATURES)
-TABLES = {table.name: table for table in (*REGISTERS, *LOOKUPS, OUTLET_RECORDS, ROAD_LINKS, TRAVERSALS)}
+HISTORIES = (RESIDENCE_HISTORY, VEHICLE_HISTORY)
+TABLES = {table.name: table for table in (*REGISTERS, *LOOKUPS, *HISTORIES, OUTLET_RECORDS, ROAD_LINKS, TRAVERSALS)}

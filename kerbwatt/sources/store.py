@@ -31,12 +31,10 @@ class TableStore:
         return self.spark.read.parquet(self.location(name).path)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store ``rows`` in place of the table, and return them as read back."""
-        path = self.location(name).path
-        # Whatever the session prefers, partitions that ``rows`` no longer has must go too.
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Store ``rows`` in place of the table, and return them as read back. A failed write leaves the old table."""
+        table = self.location(name)
+        table.replace_with(lambda path: rows.write.parquet(path, partitionBy=list(partition_by) or None))
+        return self.spark.read.schema(rows.schema).parquet(table.path)
 
     def mark_finished(self, name: str, recipe: object) -> None:
         """Record that the table is complete, and was made from what the ``repr`` of ``recipe`` describes.

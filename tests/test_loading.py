@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kerbwatt import DataError
+from kerbwatt.plans.extracts import load_extracts
 from kerbwatt.queries.registers import duplicate_keys, ingest_registers, quarantine_vehicles
 from kerbwatt.sources.csv_files import export_lookups, import_lookups, read_csv
 from kerbwatt.sources.inputs import Inputs
-from kerbwatt.sources.schemas import LOOKUPS, MUNICIPALITIES, POPULATION
+from kerbwatt.sources.schemas import INCOME, LOOKUPS, MUNICIPALITIES, POPULATION, VEHICLES
 from kerbwatt.sources.store import TableStore
-from tests.support import assert_same_rows, run_sql, tuples, write_tables
+from tests.support import arrow, assert_same_rows, run_sql, tuples, write_tables
 
 REGISTERS = {
     "vehicles": [{"vehicle_id": 1, "vehicle_class": " släp", "ev_label": ""}] * 2 + [{"vehicle_id": 2}],
@@ -39,7 +40,7 @@ def test_registers_are_stored_clean_and_a_second_run_changes_nothing(spark, tmp_
     assert tuples(store.read("housing"), "dwelling_type") == [("SMÅHUS\t",)]
     one_year = spark.read.parquet((store.location("persons") / "register_year=2022").path)
     assert tuples(one_year) == [(1, "0100")]
-    Inputs(spark, store.folder.path).check_columns("persons")
+    Inputs(spark, store.folder.path).checked("persons")
 
 
 @pytest.mark.parametrize(
@@ -59,6 +60,48 @@ def test_one_bad_register_stops_the_load_before_anything_is_stored(spark, tmp_pa
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(
+    ("odd_one", "complaint"),
+    [
+        ({"person_id": [5], "car_benefit": [0]}, "earned_income is missing in .*b.parquet"),
+        ({"person_id": [5], "car_benefit": ["0"], "earned_income": [0]}, "under different types"),
+        ({"person_id": [5], "car_benefit": pa.array([0], pa.int32()), "earned_income": [0]}, "under different types"),
+    ],
+)
+def test_one_bad_file_among_several_stops_the_load(spark, tmp_path, odd_one, complaint):
+    extracts = write_tables(tmp_path / "in", **{name: rows for name, rows in REGISTERS.items() if name != "income"})
+    (income := tmp_path / "in" / "income.parquet").mkdir()
+    for person, name in enumerate("abc"):
+        sound = {"person_id": [person], "car_benefit": [0], "earned_income": [0]}
+        pq.write_table(pa.table(odd_one if name == "b" else sound), income / f"{name}.parquet")
+    with pytest.raises(DataError, match=complaint):
+        ingest_registers(spark, extracts, str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_file_of_nulls_or_of_the_stand_in_value_lacks_no_column(spark, tmp_path):
+    (tmp_path / "income.parquet").mkdir()
+    for person, value in enumerate([None, 1 - 2**63]):
+        rows = arrow(INCOME.ddl, [(person, value, value)])
+        pq.write_table(rows.select(rows.column_names[:: 1 - 2 * person]), tmp_path / "income.parquet" / f"{person}.parquet")
+    assert tuples(Inputs(spark, tmp_path).checked("income")) == [(0, None, None), (1, 1 - 2**63, 1 - 2**63)]
+
+
+def test_extracts_load_under_their_own_names_and_further_columns_reach_the_fleet(spark, tmp_path):
+    car = {"status": 2, "vehicle_class": "PB", "model_year": 2022}
+    cars = [{"vehicle_id": 1, "owner_id": 1, **car}, {"vehicle_id": 2, **car}]
+    extracts = write_tables(tmp_path / "in", **REGISTERS | {"income": [(1, 100, 0)]})
+    vehicles = arrow(VEHICLES.ddl, cars).rename_columns({"vehicle_id": "Löp.nr", "owner_id": "Ägare", "status": "STATUS"})
+    vehicles = vehicles.add_column(0, "Färg (kod)", [["red", None]]).append_column("area_id", [[7, 8]])
+    pq.write_table(vehicles, f"{extracts}/vehicles.parquet")
+
+    names = {"vehicles": {"LÖP.NR": "vehicle_id", "ägare": "owner_id"}}
+    fleet = load_extracts(spark, extracts, names, tmp_path / "out")
+    columns = "vehicle_id", "is_benefit_car", "`Färg (kod)`", "vehicle_area_id", "area_id"
+    assert tuples(fleet, *columns) == [(1, 0, "red", 7, "0100A1"), (2, 1, None, 8, "0100A1")]
+    assert TableStore(spark, tmp_path / "out").read("vehicles").columns == [*VEHICLES.columns, "Färg (kod)", "area_id"]
+
+
 def test_extracts_are_never_loaded_onto_themselves(spark, tmp_path):
     extracts = write_tables(tmp_path, **REGISTERS)
     with pytest.raises(ValueError, match="own input"):

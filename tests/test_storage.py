@@ -49,7 +49,19 @@ def test_a_table_is_resumed_only_if_it_was_finished_with_the_same_recipe(spark,
     assert resume("second", 3) == [("a", 3)]
     with pytest.raises(Exception, match="stopped"):
         store.resume("t", "third", lambda: failing(frame(spark, DDL, [("a", 4)])))
-    assert resume("second", 5) == [("a", 5)]
+    assert resume("second", 5) == [("a", 3)]
+    assert resume("third", 6) == [("a", 6)]
+
+
+def test_a_failed_write_leaves_the_old_table_and_a_finished_one_sets_it_aside(spark, tmp_path):
+    store, rows = TableStore(spark, tmp_path), frame(spark, DDL, [("a", 1)])
+    store.replace("t", rows)
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("t", failing(rows))
+    assert tuples(store.read("t")) == [("a", 1)] and store.folder.names() == ["t.parquet"]
+    assert tuples(store.replace("t", store.read("t").selectExpr("k", "v + 1 AS v"))) == [("a", 2)]
+    (old,) = (tmp_path / folders.SUPERSEDED).iterdir()
+    assert tuples(spark.read.parquet(str(old))) == [("a", 1)]
 
 
 def test_a_table_that_has_lost_a_file_is_not_resumed(spark, tmp_path):
