@@ -138,13 +138,13 @@ def adoption_forecast(
     )
 
 
-def adoption_backtest(counts: DataFrame, last_known_year: int) -> DataFrame:
+def adoption_backtest(counts: DataFrame, last_known_year: int, last_year: int) -> DataFrame:
     """Whether ratios learnt up to one model year place the plug-in cars of later ones in the right areas.
 
-    Each area's cars are predicted twice from the true national mix of household cars: as it is, and scaled
+    Each area's cars are predicted twice from the true national mix of these cars: as it is, and scaled
     by the area's ratio. The errors are the summed absolute misses, relative to the observed number.
     """
-    cars = counts.where(f"{IS_CAR} AND area_id IS NOT NULL")
+    cars = counts.where(f"{IS_CAR} AND area_id IS NOT NULL AND model_year <= {last_year}")
     national = summarize(cars, ["model_year"], **{f"{p}_share": f"sum(n_{p}) / sum(n)" for p in PLUGINS})
     ratios = local_calibration(cars.where(f"model_year <= {last_known_year}"), national)
     unseen = cars.where(f"model_year > {last_known_year}").join(national, "model_year")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.operators.vehicles import CLASSIFIED_COLUMNS
 from kerbwatt.plans.model import FleetModel
@@ -18,15 +22,27 @@ VIEWS = {
     "area_consumption": "consumption",
 }
 
+# Views belong to the session, so calls that share one take turns.
+_publishing = threading.RLock()
 
-def publish_stage_views(inputs: Inputs, assumptions: Assumptions = DEFAULT) -> list[str]:
-    """Create or replace the session's views of the stages, and return their names.
 
-    The benefit cars are drawn and stored now, so that no query on a view has to repeat the draw.
+@contextmanager
+def stage_views(inputs: Inputs, assumptions: Assumptions = DEFAULT) -> Iterator[list[str]]:
+    """Create or replace the session's views of the stages, and give their names.
+
+    No other call replaces them until the block ends, so a DataFrame made in it reads these inputs for good.
+    The benefit cars are drawn and stored first, so that no query on a view has to repeat the draw.
     """
     model = FleetModel(inputs, assumptions, carry=["wh_per_km"], keep=["matches"])
     views = dict(zip(VIEWS, model.together(*VIEWS.values())))
     views["classify_powertrain"] = model.register.selectExpr(*CLASSIFIED_COLUMNS)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return sorted(views)
+    with _publishing:
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        yield sorted(views)
+
+
+def publish_stage_views(inputs: Inputs, assumptions: Assumptions = DEFAULT) -> list[str]:
+    """Create or replace the views of ``stage_views``, and return their names."""
+    with stage_views(inputs, assumptions) as names:
+        return names

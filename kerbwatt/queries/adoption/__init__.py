@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.codes import IS_CAR
 from kerbwatt.operators import adoption, quality
-from kerbwatt.operators.vehicles import distinct_vehicles
+from kerbwatt.operators.fleet import COHORT
+from kerbwatt.operators.vehicles import (
+    CLASSIFIED_COLUMNS,
+    IS_PRIVATE_CAR,
+    count_powertrains,
+    distinct_vehicles,
+    with_owner,
+)
 from kerbwatt.plans.model import FleetModel
-from kerbwatt.plans.views import publish_stage_views
+from kerbwatt.plans.views import stage_views
 from kerbwatt.sources.inputs import Inputs
-from kerbwatt.sources.store import TableStore
+from kerbwatt.sources.store import TableStore, materialize
 
 
 def population_index(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
@@ -53,8 +60,11 @@ def adoption_backtest(
     spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, hidden_years: int = 2
 ) -> DataFrame:
     """Whether local ratios beat the national mix at predicting the newest model years, which are hidden from them."""
-    counts = FleetModel(Inputs(spark, input_dir), assumptions, keep=["area_counts"]).area_counts
-    return adoption.adoption_backtest(counts, assumptions.snapshot_year - hidden_years)
+    inputs = Inputs(spark, input_dir)
+    # Benefit cars are left out, since the model itself places them by ratios over all model years.
+    cars = distinct_vehicles(inputs["vehicles"], ["owner_id", *CLASSIFIED_COLUMNS], where=IS_PRIVATE_CAR)
+    counts = materialize(count_powertrains(with_owner(cars, inputs["residence"]), COHORT), "private_cars")
+    return adoption.adoption_backtest(counts, assumptions.snapshot_year - hidden_years, assumptions.snapshot_year)
 
 
 def forecast_share_audit(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
@@ -66,7 +76,6 @@ def register_stage_views(
     spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, year: int = 2035
 ) -> DataFrame:
     """Publish the stages as SQL views, and ask them for each area's cars, adoption and consumption."""
-    publish_stage_views(Inputs(spark, input_dir), assumptions)
     question = f"""
         SELECT area_id, cars, bev_cars, bev_ratio, wh_per_km
         FROM (
@@ -78,4 +87,5 @@ def register_stage_views(
         JOIN local_calibration USING (area_id, vehicle_class)
         LEFT JOIN area_consumption USING (area_id)
     """
-    return spark.sql(question)
+    with stage_views(Inputs(spark, input_dir), assumptions):
+        return spark.sql(question)

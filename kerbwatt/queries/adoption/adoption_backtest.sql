@@ -1,9 +1,9 @@
--- uses: household_fleet
+-- uses: classified_vehicles
 WITH cars AS (
     SELECT area_id, model_year, target, (powertrain = target)::INT AS hit,
         avg(hit) OVER (PARTITION BY model_year, target) AS share
-    FROM household_fleet, unnest(['BEV', 'PHEV']) targets(target)
-    WHERE vehicle_class = 'PB' AND area_id IS NOT NULL
+    FROM classified_vehicles JOIN residence ON person_id = owner_id, unnest(['BEV', 'PHEV']) targets(target)
+    WHERE status = 2 AND vehicle_class = 'PB' AND area_id IS NOT NULL AND model_year <= 2023
 ), ratios AS (
     SELECT area_id, target, sum(hit) / nullif(sum(share), 0) AS ratio FROM cars WHERE model_year <= 2021 GROUP BY ALL
 ), misses AS (

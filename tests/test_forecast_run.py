@@ -2,6 +2,8 @@
 
 import csv
 import shutil
+import threading
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,8 +12,10 @@ import pytest
 from kerbwatt import DataError
 from kerbwatt.assumptions import DEFAULT
 from kerbwatt.operators import demand
-from kerbwatt.plans.model import FLEET_ORDER
-from kerbwatt.plans.views import publish_stage_views
+from kerbwatt.plans import forecast
+from kerbwatt.plans.model import FLEET_ORDER, FleetModel
+from kerbwatt.plans.views import VIEWS, publish_stage_views
+from kerbwatt.queries.adoption import register_stage_views
 from kerbwatt.queries.benefit import match_benefit_cars
 from kerbwatt.queries.demand import charging_demand_forecast
 from kerbwatt.queries.fleet import household_fleet
@@ -20,7 +24,7 @@ from kerbwatt.session import concurrently
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.schemas import VEHICLES
 from kerbwatt.sources.store import TableStore
-from tests.support import assert_same_rows, run_sql, write_tables
+from tests.support import assert_same_rows, run_sql, sample_dir, write_tables
 
 
 def files_by_table(folder):
@@ -92,6 +96,22 @@ def test_a_changed_assumption_redoes_only_the_stages_that_read_it(spark, run, od
     assert_same_rows(rows, run_sql(statement("charging_demand_forecast", phev_fill="0.27"), odd_dir))
 
 
+def test_changed_temperatures_redo_two_stages_and_a_failed_export_keeps_the_old_one(spark, odd_dir, tmp_path):
+    inputs, output = shutil.copytree(odd_dir, tmp_path / "in"), tmp_path / "out"
+    charging_demand_forecast(spark, str(inputs), str(output))
+    before, exported = files_by_table(output), sorted((output / "forecast.csv").iterdir())
+    write_tables(inputs, county_temperatures=[("Norr", "3", "-9", "15")])
+
+    def fail(rows, path):
+        rows.selectExpr("string(raise_error('disk full'))").write.csv(path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr(forecast, "write_csv", fail)
+        charging_demand_forecast(spark, str(inputs), str(output))
+    assert {name for name, files in files_by_table(output).items() if files != before[name]} == {"climate", "forecast"}
+    assert sorted((output / "forecast.csv").iterdir()) == exported
+
+
 def test_a_vehicle_with_two_owners_stops_the_run_and_keeps_the_old_forecast(spark, run, odd_dir, tmp_path):
     output, inputs = shutil.copytree(run["output"], tmp_path / "out"), shutil.copytree(odd_dir, tmp_path / "in")
     before = files_by_table(output)
@@ -106,10 +126,10 @@ def test_a_vehicle_with_two_owners_stops_the_run_and_keeps_the_old_forecast(spar
 
 def test_rewriting_an_input_changes_its_signature(spark, tmp_path):
     inputs = Inputs(spark, write_tables(tmp_path, income=[(1, 0, 0)]))
-    first = inputs.signature(["income"])
-    assert inputs.signature(["income"]) == first
+    first = inputs.signatures(["income"])
+    assert inputs.signatures(["income"]) == first
     write_tables(tmp_path, income=[(1, 0, 9)])
-    assert inputs.signature(["income"]) != first
+    assert inputs.signatures(["income"]) != first
 
 
 def test_another_seed_draws_other_pairs(spark, odd_dir):
@@ -125,3 +145,25 @@ def test_stage_views_replace_older_ones_and_hold_their_queries_rows(spark, odd_d
     names = publish_stage_views(Inputs(session, odd_dir))
     assert len(names) == 8
     concurrently(session, lambda name: assert_same_rows(session.table(name), run_sql(statement(name), odd_dir)), names)
+
+
+def test_overlapping_calls_in_one_session_each_read_their_own_views(spark, odd_dir, monkeypatch):
+    session, built, published = spark.newSession(), threading.Barrier(2), threading.Barrier(2)
+    together, ask = FleetModel.together, session.sql
+
+    def build_then_meet(model, *names):
+        stages = together(model, *names)
+        if names == tuple(VIEWS.values()):
+            built.wait(timeout=600)
+        return stages
+
+    def ask_once_both_have_published(question):
+        with suppress(threading.BrokenBarrierError):
+            published.wait(timeout=5)
+        return ask(question)
+
+    monkeypatch.setattr(FleetModel, "together", build_then_meet)
+    monkeypatch.setattr(session, "sql", ask_once_both_have_published)
+    folders = [odd_dir, sample_dir("sf0.001")]
+    for folder, rows in zip(folders, concurrently(session, lambda own: register_stage_views(session, own), folders)):
+        assert_same_rows(rows, run_sql(statement("register_stage_views"), folder))
