@@ -65,7 +65,7 @@ def municipal_quota_rollup(quotas: DataFrame) -> DataFrame:
 def draw_recipients(recipients: DataFrame, seeds: Sequence[int]) -> DataFrame:
     """Put the recipients of each known area in a random order, ``draw_rank``."""
     entrants = derive(recipients.where("area_id IS NOT NULL"), seed=each_of(seeds))
-    return rank_at_random(entrants, ["seed", "area_id"], "person_id", "seed || ':person'", "draw_rank")
+    return rank_at_random(entrants, ["seed", "area_id"], "person_id", "seed || ':person'", "draw_rank", bucket_digits=1)
 
 
 def assign_powertrain_by_quota(drawn: DataFrame, quotas: DataFrame) -> DataFrame:

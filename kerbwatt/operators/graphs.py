@@ -71,6 +71,8 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def distances_to(targets: DataFrame, arcs: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
     """The shortest ``distance`` from every ``node`` that can reach one of the target nodes.
 
+    A target's own ``distance``, if it has that column, is added to the paths that end in it.
+
     ``arcs`` lead from ``tail`` to ``head`` and have a positive ``length``. There is one pass for each
     block border that a shortest path crosses, so ``locality`` should name columns that sort nearby arcs
     together. It affects only the speed. A pass reads and writes only the blocks that were offered a distance.
@@ -80,7 +82,7 @@ def distances_to(targets: DataFrame, arcs: DataFrame, locality: Sequence[str] =
     ranges = arcs.repartitionByRange(math.ceil(count / _block_size(count)), *locality, "head", "tail")
     numbered = ranges.selectExpr("tail", "head", "length", "spark_partition_id() AS block")
     arcs, arc_folders = _store_blocks(store, "arcs", numbered)
-    starts = targets.selectExpr("node", "0D AS distance").distinct()
+    starts = summarize(targets, ["node"], distance="min(distance)" if "distance" in targets.columns else "0D")
 
     known, active, node_folders = _block_nodes(arcs, starts), list(arc_folders), {}
     for pass_no in itertools.count():

@@ -29,11 +29,18 @@ def require_unique(rows: DataFrame, key: Sequence[str], what: str) -> None:
 
 
 def duplicate_keys(rows: DataFrame, table: Table) -> DataFrame:
-    """Each repeated key of a table, with its number of rows and of different rows among them."""
-    variants = summarize(rows, rows.columns, copies="count(*)")
-    keys = summarize(variants, table.key, row_count="sum(copies)", variants="count(*)")
-    key_id, key_detail, *_ = (*table.key, "int(NULL)")
-    return keys.where("row_count > 1").selectExpr(
+    """Each repeated key of a table, with its number of rows and of different rows among them.
+
+    Keys are counted alone. Rows meet the repeated keys as 128-bit digests, so no wide column is shuffled.
+    """
+    # As a struct, a key also matches itself where a part of it is null.
+    key = f"struct({', '.join(table.key)}) AS key"
+    repeated = summarize(rows, table.key, row_count="count(*)").where("row_count > 1").selectExpr(key, "row_count")
+    values = ", ".join(f"{column} IS NULL, {column}" for column in rows.columns)
+    digests = rows.selectExpr(key, f"xxhash64(1, {values}) AS high", f"xxhash64(2, {values}) AS low")
+    variants = summarize(digests.join(repeated, "key"), repeated.columns, variants="count(DISTINCT high, low)")
+    key_id, key_detail, *_ = (*(f"key.{column}" for column in table.key), "int(NULL)")
+    return variants.selectExpr(
         *named(table_name=f"'{table.name}'", key_id=key_id, key_detail=key_detail), "row_count", "variants"
     )
 

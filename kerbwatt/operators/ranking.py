@@ -13,19 +13,17 @@ from pyspark.sql import DataFrame
 from kerbwatt.operators.relational import derive, over, summarize
 from kerbwatt.sources.store import materialize
 
-# Leading hexadecimal digits of a lot that name its bucket: 4,096 equally likely buckets per group.
-LOT_BUCKET_DIGITS = 3
 
-
-def rank_at_random(rows: DataFrame, group: Sequence[str], id_column: str, salt: str, name: str) -> DataFrame:
+def rank_at_random(
+    rows: DataFrame, group: Sequence[str], id_column: str, salt: str, name: str, bucket_digits: int = 3
+) -> DataFrame:
     """Number each group's rows from 1 in the order of the MD5 digests of ``<salt>:<id>``.
 
     The order depends on nothing but the ``salt`` expression and the ids, so a retried task or another
-    cluster draws the same lots. Group columns must not be null.
+    cluster draws the same lots. A group has ``16**bucket_digits`` equally likely buckets. Group columns must
+    not be null.
     """
-    drawn = derive(
-        rows, _lot=f"md5(concat({salt}, ':', {id_column}))", _bucket=f"left(_lot, {LOT_BUCKET_DIGITS})"
-    )
+    drawn = derive(rows, _lot=f"md5(concat({salt}, ':', {id_column}))", _bucket=f"left(_lot, {bucket_digits})")
     return _rank_by_bucket(drawn, group, ["_lot", id_column], name).drop("_lot", "_bucket")
 
 

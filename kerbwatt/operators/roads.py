@@ -11,11 +11,13 @@ from kerbwatt.functions.geometry import cell
 from kerbwatt.functions.numeric import double
 from kerbwatt.operators.graphs import connected_components, distances_to
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.relational import derive, named, summarize
+from kerbwatt.operators.relational import derive, named, over, summarize
 from kerbwatt.sources.schemas import TRAVERSALS
+from kerbwatt.sources.store import materialize
 
 HAS_HOME = "home_x_m IS NOT NULL AND home_y_m IS NOT NULL"
 HAS_JUNCTIONS = "from_node IS NOT NULL AND to_node IS NOT NULL"
+IS_DRIVABLE = f"{HAS_JUNCTIONS} AND length_m > 0"
 PASSAGES = {"passages": "count(*)", "mud_passages": "count_if(is_mud = 1)"}
 DISTANCES = {"vehicle_km": "sum(km)", "electric_km": "sum(km * is_electric)"}
 LINK_LAYER = ("link_id", "from_x_m", "from_y_m", "to_x_m", "to_y_m", "is_electric", *PASSAGES, "vehicle_km")
@@ -88,7 +90,7 @@ def electric_road_coverage(traffic: DataFrame, roads: Roads = DEFAULT.roads) ->
 def threshold_sweep(traffic: DataFrame) -> DataFrame:
     """The network and its traffic for every capacity limit, as running sums over ``link_traffic``.
 
-    The running sums see one row per capacity, a whole number of vehicles per hour, however many links there are.
+    Capacities have 32 bits. They are summed within bands of 2**16 and then across bands, which bounds both windows.
     """
     sums = {
         "links": "count(*)",
@@ -96,13 +98,14 @@ def threshold_sweep(traffic: DataFrame) -> DataFrame:
         "vehicle_km": "coalesce(sum(vehicle_km), 0)",
         "mud_vehicle_km": "coalesce(sum(mud_passages * km), 0)",
     }
-    at_least = "OVER (ORDER BY capacity DESC NULLS LAST)"
-    running = summarize(traffic, ["capacity"], **sums).selectExpr(
-        "capacity AS min_capacity",
-        *(f"sum({name}) {at_least} AS {name}" for name in sums),
-        f"try_divide(sum(mud_vehicle_km) {at_least}, sum(mud_vehicle_km) OVER ()) AS mud_share",
-    )
-    return running.where("min_capacity IS NOT NULL")
+    capacities = derive(summarize(traffic, ["capacity"], **sums), band="shiftright(capacity, 16)")
+    capacities = materialize(capacities, "capacities")
+    above = "OVER (ORDER BY band DESC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    higher = {f"higher_{name}": f"coalesce(sum(sum({name})) {above}, 0)" for name in sums}
+    bands = summarize(capacities, ["band"], all_mud_km="sum(sum(mud_vehicle_km)) OVER ()", **higher)
+    running = {name: f"higher_{name} + sum({name}) {over('band', order='capacity DESC')}" for name in sums}
+    share = f"try_divide({running['mud_vehicle_km']}, all_mud_km)"
+    return capacities.join(bands, "band").selectExpr(*named(min_capacity="capacity", **running, mud_share=share))
 
 
 def agent_gaps(traversals: DataFrame, network: DataFrame, roads: Roads = DEFAULT.roads) -> DataFrame:
@@ -154,7 +157,8 @@ def corridors(traversals: DataFrame, network: DataFrame) -> DataFrame:
     """The connected parts of the electric network, with their size and traffic."""
     links = network.where(f"is_electric = 1 AND {HAS_JUNCTIONS}")
     nodes = connected_components(links.selectExpr("from_node AS a", "to_node AS b"))
-    placed = lookup(link_traffic(traversals, links), nodes.withColumnRenamed("node", "from_node"), ["from_node"])
+    on_network = lookup(traversals, links.select("link_id"), ["link_id"], "semi")
+    placed = lookup(link_traffic(on_network, links), nodes.withColumnRenamed("node", "from_node"), ["from_node"])
     totals = summarize(
         placed,
         ["component"],
@@ -168,13 +172,16 @@ def corridors(traversals: DataFrame, network: DataFrame) -> DataFrame:
     )
 
 
+def driving_distances(targets: DataFrame, road_links: DataFrame) -> DataFrame:
+    """``graphs.distances_to`` the targets, in metres along the drivable links."""
+    region = {f"region_{axis}": cell(f"coalesce(to_{axis}_m, from_{axis}_m)", REGION_M) for axis in "xy"}
+    arcs = road_links.where(IS_DRIVABLE).selectExpr(*named(tail="from_node", head="to_node", length="length_m", **region))
+    return distances_to(targets, arcs, list(region))
+
+
 def distance_to_network(network: DataFrame) -> DataFrame:
     """Every junction's shortest drive to the start of an electric link; null if there is no way."""
-    region = {f"region_{axis}": cell(f"coalesce(to_{axis}_m, from_{axis}_m)", REGION_M) for axis in "xy"}
-    arcs = network.where(f"{HAS_JUNCTIONS} AND length_m > 0").selectExpr(
-        *named(tail="from_node", head="to_node", length="length_m", **region)
-    )
     entries = network.where("is_electric = 1 AND from_node IS NOT NULL").selectExpr("from_node AS node")
     junctions = network.selectExpr("explode(array(from_node, to_node)) AS node").where("node IS NOT NULL")
-    found = junctions.distinct().join(distances_to(entries, arcs, list(region)), "node", "left")
+    found = junctions.distinct().join(driving_distances(entries, network), "node", "left")
     return found.selectExpr("node AS node_id", "distance AS distance_m")

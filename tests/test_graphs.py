@@ -2,11 +2,15 @@
 
 import math
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from kerbwatt.operators import graphs
-from tests.support import frame, tuples
+from kerbwatt.queries.roads import distance_to_electric_road
+from kerbwatt.queries.statements import statement
+from tests.support import assert_same_rows, frame, run_sql, sample_dir, tuples
 
 ARCS = "tail BIGINT, head BIGINT, length DOUBLE"
 
@@ -58,3 +62,14 @@ def test_distances_along_a_long_one_way_chain_with_detours(spark, monkeypatch, b
 def test_graphs_without_edges(spark):
     assert graphs.connected_components(frame(spark, "a BIGINT, b BIGINT", [])).isEmpty()
     assert tuples(graphs.distances_to(frame(spark, "node BIGINT", [(1,)]), frame(spark, ARCS, []))) == [(1, 0)]
+
+
+def test_road_distances_take_several_tasks_and_later_passes_fewer_blocks(spark):
+    session, folder = spark.newSession(), sample_dir("sf0.01")
+    found = distance_to_electric_road(session, folder)
+    assert_same_rows(found, run_sql(statement("distance_to_electric_road"), folder))
+    stored = next(Path(urlparse(file).path) for file in found.inputFiles() if "/pass-" in file).parents[2]
+    passes = [list(table.glob("folder=*/part-*")) for table in sorted(stored.glob("pass-?.parquet"))]
+    tasks = {file.name.split("-")[1] for file in passes[0]}
+    assert len(passes[0]) >= graphs.MIN_BLOCKS and len(tasks) > 1
+    assert len(passes[-1]) < len(passes[0])

@@ -4,14 +4,15 @@ import re
 
 import pytest
 
-from kerbwatt.operators import joins
+from kerbwatt.operators import benefit, joins
 from kerbwatt.operators.joins import join_small, lookup
 from kerbwatt.operators.relational import summarize
 from kerbwatt.operators.served_demand import top_underserved
 from kerbwatt.plans.model import DemandModel
-from kerbwatt.queries import energy, roads
+from kerbwatt.queries import energy, registers, roads
 from kerbwatt.queries.statements import statement
 from kerbwatt.sources.inputs import Inputs
+from kerbwatt.sources.schemas import TABLES
 from kerbwatt.sources.store import TableStore
 from tests.support import assert_same_rows, run_sql
 
@@ -97,3 +98,32 @@ def test_filters_and_column_choices_reach_the_files(spark, odd_dir, capsys):
 def test_the_top_areas_are_chosen_before_the_shuffle(cluster):
     areas = cluster.range(100).selectExpr("'0100A' || id AS area_id", "double(id) AS kwh_uncovered")
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(top_underserved(areas, 5)))
+
+
+def shuffled_columns(rows, capsys):
+    """The columns that each exchange of the plan carries."""
+    rows.explain("formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+]: \[(.*)]", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in found]
+
+
+def test_looking_for_repeated_keys_shuffles_no_other_column(cluster, odd_dir, capsys):
+    carried = set.union(*shuffled_columns(registers.duplicate_keys(cluster, odd_dir), capsys))
+    keys = {column for table in TABLES.values() for column in table.key}
+    others = {column for table in TABLES.values() for column in table.columns} - keys
+    assert carried & keys and not carried & others
+
+
+def test_the_draw_within_an_area_has_sixteen_buckets(spark):
+    recipients = spark.range(100).selectExpr("id AS person_id", "string(id % 2) AS area_id")
+    assert set(re.findall(r"substring\(.*?, 1, (\d)\) AS _bucket", plan_of(benefit.draw_recipients(recipients, [1])))) == {"1"}
+
+
+def test_the_forecast_counts_its_fleet_from_the_stored_cohorts(spark, odd_dir):
+    counts = DemandModel(Inputs(spark, odd_dir), keep=["cohorts"]).area_counts
+    assert not re.search("Exchange|Aggregate", plan_of(counts))
+
+
+def test_corridors_drop_traffic_on_other_links_before_its_repeats(spark, odd_dir):
+    plan = plan_of(roads.electric_road_corridors(spark, odd_dir))
+    assert re.search(r"HashAggregate\(keys=\[[^]]*step_no.*\n(.*Project.*\n)?.*Join.*LeftSemi", plan)
