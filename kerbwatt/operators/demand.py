@@ -156,6 +156,11 @@ def plugin_energy(part: str) -> str:
     return f"pop_index * ({_energy('bev', part)} + {_energy('phev', part)})"
 
 
+def public_sessions(plugin: str, part: str, grow_sessions: bool) -> str:
+    """Yearly charging sessions of one kind of plug-in in one part of a projected cohort."""
+    return f"{'pop_index * ' if grow_sessions else ''}try_divide({_energy(plugin, part)}, {plugin}_session_kwh)"
+
+
 def _energy(plugin: str, part: str) -> str:
     """Yearly kWh of one kind of plug-in in one part of a projected cohort, before population growth."""
     return f"{plugin}_share * {plugin}_km{part} * kwh_per_km * climate"
@@ -163,14 +168,13 @@ def _energy(plugin: str, part: str) -> str:
 
 def _measures(grow_sessions: bool = False) -> dict[str, str]:
     parts = ("", *PARTS)
-    growth = "pop_index * " if grow_sessions else ""
     measures = {f"vehicles{part}": f"sum(pop_index * n{part})" for part in parts}
     for plugin in PLUGINS:
         parked, size = f"{plugin}_share * n_pp", f"{plugin}_session_kwh"
         measures |= {f"{plugin}{part}": f"sum(pop_index * {plugin}_share * n{part})" for part in parts}
         measures |= {f"{plugin}_kwh{part}": f"sum(pop_index * {_energy(plugin, part)})" for part in parts}
         measures[f"{plugin}_kwh_per_session"] = f"try_divide(sum({parked} * {size}), sum({parked}))"
-        measures[f"{plugin}_sessions"] = f"sum({growth}try_divide({_energy(plugin, '_pp')}, {size}))"
+        measures[f"{plugin}_sessions"] = f"sum({public_sessions(plugin, '_pp', grow_sessions)})"
     return measures
 
 

@@ -6,13 +6,12 @@ under a higher ``record_id`` and wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from kerbwatt.functions.instants import end_of_day, utc_day, utc_year
-from kerbwatt.functions.numeric import each_of
+from kerbwatt.functions.instants import end_of_day, utc_hour, utc_year
 from kerbwatt.operators.relational import derive, over, summarize
 
 STATE = ("station_id", "area_id", "x_m", "y_m", "power_kw", "in_service")
@@ -40,44 +39,42 @@ def _record_with_highest(records: DataFrame, order: str, columns: Sequence[str])
 def station_summary(records: DataFrame, snapshot_date: date) -> DataFrame:
     """The stations that were open at the end of a UTC day, placed where their lowest open outlet is."""
     outlets = latest_records(records.where(f"updated_at < {end_of_day(snapshot_date)}")).where(IS_OPEN)
-    stations = summarize(
-        outlets,
-        ["station_id"],
-        site="min_by(struct(area_id, x_m, y_m), outlet_id)",
-        outlets="count(*)",
-        total_kw="sum(power_kw)",
-        avg_kw="avg(power_kw)",
-    )
     low, high = MIDDLE_BAND_KW
     kw = "round(avg_kw, 6)"
     band = f"CASE WHEN {kw} < {low} THEN 'low' WHEN {kw} <= {high} THEN 'middle' WHEN {kw} > {high} THEN 'high' END"
-    return stations.selectExpr("station_id", "site.*", "outlets", "total_kw", "avg_kw", f"{band} AS power_band")
+    return derive(_stations(outlets), power_band=band)
+
 
+def _stations(outlets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    sizes = {"outlets": "count(*)", "total_kw": "sum(power_kw)", "avg_kw": "avg(power_kw)"}
+    stations = summarize(outlets, [*by, "station_id"], site="min_by(struct(area_id, x_m, y_m), outlet_id)", **sizes)
+    return stations.selectExpr(*by, "station_id", "site.*", *sizes)
 
-def area_supply(stations: DataFrame) -> DataFrame:
+
+def area_supply(stations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Stations, outlets and their power per area."""
-    return summarize(stations, ["area_id"], stations="count(*)", outlets="sum(outlets)", total_kw="sum(total_kw)")
+    return summarize(stations, ["area_id", *by], stations="count(*)", outlets="sum(outlets)", total_kw="sum(total_kw)")
 
 
 def outlet_history(records: DataFrame) -> DataFrame:
     """One row for each period in which an outlet's state stayed the same; the last has no ``valid_to``.
 
-    A faulty outlet can flood the feed, so its records are never sorted in one task. Periods are found
-    within each day, and only the first and last of a day meet those of the outlet's other days.
+    A faulty outlet can flood the feed, so a task sorts no more than an hour of its records. Periods are found
+    within each hour, and only the first and last of an hour meet those of the outlet's other hours.
     """
     states = summarize(
         records,
-        ["outlet_id", "updated_at", f"{utc_day('updated_at')} AS day"],
+        ["outlet_id", "updated_at", f"{utc_hour('updated_at')} AS hour"],
         state=f"max_by(struct({', '.join(STATE)}), record_id)",
     )
-    in_day = over("outlet_id", "day", order="updated_at")
-    changes = derive(states, previous=f"lag(state) {in_day}").where("state IS DISTINCT FROM previous")
-    pieces = derive(changes, ends_at=f"lead(updated_at) {in_day}")
+    in_hour = over("outlet_id", "hour", order="updated_at")
+    changes = derive(states, previous=f"lag(state) {in_hour}").where("state IS DISTINCT FROM previous")
+    pieces = derive(changes, ends_at=f"lead(updated_at) {in_hour}")
 
-    # The pieces at the edges of all days share one lane. The others are finished and stay in their day's.
+    # The pieces at the edges of all hours share one lane. The others are finished and stay in their hour's.
     in_lane = over("outlet_id", "lane", order="updated_at")
     linked = derive(
-        derive(pieces, lane="if(previous IS NULL OR ends_at IS NULL, NULL, day)"),
+        derive(pieces, lane="if(previous IS NULL OR ends_at IS NULL, NULL, hour)"),
         continues=f"previous IS NULL AND state <=> lag(state) {in_lane}",
         until=f"coalesce(ends_at, lead(updated_at) {in_lane})",
     )
@@ -90,16 +87,12 @@ def outlet_history(records: DataFrame) -> DataFrame:
     return periods.selectExpr("outlet_id", "valid_from", "valid_to", "state.*")
 
 
-def supply_by_year(history: DataFrame, years: Iterable[int]) -> DataFrame:
-    """Stations, outlets and power that were in service per area as each UTC year ended, from ``outlet_history``."""
-    yearly = derive(history.where(IS_OPEN), calendar_year=each_of(years))
-    at_year_end = yearly.where(
-        f"{utc_year('valid_from')} <= calendar_year AND (valid_to IS NULL OR {utc_year('valid_to')} > calendar_year)"
-    )
-    return summarize(
-        at_year_end,
-        ["area_id", "calendar_year"],
-        stations="count(DISTINCT station_id)",
-        outlets="count(*)",
-        total_kw="sum(power_kw)",
+def stations_by_year(history: DataFrame, last_year: int) -> DataFrame:
+    """The stations as each UTC ``calendar_year`` ended, from the first in ``outlet_history`` up to ``last_year``."""
+    periods = derive(
+        history.where(IS_OPEN),
+        first_year=utc_year("valid_from"),
+        last_year=f"least({last_year}, {utc_year('valid_to')} - 1)",
     )
+    yearly = derive(periods.where("first_year <= last_year"), calendar_year="explode(sequence(first_year, last_year))")
+    return _stations(yearly, ["calendar_year"])

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from kerbwatt.functions.formulas import DAYS_PER_YEAR
+from kerbwatt.functions.numeric import double
 from kerbwatt.functions.text import municipality_of
 from kerbwatt.operators.energy import MULTIPLIERS, with_climate
-from kerbwatt.operators.relational import derive, named, summarize
+from kerbwatt.operators.relational import derive, named, over, summarize
 
 PUBLIC_KWH = "(bev_kwh_pp + phev_kwh_pp)"
 VEHICLE_COUNTS = tuple(f"{kind}{part}" for kind in ("vehicles", "bev", "phev") for part in ("", "_mud", "_pp"))
@@ -95,3 +96,16 @@ def supply_gap(daily: DataFrame, supply: DataFrame) -> DataFrame:
         sessions_per_outlet="try_divide(sessions_per_day, outlets)",
         hours_needed="try_divide(kwh_per_day, total_kw)",
     )
+
+
+def outlets_needed(gap: DataFrame, utilisation: float, outlet_kw: float) -> DataFrame:
+    """From ``supply_gap``, the outlets that an area lacks in each year and those to add then. Added ones stay."""
+    if not (0 < utilisation <= 1 and outlet_kw > 0):
+        raise ValueError("utilisation must be above 0 and at most 1, and outlet_kw positive")
+    needs = derive(
+        gap.select("area_id", "calendar_year", "kwh_per_day", "outlets", "total_kw"),
+        kw_needed=f"if(kwh_per_day < 0, 0, kwh_per_day) / {double(24 * utilisation)}",
+        more_outlets=f"ceil(round(if(kw_needed < total_kw, 0, kw_needed - total_kw) / {double(outlet_kw)}, 9))",
+    )
+    earlier = over("area_id", order="calendar_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    return derive(needs, outlets_to_add=f"more_outlets - least(more_outlets, coalesce(max(more_outlets) {earlier}, 0))")

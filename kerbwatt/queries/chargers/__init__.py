@@ -8,15 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
 from kerbwatt.functions.geometry import POSITION
-from kerbwatt.operators import access, demand, evidence, outlets, people, reports, served_demand
+from kerbwatt.operators import access, alternatives, demand, evidence, outlets, people, reports, roads, served_demand
 from kerbwatt.plans.model import FleetModel, PlanningModel
 from kerbwatt.plans.publish import MAP_YEARS
 from kerbwatt.sources.inputs import Inputs
 from kerbwatt.sources.store import TableStore, materialize
 
-# The year in which the charger feed begins.
-FIRST_FEED_YEAR = 2016
-
 
 def station_summary(
     spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, snapshot_date: date | None = None
@@ -35,7 +32,8 @@ def outlet_history(spark: SparkSession, input_dir: str, output_dir: str | None =
 def supply_by_year(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """How each area's public charging has been built out: what was in service at the end of every past year."""
     history = outlets.outlet_history(Inputs(spark, input_dir)["outlet_records"])
-    return outlets.supply_by_year(history, range(FIRST_FEED_YEAR, assumptions.chargers.snapshot_date.year))
+    stations = outlets.stations_by_year(history, assumptions.chargers.snapshot_date.year - 1)
+    return outlets.area_supply(stations, ["calendar_year"])
 
 
 def charger_walk_coverage(spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT) -> DataFrame:
@@ -63,7 +61,7 @@ def charger_siting(
     inputs, walk_m = Inputs(spark, input_dir), assumptions.chargers.walk_m
     flats = people.describe_dwellings(inputs["housing"]).where("in_flat").select("person_id").distinct()
     sites = access.station_sites(station_summary(spark, input_dir, assumptions), walk_m)
-    residents = inputs["residence"].where("area_id IS NOT NULL").join(flats, "person_id")
+    residents = materialize(inputs["residence"].where("area_id IS NOT NULL").join(flats, "person_id"), "residents")
     return access.charger_siting(access.walk_coverage(residents, sites).where("covered = 0"), walk_m, picks)
 
 
@@ -73,11 +71,44 @@ def charging_supply_gap(spark: SparkSession, input_dir: str, assumptions: Assump
     return reports.supply_gap(reports.daily_demand(forecast), outlets.area_supply(stations))
 
 
+def outlets_needed(
+    spark: SparkSession,
+    input_dir: str,
+    assumptions: Assumptions = DEFAULT,
+    utilisation: float = 0.25,
+    outlet_kw: float = 11,
+) -> DataFrame:
+    """How many more outlets each area needs each year, if they run at full power for a given part of the day."""
+    return reports.outlets_needed(charging_supply_gap(spark, input_dir, assumptions), utilisation, outlet_kw)
+
+
+def fast_charging_detour(
+    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, year: int = 2035
+) -> DataFrame:
+    """The extra driving per area in a year if publicly parked battery-electric vehicles used only fast stations."""
+    model = PlanningModel(Inputs(spark, input_dir), assumptions, carry=POSITION, keep=["driven"])
+    routed = alternatives.with_fast_routes(*model.with_trends("driven", "stations"), model.inputs["road_links"])
+    vehicles = materialize(routed, "routed")
+    cohorts = demand.sum_cohorts(vehicles, assumptions, alternatives.DETOUR_PARTS)
+    return alternatives.fast_charging_detour(model.project(model.localize(cohorts), [year]), vehicles, assumptions)
+
+
+def destination_charging_potential(
+    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, min_hours: float = 4, away_m: float = 1000
+) -> DataFrame:
+    """Where multi-family households park for hours away from home, and how much driving chargers there could serve."""
+    inputs = Inputs(spark, input_dir)
+    network = roads.road_network(inputs["road_links"], assumptions.roads)
+    stops = materialize(alternatives.destinations(inputs["traversals"], network, min_hours, away_m), "destinations")
+    sites = access.station_sites(station_summary(spark, input_dir, assumptions), assumptions.chargers.walk_m)
+    return alternatives.destination_potential(access.walk_coverage(stops, sites), assumptions.roads)
+
+
 def uncovered_public_demand(
     spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, year: int = 2035
 ) -> DataFrame:
     """Each area's publicly parked vehicles and their energy in a year, and the part beyond a walk to a charger."""
-    model = PlanningModel(Inputs(spark, input_dir), assumptions, carry=POSITION)
+    model = PlanningModel(Inputs(spark, input_dir), assumptions, carry=POSITION, keep=["driven"])
     vehicles = access.walk_coverage(*model.with_trends("driven", "walkable_stations"))
     cohorts = demand.sum_cohorts(vehicles, assumptions, served_demand.UNCOVERED_PARTS)
     return served_demand.uncovered_demand(model.project(model.localize(cohorts), [year]))
@@ -108,10 +139,10 @@ def supply_adoption_correlation(spark: SparkSession, input_dir: str, assumptions
 
 
 def supply_adoption_lead_lag(
-    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, max_lag: int = 2
+    spark: SparkSession, input_dir: str, assumptions: Assumptions = DEFAULT, max_lag: int = 2, first_year: int = 2016
 ) -> DataFrame:
     """Whether public chargers come before local battery-electric vehicles or follow them."""
     inputs = Inputs(spark, input_dir)
     fleet = FleetModel(inputs, assumptions, carry=["first_registered"]).fleet
-    years, lags = range(FIRST_FEED_YEAR, assumptions.next_year), range(-max_lag, max_lag + 1)
+    years, lags = range(first_year, assumptions.next_year), range(-max_lag, max_lag + 1)
     return evidence.supply_adoption_lead_lag(fleet, inputs["outlet_records"], years, lags)

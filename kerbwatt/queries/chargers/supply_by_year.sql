@@ -1,9 +1,4 @@
-WITH states AS (
-    SELECT *, y::INT AS calendar_year
-    FROM outlet_records JOIN generate_series(2016, 2024) years(y) ON year(make_timestamp(epoch_us(updated_at))) <= y
-    QUALIFY row_number() OVER (PARTITION BY outlet_id, y ORDER BY updated_at DESC, record_id DESC) = 1
-)
-SELECT area_id, calendar_year, count(DISTINCT station_id) AS stations, count(*) AS outlets, sum(power_kw) AS total_kw
-FROM states
-WHERE in_service = 1
-GROUP BY ALL
+-- uses: yearly_stations
+SELECT area_id, calendar_year, count(*) AS stations, sum(outlets)::BIGINT AS outlets, sum(total_kw) AS total_kw
+FROM yearly_stations
+GROUP BY area_id, calendar_year

@@ -40,7 +40,8 @@ class Dice(random.Random):
 
 def write(folder: Path, seed: int = 1) -> str:
     dice = Dice(seed)
-    return write_tables(folder, **lookups(dice), **people(dice), **vehicles(dice), **chargers(dice), **travel(dice))
+    tables = {**lookups(dice), **people(dice), **vehicles(dice), **chargers(dice), **travel(dice)}
+    return write_tables(folder, **tables, **earlier_years(dice, tables["vehicles"]))
 
 
 def lookups(dice: Dice) -> dict:
@@ -167,3 +168,22 @@ def travel(dice: Dice) -> dict:
         entered = midnight + timedelta(minutes=15 * dice.randrange(110))
         traversals.append((agent, step, dice.hot(range(175)), entered, *home))
     return {"road_links": links, "traversals": dice.repeat(traversals)}
+
+
+def earlier_years(dice: Dice, register: list[dict]) -> dict:
+    """The registers' history, in which 2020 is missing and 2023 is there by mistake."""
+    years = (2018, 2019, 2021, 2022, 2023)
+    homes = [
+        (person, year, dice.pick(dice.hot(AREAS)), *dice.place(), dice.pick(dice.hot(range(160))))
+        for person in range(-30, PEOPLE)
+        for year in years
+        if dice.random() < 0.9
+    ]
+    known = {row["vehicle_id"] + 40: row for row in register}
+    owned = [
+        row | {"vehicle_id": vehicle_id, "register_year": year, "status": dice.pick(*[2] * 8, 1)}
+        for vehicle_id, row in known.items()
+        for year in years
+        if dice.random() < 0.9
+    ]
+    return {"residence_history": homes, "vehicle_history": dice.repeat(owned)}
