@@ -90,7 +90,8 @@ def find_leaks(
             covered="size(array_distinct(flatten(collect_set(covered))))",
             reparameterised="every(exists(bound, b -> b.slots != b.found))",
         ).where(f"covered >= least({min_covered}, item_tokens)")
-        return stored(leaks.selectExpr(*KEY, "item_id", "covered / item_tokens AS coverage", "reparameterised"), "leaks")
+        leaks = leaks.selectExpr(*KEY, "item_id", "covered / item_tokens AS coverage", "reparameterised")
+        return stored(leaks, "leaks")
 
 
 def _canonical(rows: DataFrame, *keep: str) -> DataFrame:
@@ -136,4 +137,5 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     windows = derive(windows, slots="zip_with(found, slice(form, at + 1, width), (word, shape) -> nullif(word, shape))")
     # A window of hardly anything but placeholders would match any table or list of names.
     telling = windows.where("3 * size(array_compact(slots)) <= 2 * width")
-    return telling.selectExpr("window_hash", "item_id", "item", "item_tokens", "at AS item_at", "width", "slots").distinct()
+    columns = "window_hash", "item_id", "item", "item_tokens", "at AS item_at", "width", "slots"
+    return telling.selectExpr(*columns).distinct()

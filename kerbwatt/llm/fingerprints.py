@@ -64,6 +64,7 @@ def _paragraph_sum(text: bytes) -> np.ndarray:
     paragraphs = list(filter(None, text.split(b"\n")))
     total = np.zeros(LANES, np.int32)
     for start in range(0, len(paragraphs), SUMMED_AT_ONCE):
-        vectors = b"".join(hashlib.shake_128(one).digest(2 * LANES) for one in paragraphs[start : start + SUMMED_AT_ONCE])
+        some = paragraphs[start : start + SUMMED_AT_ONCE]
+        vectors = b"".join(hashlib.shake_128(paragraph).digest(2 * LANES) for paragraph in some)
         total += np.frombuffer(vectors, "<i2").reshape(-1, LANES).sum(axis=0, dtype=np.int32)
     return total

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatt.operators.relational import summarize
+from kerbwatt.operators.relational import quoted, summarize
 from kerbwatt.sources.store import TableStore, materialize
 
 # What tells documents apart. Rows that are equal in id and text share it, and it is never null.
@@ -40,7 +40,7 @@ def restored(rows: DataFrame, docs: DataFrame, /, **results: str) -> DataFrame:
 
 def column(name: str) -> Column:
     """The column of exactly that name, whatever signs it holds."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def constant(value: object, ddl: str) -> Column:

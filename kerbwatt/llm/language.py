@@ -61,11 +61,13 @@ def learn_profiles(docs: DataFrame, dimensions: int = 2048) -> Profiles:
     labelled = docs.where("lang IS NOT NULL").selectExpr("string(lang) AS lang", "string(text) AS text")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise DataError(f"lang has more than {MAX_LANGUAGES} values")
-    counts = summarize(labelled.mapInArrow(count, "lang STRING, trigram BIGINT, n BIGINT"), ["lang", "trigram"], n="sum(n)")
+    counts = labelled.mapInArrow(count, "lang STRING, trigram BIGINT, n BIGINT")
+    counts = summarize(counts, ["lang", "trigram"], n="sum(n)")
     # A language's trigrams are bundled in several shares, and the shares are then added.
     shares = counts.withColumn("share", F.pmod(F.hash("trigram"), 16)).groupBy("lang", "share")
     parts = shares.applyInArrow(bundle, "lang STRING, vector ARRAY<BIGINT>").selectExpr("lang", "posexplode(vector)")
-    sums = summarize(parts, ["lang", "pos"], value="sum(col)").toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
+    sums = summarize(parts, ["lang", "pos"], value="sum(col)").toArrow()
+    sums = sums.sort_by([("lang", "ascending"), ("pos", "ascending")])
     vectors = sums["value"].to_numpy().astype(np.float64).reshape(-1, dimensions)
     return Profiles(tuple(sums["lang"].unique().to_pylist()), vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 

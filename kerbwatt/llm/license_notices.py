@@ -11,7 +11,7 @@ NOTICES = {
     ),
     "Apache": (
         "Apache License, Version 2.0",
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
+        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with it.",
         "Licensed to the Apache Software Foundation under one or more contributor license agreements.",
         "Released under the Apache License.",
         "SPDX-License-Identifier: Apache-2.0",

@@ -14,7 +14,7 @@ from itertools import product
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.frames import Steps, constant, keyed, restored
@@ -51,14 +51,16 @@ def train_license_model(
     families = [UNKNOWN, *sorted(notices)]
     texts = [LOOKALIKES, *(notices[family] for family in families[1:])]
     labelled = [{"label": label, "text": text} for label, own in enumerate(texts) for text in own]
-    seeds = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(constant(labelled, "array<struct<label INT, text STRING>>")))
+    rows = constant(labelled, "array<struct<label INT, text STRING>>")
+    seeds = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(rows))
     found = seeds.selectExpr("label", f"{_ngrams('text')} AS grams").collect()
     templates = [[sorted(set(grams)) for own, grams in found if own == label > 0] for label in range(len(families))]
     slots = sorted({gram % FEATURE_SLOTS for gram in _vocabulary(templates)})
 
     with Steps(docs.sparkSession) as steps:
         examples = _examples(seeds, _background(docs, templates, max_background))
-        examples = examples.selectExpr("label", "held_out", f"cast({_slots('grams', templates)} AS ARRAY<STRING>) AS slots")
+        held = _slots(_known("grams", templates))
+        examples = examples.selectExpr("label", "held_out", f"cast({held} AS ARRAY<STRING>) AS slots")
         vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, slots)), "slots", "features")
         examples = vectorizer.transform(steps.keep(examples.coalesce(1), "examples"))
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
@@ -67,7 +69,8 @@ def train_license_model(
 
     scale, shift = _calibrate(np.array([row.rawPrediction.toArray() for row in scored]), [row.label for row in scored])
     weights = (scale * fit.coefficientMatrix.toArray().T).round(4).tolist()
-    return LicenseModel(families, templates, (scale * fit.interceptVector.toArray() + shift).tolist(), dict(zip(slots, weights)))
+    intercepts = (scale * fit.interceptVector.toArray() + shift).tolist()
+    return LicenseModel(families, templates, intercepts, dict(zip(slots, weights)))
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float = 0.5) -> DataFrame:
@@ -79,52 +82,66 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_probability: float =
     family of the likeliest confirmed finding, the earliest on a tie. Without one, as for a null or empty text,
     it is ``unknown``. Repeated rows get the same answer.
     """
+    known = _known(_ngrams("line"), model.templates)
+    rows = derive(keyed(docs), known=f"transform(split(coalesce(text, ''), '\\n'), line -> {known})")
+    guesses = _classify(F.expr(f"transform(known, grams -> {_slots('grams')})"), model)
+    likely = F.filter(guesses, lambda guess: (guess.label > 0) & (guess.probability >= min_probability))
+    ranked = "transform(filter(findings, f -> f.confirmed), f -> struct(-f.probability, f.paragraph, f.family AS name))"
+    return restored(
+        rows.withColumn("findings", _confirm(likely, F.col("known"), model)),
+        docs,
+        license=f"coalesce(array_min({ranked}).name, '{UNKNOWN}')",
+        findings="findings",
+    )
+
+
+def _classify(paragraphs: Column, model: LicenseModel) -> Column:
+    """From each paragraph's feature slots, its number, likeliest ``label`` and that label's ``probability``."""
     rows_of = {slot: row for row, slot in enumerate(model.weights)}
     row_of_slot = constant([rows_of.get(slot, 0) for slot in range(FEATURE_SLOTS)], "array<int>")
     weights = constant(list(model.weights.values()), "array<array<double>>")
     intercepts = constant(model.intercepts, "array<double>")
-    families = constant(model.families, "array<string>")
-    templates = constant(model.templates, "array<array<array<bigint>>>")
 
-    def logits(slots):
-        return F.aggregate(slots, intercepts, lambda sums, slot: F.zip_with(sums, weights[row_of_slot[slot]], lambda a, b: a + b))
+    def add_weights(logits: Column, slot: Column) -> Column:
+        return F.zip_with(logits, weights[row_of_slot[slot]], lambda logit, weight: logit + weight)
 
-    def likeliest(scores, paragraph):
-        top = F.array_max(scores)
-        probability = 1 / F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - top))
-        label = F.array_position(scores, top) - 1
+    def likeliest(logits: Column, paragraph: Column) -> Column:
+        odds = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - F.array_max(logits)))
+        label = F.array_position(logits, F.array_max(logits)) - 1
+        # The probability of the unknown class is never reported, and nearly all paragraphs have that class.
+        probability = F.when(label > 0, 1 / odds)
         return F.struct(paragraph.alias("paragraph"), label.alias("label"), probability.alias("probability"))
 
-    def compared(guess):
-        held = F.col("known")[guess.paragraph]
-        shares = F.transform(templates[guess.label], lambda notice: F.size(F.array_intersect(notice, held)) / F.size(notice))
+    return F.transform(F.transform(paragraphs, lambda slots: F.aggregate(slots, intercepts, add_weights)), likeliest)
+
+
+def _confirm(guesses: Column, known: Column, model: LicenseModel) -> Column:
+    """Turn guesses into findings, by comparing their paragraphs' ``known`` n-grams with their family's notices."""
+    families = constant(model.families, "array<string>")
+    templates = constant(model.templates, "array<array<array<bigint>>>")
+
+    def compare(guess: Column) -> Column:
+        def share_held(notice: Column) -> Column:
+            return F.size(F.array_intersect(notice, known[guess.paragraph])) / F.size(notice)
+
+        resemblance = F.array_max(F.transform(templates[guess.label], share_held))
         return F.struct(
             guess.paragraph.alias("paragraph"),
             families[guess.label].alias("family"),
             guess.probability.alias("probability"),
-            F.array_max(shares).alias("resemblance"),
-            (F.array_max(shares) >= MIN_RESEMBLANCE).alias("confirmed"),
+            resemblance.alias("resemblance"),
+            (resemblance >= MIN_RESEMBLANCE).alias("confirmed"),
         )
 
-    known = _known(_ngrams("line"), model.templates)
-    rows = derive(keyed(docs), known=f"transform(split(coalesce(text, ''), '\\n'), line -> {known})")
-    features = F.expr(f"transform(known, grams -> array_distinct(transform(grams, gram -> pmod(gram, {FEATURE_SLOTS}))))")
-    guesses = F.transform(F.transform(features, logits), likeliest)
-    likely = F.filter(guesses, lambda guess: (guess.label > 0) & (guess.probability >= min_probability))
-    ranked = "transform(filter(findings, f -> f.confirmed), f -> struct(-f.probability, f.paragraph, f.family AS family))"
-    return restored(
-        rows.withColumn("findings", F.transform(likely, compared)),
-        docs,
-        license=f"coalesce(array_min({ranked}).family, '{UNKNOWN}')",
-        findings="findings",
-    )
+    return F.transform(guesses, compare)
 
 
 def _ngrams(text: str) -> str:
     """The hashes of a text's words and pairs of neighbouring words, ignoring case and the British spelling."""
-    words = rf"split(replace(lower({text}), 'licence', 'license'), r'[^\p{{L}}\p{{N}}]++')"
-    with_pairs = "words -> concat(words, transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word)))"
-    return f"transform(array(transform(array_remove({words}, ''), word -> xxhash64(word))), {with_pairs})[0]"
+    words = rf"regexp_extract_all(replace(lower({text}), 'licence', 'license'), r'[\p{{L}}\p{{N}}]++', 0)"
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word))"
+    # The array of one element only names the hashes, so that they are computed once.
+    return f"transform(array(transform({words}, word -> xxhash64(word))), words -> concat(words, {pairs}))[0]"
 
 
 def _vocabulary(templates: Sequence) -> list[int]:
@@ -136,8 +153,8 @@ def _known(grams: str, templates: Sequence) -> str:
     return f"array_distinct(filter({grams}, gram -> gram IN ({', '.join(map(str, _vocabulary(templates)))})))"
 
 
-def _slots(grams: str, templates: Sequence) -> str:
-    return f"array_distinct(transform({_known(grams, templates)}, gram -> pmod(gram, {FEATURE_SLOTS})))"
+def _slots(grams: str) -> str:
+    return f"array_distinct(transform({grams}, gram -> pmod(gram, {FEATURE_SLOTS})))"
 
 
 def _background(docs: DataFrame, templates: Sequence, limit: int) -> list[list[int]]:

@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, in_odd_order, odd_documents, prose, text
 from tests.support import frame, sample_dir, tuples
 
 ITEMS = "item_id BIGINT, text STRING"
-QUESTION = "{} walks {} {} to school and {} walks {} {} to work. How much farther does {} walk than {} on the way there?"
+QUESTION = "{} walks {} {} to school and {} walks {} {} to work. How much more does {} walk than {} on the way there?"
 ORIGINAL = QUESTION.format("Tom", 3, "miles", "Sue", "1.5", "miles", "Tom", "Sue")
 
 
@@ -54,7 +54,8 @@ def test_odd_rows_and_none(spark):
     items = [(None, text("no id", 20)), (1, text("twice", 20)), (1, text("twice", 20)), (2, ending), (3, None), (4, "")]
     benchmark, docs = frame(spark, ITEMS, items), odd_documents(spark)
     found = in_odd_order(mark_contaminated(docs, benchmark.selectExpr("*", "1 AS doc", "2 AS words")), "leaks")
-    assert {n: [leak.item_id for leak in own] for n, own in enumerate(found) if own} == {3: [None], 5: [1], 6: [1], 11: [2]}
+    items_by_row = {n: [leak.item_id for leak in own] for n, own in enumerate(found) if own}
+    assert items_by_row == {3: [None], 5: [1], 6: [1], 11: [2]}
     assert drop_contaminated(docs, benchmark).count() == 8
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == 12
     assert mark_contaminated(odd_documents(spark, []), benchmark).collect() == []

@@ -17,7 +17,8 @@ def test_held_out_documents_get_their_language(spark):
 
 
 def test_the_order_of_letters_makes_unrelated_vectors():
-    trigrams = [ord(a) << 2 * POINT_BITS | ord(b) << POINT_BITS | ord(c) for a, b, c in ("abc", "cba", "abd", "aab", "bcd")]
+    spelled = "abc", "cba", "abd", "aab", "bcd"
+    trigrams = [ord(a) << 2 * POINT_BITS | ord(b) << POINT_BITS | ord(c) for a, b, c in spelled]
     vectors = trigram_vectors(np.array(trigrams), 2048).astype(float)
     assert np.abs(vectors @ vectors.T / 2048 - np.eye(5)).max() < 0.1
 

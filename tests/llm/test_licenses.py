@@ -43,7 +43,7 @@ def test_known_and_unseen_wordings(spark, model):
 
 
 def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, model):
-    phrases = {"mit license": "MIT", "apache": "Apache", "gnu general": "GPL", "by-nc": "CC-BY-NC", "rights": "proprietary"}
+    phrases = {"mit license": "MIT", "apache": "Apache", "gnu ": "GPL", "by-nc": "CC-BY-NC", "rights": "proprietary"}
     scanned = scan_licenses(queries.read_table(spark, sample_dir("sf0.01")), model)
     for one, families in tuples(scanned, "lower(text)", "filter(findings, f -> f.confirmed).family"):
         assert set(families) == {family for phrase, family in phrases.items() if phrase in one}

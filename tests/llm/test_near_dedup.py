@@ -54,7 +54,8 @@ def test_groups_around_the_limit_are_exact_also_when_buckets_need_several_tiles(
     lowest = components(texts)
     assert lowest[326] == 325 and lowest[328] == 328
     found = mark_near_duplicates(documents(spark, texts))
-    assert tuples(found.drop("text")) == [(n, len(shingles(one)), lowest[n], lowest[n] == n) for n, one in enumerate(texts)]
+    expected = [(n, len(shingles(one)), lowest[n], lowest[n] == n) for n, one in enumerate(texts)]
+    assert tuples(found.drop("text")) == expected
 
 
 def test_the_sample_corpus_gives_the_rows_of_the_statement(spark):

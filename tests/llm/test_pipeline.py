@@ -34,7 +34,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     tokens = corpus_pipeline.run(spark, folder, tmp_path)
 
     stored = [spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in list(STAGES)[:-1]]
-    assert [[n for (n,) in tuples(rows, "doc_id")] for rows in stored] == [[0, 2, 3, 4, 5], [0, 3, 4, 5], [0, 3, 4, 5], [0, 3, 4]]
+    kept = [[n for (n,) in tuples(rows, "doc_id")] for rows in stored]
+    assert kept == [[0, 2, 3, 4, 5], [0, 3, 4, 5], [0, 3, 4, 5], [0, 3, 4]]
     final = {0: texts[0], 3: f"{text('a', 99)}:", 4: f";{text('b', 99)}"}
     assert tuples(stored[-1]) == [(n, one, "xx", "web", len(one)) for n, one in final.items()]
     digests = [(n, hashlib.sha256(one.encode()).hexdigest()) for n, one in final.items()]

@@ -32,7 +32,7 @@ def test_shards_of_a_full_grid_are_squares(spark, tmp_path):
     rows = [(n, "t", f"s{x:02}", 2.0**y) for n, (x, y) in enumerate(product(range(16), repeat=2))]
     docs = frame(spark, "doc_id BIGINT, text STRING, source STRING, score DOUBLE", rows)
     boxes = shard_bounds(write_shards(docs, tmp_path / "out", ["source", "score"]), ["source", "score"]).collect()
-    shapes = [(box.rows, int(box.high.source[1:]) - int(box.low.source[1:]), box.high.score / box.low.score) for box in boxes]
+    shapes = [(n, int(high.source[1:]) - int(low.source[1:]), high.score / low.score) for _, n, low, high in boxes]
     assert shapes == [(16, 3, 8)] * 16
 
 
@@ -56,7 +56,8 @@ def test_shards_are_even_although_one_cell_has_most_rows(spark, tmp_path, balanc
 def test_the_sample_corpus_is_listed_whole(spark):
     found = queries.hilbert_shards(spark, sample_dir("sf0.001"))
     docs = queries.read_table(spark, sample_dir("sf0.001"))
-    assert tuples(found, "doc_id", "size", "text_crc32") == tuples(docs, "doc_id", "octet_length(text) + 1", "crc32(text)")
+    expected = tuples(docs, "doc_id", "octet_length(text) + 1", "crc32(text)")
+    assert tuples(found, "doc_id", "size", "text_crc32") == expected
     assert set(map(len, slots_by_shard(tuples(found, "shard", "slot")).values())) == {12, 13}
 
 
