@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, Assumptions, Roads
@@ -30,7 +32,8 @@ def with_fast_routes(vehicles: DataFrame, stations: DataFrame, road_links: DataF
     ends = "stack(2, from_node, from_x_m, from_y_m, to_node, to_x_m, to_y_m) AS (node, x_m, y_m)"
     junctions = prepare_sites(road_links.where(IS_DRIVABLE).selectExpr(ends), None, node="min")
     fast = stations.where("power_band = 'high'").select("station_id", *POSITION)
-    homes, fast = concurrently(vehicles.sparkSession, lambda rows: nearest_site(rows, junctions, "node"), [vehicles, fast])
+    attach = partial(nearest_site, sites=junctions, id_column="node")
+    homes, fast = concurrently(vehicles.sparkSession, attach, [vehicles, fast])
     drives = driving_distances(fast.where("node IS NOT NULL").selectExpr("node", "distance_m AS distance"), road_links)
     routed = lookup(homes, drives, ["node"], spread_by="vehicle_id")
     return routed.selectExpr(*vehicles.columns, "distance_m + distance AS route_m")

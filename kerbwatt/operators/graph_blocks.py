@@ -53,7 +53,5 @@ def spread_distances(arcs: pa.Table, known: pa.Table) -> pa.Table:
         start, through = tail[arriving], distance[head[arriving]] + length[arriving]
         frontier = np.unique(start[through < distance[start]])
         np.minimum.at(distance, start, through)
-    listeners = own["listeners"].cast(pa.list_(pa.int32()))
-    return pa.table(
-        {"block": own["block"], "node": nodes, "listeners": listeners, "distance": distance, "improved": distance < told}
-    )
+    unchanged = {"block": own["block"], "node": nodes, "listeners": own["listeners"].cast(pa.list_(pa.int32()))}
+    return pa.table({**unchanged, "distance": distance, "improved": distance < told})

@@ -28,7 +28,8 @@ def all_years(earlier: DataFrame, current: DataFrame, assumptions: Assumptions =
 def private_cars(vehicles: DataFrame) -> DataFrame:
     """Each year's active private cars, once, with their owner as ``person_id``."""
     cars = classify_powertrain(vehicles).where(IS_PRIVATE_CAR)
-    return cars.selectExpr("vehicle_id", "register_year", "owner_id AS person_id", "model_year", "powertrain").distinct()
+    columns = "vehicle_id", "register_year", "owner_id AS person_id", "model_year", "powertrain"
+    return cars.selectExpr(*columns).distinct()
 
 
 def ownership_panel(
@@ -40,7 +41,8 @@ def ownership_panel(
     the snapshot year only, and is taken to hold for all years.
     """
     sites = prepare_sites(derive(stations, register_year="calendar_year"), walk_m, by=["register_year"])
-    owned = within_reach(homes, sites, nearest=True).join(summarize(cars, PERSON_YEAR, **_CAR_COUNTS), PERSON_YEAR, "left")
+    counts = summarize(cars, PERSON_YEAR, **_CAR_COUNTS)
+    owned = within_reach(homes, sites, nearest=True).join(counts, PERSON_YEAR, "left")
     crowded = overflow.where("public_cars > 0").selectExpr(*PROPERTY, "1 AS public_parking")
     panel = lookup(owned, crowded, PROPERTY, spread_by="person_id").fillna(0, [*_CAR_COUNTS, "public_parking"])
     covered = f"if({HAS_POSITION}, int(nearest_m IS NOT NULL), NULL) AS covered"

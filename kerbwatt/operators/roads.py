@@ -175,7 +175,8 @@ def corridors(traversals: DataFrame, network: DataFrame) -> DataFrame:
 def driving_distances(targets: DataFrame, road_links: DataFrame) -> DataFrame:
     """``graphs.distances_to`` the targets, in metres along the drivable links."""
     region = {f"region_{axis}": cell(f"coalesce(to_{axis}_m, from_{axis}_m)", REGION_M) for axis in "xy"}
-    arcs = road_links.where(IS_DRIVABLE).selectExpr(*named(tail="from_node", head="to_node", length="length_m", **region))
+    columns = named(tail="from_node", head="to_node", length="length_m", **region)
+    arcs = road_links.where(IS_DRIVABLE).selectExpr(*columns)
     return distances_to(targets, arcs, list(region))
 
 

@@ -4,7 +4,8 @@ WITH active AS (
 ), counts AS (
     SELECT v.register_year, v.vehicle_class, v.powertrain, v.register_year + 1 - v.model_year AS age, count(*) AS n,
         count(*) - count(later.vehicle_id) AS retired
-    FROM active v LEFT JOIN active later ON later.vehicle_id = v.vehicle_id AND later.register_year = v.register_year + 1
+    FROM active v
+    LEFT JOIN active later ON later.vehicle_id = v.vehicle_id AND later.register_year = v.register_year + 1
     WHERE v.register_year + 1 IN (SELECT register_year FROM yearly_vehicles UNION SELECT 2023)
     GROUP BY ALL
 )

@@ -83,7 +83,8 @@ def test_a_file_of_nulls_or_of_the_stand_in_value_lacks_no_column(spark, tmp_pat
     (tmp_path / "income.parquet").mkdir()
     for person, value in enumerate([None, 1 - 2**63]):
         rows = arrow(INCOME.ddl, [(person, value, value)])
-        pq.write_table(rows.select(rows.column_names[:: 1 - 2 * person]), tmp_path / "income.parquet" / f"{person}.parquet")
+        order = rows.column_names[::-1] if person else rows.column_names
+        pq.write_table(rows.select(order), tmp_path / "income.parquet" / f"{person}.parquet")
     assert tuples(Inputs(spark, tmp_path).checked("income")) == [(0, None, None), (1, 1 - 2**63, 1 - 2**63)]
 
 
@@ -91,7 +92,8 @@ def test_extracts_load_under_their_own_names_and_further_columns_reach_the_fleet
     car = {"status": 2, "vehicle_class": "PB", "model_year": 2022}
     cars = [{"vehicle_id": 1, "owner_id": 1, **car}, {"vehicle_id": 2, **car}]
     extracts = write_tables(tmp_path / "in", **REGISTERS | {"income": [(1, 100, 0)]})
-    vehicles = arrow(VEHICLES.ddl, cars).rename_columns({"vehicle_id": "Löp.nr", "owner_id": "Ägare", "status": "STATUS"})
+    own_names = {"vehicle_id": "Löp.nr", "owner_id": "Ägare", "status": "STATUS"}
+    vehicles = arrow(VEHICLES.ddl, cars).rename_columns(own_names)
     vehicles = vehicles.add_column(0, "Färg (kod)", [["red", None]]).append_column("area_id", [[7, 8]])
     pq.write_table(vehicles, f"{extracts}/vehicles.parquet")
 

@@ -116,7 +116,8 @@ def test_looking_for_repeated_keys_shuffles_no_other_column(cluster, odd_dir, ca
 
 def test_the_draw_within_an_area_has_sixteen_buckets(spark):
     recipients = spark.range(100).selectExpr("id AS person_id", "string(id % 2) AS area_id")
-    assert set(re.findall(r"substring\(.*?, 1, (\d)\) AS _bucket", plan_of(benefit.draw_recipients(recipients, [1])))) == {"1"}
+    plan = plan_of(benefit.draw_recipients(recipients, [1]))
+    assert set(re.findall(r"substring\(.*?, 1, (\d)\) AS _bucket", plan)) == {"1"}
 
 
 def test_the_forecast_counts_its_fleet_from_the_stored_cohorts(spark, odd_dir):

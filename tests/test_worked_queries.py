@@ -31,8 +31,10 @@ def record(record_id, outlet, updated, station=1, area="0100A1", x=0, kw=22, in_
 
 def cars(*kinds):
     """Active private cars from (owner, model year, further columns)."""
-    car = {"status": 2, "vehicle_class": "PB"}
-    return [car | {"vehicle_id": n, "owner_id": owner, "model_year": year} | more for n, (owner, year, more) in enumerate(kinds)]
+    return [
+        {"vehicle_id": n, "status": 2, "vehicle_class": "PB", "owner_id": owner, "model_year": year} | more
+        for n, (owner, year, more) in enumerate(kinds)
+    ]
 
 
 def link(link_id, length_m, capacity):
@@ -55,7 +57,8 @@ def test_an_outlet_has_one_period_per_change_of_state(spark, tmp_path):
         record(8, 2, at(2021, 1, 1), in_service=0),
     ]
     found = chargers.outlet_history(spark, world(tmp_path, outlet_records=feed[::-1] + feed[:2]))
-    assert tuples(found, "outlet_id", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "power_kw", "in_service") == [
+    columns = "outlet_id", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "power_kw", "in_service"
+    assert tuples(found, *columns) == [
         (1, at(2020, 1, 1).timestamp(), at(2020, 3, 1).timestamp(), 22, 1),
         (1, at(2020, 3, 1).timestamp(), at(2020, 4, 1, 0, 1).timestamp(), None, 1),
         (1, at(2020, 4, 1, 0, 1).timestamp(), None, 22, 1),
@@ -71,7 +74,8 @@ def test_a_station_split_over_two_areas_counts_once_from_the_feeds_first_year(sp
         record(4, 2, at(2012, 3, 1), area="B", in_service=0),
     ]
     folder = world(tmp_path, outlet_records=feed)
-    assert tuples(chargers.supply_by_year(spark, folder)) == [("A", 2010, 1, 2, 72), ("B", 2009, 1, 1, 50), ("B", 2011, 1, 1, 50)]
+    supply = tuples(chargers.supply_by_year(spark, folder))
+    assert supply == [("A", 2010, 1, 2, 72), ("B", 2009, 1, 1, 50), ("B", 2011, 1, 1, 50)]
     stations = chargers.station_summary(spark, folder, snapshot_date=date(2010, 12, 31))
     assert tuples(stations, "area_id", "outlets", "total_kw") == [("A", 2, 72)]
 
@@ -94,7 +98,8 @@ def test_each_new_site_serves_the_most_who_still_wait(spark, tmp_path):
     street = [0, 400, 800, 1200, 1200, 3000, 9000]
     homes = [(n, "0100A1", x, 0) for n, x in enumerate(street)] + [(7, "0100A1", 3000, 0), (8, "0200A1", 800, 0)]
     housing = [(n, n, None, "Smahus" if n == 7 else " flerbostadshus", 1970) for n in range(9)]
-    folder = world(tmp_path, residence=homes, housing=housing * 2, outlet_records=[record(1, 1, at(2020, 1, 1), x=9400)])
+    feed = [record(1, 1, at(2020, 1, 1), x=9400)]
+    folder = world(tmp_path, residence=homes, housing=housing * 2, outlet_records=feed)
     assert tuples(chargers.charger_siting(spark, folder)) == [
         ("0100", 1, 800, 0, 4),
         ("0100", 2, 0, 0, 1),
@@ -104,24 +109,31 @@ def test_each_new_site_serves_the_most_who_still_wait(spark, tmp_path):
 
 
 def test_outlets_that_follow_cars_by_a_year_correlate_fully_at_that_lag(spark):
-    fleet = frame(spark, "area_id STRING, powertrain STRING, first_registered DATE", [("0100A1", "BEV", date(2019, 5, 1))])
-    feed = [record(1, 1, at(2020, 12, 31, 23), in_service=0), record(2, 1, at(2022, 1, 1))]
-    found = evidence.supply_adoption_lead_lag(fleet, frame(spark, TABLES["outlet_records"].ddl, feed), range(2016, 2024), range(-2, 3))
+    fleet = frame(spark, "area_id STRING, powertrain STRING, first_registered DATE", [("A", "BEV", date(2019, 5, 1))])
+    feed = [record(1, 1, at(2020, 12, 31, 23), area="A", in_service=0), record(2, 1, at(2022, 1, 1), area="A")]
+    records = frame(spark, TABLES["outlet_records"].ddl, feed)
+    found = evidence.supply_adoption_lead_lag(fleet, records, range(2016, 2024), range(-2, 3))
     # Two single peaks in different places among n pairs correlate by -1 / (n - 1).
     assert tuples(found) == close([(-2, 6, -1 / 5), (-1, 7, -1 / 6), (0, 8, -1 / 7), (1, 7, 1), (2, 6, -1 / 5)])
 
 
 def test_the_fitted_curve_passes_through_the_observed_share(spark, tmp_path):
-    fleet = cars((1, 2020, BEV), (1, 2020, PHEV), (1, 2020, PETROL), (1, 2020, PETROL), (1, 2009, BEV), (2, 2010, PHEV), (2, 2022, BEV))
+    other_town = (2, 2010, PHEV), (2, 2022, BEV)
+    fleet = cars(*((1, 2020, kind) for kind in (BEV, PHEV, PETROL, PETROL)), (1, 2009, BEV), *other_town)
     folder = world(tmp_path, vehicles=fleet, residence=[(1, "0100A1", 0, 0), (2, "0200A1", 0, 0)])
     # A share of a quarter lies 2.5 ln 3 years before the midpoint.
     assert tuples(learning.fit_sales_curve(spark, folder)) == close(
-        [("0100", "BEV", 4, 1, 2022.7465), ("0100", "PLUGIN", 4, 2, 2020), ("0200", "BEV", 2, 1, 2016), ("0200", "PLUGIN", 2, 2, None)]
+        [
+            ("0100", "BEV", 4, 1, 2022.7465),
+            ("0100", "PLUGIN", 4, 2, 2020),
+            ("0200", "BEV", 2, 1, 2016),
+            ("0200", "PLUGIN", 2, 2, None),
+        ]
     )
 
 
 def test_a_vehicle_loads_only_its_nearest_station_within_a_walk(spark, tmp_path):
-    used = PETROL | {"distance_10km": 1000}
+    used, stations = PETROL | {"distance_10km": 1000}, [(1, 0, 10), (2, 800, 10), (3, None, 0)]
     folder = world(
         tmp_path,
         vehicles=cars((1, 2015, used), (2, 2015, used)),
@@ -131,7 +143,7 @@ def test_a_vehicle_loads_only_its_nearest_station_within_a_walk(spark, tmp_path)
         population=[("0100", 2022, 100), ("0100", 2025, 100), ("0100", 2035, 200)],
         municipalities=[("0100", "Town", "County")],
         county_temperatures=[("County", "21", "21", "21")],
-        outlet_records=[record(n, n, at(2020, 1, 1), station=n, x=x, kw=kw) for n, x, kw in [(1, 0, 10), (2, 800, 10), (3, None, 0)]],
+        outlet_records=[record(n, n, at(2020, 1, 1), station=n, x=x, kw=kw) for n, x, kw in stations],
     )
     # The first car ties between two stations, and parks in public with 1 - 0.2 * 0.9 * 0.85 = 0.847. In 2035 its
     # slot has model year 2026: half battery-electric and 0.18997 hybrid, which counts half. It uses
@@ -165,8 +177,10 @@ def test_the_backtest_learns_nothing_from_the_years_that_it_hides(spark, tmp_pat
 def test_outlets_once_added_stay(spark):
     demand = [("A", 2030 + n, kwh, 1, 22) for n, kwh in enumerate([-5, 200, None, 198, 330])]
     gap = frame(spark, "area_id STRING, calendar_year INT, kwh_per_day DOUBLE, outlets BIGINT, total_kw DOUBLE", demand)
-    found = tuples(reports.outlets_needed(gap, 0.25, 11), "calendar_year", "kw_needed", "more_outlets", "outlets_to_add")
-    assert found == close([(2030, 0, 0, 0), (2031, 33.333, 2, 2), (2032, None, None, None), (2033, 33, 1, 0), (2034, 55, 3, 1)])
+    found = reports.outlets_needed(gap, 0.25, 11)
+    assert tuples(found, "calendar_year", "kw_needed", "more_outlets", "outlets_to_add") == close(
+        [(2030, 0, 0, 0), (2031, 33.333, 2, 2), (2032, None, None, None), (2033, 33, 1, 0), (2034, 55, 3, 1)]
+    )
 
 
 def test_the_nearest_fast_station_is_nearest_by_the_whole_route(spark):
@@ -196,4 +210,6 @@ def test_a_vehicle_that_is_laid_up_for_a_year_has_retired(spark):
     rows = [row(1, 2019, 2019), row(2, 2019, 2019), row(3, 2019, 2015), row(4, 2019, None)]
     rows += [row(1, 2020, 2019), row(2, 2020, 2019, status=1), row(4, 2020, None)]
     found = history.fleet_turnover(frame(spark, VEHICLE_HISTORY.ddl, rows * 2)).drop("vehicle_class", "powertrain")
-    assert tuples(found) == close([(2019, None, 1, 0.25, 0, 0, None), (2019, 1, 2, 0.5, 1, 1, 0.5), (2019, 5, 1, 0.25, 1, 1, 0)])
+    assert tuples(found) == close(
+        [(2019, None, 1, 0.25, 0, 0, None), (2019, 1, 2, 0.5, 1, 1, 0.5), (2019, 5, 1, 0.25, 1, 1, 0)]
+    )
