@@ -183,4 +183,4 @@ class Descent:
         boxed = sites.rows.selectExpr(*sites.by, *POSITION, *sites.totals, *square_of("box", level))
         members = pairs.drop(*sites.totals).join(boxed, [*sites.by, "box_x", "box_y"])
         near = members.where(f"{least_distance(_TILE, (POSITION, POSITION))} <= {self._limit}")
-        return _offer(near, sites, level, POSITION, with_values="uncounted" if self.count else "true")
+        return _offer(near, sites, POSITION, with_values="uncounted" if self.count else "true")
