@@ -46,6 +46,13 @@ class JoinedTexts:
         self.starts = offsets(sizes + 1)[:-1]
         self.stops = self.starts + sizes
 
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and stops of the runs between ASCII white space, and the bounds of each text's runs."""
+        data = np.frombuffer(self.data, np.uint8)
+        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+        return starts, stops, np.append(np.searchsorted(starts, self.starts), len(starts))
+
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text in which each position lies."""
         return np.searchsorted(self.starts, positions, "right") - 1

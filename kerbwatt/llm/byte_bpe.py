@@ -8,15 +8,16 @@ import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatt.llm.arrays import lists, offsets, slice_bounds
+from kerbwatt.llm.arrays import lists, offsets, slice_bounds, utf8
 from kerbwatt.llm.frames import keyed, restored, stored
 from kerbwatt.llm.vocabularies import PieceCache, per_worker, read_vocabulary
 from kerbwatt.operators.relational import derive, stack, summarize
@@ -50,8 +51,9 @@ def encode(
                     stitch(text, scanned, chunk_chars) if scanned else PATTERN.findall(text or "")
                     for text, scanned in zip(texts[rows].to_pylist(), chunks[rows].to_pylist())
                 ]
-                ids = cache().encode(pieces)
-                yield lists(offsets([len(own) for own in ids]), np.concatenate(ids))
+                cuts = offsets(pc.binary_length(pa.array(pieces, pa.list_(pa.string())).flatten()).to_numpy())
+                ids, bounds = cache().encode(b"".join(utf8(texts[rows])), cuts[:-1], cuts[1:])
+                yield lists(bounds[offsets([len(own) for own in pieces])], ids)
 
     texts = keyed(docs)
     is_long = f"octet_length(text) > {chunk_chars + overlap_chars}"
@@ -131,4 +133,9 @@ def _ranks(vocabulary: bytes) -> dict[bytes, int]:
 
 def _piece_cache(vocabulary: bytes) -> PieceCache:
     ranks = _ranks(vocabulary)
-    return PieceCache(lambda pieces: [array("i", merge_pairs(piece.encode(), ranks)).tobytes() for piece in pieces])
+
+    def encode_new(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        each = [merge_pairs(piece, ranks) for piece in pieces]
+        return np.fromiter(chain.from_iterable(each), np.int32), np.fromiter(map(len, each), np.int64)
+
+    return PieceCache(encode_new)

@@ -1,12 +1,14 @@
 """An adaptive context-mixing range coder for blocks of token ids.
 
-Every block starts from a blank model, so blocks can be decoded on their own. That also lets a task code
-thousands of them in lockstep, one *lane* of each array per block. A block is, in little-endian numbers:
+Every block starts from a blank model, so it can be decoded on its own. It is cut into *lanes* of consecutive
+ids. Each lane has its own range coder, and all advance in lockstep under one model, so that a step is a few
+array operations. Inside a block an id is known as a *symbol*: its place among the block's distinct ids, from 1.
 
-    crc32 of the rest (4 bytes) | crc32 of the ids (4) | ids (2) | distinct ids (2) | bytes per id (1)
-    the distinct ids in order of first use | the range coder's 32-bit digits
+A block is, in little-endian numbers:
+
+    crc32 of the rest (4 bytes) | crc32 of the ids (4) | number of ids (4) | number of distinct ids (4)
+    the distinct ids, ascending (4 each) | each lane's first code (8 each) | further digits as they are read (4 each)
 
-Inside a block an id is known as a *symbol*: its place in that list, from 1. Symbol 0 says "the next new id".
 All arithmetic is on integers, so every machine reads what any other wrote.
 """
 
@@ -14,57 +16,55 @@ from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Sequence
 
 import numpy as np
 
-BLOCK_TOKENS = 2048
-HEADER = "<IHHB"
+BLOCK_TOKENS = 2**20
+LANE_TOKENS = 256
+HEADER = "<III"
 HEADER_END = 4 + struct.calcsize(HEADER)
 
-# Probabilities are parts of 2**22. A range is kept between 2**30 and 2**62 by shifting out digits.
-PRECISION = 22
+# Probabilities are parts of 2**26. A range is kept between 2**30 and 2**62 by shifting out digits.
+PRECISION = 26
 FULL_RANGE, LEAST_RANGE, DIGIT_BITS = 2**62, 2**30, 32
 # The steps before which the order-0 frequencies and the mixing weights are brought up to date.
-UPDATES = (0, 8, 32, 96, 256, 640, 1280)
-
-
-def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
-    """Code blocks of 1 to ``BLOCK_TOKENS`` ids each."""
-    sizes = np.array([len(block) for block in blocks])
-    symbols = np.zeros((len(blocks), sizes.max()), np.int16)
-    first_use, places = np.empty(max(block.max() for block in blocks) + 1, np.int64), np.arange(BLOCK_TOKENS)
-    distinct = []
-    for lane, block in enumerate(blocks):
-        ids, place = block.astype(np.int64), places[: len(block)]
-        first_use[ids[::-1]] = place[::-1]
-        first = first_use.take(ids)
-        is_new = first == place
-        symbols[lane, : len(ids)] = is_new.cumsum().take(first) * ~is_new
-        distinct.append(ids.compress(is_new).astype("<u2" if block.max() < 2**16 else "<u4"))
-    coded = []
-    for block, new, digits in zip(blocks, distinct, _encode_symbols(np.ascontiguousarray(symbols.T), sizes)):
-        body = struct.pack(HEADER, _checksum(block), len(block), len(new), new.itemsize) + new.tobytes() + digits
-        coded.append(zlib.crc32(body).to_bytes(4, "little") + body)
-    return coded
-
-
-def decode_blocks(coded: Sequence[bytes]) -> list[np.ndarray]:
-    """The ids of each block. Raises ``ValueError`` if one is damaged."""
-    checksums, sizes, distinct, digits = zip(*map(_parse, coded))
-    symbols = np.ascontiguousarray(_decode_symbols(digits, np.array(sizes)).T)
-    blocks = [new.astype("<u4").take(own[:size] - 1) for new, own, size in zip(distinct, symbols, sizes)]
-    if tuple(map(_checksum, blocks)) != checksums:
+UPDATES = (0, 1, 2, 4, 8, 16, 32, 64, 128)
+# Order-0 frequencies are scaled to about this sum, and order-2 contexts are hashed to this many cells.
+FREQUENCY_SUM = 2**16
+CONTEXT_CELLS = 2**17
+
+
+def encode_block(ids: np.ndarray) -> bytes:
+    """Code 1 to ``BLOCK_TOKENS`` ids."""
+    occurs = np.bincount(ids) > 0
+    distinct = np.flatnonzero(occurs).astype("<u4")
+    symbols = np.ones(_shape(len(ids)), np.int32)
+    symbols.reshape(-1)[: len(ids)] = occurs.cumsum(dtype=np.int32).take(ids)
+    codes, digits = _encode_symbols(np.ascontiguousarray(symbols.T), Mixture(len(symbols), len(distinct)))
+    header = struct.pack(HEADER, _checksum(ids), len(ids), len(distinct))
+    body = b"".join([header, distinct, codes.astype("<i8"), digits.astype("<u4")])
+    return zlib.crc32(body).to_bytes(4, "little") + body
+
+
+def decode_block(block: bytes) -> np.ndarray:
+    """The ids of a block, as little-endian unsigned 32-bit integers. Raises ``ValueError`` if it is damaged."""
+    if len(block) < HEADER_END or zlib.crc32(block[4:]) != int.from_bytes(block[:4], "little"):
+        raise ValueError("a block of token ids does not match its checksum")
+    checksum, size, kinds = struct.unpack_from(HEADER, block, 4)
+    lanes, steps = _shape(size)
+    distinct = np.frombuffer(block, "<u4", kinds, HEADER_END)
+    codes = np.frombuffer(block, "<i8", lanes, HEADER_END + distinct.nbytes)
+    digits = np.frombuffer(block, "<u4", offset=HEADER_END + distinct.nbytes + codes.nbytes)
+    symbols = _decode_symbols(codes.astype(np.int64), digits, steps, Mixture(lanes, kinds))
+    ids = np.insert(distinct, 0, 0).take(symbols.T.reshape(-1)[:size])
+    if _checksum(ids) != checksum:
         raise ValueError("a block of token ids does not decode to its checksum")
-    return blocks
+    return ids
 
 
-def _parse(block: bytes) -> tuple[int, int, np.ndarray, np.ndarray]:
-    if len(block) < HEADER_END or zlib.crc32(block[4:]) != int.from_bytes(block[:4], "little"):
-        raise ValueError("a block of token ids does not match its checksum")
-    checksum, size, count, width = struct.unpack_from(HEADER, block, 4)
-    distinct = np.frombuffer(block, f"<u{width}", count, HEADER_END)
-    return checksum, size, distinct, np.frombuffer(block, "<u4", offset=HEADER_END + distinct.nbytes)
+def _shape(size: int) -> tuple[int, int]:
+    """The lanes of a block and their length. The last lane is filled up with symbol 1."""
+    return -(size // -LANE_TOKENS), min(size, LANE_TOKENS)
 
 
 def _checksum(ids: np.ndarray) -> int:
@@ -74,168 +74,108 @@ def _checksum(ids: np.ndarray) -> int:
 class Mixture:
     """Each lane's probabilities for its next symbol: a weighted sum of three predictions.
 
-    Order 2 predicts the symbol that last followed the same two symbols, order 1 the one that last followed
-    the same symbol, and order 0 gives every symbol its frequency so far. The weights of the first two are
-    their hit rates so far in the same *situation*: which of them have a prediction, and whether those agree.
+    Order 2 guesses the symbol that last followed the same two symbols, order 1 the one that last followed the
+    same symbol, and order 0 gives every symbol its frequency so far. The weights of the two guesses are their
+    hit rates so far in the same *situation*: which orders have a guess, and whether those agree.
     """
 
-    # Cells per lane in each table: one for every symbol, and some more so that lanes spread over the CPU's cache.
-    CELLS = BLOCK_TOKENS + 32
     SITUATIONS = 8
 
-    def __init__(self, lanes: int) -> None:
-        self.lane = np.arange(lanes)
-        self.base = self.lane * self.CELLS
-        self.first_situation = self.lane * self.SITUATIONS
-        self.followers = np.zeros(2 * lanes * self.CELLS, np.int16)
-        self.tables = np.stack([self.base, self.base + lanes * self.CELLS])
-        self.contexts = np.zeros((2, lanes), np.int16)
-        self.seen = np.zeros(lanes, np.int16)
-        self.counts = np.ones((lanes, self.CELLS), np.int16)
-        self.outcomes = np.zeros((lanes * self.SITUATIONS, 4), np.int64)
+    def __init__(self, lanes: int, kinds: int) -> None:
+        self.followers = np.zeros(kinds + 1, np.int32), np.zeros(CONTEXT_CELLS, np.int32)
+        self.contexts = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.counts = np.zeros(kinds + 1, np.int64)
+        self.outcomes = np.zeros((self.SITUATIONS, 4), np.int64)
         self.recent: list[tuple[np.ndarray, np.ndarray]] = []
-        self.steps_until_update = dict(zip(UPDATES, np.diff([*UPDATES, BLOCK_TOKENS])))
 
     def predict(self, step: int) -> None:
         """Set the probabilities of a step. Symbols lie in order on the scale, each with its summed share."""
-        if step in self.steps_until_update:
-            self._update(self.steps_until_update[step])
-        self.cells = self.tables + self.contexts
-        self.guesses = self.followers.take(self.cells)
-        known = (self.guesses > 0).view(np.uint8)
-        self.situation = known[0] + 2 * known[1] + 4 * (self.guesses[0] == self.guesses[1]).view(np.uint8)
-        self.weights = self.weight_table.take(self.first_situation + self.situation, axis=1)
-        self.unit = (2**PRECISION - self.weights[0] - self.weights[1]) // self.mass
-
-    def interval(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each lane's symbol starts on the scale, and its width."""
-        cell = self.row + symbol
-        below = self.cumulative.take(cell)
-        passed, hit = self.weights * (self.guesses < symbol), self.weights * (self.guesses == symbol)
-        count = self.cumulative[1:].take(cell) - below
-        return below * self.unit + passed[0] + passed[1], count * self.unit + hit[0] + hit[1]
+        if step in UPDATES:
+            self._update()
+        self.guess1, self.guess2 = (table.take(context) for table, context in zip(self.followers, self.contexts))
+        self.situation = _bits(self.guess1 > 0, self.guess2 > 0, self.guess1 == self.guess2)
+        self.weight1, self.weight2, self.unit = self.shares.take(self.situation, axis=1)
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds the point: take out the two guesses' shares, and ask order 0."""
         if self.owners is None:
-            self._list_owners()
-        starts = self.cumulative.take(self.row + self.guesses) * self.unit
-        in_order = self.guesses[0] <= self.guesses[1]
-        starts[0] += self.weights[1] * ~in_order
-        starts[1] += self.weights[0] * in_order
-        taken = np.minimum(np.maximum(point - starts, 0), self.weights)
-        count = (point - taken[0] - taken[1]) // self.unit
-        return self.owners.take(self.first_owner + np.maximum(count - self.extra_novelty, 0))
-
-    def learn(self, symbol: np.ndarray) -> np.ndarray:
-        """Take in what came, and return it with each new id's own symbol in place of 0."""
-        hit = (self.guesses == symbol).view(np.uint8)
-        self.recent.append((symbol, 4 * self.situation + hit[0] + 2 * hit[1]))
-        is_new = symbol == 0
-        self.seen += is_new
-        self.mass += is_new
-        named = symbol + self.seen * is_new
-        self.followers[self.cells[0]] = self.followers[self.cells[1]] = named
-        self.contexts[1] = (self.contexts[0] * 181 + named) & (BLOCK_TOKENS - 1)
-        self.contexts[0] = named
-        return named
-
-    def _update(self, steps_ahead: int) -> None:
-        """Count the recent symbols and outcomes. Symbols that are yet to come already have a count of 1."""
-        used = int(self.seen.max()) + 1
-        self.counts[:, 0] = 0
+            self.owners = np.arange(len(self.frequency), dtype=np.int32).repeat(self.frequency)
+        in_order = self.guess1 <= self.guess2
+        past1 = point - self.below.take(self.guess1) * self.unit - self.weight2 * ~in_order
+        past2 = point - self.below.take(self.guess2) * self.unit - self.weight1 * in_order
+        point = point - np.minimum(past1 * (past1 > 0), self.weight1) - np.minimum(past2 * (past2 > 0), self.weight2)
+        return self.owners.take(point // self.unit)
+
+    def learn(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in each lane's symbol, and return where it started on the scale and how wide it was."""
+        index = symbol.astype(np.int64)
+        hit1, hit2 = self.guess1 == symbol, self.guess2 == symbol
+        passed = self.weight1 * (self.guess1 < symbol) + self.weight2 * (self.guess2 < symbol)
+        start = self.below.take(index) * self.unit + passed
+        width = self.frequency.take(index) * self.unit + self.weight1 * hit1 + self.weight2 * hit2
+
+        self.recent.append((index, 4 * self.situation + _bits(hit1, hit2)))
+        for table, context in zip(self.followers, self.contexts):
+            table.put(context, symbol)
+        self.contexts = index, (self.contexts[0] * 40_503 + index) & (CONTEXT_CELLS - 1)
+        return start, width
+
+    def _update(self) -> None:
         if self.recent:
-            symbols, outcomes = map(np.stack, zip(*self.recent))
-            self.counts[:, :used] += _lane_counts(symbols, used)
-            self.outcomes += _lane_counts(outcomes, 4 * self.SITUATIONS).reshape(-1, 4)
-        new = self.counts[:, 0].astype(np.int32)
-        old_mass = self.counts[:, 1:used].sum(axis=1, dtype=np.int32) - (used - 1 - self.seen)
-        # New ids get about the share that they had lately, but no more than three quarters.
-        novelty = 1 + np.minimum(3 * old_mass, old_mass * new // (len(self.recent) - new + 1))
-        self.counts[:, 0], self.extra_novelty, self.mass = novelty, novelty - 1, old_mass + novelty
-        self.width = used + steps_ahead
-        cumulative = np.zeros((len(self.lane), self.width + 1), np.int16)
-        np.cumsum(self.counts[:, : self.width], axis=1, dtype=np.int16, out=cumulative[:, 1:])
-        self.cumulative, self.row = cumulative.reshape(-1), self.lane * (self.width + 1)
-
-        situation = np.arange(len(self.outcomes)) % self.SITUATIONS
-        hits = np.stack([self.outcomes[:, 1] * (situation & 1), self.outcomes[:, 2:].sum(axis=1) * (situation >> 1 & 1)])
-        # Order 0 always keeps a thirty-second of the scale.
-        self.weight_table = (hits * (31 << PRECISION - 5) // (self.outcomes.sum(axis=1) + 2)).astype(np.int32)
+            symbols, outcomes = map(np.concatenate, zip(*self.recent))
+            self.counts += np.bincount(symbols, minlength=len(self.counts))
+            self.outcomes += np.bincount(outcomes, minlength=self.outcomes.size).reshape(self.outcomes.shape)
+        self.frequency = (1 + self.counts * FREQUENCY_SUM // (self.counts.sum() + 1)).astype(np.int32)
+        self.below = self.frequency.cumsum(dtype=np.int32) - self.frequency
+        # Where both guesses were right, order 2 gets the credit. Order 0 always keeps a thirty-second of the scale.
+        hits = np.stack([self.outcomes[:, 1], self.outcomes[:, 2:].sum(axis=1)])
+        weights = hits * (31 << PRECISION - 5) // (self.outcomes.sum(axis=1) + 2)
+        unit = (2**PRECISION - weights.sum(axis=0)) // self.frequency.sum()
+        self.shares = np.vstack([weights, unit]).astype(np.int32)
         self.recent, self.owners = [], None
 
-    def _list_owners(self) -> None:
-        """List each lane's symbols as often as they are counted, but symbol 0 once."""
-        self.counts[:, 0] = 1
-        symbols = np.arange(self.width, dtype=np.int16)
-        owners = [symbols.repeat(counts) for counts in self.counts[:, : self.width]]
-        self.owners, self.first_owner = np.concatenate(owners), np.cumsum([0, *map(len, owners[:-1])])
-
-
-def _lane_counts(values: np.ndarray, kinds: int) -> np.ndarray:
-    """How often each lane, a column of ``values``, holds each number below ``kinds``."""
-    counts = np.empty((values.shape[1], kinds), np.int16)
-    for first in range(0, len(counts), 64):
-        part = counts[first : first + 64]
-        cells = values[:, first : first + 64] + np.arange(len(part)) * kinds
-        part[:] = np.bincount(cells.ravel(), minlength=part.size).reshape(part.shape)
-    return counts
-
-
-def _encode_symbols(symbols: np.ndarray, sizes: np.ndarray) -> list[bytes]:
-    """The digits of each lane, a column of ``symbols``."""
-    model, ending = Mixture(len(sizes)), _lanes_by_last_step(sizes)
-    # What the low end of a lane's range has gained at each digit. A gain spans that digit and the next.
-    gains = np.zeros((len(symbols) * PRECISION // DIGIT_BITS + 4, len(sizes)), np.int64)
-    at, last = model.lane.copy(), np.zeros(len(sizes), np.int64)
-    gain, span = np.zeros(len(sizes), np.int64), np.full(len(sizes), FULL_RANGE)
+
+def _bits(*flags: np.ndarray) -> np.ndarray:
+    """Flags as the bits of small numbers, the first one lowest."""
+    number = flags[0].view(np.uint8)
+    for place, flag in enumerate(flags[1:], 1):
+        number = number + flag.view(np.uint8) * 2**place
+    return number
+
+
+def _encode_symbols(symbols: np.ndarray, model: Mixture) -> tuple[np.ndarray, np.ndarray]:
+    """The first code of each lane, a column of ``symbols``, and all further digits."""
+    low, span = np.zeros(symbols.shape[1], np.int64), np.full(symbols.shape[1], FULL_RANGE)
+    shifts = []
     for step, symbol in enumerate(symbols):
         model.predict(step)
-        start, width = model.interval(symbol)
-        model.learn(symbol)
+        start, width = model.learn(symbol)
         span >>= PRECISION
-        gain += span * start
+        low += span * start
         span *= width
-        if step in ending:
-            lanes = ending[step]
-            gains.flat[at[lanes]], last[lanes] = gain[lanes], at[lanes] // len(sizes)
         narrow = np.flatnonzero(span < LEAST_RANGE)
+        shifts.append((narrow, low[narrow]))
+        low[narrow] = 0
         span[narrow] <<= DIGIT_BITS
-        narrow = narrow[sizes[narrow] > step + 1]
-        gains.reshape(-1)[at[narrow]], gain[narrow] = gain[narrow], 0
-        at[narrow] += len(sizes)
-    digits, carry = np.empty((last.max() + 2, len(sizes)), "<u4"), 0
-    for place in range(last.max(), -1, -1):
-        carry = carry + gains[place]
-        digits[place + 1], carry = carry & 0xFFFFFFFF, carry >> DIGIT_BITS
-    digits[0] = carry
-    return [digits[: stop + 2, lane].tobytes() for lane, stop in enumerate(last)]
-
-
-def _decode_symbols(digits: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-    """The symbols of each lane, as columns, with new ids under their own symbols."""
-    model, ending = Mixture(len(sizes)), _lanes_by_last_step(sizes)
-    *at, zeros = np.cumsum([0, *map(len, digits)])
-    # A lane that has ended reads zeros, which decode harmlessly.
-    stream, at = np.concatenate([*digits, np.zeros(BLOCK_TOKENS, np.uint32)]), np.array(at) + 2
-    code, span = stream[at - 2].astype(np.int64) << DIGIT_BITS | stream[at - 1], np.full(len(sizes), FULL_RANGE)
-    symbols = np.empty((sizes.max(), len(sizes)), np.int16)
-    for step in range(len(symbols)):
+    # What the low ends had gained before each shift is added from the last shift back, which settles all carries.
+    digits = []
+    for narrow, gained in reversed(shifts):
+        digits.append(low[narrow])
+        low[narrow] = (digits[-1] >> DIGIT_BITS) + gained
+    return low, np.concatenate(digits[::-1]) & (2**DIGIT_BITS - 1)
+
+
+def _decode_symbols(code: np.ndarray, digits: np.ndarray, steps: int, model: Mixture) -> np.ndarray:
+    """The symbols of each lane, as columns."""
+    symbols, span = np.empty((steps, len(code)), np.int32), np.full(len(code), FULL_RANGE)
+    for step in range(steps):
         model.predict(step)
         span >>= PRECISION
-        symbol = model.symbol_at((code // span).astype(np.int32))
-        start, width = model.interval(symbol)
-        symbols[step] = model.learn(symbol)
+        symbols[step] = model.symbol_at((code // span).astype(np.int32))
+        start, width = model.learn(symbols[step])
         code -= span * start
         span *= width
-        if step in ending:
-            code[ending[step]], at[ending[step]] = 0, zeros
         narrow = np.flatnonzero(span < LEAST_RANGE)
-        code[narrow] = code[narrow] << DIGIT_BITS | stream[at[narrow]]
+        code[narrow], digits = code[narrow] << DIGIT_BITS | digits[: len(narrow)], digits[len(narrow) :]
         span[narrow] <<= DIGIT_BITS
-        at[narrow] += 1
     return symbols
-
-
-def _lanes_by_last_step(sizes: np.ndarray) -> dict[int, np.ndarray]:
-    return {size - 1: np.flatnonzero(sizes == size) for size in np.unique(sizes).tolist()}

@@ -52,10 +52,7 @@ class Words:
 
     def __init__(self, texts: pa.Array) -> None:
         self.texts = JoinedTexts(texts)
-        data = np.frombuffer(self.texts.data, np.uint8)
-        in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-        self.starts, self.stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
-        self.bounds = np.append(np.searchsorted(self.starts, self.texts.starts), len(self.starts))
+        self.starts, self.stops, self.bounds = self.texts.words()
         self.hashes = self._hash()
 
     def _hash(self) -> np.ndarray:
@@ -94,7 +91,8 @@ class ShingleSets:
         for row in range(similarity.band_rows):
             keys = chain(keys, sketches[:, row :: similarity.band_rows])
         digests = [hashlib.blake2b(self.values[a:b], digest_size=16).digest() for a, b in pairwise(self.bounds)]
-        return {"size": pa.array(self.sizes), "digest": pa.array(digests, pa.binary()), "bands": matrix_rows(keys.view(np.int64))}
+        bands = matrix_rows(keys.view(np.int64))
+        return {"size": pa.array(self.sizes), "digest": pa.array(digests, pa.binary()), "bands": bands}
 
 
 def minhash_sketches(sets: ShingleSets, size: int) -> np.ndarray:

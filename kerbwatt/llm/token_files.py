@@ -8,32 +8,29 @@ Frames belong to numbered *parts*, which follow each other in the order of the d
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator
-from itertools import accumulate, islice, pairwise
-from typing import TypeVar
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from kerbwatt.llm.arrays import batch_slices, offsets, utf8
+from kerbwatt.llm.arrays import JoinedTexts, batch_slices, offsets
 from kerbwatt.llm.frames import KEY, NO_ID, freeing_shuffles, keyed
-from kerbwatt.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks
+from kerbwatt.llm.range_coder import BLOCK_TOKENS, decode_block, encode_block
 from kerbwatt.llm.vocabularies import PieceCache, per_worker, read_vocabulary
 from kerbwatt.operators.relational import derive, summarize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 FRAME_DDL = "start_in_part BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks ARRAY<BINARY>"
 
-# A frame is closed once it has this many ids.
-FRAME_TOKENS = 2**16
-# Blocks that a task codes in lockstep.
-LANES = 1536
-# New words are tokenised together, with this one between them.
-SEPARATOR = "\x01"
-
-Item = TypeVar("Item")
+# New words are tokenised together, with this rare digit between them.
+SEPARATOR = "²"
+# Signs that begin a new word when they follow a letter.
+CLOSING_SIGNS = b".,:;!?)"
+# Frames are about a megabyte each, so a writer must look at its size after every one.
+PARQUET_OPTIONS = {"compression": "none", "parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1}
 
 
 def write_token_files(
@@ -41,26 +38,25 @@ def write_token_files(
 ) -> None:
     """Write the ids of all texts to a new folder in ascending ``doc_id`` order, each followed by ``end_id``.
 
-    The tokenizer is a file of the ``tokenizers`` library, and must be one that drops white space: texts are
-    tokenised word by word. A null or empty text has only the end id. Repeated rows are all written.
+    The tokenizer is a file of the ``tokenizers`` library, and must be one that ``WordTokenizer.check`` accepts.
+    A null or empty text has only the end id. Repeated rows are all written.
     """
     vocabulary = read_vocabulary(tokenizer_path, TOKENIZER_FILE)
     WordTokenizer(vocabulary).check()
-    cache = per_worker(docs.sparkSession, lambda file: PieceCache(WordTokenizer(file).encode), vocabulary)
+    tokenizer = per_worker(docs.sparkSession, WordTokenizer, vocabulary)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
-        end = np.array([end_id], np.int32)
         for batch in batch_slices(batches):
-            encoded = cache().encode([text.split() for text in utf8(batch["text"])])
-            yield from zip(batch["doc_id"].to_pylist(), (np.concatenate([ids, end]) for ids in encoded))
+            ids, bounds = tokenizer().encode(batch["text"])
+            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield from zip(batch["doc_id"].to_pylist(), (ids[start:stop] for start, stop in pairwise(bounds.tolist())))
 
     ordered = keyed(docs).select(*KEY, "text").repartitionByRange(*KEY).sortWithinPartitions(*KEY)
     frames = ordered.selectExpr(f"nullif(doc, {NO_ID}) AS doc_id", "text").mapInArrow(
         lambda batches: _pack(tokenize(batches)), FRAME_DDL
     )
-    writer = derive(frames, part="spark_partition_id()").write.option("parquet.block.size", 2**24)
     with freeing_shuffles(docs.sparkSession):
-        writer.parquet(os.fspath(folder), compression="none")
+        derive(frames, part="spark_partition_id()").write.options(**PARQUET_OPTIONS).parquet(os.fspath(folder))
 
 
 def read_token_files(spark: SparkSession, folder: str | os.PathLike) -> DataFrame:
@@ -73,91 +69,92 @@ def read_token_files(spark: SparkSession, folder: str | os.PathLike) -> DataFram
     origins = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
-        for group in _filled(rows, lambda frame: len(frame["blocks"]), LANES):
-            blocks = _in_lanes(decode_blocks, [block for frame in group for block in frame["blocks"]])
-            for frame in group:
-                ids, bounds = np.concatenate(list(islice(blocks, len(frame["blocks"])))), offsets(frame["lengths"])
-                yield pa.record_batch(
-                    {
-                        "doc_id": pa.array(frame["doc_ids"], pa.int64()),
-                        "start": origins[frame["part"]] + frame["start_in_part"] + bounds[:-1],
-                        "n_tokens": np.diff(bounds),
-                        "ids": [ids[start:stop].tobytes() for start, stop in pairwise(bounds)],
-                    }
-                )
-
-    return frames.mapInArrow(unpack, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
-
-
-def _pack(documents: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """The frames of one part."""
-    frames = (tuple(zip(*own)) for own in _filled(documents, lambda document: len(document[1]), FRAME_TOKENS))
-    frames = ((doc_ids, [len(own) for own in ids], _blocks(np.concatenate(ids))) for doc_ids, ids in frames)
-    start = 0
-    for group in _filled(frames, lambda frame: len(frame[2]), LANES):
-        coded = _in_lanes(encode_blocks, [block for _, _, blocks in group for block in blocks])
-        for doc_ids, lengths, blocks in group:
+        for frame in (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch))):
+            ids, bounds = np.concatenate(list(map(decode_block, frame["blocks"]))), offsets(frame["lengths"])
             yield pa.record_batch(
                 {
-                    "start_in_part": [start],
-                    "n_tokens": [sum(lengths)],
-                    "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                    "lengths": [lengths],
-                    "blocks": [list(islice(coded, len(blocks)))],
+                    "doc_id": pa.array(frame["doc_ids"], pa.int64()),
+                    "start": origins[frame["part"]] + frame["start_in_part"] + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": [ids[start:stop].tobytes() for start, stop in pairwise(bounds.tolist())],
                 }
             )
-            start += sum(lengths)
-
 
-def _blocks(ids: np.ndarray) -> list[np.ndarray]:
-    return [ids[start : start + BLOCK_TOKENS] for start in range(0, len(ids), BLOCK_TOKENS)]
-
-
-def _filled(items: Iterable[Item], weigh: Callable[[Item], int], full: int) -> Iterator[list[Item]]:
-    """Consecutive groups, each closed by the item that brings its weight to ``full``."""
-    group, weight = [], 0
-    for item in items:
-        group.append(item)
-        if (weight := weight + weigh(item)) >= full:
-            yield group
-            group, weight = [], 0
-    if group:
-        yield group
+    return frames.mapInArrow(unpack, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
 
-def _in_lanes(code: Callable[[list], list], blocks: list) -> Iterator:
-    """Code blocks a bounded number at a time, also when they all belong to one document."""
-    for start in range(0, len(blocks), 2 * LANES):
-        yield from code(blocks[start : start + 2 * LANES])
+def _pack(documents: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """The frames of one part. Each is a single block, unless it is one document that needs more."""
+    doc_ids, ids, start, size = [], [], 0, 0
+    for doc_id, own in documents:
+        if ids and size + len(own) > BLOCK_TOKENS:
+            yield _frame(doc_ids, ids, start)
+            doc_ids, ids, start, size = [], [], start + size, 0
+        doc_ids.append(doc_id)
+        ids.append(own)
+        size += len(own)
+    if ids:
+        yield _frame(doc_ids, ids, start)
+
+
+def _frame(doc_ids: list[int | None], ids: list[np.ndarray], start: int) -> pa.RecordBatch:
+    stream = np.concatenate(ids)
+    return pa.record_batch(
+        {
+            "start_in_part": [start],
+            "n_tokens": [len(stream)],
+            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+            "lengths": [list(map(len, ids))],
+            "blocks": [[encode_block(stream[at : at + BLOCK_TOKENS]) for at in range(0, len(stream), BLOCK_TOKENS)]],
+        }
+    )
 
 
 class WordTokenizer:
-    """Gives the ids of single words. One call to the library for many of them costs far less than one for each."""
+    """Tokenises texts word by word, so that the library sees each distinct word about once."""
 
     def __init__(self, vocabulary: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._separator = self._ids(SEPARATOR)
+        self._cache = PieceCache(self._encode_new)
+        self._closes = np.isin(np.arange(256), list(CLOSING_SIGNS))
 
     def check(self) -> None:
-        """Raise ``ValueError`` if the ids of a word depend on the white space around it."""
-        sample = "One two,\n three"
-        if self._ids(sample).tobytes() != b"".join(self.encode(sample.encode().split())):
-            raise ValueError("the tokenizer must drop white space")
-
-    def encode(self, words: list[bytes]) -> Iterator[bytes]:
-        """The ids of each word, as the bytes of 32-bit integers."""
-        for first in range(0, len(words), 256):
-            some = words[first : first + 256]
-            ids = self._ids(f" {SEPARATOR} ".encode().join(some).decode())
-            gaps = np.flatnonzero(ids == self._separator) if len(self._separator) == 1 else []
-            if len(gaps) == len(some) - 1:
-                data, cuts = ids.tobytes(), 4 * np.concatenate([[-1], gaps, [len(ids)]]).astype(np.int64)
-                yield from (data[start + 4 : stop] for start, stop in pairwise(cuts.tolist()))
-            else:
-                yield from (self._ids(word.decode()).tobytes() for word in some)
+        """Raise ``ValueError`` unless the tokenizer drops white space and case, and splits off signs and digits."""
+        sample = " Word".join(["", *CLOSING_SIGNS.decode()]) + "\n\t end"
+        if not np.array_equal(self._ids(sample), self.encode(pa.array([sample]))[0]):
+            raise ValueError("the tokenizer must drop white space and case, and split off signs and digits")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, end to end, and their bounds. "Word," and "word" share their entry in the cache."""
+        joined = JoinedTexts(texts)
+        starts, stops, words = joined.words()
+        data = np.frombuffer(joined.data, np.uint8).copy()
+        # Before anything but a letter, a capital might combine with an accent otherwise than its lower case does.
+        data[starts[(data[starts] - ord("A") < 26) & _is_letter(data[starts + 1])]] |= 0x20
+        closed = np.flatnonzero(self._closes[data[stops - 1]] & _is_letter(data[stops - 2]))
+        starts, stops = np.insert(starts, closed + 1, stops[closed] - 1), np.insert(stops, closed, stops[closed] - 1)
+        ids, bounds = self._cache.encode(data.tobytes(), starts, stops)
+        return ids, bounds[words + np.searchsorted(closed, words)]
+
+    def _encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts = [self._encode_together(words[first : first + 128]) for first in range(0, len(words) + 1, 128)]
+        return tuple(map(np.concatenate, zip(*parts)))
+
+    def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """One call to the library for many words costs far less than one for each."""
+        ids = self._ids(SEPARATOR.encode().join([*words, b""]).decode())
+        if len(self._separator) == 1 and len(ends := np.flatnonzero(ids == self._separator)) == len(words):
+            return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        each = [self._ids(word.decode()) for word in words]
+        return np.concatenate([ids[:0], *each]), np.array([len(own) for own in each], np.int64)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are A-Z or a-z."""
+    return (data | 0x20) - ord("a") < 26

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Hashable, Iterable, Sequence
-from itertools import compress, count
-from operator import not_
+from collections.abc import Callable
 from pathlib import Path
 from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import SparkSession
 
+from kerbwatt.llm.arrays import chain, offsets
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-# Pieces that a Python worker remembers, at about 150 bytes each.
-CACHED_PIECES = 690_000
 
 Encoder = TypeVar("Encoder")
 
@@ -39,25 +37,76 @@ def per_worker(spark: SparkSession, build: Callable[[bytes], Encoder], vocabular
 
 
 class PieceCache:
-    """Encodes sequences of pieces, asking ``encode_new`` only for those that it does not remember.
+    """Encodes the pieces of texts, asking ``encode_new`` only for those that it does not remember.
 
-    ``encode_new`` gives the ids of each piece as the bytes of 32-bit integers.
+    ``encode_new`` turns a list of pieces into their ids, end to end, and how many each has. The cache is a hash
+    table of ``2**bits`` rows, at most 64 bytes each, that is probed for all pieces at once and emptied when full.
+    A row holds a piece's bytes and length, and where its ids lie. Longer pieces than fit are rare, and always new.
     """
 
-    def __init__(self, encode_new: Callable[[list], Iterable[bytes]]) -> None:
-        self._encode_new = encode_new
-        self._known: dict[Hashable, bytes] = {}
-
-    def encode(self, texts: Sequence[list]) -> list[np.ndarray]:
-        """The ids of each text, which is given as a list of pieces."""
-        # Common pieces come early, so it is the latest that are forgotten.
-        if len(self._known) > CACHED_PIECES:
-            for _ in range(len(self._known) - CACHED_PIECES * 7 // 8):
-                self._known.popitem()
-        found = [list(map(self._known.get, pieces)) for pieces in texts]
-        gaps = [(ids, at, pieces[at]) for ids, pieces in zip(found, texts) for at in compress(count(), map(not_, ids))]
-        new = list({piece for _, _, piece in gaps})
-        self._known.update(zip(new, self._encode_new(new), strict=True))
-        for ids, at, piece in gaps:
-            ids[at] = self._known[piece]
-        return [np.frombuffer(b"".join(ids), np.int32) for ids in found]
+    KEY_BYTES = 23
+    # A probe takes on this part of the table's rows in pieces, which bounds how full it can get.
+    BATCHES_PER_TABLE = 8
+
+    def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], bits: int = 21) -> None:
+        self._encode_new, self._bits = encode_new, bits
+        self._rows = np.zeros((2**bits, 4), np.uint64)
+        self._ids = np.empty(4 * 2**bits, np.int32)
+        self._filled = self._stored = 0
+        self._masks = (255 * np.tri(self.KEY_BYTES + 1, k=-1, dtype=np.uint8)).view("<u8")
+
+    def encode(self, data: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some non-empty ranges of ``data``, end to end, and the bounds of each range's ids."""
+        size, data = len(self._rows) // self.BATCHES_PER_TABLE, data + bytes(self.KEY_BYTES + 1)
+        batches = (slice(first, first + size) for first in range(0, len(starts) + 1, size))
+        parts = [self._encode(data, starts[batch], stops[batch]) for batch in batches]
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, offsets(counts)
+
+    def _encode(self, data: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if 4 * self._filled > 3 * len(self._rows) or self._stored > 6 * len(self._rows):
+            self._rows[:] = self._filled = self._stored = 0
+        is_long = stops - starts > self.KEY_BYTES
+        lengths = np.minimum(stops - starts, self.KEY_BYTES)
+        keys = np.ndarray(len(data) - self.KEY_BYTES, "V24", data, strides=(1,))[starts].view("<u8").reshape(-1, 3)
+        keys &= self._masks.take(lengths, axis=0)
+        keys[:, 2] |= (lengths + is_long).astype(np.uint64) << 56
+        slots, places = self._probe(keys)
+
+        unknown = np.flatnonzero((places == 0) & ~is_long)
+        new_slots, firsts = np.unique(slots[unknown], return_index=True)
+        new = np.concatenate([unknown[firsts], np.flatnonzero(is_long)])
+        places[new] = self._store([data[start:stop] for start, stop in zip(starts[new].tolist(), stops[new].tolist())])
+        self._rows[new_slots, 3] = places[unknown[firsts]]
+        self._filled += len(new)
+        places[unknown] = self._rows[slots[unknown], 3]
+
+        counts = (places & 0xFFFFFFFF).view(np.int64) - 1
+        bounds = offsets(counts)
+        shifts = np.repeat((places >> 32).view(np.int64) - bounds[:-1], counts)
+        return self._ids.take(shifts + np.arange(bounds[-1])), counts
+
+    def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Find or claim each key's row, and read where its ids lie: 0 if nowhere yet."""
+        hashes = chain(chain(keys[:, 0], keys[:, 1]), keys[:, 2])
+        slots, places = (hashes >> 64 - self._bits).view(np.int64), np.zeros(len(keys), np.uint64)
+        waiting, tried, step = np.arange(len(keys)), slots, 0
+        while len(waiting):
+            rows = self._rows.take(tried, axis=0)
+            free = np.flatnonzero(rows[:, 2] == 0)
+            self._rows[tried[free], :3] = keys[free]
+            rows[free] = self._rows[tried[free]]
+            slots[waiting], places[waiting] = tried, rows[:, 3]
+            taken = np.flatnonzero((rows[:, 0] != keys[:, 0]) | (rows[:, 1] != keys[:, 1]) | (rows[:, 2] != keys[:, 2]))
+            step += 1
+            waiting, keys, tried = waiting[taken], keys[taken], (tried[taken] + step) % len(self._rows)
+        return slots, places
+
+    def _store(self, pieces: list[bytes]) -> np.ndarray:
+        """Encode pieces, and return for each the start of its ids and, in the low half, their number plus 1."""
+        ids, counts = self._encode_new(pieces)
+        if self._stored + len(ids) > len(self._ids):
+            self._ids = np.concatenate([self._ids[: self._stored], np.empty(len(ids) + len(self._rows), np.int32)])
+        starts = self._stored + offsets(counts)
+        self._ids[starts[0] : starts[-1]], self._stored = ids, starts[-1]
+        return starts[:-1] << 32 | np.diff(starts) + 1

@@ -17,15 +17,15 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from kerbwatt.llm import byte_bpe, queries, token_files, vocabularies
-from kerbwatt.llm.range_coder import BLOCK_TOKENS, decode_blocks, encode_blocks
+from kerbwatt.llm.range_coder import BLOCK_TOKENS, LANE_TOKENS, decode_block, encode_block
 from kerbwatt.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import documents, in_odd_order, odd_documents, odd_rows
 from tests.support import sample_dir, tuples
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 # Made-up scraps that try the edges of the split patterns.
-SCRAPS = ["'s", "'ll", "'", "l", " ", "  ", "\n", "\r\n", "\x1c", "\x01", "\x85", " ", "́", "Word", "ΟΔΟΣ", "İ"]
-SCRAPS += ["é", "漢字", "😀", "12", "½", "?!", "\x00", "<|endoftext|>"]
+SCRAPS = ["'s", "'ll", "'", "l", " ", "  ", "\n", "\r\n", "\x1c", "²", "\x85", " ", "́", "Word", "ΟΔΟΣ", "İ"]
+SCRAPS += ["é", "漢字", "😀", "12", "½", "?!", "\x00", "<|endoftext|>", "<|ENDOFTEXT|>", ".", ", ", "J\u030c"]
 TRICKY = [None, "", "a" * 700, " " * 300 + "x", "'s" * 200, "😀a" * 9000]
 TRICKY += ["".join(random.Random(seed).choices(SCRAPS, k=3 * seed)) for seed in range(60)]
 
@@ -78,52 +78,52 @@ def test_byte_ids_of_odd_rows_and_of_none(spark, library):
     assert byte_bpe.encode(odd_documents(spark, [])).collect() == []
 
 
-def test_forgotten_pieces_are_encoded_again(monkeypatch):
-    monkeypatch.setattr(vocabularies, "CACHED_PIECES", 8)
-    cache = vocabularies.PieceCache(lambda pieces: [array("i", range(piece)).tobytes() for piece in pieces])
-    for seed in range(20):
-        pieces = random.Random(seed).choices(range(30), k=25)
-        assert cache.encode([pieces, []])[0].tolist() == [n for piece in pieces for n in range(piece)]
+def test_the_cache_is_exact_through_collisions_long_pieces_and_being_emptied():
+    asked = []
 
+    def spell(pieces):
+        asked.extend(pieces)
+        kept = [piece.replace(b"b", b"") for piece in pieces]
+        return np.frombuffer(b"".join(kept), np.uint8), np.array([len(piece) for piece in kept], np.int64)
 
-def blocks():
-    dice = np.random.default_rng(1)
-    some = [np.array([0]), np.full(BLOCK_TOKENS, 7), np.arange(BLOCK_TOKENS) * 97, np.arange(BLOCK_TOKENS) % 50]
-    some += [np.concatenate([np.zeros(1300, int), np.arange(700)]), dice.integers(0, 2, BLOCK_TOKENS)]
-    return some + [dice.zipf(1.3, size) % 49_408 for size in dice.integers(1, BLOCK_TOKENS, 40)]
+    cache, dice = vocabularies.PieceCache(spell, bits=6), random.Random(1)
+    for _ in range(30):
+        pieces = [dice.choice([b"", b"a" * 21]) + bytes(dice.choices(b"\0ab", k=dice.randint(1, 4))) for _ in range(50)]
+        cuts = np.array([0, *accumulate(map(len, pieces))])
+        ids, bounds = cache.encode(b"".join(pieces), cuts[:-1], cuts[1:])
+        assert [bytes(own.tolist()) for own in np.split(ids, bounds[1:-1])] == [p.replace(b"b", b"") for p in pieces]
+    assert len(set(asked)) < len(asked) < 1300
 
 
-def test_blocks_round_trip_and_do_not_depend_on_each_other():
-    coded = encode_blocks(blocks())
-    assert [ids.tolist() for ids in decode_blocks(coded[::-1])] == [ids.tolist() for ids in blocks()[::-1]]
-    for number in (0, 2, 9):
-        assert encode_blocks([blocks()[number]]) == [coded[number]]
-        assert decode_blocks([coded[number]])[0].tolist() == blocks()[number].tolist()
+@pytest.mark.parametrize("size", [1, 2, LANE_TOKENS, LANE_TOKENS + 1, 5000, BLOCK_TOKENS])
+def test_a_block_round_trips(size):
+    dice = np.random.default_rng(size)
+    surprise = np.append(np.zeros(size - 1, int), 9)
+    for ids in (np.full(size, 7), surprise, dice.permutation(size), dice.zipf(1.3, size) % 100_000):
+        assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
 def test_each_order_of_context_pays_off():
     def bits_per_id(ids):
-        return 8 * len(encode_blocks([np.resize(ids, BLOCK_TOKENS)])[0]) / BLOCK_TOKENS
+        return 8 * len(encode_block(np.resize(ids, 50_000))) / 50_000
 
-    dice = np.random.default_rng(2)
-    assert bits_per_id(dice.choice(16, BLOCK_TOKENS, p=[0.85, *[0.01] * 15])) < 2
-    assert bits_per_id(np.arange(16)) < 0.7
+    assert bits_per_id(np.random.default_rng(2).choice(16, 50_000, p=[0.85, *[0.01] * 15])) < 2
+    assert bits_per_id(np.arange(17)) < 0.5
     # Every other id is 0, so only two ids together tell what comes next.
-    assert bits_per_id(np.stack([np.zeros(16, int), np.arange(1, 17)], axis=1).ravel()) < 0.9
+    assert bits_per_id(np.stack([np.zeros(17, int), np.arange(1, 18)], axis=1).ravel()) < 0.5
 
 
-@pytest.mark.parametrize("at", [0, 5, 9, 14, -1])
+@pytest.mark.parametrize("at", [0, 5, 9, 14, 20, -1])
 def test_a_damaged_block_is_refused(at):
     # One bit is flipped on purpose.
-    block = bytearray(encode_blocks([np.arange(100) % 7])[0])
+    block = bytearray(encode_block(np.arange(100) % 7))
     block[at] ^= 1
     with pytest.raises(ValueError, match="checksum"):
-        decode_blocks([bytes(block)])
+        decode_block(bytes(block))
 
 
 def test_token_files_hold_the_librarys_ids_in_order(spark, word_ids, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_files, "FRAME_TOKENS", 300)
-    monkeypatch.setattr(token_files, "LANES", 4)
+    monkeypatch.setattr(token_files, "BLOCK_TOKENS", 1000)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     write_token_files(documents(session, TRICKY), tmp_path / "tokens")
