@@ -2,10 +2,11 @@
 
 1. Spans with equal shingle sets become one node.
 2. Nodes that share a band key form a bucket. Each is compared with its bucket's hub only, on the full
-   sets, and the confirmed links are closed into components.
-3. That settles a bucket unless its other members lie in several components. Of such members, those with
-   too few shingles in common with all other components together cannot have a further link.
-4. The rest are compared across components, in tiles of bounded size that return only a spanning forest.
+   sets. Nodes whose confirmed links lead to the same hub are a *clan*.
+3. That settles a bucket unless its other members belong to several clans. Of such members, those with too
+   few shingles in common with all other clans together cannot have a further link.
+4. The rest are compared across clans, in tiles of bounded size that return only a spanning forest.
+5. The groups are the connected components of all these links.
 
 So every link between two nodes that share a band is honoured, however large their bucket is.
 """
@@ -24,7 +25,7 @@ from kerbwatt.llm.shingles import ShingleSets, Similarity, Words
 from kerbwatt.operators.graph_blocks import lowest_connected
 from kerbwatt.operators.graphs import connected_components
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.relational import derive, summarize
+from kerbwatt.operators.relational import derive, rewrite, summarize
 
 # A span is the bytes of a document from ``start`` up to ``stop``, with what ``ShingleSets.summary`` says of it.
 SPAN_DDL = f"{KEY_DDL}, start BIGINT, stop BIGINT, size BIGINT, digest BINARY, bands ARRAY<BIGINT>"
@@ -46,9 +47,10 @@ def group_near_copies(spans: DataFrame, texts: DataFrame, similarity: Similarity
     nodes = steps.keep(derive(distinct, node="monotonically_increasing_id()"), "nodes")
     sets = steps.keep(_colliding_sets(nodes, texts, similarity, steps), "sets")
 
-    linked = sets.select("node", "place", "copies").join(_components(sets, similarity, steps), "node")
+    components = _components(sets, similarity, steps)
+    linked = sets.select("node", "place", "copies").join(components, "node")
     groups = summarize(linked, ["component"], first="min(place)", members="sum(copies)")
-    grouped = nodes.join(lookup(linked.select("node", "component"), groups, ["component"]), "node", "left")
+    grouped = nodes.join(lookup(components, groups, ["component"]), "node", "left")
     known = grouped.selectExpr("digest", "coalesce(first, place) AS first", "coalesce(members, copies) AS members")
     return spans.drop("bands").join(known, "digest").drop("digest")
 
@@ -65,7 +67,7 @@ def _colliding_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
 
     colliding = steps.sharing(nodes.selectExpr("node", "explode(bands) AS bucket"), ["bucket"], crowd="count(*)")
     wanted = summarize(colliding, ["node"], buckets="collect_list(bucket)", reach="sum(crowd)")
-    wanted = steps.keep(wanted.join(nodes.select("node", "place", "copies"), "node"), "wanted")
+    wanted = wanted.join(nodes.select("node", "place", "copies"), "node")
     by_document = summarize(wanted, [f"place.{part}" for part in KEY], wanted="collect_list(struct(*))")
     found = texts.selectExpr(*KEY, "binary(text) AS bytes").join(by_document, KEY).selectExpr("bytes", "inline(wanted)")
     cut = found.selectExpr("* EXCEPT (bytes)", "substring(bytes, place.start + 1, place.stop - place.start) AS text")
@@ -83,67 +85,76 @@ def _components(sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFr
     spokes = steps.keep(spokes, "spokes")
 
     pairs = spokes.select("node", "hub").distinct().join(sets.select("node", "size", "shingles"), "node")
-    pairs = pairs.join(sets.selectExpr("node AS hub", "size AS hub_size", "shingles AS hub_shingles"), "hub")
+    pairs = pairs.join(sets.selectExpr("node AS hub", "reach", "size AS hub_size", "shingles AS hub_shingles"), "hub")
     common = "bigint(size(array_intersect(shingles, hub_shingles)))"
     links = pairs.where(f"{100 + similarity.percent} * {common} >= {similarity.percent} * (size + hub_size)")
+    links = steps.keep(links.select("node", "hub", "reach"), "links")
+
+    placed = rewrite(spokes.join(_clans(links), "node", "left"), clan="coalesce(clan, node)")
+    unsettled = steps.keep(_among_several_clans(placed, "bucket").drop("bucket").distinct(), "unsettled")
+    edges = links.selectExpr("hub AS a", "node AS b")
+    if not unsettled.isEmpty():
+        suspects = steps.keep(unsettled.join(_able_to_link(unsettled, sets, similarity), "node"), "suspects")
+        edges = edges.union(_bridges(suspects, sets, similarity))
     with freeing_shuffles(sets.sparkSession):
-        components = connected_components(links.selectExpr("hub AS a", "node AS b"))
+        return connected_components(edges)
 
-    placed = spokes.join(components, "node", "left")
-    placed = placed.selectExpr("bucket", "hub", "node", "coalesce(component, node) AS component")
-    unsettled = steps.sharing(placed, ["bucket"], "min(component) < max(component)").drop("bucket").distinct()
-    if (unsettled := steps.keep(unsettled, "unsettled")).isEmpty():
-        return components
-    suspects = steps.keep(unsettled.join(_able_to_link(unsettled, sets, similarity, steps), "node"), "suspects")
-    if (bridges := steps.keep(_bridges(suspects, sets, similarity), "bridges")).isEmpty():
-        return components
-    return connected_components(components.selectExpr("component AS a", "node AS b").union(bridges))
 
+def _clans(links: DataFrame) -> DataFrame:
+    """Each linked node's ``clan``: the most central hub within two links of it."""
+    best = summarize(links, ["node"], best="max(struct(reach, hub))").withColumnRenamed("node", "hub")
+    return summarize(lookup(links, best, ["hub"]), ["node"], clan="max(coalesce(best, struct(reach, hub))).hub")
 
-def _able_to_link(unsettled: DataFrame, sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """The nodes, with their ``size``, that have enough shingles which also occur in some other component.
+
+def _among_several_clans(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one clan."""
+    mixed = summarize(rows, [key], mixed="min(clan) < max(clan)").where("mixed")
+    return lookup(rows, mixed.drop("mixed"), [key], "inner")
+
+
+def _able_to_link(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes, with their ``size``, that have enough shingles which also occur in some other clan.
 
     This clears the many documents that only share a passage, in time that is linear in their length.
     """
-    nodes = unsettled.select("node", "component").distinct().join(sets, "node")
-    held = nodes.selectExpr("node", "component", "size", "explode(shingles) AS shingle")
-    foreign = steps.sharing(held, ["shingle"], "min(component) < max(component)")
-    counted = summarize(foreign, ["node", "size"], shared="count(*)")
+    nodes = summarize(unsettled, ["node"], clan="min(clan)").join(sets, "node")
+    held = nodes.selectExpr("node", "clan", "size", "explode(shingles) AS shingle")
+    counted = summarize(_among_several_clans(held, "shingle"), ["node"], size="min(size)", shared="count(*)")
     return counted.where(f"100 * shared >= {similarity.percent} * size").drop("shared")
 
 
 def _bridges(suspects: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges (``a``, ``b``) between the components that links among the suspects of one hub connect.
+    """Edges (``a``, ``b``) between the clans that links among the suspects of one hub connect.
 
-    The suspects are dealt into blocks. Those of the largest component get blocks of their own, which need
+    The suspects are dealt into blocks. Those of the largest clan get blocks of their own, which need
     not meet each other, so a huge group with a few outliers costs linear work.
     """
     weight = f"sum(greatest(size, {BLOCK_SHINGLES // 1000}))"
     layout = summarize(
-        summarize(suspects, ["hub", "component"], weight=weight),
+        summarize(suspects, ["hub", "clan"], weight=weight),
         ["hub"],
-        largest="max_by(component, struct(weight, component))",
+        largest="max_by(clan, struct(weight, clan))",
         mixed_blocks=f"ceil((sum(weight) - max(weight)) / {BLOCK_SHINGLES})",
         own_blocks=f"ceil(max(weight) / {BLOCK_SHINGLES})",
     )
     dealt = derive(
         lookup(suspects, layout.where("mixed_blocks > 0"), ["hub"], "inner"),
-        apart="component = largest AND mixed_blocks + own_blocks > 2",
+        apart="clan = largest AND mixed_blocks + own_blocks > 2",
         block="if(apart, mixed_blocks + pmod(hash(node), own_blocks), pmod(hash(node), mixed_blocks))",
         partners="mixed_blocks + if(apart OR mixed_blocks + own_blocks = 2, 0, own_blocks)",
     )
-    met = dealt.join(sets.select("node", "shingles"), "node").selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
-    tiles = met.selectExpr("hub", "least(block, other) AS low", "greatest(block, other) AS high", "component", "shingles")
+    met = derive(dealt.join(sets.select("node", "shingles"), "node"), other="explode(sequence(0, partners - 1))")
+    tiles = met.selectExpr("hub", "least(block, other) AS low", "greatest(block, other) AS high", "clan", "shingles")
 
     def bridge(tile: pa.Table) -> pa.Table:
-        return _bridge_tile(tile["component"].to_numpy(), tile["shingles"].combine_chunks(), similarity.percent)
+        return _bridge_tile(tile["clan"].to_numpy(), tile["shingles"].combine_chunks(), similarity.percent)
 
     return tiles.groupBy("hub", "low", "high").applyInArrow(bridge, "a BIGINT, b BIGINT")
 
 
-def _bridge_tile(components: np.ndarray, sets: pa.ListArray, percent: int) -> pa.Table:
-    """Compare the sets of different components exactly, and join each component to the lowest that it reaches."""
-    names, label = np.unique(components, return_inverse=True)
+def _bridge_tile(clans: np.ndarray, sets: pa.ListArray, percent: int) -> pa.Table:
+    """Compare the sets of different clans exactly, and join each clan to the lowest that it reaches."""
+    names, label = np.unique(clans, return_inverse=True)
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     row = np.repeat(np.arange(len(sets)), sizes)
     _, first, shingle = np.unique(sets.flatten().to_numpy(), return_index=True, return_inverse=True)
