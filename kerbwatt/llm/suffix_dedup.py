@@ -136,12 +136,15 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _repeated_runs(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Sort the windows of some buckets, and return the runs of those that share their place with another."""
-    texts = JoinedTexts(segments["text"])
+    texts, copies = JoinedTexts(segments["text"]), segments["copies"].to_numpy()
+    _, bucket = np.unique(segments["anchor"].to_numpy(), return_inverse=True)
     row, start = ragged(texts.stops - texts.starts - window + 1)
-    buckets = run_starts(segments["anchor"].to_numpy()[row])
-    by_bucket = np.repeat(buckets, np.diff(buckets, append=len(row)))
-    ranks = suffix_ranks(texts.data, texts.starts[row] + start, window, by_bucket)
-    repeated = np.bincount(ranks, segments["copies"].to_numpy()[row])[ranks] > 1
+    # A bucket whose segments all have copies leaves nothing to decide.
+    undecided = np.flatnonzero((np.bincount(bucket, copies == 1) > 0)[bucket][row])
+    own = row[undecided]
+    ranks = suffix_ranks(texts.data, texts.starts[own] + start[undecided], window, bucket[own])
+    repeated = np.ones(len(row), bool)
+    repeated[undecided] = np.bincount(ranks, copies[own])[ranks] > 1
     runs = run_starts(row, repeated)
     stop = start[runs] + np.diff(runs, append=len(row)) + window - 1
     return extended(segments.select(["digest"]).take(row[runs]), start=start[runs], stop=stop).filter(repeated[runs])

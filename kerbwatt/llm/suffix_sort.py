@@ -1,8 +1,8 @@
 """Deep-shallow suffix sorting (Manzini and Ferragina, 2004) of one task's share of a corpus.
 
-Multikey quicksort orders suffixes by their first few bytes, which separates most of them. Those that are
-still tied share long prefixes, on which quicksort would crawl, and are ordered by blind tries. Both steps
-advance all their groups at once, as array operations.
+Suffixes are dealt by their first two bytes, and multikey quicksort then orders them to a shallow depth, which
+separates most. Those that are still tied share long prefixes, on which quicksort would crawl, and are ordered
+by blind tries. Both steps advance all their groups at once, as array operations.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from kerbwatt.llm.arrays import eights
+from kerbwatt.llm.arrays import eights, run_starts
 
 SHALLOW_BYTES = 16
 # Pairs of suffixes whose bytes are laid side by side at a time.
@@ -19,15 +19,21 @@ COMPARED_AT_ONCE = 2048
 FIRST_BIT = np.array([8 - value.bit_length() for value in range(256)])
 
 
-def suffix_ranks(data: bytes, suffixes: np.ndarray, depth: int, ranks: np.ndarray) -> np.ndarray:
+def suffix_ranks(data: bytes, suffixes: np.ndarray, depth: int, buckets: np.ndarray) -> np.ndarray:
     """Each suffix's place in the suffix array by its first ``depth`` bytes; equal ones share the lowest place.
 
-    ``ranks`` are places in the same sense by some coarser key, within which the suffixes are sorted: all 0
-    for none. ``depth`` is ``SHALLOW_BYTES`` at least, and no suffix may be shorter.
+    The suffixes are sorted within ``buckets``, which are numbered from 0. ``depth`` is ``SHALLOW_BYTES`` at
+    least, and no suffix may be shorter.
     """
-    ranks = ranks.copy()
-    # Groups take their last member as the pivot, so a shuffled order makes pivots random.
-    tied = _multikey_quicksort(data, suffixes, ranks, np.random.default_rng(0).permutation(len(suffixes)))
+    # Groups take their last member as the pivot, so the lot in the low bits makes pivots random.
+    lots = np.random.default_rng(0).integers(0, 2**16, len(suffixes))
+    heads = buckets << 16 | (eights(data, ">")[suffixes] >> 48).astype(np.int64)
+    order = np.argsort(heads << 16 | lots)
+    firsts = run_starts(heads[order])
+    sizes = np.diff(firsts, append=len(order))
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.repeat(firsts, sizes)
+    tied = _multikey_quicksort(data, suffixes, ranks, order[np.repeat(sizes > 1, sizes)])
     if len(tied):
         ranks[tied] += BlindTries(data, suffixes[tied], ranks[tied], depth).smaller_counts()
     return ranks
