@@ -71,7 +71,8 @@ def _colliding_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
     by_document = summarize(wanted, [f"place.{part}" for part in KEY], wanted="collect_list(struct(*))")
     found = texts.selectExpr(*KEY, "binary(text) AS bytes").join(by_document, KEY).selectExpr("bytes", "inline(wanted)")
     cut = found.selectExpr("* EXCEPT (bytes)", "substring(bytes, place.start + 1, place.stop - place.start) AS text")
-    return cut.mapInArrow(shingle, f"{wanted.schema.toDDL()}, size BIGINT, shingles ARRAY<BIGINT>")
+    once = cut.dropDuplicates(["node"])
+    return once.mapInArrow(shingle, f"{wanted.schema.toDDL()}, size BIGINT, shingles ARRAY<BIGINT>")
 
 
 def _components(sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:

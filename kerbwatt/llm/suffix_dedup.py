@@ -52,7 +52,8 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
             wanted = steps.keep(summarize(shared, KEY, wanted="collect_set(struct(start, size, anchor))"), "wanted")
         found = bare.join(wanted, KEY).selectExpr(*KEY, "text", "inline(wanted)")
         cut = found.selectExpr(*KEY, "start", "anchor", "substring(text, start + 1, size) AS text", "1L AS copies")
-        removed = stored(merge_spans(_repeats(cut, KEY, min_bytes, longer_anchors, steps)), "repeated_strings")
+        spans = _repeats(cut, KEY, min_bytes, longer_anchors, steps).distinct()
+        removed = stored(merge_spans(spans), "repeated_strings")
     return restored(cut_spans(texts, removed), docs, removed="removed", kept_bytes="kept_bytes", kept_text="kept_text")
 
 
