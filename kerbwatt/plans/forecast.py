@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbwatt.assumptions import DEFAULT, Assumptions
+from kerbwatt.operators.fleet import area_fleet_counts
 from kerbwatt.plans.model import FURTHER, DemandModel
+from kerbwatt.plans.stages import stage
 from kerbwatt.session import concurrently
 from kerbwatt.sources.csv_files import write_csv
 from kerbwatt.sources.inputs import Inputs
@@ -59,6 +61,11 @@ class ForecastRun(DemandModel):
         files = [self._files[table] for table in READS[name]]
         return self.tables.resume(name, (MODEL_VERSION, files, settings), build)
 
+    @stage("draw", "parking", "usage")
+    def area_counts(self) -> DataFrame:
+        """The counts that the stored cohorts already hold."""
+        return area_fleet_counts(self.cohorts)
+
     @property
     def demand(self) -> DataFrame:
         """The demand, once the fleet has passed its check. A bad fleet thus never replaces a forecast."""

@@ -295,11 +295,6 @@ class DemandModel(ParkingModel):
         """The fleet summed by area, class and model year."""
         return demand.sum_cohorts(self.driven, self.assumptions, by=self._by)
 
-    @stage("draw", "parking", "usage")
-    def area_counts(self) -> DataFrame:
-        """The counts that the cohorts already hold."""
-        return fleet.area_fleet_counts(self.cohorts)
-
     def with_trends(self, *names: str) -> list[DataFrame]:
         """The named stages, built at the same time as the lookups that ``localize`` and ``project`` need."""
         return self.together(*names, "sales_curve", "population", "climate")[: len(names)]

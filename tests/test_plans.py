@@ -8,6 +8,7 @@ from kerbwatt.operators import benefit, joins
 from kerbwatt.operators.joins import join_small, lookup
 from kerbwatt.operators.relational import summarize
 from kerbwatt.operators.served_demand import top_underserved
+from kerbwatt.plans.forecast import ForecastRun
 from kerbwatt.plans.model import DemandModel
 from kerbwatt.queries import energy, registers, roads
 from kerbwatt.queries.statements import statement
@@ -121,7 +122,7 @@ def test_the_draw_within_an_area_has_sixteen_buckets(spark):
 
 
 def test_the_forecast_counts_its_fleet_from_the_stored_cohorts(spark, odd_dir):
-    counts = DemandModel(Inputs(spark, odd_dir), keep=["cohorts"]).area_counts
+    counts = ForecastRun(Inputs(spark, odd_dir), TableStore(spark)).area_counts
     assert not re.search("Exchange|Aggregate", plan_of(counts))
 
 
