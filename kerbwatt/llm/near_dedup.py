@@ -23,7 +23,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     texts = keyed(docs)
     return restored(
-        texts.join(_verdicts(texts, similarity), KEY, "left"),
+        texts.join(_decisions(texts, similarity), KEY, "left"),
         docs,
         n_shingles="coalesce(size, 0)",
         component_id=f"nullif(coalesce(first_doc, doc), {NO_ID})",
@@ -34,11 +34,11 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``mark_near_duplicates`` keeps. Of rows that are equal in id and text, one stays."""
     texts = keyed(docs)
-    copies = _verdicts(texts, similarity).where("NOT kept")
+    copies = _decisions(texts, similarity).where("NOT kept")
     return restored(texts.dropDuplicates(KEY).join(copies, KEY, "anti"), docs)
 
 
-def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _decisions(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each document with words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,5 +53,5 @@ def _verdicts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     with Steps(texts.sparkSession) as steps:
         spans = texts.select(*KEY, "text").mapInArrow(sketch, SPAN_DDL)
         grouped = group_near_copies(spans, texts, similarity, steps)
-        verdicts = grouped.selectExpr(*KEY, "size", "first.doc AS first_doc", f"first = {PLACE} AS kept")
-        return stored(verdicts.distinct(), "near_duplicates")
+        decisions = grouped.selectExpr(*KEY, "size", "first.doc AS first_doc", f"first = {PLACE} AS kept")
+        return stored(decisions.distinct(), "near_duplicates")
