@@ -86,12 +86,12 @@ class Mixture:
         self.contexts = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self.counts = np.zeros(kinds + 1, np.int64)
         self.outcomes = np.zeros((self.SITUATIONS, 4), np.int64)
-        self.recent: list[tuple[np.ndarray, np.ndarray]] = []
 
     def predict(self, step: int) -> None:
         """Set the probabilities of a step. Symbols lie in order on the scale, each with its summed share."""
         if step in UPDATES:
             self._update()
+        self.counting = step < UPDATES[-1]
         self.guess1, self.guess2 = (table.take(context) for table, context in zip(self.followers, self.contexts))
         self.situation = _bits(self.guess1 > 0, self.guess2 > 0, self.guess1 == self.guess2)
         self.weight1, self.weight2, self.unit = self.shares.take(self.situation, axis=1)
@@ -114,17 +114,16 @@ class Mixture:
         start = self.below.take(index) * self.unit + passed
         width = self.frequency.take(index) * self.unit + self.weight1 * hit1 + self.weight2 * hit2
 
-        self.recent.append((index, 4 * self.situation + _bits(hit1, hit2)))
+        if self.counting:
+            np.add.at(self.counts, index, 1)
+            outcomes = np.bincount(4 * self.situation + _bits(hit1, hit2), minlength=self.outcomes.size)
+            self.outcomes += outcomes.reshape(self.outcomes.shape)
         for table, context in zip(self.followers, self.contexts):
-            table.put(context, symbol)
+            table[context] = symbol
         self.contexts = index, (self.contexts[0] * 40_503 + index) & (CONTEXT_CELLS - 1)
         return start, width
 
     def _update(self) -> None:
-        if self.recent:
-            symbols, outcomes = map(np.concatenate, zip(*self.recent))
-            self.counts += np.bincount(symbols, minlength=len(self.counts))
-            self.outcomes += np.bincount(outcomes, minlength=self.outcomes.size).reshape(self.outcomes.shape)
         self.frequency = (1 + self.counts * FREQUENCY_SUM // (self.counts.sum() + 1)).astype(np.int32)
         self.below = self.frequency.cumsum(dtype=np.int32) - self.frequency
         # Where both guesses were right, order 2 gets the credit. Order 0 always keeps a thirty-second of the scale.
@@ -132,7 +131,7 @@ class Mixture:
         weights = hits * (31 << PRECISION - 5) // (self.outcomes.sum(axis=1) + 2)
         unit = (2**PRECISION - weights.sum(axis=0)) // self.frequency.sum()
         self.shares = np.vstack([weights, unit]).astype(np.int32)
-        self.recent, self.owners = [], None
+        self.owners = None
 
 
 def _bits(*flags: np.ndarray) -> np.ndarray:

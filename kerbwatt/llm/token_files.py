@@ -14,10 +14,11 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbwatt.llm.arrays import JoinedTexts, batch_slices, offsets
-from kerbwatt.llm.frames import KEY, NO_ID, freeing_shuffles, keyed
+from kerbwatt.llm.frames import KEY, NO_ID, constant, freeing_shuffles, keyed, with_bracket
 from kerbwatt.llm.range_coder import BLOCK_TOKENS, decode_block, encode_block
 from kerbwatt.llm.vocabularies import PieceCache, per_worker, read_vocabulary
 from kerbwatt.operators.relational import derive, summarize
@@ -25,8 +26,8 @@ from kerbwatt.operators.relational import derive, summarize
 TOKENIZER_FILE = "word_bpe_49k.json"
 FRAME_DDL = "start_in_part BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, blocks ARRAY<BINARY>"
 
-# New words are tokenised together, with this rare digit between them.
-SEPARATOR = "²"
+# New words are tokenised together, with this digit between them.
+SEPARATOR = b"0"
 # Signs that begin a new word when they follow a letter.
 CLOSING_SIGNS = b".,:;!?)"
 # Frames are about a megabyte each, so a writer must look at its size after every one.
@@ -51,10 +52,8 @@ def write_token_files(
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             yield from zip(batch["doc_id"].to_pylist(), (ids[start:stop] for start, stop in pairwise(bounds.tolist())))
 
-    ordered = keyed(docs).select(*KEY, "text").repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    frames = ordered.selectExpr(f"nullif(doc, {NO_ID}) AS doc_id", "text").mapInArrow(
-        lambda batches: _pack(tokenize(batches)), FRAME_DDL
-    )
+    ordered = _in_order(keyed(docs).select(*KEY, "text")).selectExpr(f"nullif(doc, {NO_ID}) AS doc_id", "text")
+    frames = ordered.mapInArrow(lambda batches: _pack(tokenize(batches)), FRAME_DDL)
     with freeing_shuffles(docs.sparkSession):
         derive(frames, part="spark_partition_id()").write.options(**PARQUET_OPTIONS).parquet(os.fspath(folder))
 
@@ -83,6 +82,19 @@ def read_token_files(spark: SparkSession, folder: str | os.PathLike) -> DataFram
     return frames.mapInArrow(unpack, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    """Sort documents into ranges that are found from the ids alone. Spark's own sample would read every text."""
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = constant([part / parts for part in range(parts)], "array<double>")
+    found = (texts.select(F.percentile_approx("doc", shares, 20 * parts)).first()[0] or [])[1:]
+    borders = constant(found, "array<bigint>")
+    rows = with_bracket(texts, "low", F.try_subtract("doc", F.lit(1)), borders, len(found))
+    rows = with_bracket(rows, "high", F.col("doc"), borders, len(found))
+    # An id that fills several ranges, as null may, is spread over them in the order of its texts' hashes.
+    part = F.expr("int(low + shiftright((shiftright(content, 32) + 2147483648) * (high - low + 1), 32))")
+    return rows.repartitionById(parts, part).sortWithinPartitions(*KEY)
+
+
 def _pack(documents: Iterator[tuple[int | None, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """The frames of one part. Each is a single block, unless it is one document that needs more."""
     doc_ids, ids, start, size = [], [], 0, 0
@@ -117,7 +129,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_buffer(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(SEPARATOR)
+        self._separator = self._ids(SEPARATOR.decode())[0]
         self._cache = PieceCache(self._encode_new)
         self._closes = np.isin(np.arange(256), list(CLOSING_SIGNS))
 
@@ -140,13 +152,17 @@ class WordTokenizer:
         return ids, bounds[words + np.searchsorted(closed, words)]
 
     def _encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [self._encode_together(words[first : first + 128]) for first in range(0, len(words) + 1, 128)]
+        parts = [self._encode_together(words[first : first + 256]) for first in range(0, len(words) + 1, 256)]
         return tuple(map(np.concatenate, zip(*parts)))
 
     def _encode_together(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """One call to the library for many words costs far less than one for each."""
-        ids = self._ids(SEPARATOR.encode().join([*words, b""]).decode())
-        if len(self._separator) == 1 and len(ends := np.flatnonzero(ids == self._separator)) == len(words):
+        ids = self._ids(SEPARATOR.join([*words, b""]).decode())
+        # The digit has one id wherever it stands, so those inside the words are counted off.
+        digits = np.flatnonzero(ids == self._separator)
+        passed = offsets([word.count(SEPARATOR) + 1 for word in words])
+        if len(digits) == passed[-1]:
+            ends = digits[passed[1:] - 1]
             return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
         each = [self._ids(word.decode()) for word in words]
         return np.concatenate([ids[:0], *each]), np.array([len(own) for own in each], np.int64)

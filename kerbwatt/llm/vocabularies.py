@@ -45,8 +45,8 @@ class PieceCache:
     """
 
     KEY_BYTES = 23
-    # A probe takes on this part of the table's rows in pieces, which bounds how full it can get.
-    BATCHES_PER_TABLE = 8
+    # Pieces are probed for in batches that fit the CPU's cache, and that cannot overfill the table.
+    ROWS_PER_PROBED_PIECE = 128
 
     def __init__(self, encode_new: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], bits: int = 21) -> None:
         self._encode_new, self._bits = encode_new, bits
@@ -57,7 +57,7 @@ class PieceCache:
 
     def encode(self, data: bytes, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-empty ranges of ``data``, end to end, and the bounds of each range's ids."""
-        size, data = len(self._rows) // self.BATCHES_PER_TABLE, data + bytes(self.KEY_BYTES + 1)
+        size, data = len(self._rows) // self.ROWS_PER_PROBED_PIECE, data + bytes(self.KEY_BYTES + 1)
         batches = (slice(first, first + size) for first in range(0, len(starts) + 1, size))
         parts = [self._encode(data, starts[batch], stops[batch]) for batch in batches]
         ids, counts = map(np.concatenate, zip(*parts))

@@ -24,7 +24,7 @@ from tests.support import sample_dir, tuples
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 # Made-up scraps that try the edges of the split patterns.
-SCRAPS = ["'s", "'ll", "'", "l", " ", "  ", "\n", "\r\n", "\x1c", "²", "\x85", " ", "́", "Word", "ΟΔΟΣ", "İ"]
+SCRAPS = ["'s", "'ll", "'", "l", " ", "  ", "\n", "\r\n", "\x1c", "0", "\x85", " ", "́", "Word", "ΟΔΟΣ", "İ"]
 SCRAPS += ["é", "漢字", "😀", "12", "½", "?!", "\x00", "<|endoftext|>", "<|ENDOFTEXT|>", ".", ", ", "J\u030c"]
 TRICKY = [None, "", "a" * 700, " " * 300 + "x", "'s" * 200, "😀a" * 9000]
 TRICKY += ["".join(random.Random(seed).choices(SCRAPS, k=3 * seed)) for seed in range(60)]
@@ -86,13 +86,13 @@ def test_the_cache_is_exact_through_collisions_long_pieces_and_being_emptied():
         kept = [piece.replace(b"b", b"") for piece in pieces]
         return np.frombuffer(b"".join(kept), np.uint8), np.array([len(piece) for piece in kept], np.int64)
 
-    cache, dice = vocabularies.PieceCache(spell, bits=6), random.Random(1)
+    cache, dice = vocabularies.PieceCache(spell, bits=9), random.Random(1)
     for _ in range(30):
-        pieces = [dice.choice([b"", b"a" * 21]) + bytes(dice.choices(b"\0ab", k=dice.randint(1, 4))) for _ in range(50)]
+        pieces = [dice.choice([b"", b"a" * 21]) + bytes(dice.choices(b"\0ab", k=dice.randint(1, 4))) for _ in range(99)]
         cuts = np.array([0, *accumulate(map(len, pieces))])
         ids, bounds = cache.encode(b"".join(pieces), cuts[:-1], cuts[1:])
         assert [bytes(own.tolist()) for own in np.split(ids, bounds[1:-1])] == [p.replace(b"b", b"") for p in pieces]
-    assert len(set(asked)) < len(asked) < 1300
+    assert 1 < asked.count(b"a") < 10
 
 
 @pytest.mark.parametrize("size", [1, 2, LANE_TOKENS, LANE_TOKENS + 1, 5000, BLOCK_TOKENS])
