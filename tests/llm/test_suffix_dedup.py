@@ -5,6 +5,7 @@ from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbwatt.llm import suffix_dedup
@@ -48,6 +49,16 @@ def test_ranks_are_places_in_the_suffix_array(alphabet, depth):
     assert ranks.tolist() == [bisect_left(ordered, prefix) for prefix in prefixes]
 
 
+def test_no_bucket_is_split_by_the_borders_of_batches(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 50)
+    anchors = sorted(random.Random(3).choices([*range(60), *[7] * 20], k=400))
+    rows = pa.record_batch({"anchor": anchors, "text": [b"text"] * len(anchors)})
+    batches = (rows[first : first + 23] for first in range(0, 450, 23))
+    groups = [group["anchor"].to_pylist() for group in suffix_dedup._whole_buckets(batches)]
+    assert sum(groups, []) == anchors and len(groups) > 10
+    assert sum(len(set(group)) for group in groups) == len(set(anchors))
+
+
 def test_limits_overlaps_and_split_characters(spark):
     dice = random.Random(1)
     exact, short, halves = ("".join(dice.choices("abcdef", k=size)) for size in (400, 399, 600))
