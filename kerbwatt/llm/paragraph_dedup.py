@@ -11,10 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kerbwatt.llm.arrays import batch_slices, chain, extended, ragged, run_starts, slide
-from kerbwatt.llm.frames import KEY, KEY_DDL, Steps, keyed, restored, stored
+from kerbwatt.llm.arrays import batch_slices, chain, extended, lists, run_starts, slide
+from kerbwatt.llm.frames import KEY, Steps, keyed, restored, stored
 from kerbwatt.llm.linking import SPAN_DDL, group_near_copies
 from kerbwatt.llm.shingles import ShingleSets, Similarity, Words, minhash_sketches
 from kerbwatt.llm.spans import cut_spans, merge_spans
@@ -40,8 +41,8 @@ def remove_repeated_paragraphs(
 
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
-            row, word, landmark = _landmarks(Words(batch["text"]), min_words, window)
-            yield extended(batch.select(KEY).take(row), word=word, landmark=landmark.view(np.int64))
+            row, _, landmark = _landmarks(Words(batch["text"]), min_words, window)
+            yield extended(batch.select(["content"]), landmarks=_at_most_twice(row, landmark, len(batch)))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
@@ -59,30 +60,39 @@ def remove_repeated_paragraphs(
     bare = texts.select(*KEY, "text")
     with Steps(docs.sparkSession) as steps:
         with Steps(docs.sparkSession) as search:
-            found = search.keep(bare.mapInArrow(landmarks, f"{KEY_DDL}, word BIGINT, landmark BIGINT"), "landmarks")
-            shared = search.sharing(found, ["landmark"], holders="sum(hash(doc, content))")
-            marks = steps.keep(summarize(shared, KEY, marks="sort_array(collect_set(struct(word, holders)))"), "marks")
-        paragraphs = bare.join(marks, KEY, "left").mapInArrow(sketch, SPAN_DDL)
+            found = search.keep(bare.mapInArrow(landmarks, "content BIGINT, landmarks ARRAY<BIGINT>"), "landmarks")
+            held = found.selectExpr("content", "explode(landmarks) AS landmark")
+            shared = search.sharing(held, ["landmark"], holders="sum(hash(content))")
+            marks = steps.keep(summarize(shared, ["content"], marks="collect_set(struct(landmark, holders))"), "marks")
+        paragraphs = bare.join(marks, "content", "left").mapInArrow(sketch, SPAN_DDL)
         grouped = group_near_copies(paragraphs, texts, similarity, steps).where("members > 1")
         # A line and a stretch inside it can be in one group, but they are the same occurrence.
         is_first = "first.doc = doc AND first.content = content AND start < first.stop"
         repeated = steps.keep(grouped.selectExpr(*KEY, "start", "stop", f"{is_first} AS kept").distinct(), "repeats")
         counts = summarize(repeated, KEY, n_repeated="count(*)")
-        verdicts = stored(counts.join(merge_spans(repeated.where("NOT kept")), KEY, "left"), "repeated_paragraphs")
+        cuts = stored(counts.join(merge_spans(repeated.where("NOT kept")), KEY, "left"), "repeated_paragraphs")
     return restored(
-        cut_spans(texts, verdicts), docs, n_repeated="coalesce(n_repeated, 0)", removed="removed", kept_text="kept_text"
+        cut_spans(texts, cuts), docs, n_repeated="coalesce(n_repeated, 0)", removed="removed", kept_text="kept_text"
     )
 
 
 def _landmarks(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word and hash of each run of ``length`` words that is the least of ``window`` in a row."""
-    row, word = ragged(np.diff(words.bounds))
+    row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     runs = slide(words.hashes, chain, length)
     least = slide(runs, np.minimum, window)
     # A window that reaches into the next text chooses nothing.
     least = least * (row[: len(least)] == row[length + window - 2 :])
     chosen = np.flatnonzero(runs == slide(np.pad(least, window - 1), np.maximum, window)[: len(runs)])
-    return row[chosen], word[chosen], runs[chosen]
+    return row[chosen], chosen, runs[chosen].view(np.int64)
+
+
+def _at_most_twice(row: np.ndarray, landmark: np.ndarray, texts: int) -> pa.ListArray:
+    """Each text's landmarks. Two occurrences show that one repeats, and a periodic text would have thousands."""
+    order = np.argsort(row << 40 | landmark & 2**40 - 1)
+    row, landmark = row[order], landmark[order]
+    surplus = 2 + np.flatnonzero((row[2:] == row[:-2]) & (landmark[2:] == landmark[:-2]) & (np.diff(landmark)[1:] == 0))
+    return lists(np.searchsorted(np.delete(row, surplus), np.arange(texts + 1)), np.delete(landmark, surplus))
 
 
 def _lines(words: Words, min_words: int) -> np.ndarray:
@@ -93,9 +103,10 @@ def _lines(words: Words, min_words: int) -> np.ndarray:
 
 
 def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> np.ndarray:
-    """The word ranges under unbroken runs of landmarks that the same documents hold."""
-    row, _ = ragged(marks.value_lengths().fill_null(0).to_numpy())
-    word, holders = (field.to_numpy() for field in marks.flatten().flatten())
-    at = words.bounds[row] + word
+    """The word ranges under unbroken runs of marked landmarks that the same documents hold."""
+    marked, holders = (field.to_numpy() for field in marks.flatten().flatten())
+    row, at, landmark = _landmarks(words, length, window)
+    mark = pc.index_in(landmark, pa.array(marked)).fill_null(-1).to_numpy()
+    row, at, holders = row[mark >= 0], at[mark >= 0], holders[mark[mark >= 0]]
     firsts = run_starts(row, holders, np.cumsum(np.diff(at, prepend=0) > window))
     return np.stack([at[firsts], np.maximum.reduceat(at, firsts) + length])
