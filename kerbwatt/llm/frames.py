@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,10 @@ KEY = ["doc", "content"]
 KEY_DDL = "doc BIGINT, content BIGINT"
 NO_ID = 2**63 - 1
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# By default a batch of texts for Python has tens of megabytes, in buffers that lie outside the executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+# Shuffle files go when their job ends, rather than at some later garbage collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -57,20 +60,27 @@ def with_bracket(rows: DataFrame, name: str, value: Column, borders: Column, cou
     return rows
 
 
+def configure(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Change settings of the session, and return what they were."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before
+
+
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of the enclosed jobs when they end, not at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the enclosed jobs with the settings that save memory and disk. No result depends on them."""
+    before = configure(spark, SMALL_BATCHES | PROMPT_CLEANUP)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        configure(spark, before)
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Compute rows that a result will read, into shared scratch space that lasts as long as the application."""
-    with freeing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return materialize(rows, name)
 
 
@@ -90,7 +100,7 @@ class Steps:
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
         """Store the rows and return them as read back, so that a lost executor repeats one step at most."""
         self._count += 1
-        with freeing_shuffles(rows.sparkSession):
+        with frugally(rows.sparkSession):
             return self._store.replace(f"{self._count}-{name}", rows)
 
     def sharing(self, rows: DataFrame, key: Sequence[str], test: str = "count(*) > 1", **measures: str) -> DataFrame:

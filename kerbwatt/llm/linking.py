@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from kerbwatt.llm.arrays import batch_slices, extended, lists
-from kerbwatt.llm.frames import KEY, KEY_DDL, Steps, freeing_shuffles
+from kerbwatt.llm.frames import KEY, KEY_DDL, Steps, frugally
 from kerbwatt.llm.shingles import ShingleSets, Similarity, Words
 from kerbwatt.operators.graph_blocks import lowest_connected
 from kerbwatt.operators.graphs import connected_components
@@ -97,7 +97,7 @@ def _components(sets: DataFrame, similarity: Similarity, steps: Steps) -> DataFr
     if not unsettled.isEmpty():
         suspects = steps.keep(unsettled.join(_able_to_link(unsettled, sets, similarity), "node"), "suspects")
         edges = edges.union(_bridges(suspects, sets, similarity))
-    with freeing_shuffles(sets.sparkSession):
+    with frugally(sets.sparkSession):
         return connected_components(edges)
 
 

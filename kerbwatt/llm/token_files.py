@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kerbwatt.llm.arrays import JoinedTexts, batch_slices, offsets
-from kerbwatt.llm.frames import KEY, NO_ID, constant, freeing_shuffles, keyed, with_bracket
+from kerbwatt.llm.frames import KEY, NO_ID, constant, frugally, keyed, with_bracket
 from kerbwatt.llm.range_coder import BLOCK_TOKENS, decode_block, encode_block
 from kerbwatt.llm.vocabularies import PieceCache, per_worker, read_vocabulary
 from kerbwatt.operators.relational import derive, summarize
@@ -54,7 +54,7 @@ def write_token_files(
 
     ordered = _in_order(keyed(docs).select(*KEY, "text")).selectExpr(f"nullif(doc, {NO_ID}) AS doc_id", "text")
     frames = ordered.mapInArrow(lambda batches: _pack(tokenize(batches)), FRAME_DDL)
-    with freeing_shuffles(docs.sparkSession):
+    with frugally(docs.sparkSession):
         derive(frames, part="spark_partition_id()").write.options(**PARQUET_OPTIONS).parquet(os.fspath(folder))
 
 
