@@ -2,7 +2,8 @@
 
 The input folder holds the tables ``documents`` and ``benchmark``. Each stage gets all that the stage before it
 kept, and all but the last return the columns that they were given, whatever those are named. Any column may be
-null, rows may be repeated, and a table without rows passes through.
+null, rows may be repeated, and a table without rows passes through. The stages lower the session's size of
+batches for Python.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.llm import byte_bpe
 from kerbwatt.llm.decontamination import drop_contaminated
-from kerbwatt.llm.frames import column, restored
+from kerbwatt.llm.frames import SMALL_BATCHES, column, configure, restored
 from kerbwatt.llm.language import drop_unidentified, learn_profiles
 from kerbwatt.llm.near_dedup import drop_near_duplicates
 from kerbwatt.llm.queries import HELD_OUT, read_table, with_token_digests
@@ -28,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     If there are no labels to learn from, only the texts without a letter go.
     """
+    configure(spark, SMALL_BATCHES)
     profiles = learn_profiles(docs.where(f"NOT ({HELD_OUT})"))
     return drop_unidentified(docs, profiles) if profiles.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
@@ -59,6 +61,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's byte-level BPE ids, none for a null text, with digests that prove the round trip."""
+    configure(spark, SMALL_BATCHES)
     return with_token_digests(byte_bpe.encode(docs.select("doc_id", "text")))
 
 
