@@ -9,7 +9,6 @@ Different multisets do not collide by chance, but the hash is not meant to withs
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +30,11 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
 def fingerprint(text: Column) -> Column:
     """The sum of the vectors of a text's paragraphs, as an array of ``LANES`` signed 32-bit integers."""
 
+    # Not an iterator function: Spark would give each use in a query a Python worker of its own.
     @F.arrow_udf("array<int>")
-    def paragraph_sums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slice_bounds(texts):
-                yield matrix_rows(np.stack([_paragraph_sum(text) for text in utf8(texts[rows])]))
+    def paragraph_sums(texts: pa.Array) -> pa.Array:
+        sums = [_paragraph_sum(text) for rows in slice_bounds(texts) for text in utf8(texts[rows])]
+        return matrix_rows(np.array(sums, np.int32).reshape(-1, LANES))
 
     return paragraph_sums(text.cast("string"))
 
