@@ -8,7 +8,7 @@ import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -127,15 +127,58 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start:stop]] for start, stop in enumerate(ends) if stop]
 
 
+class Merger:
+    """Does what ``merge_pairs`` does for many pre-tokens at once, with one merge in each of them per step."""
+
+    # A longer piece would hold up all the others, and is merged alone.
+    MAX_BYTES = 32
+    NO_RANK = 2**30
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self._ranks = ranks
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        pairs = sorted((ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks)
+        self._pairs, self._merged = np.array([*pairs, (2**62, self.NO_RANK)]).T.copy()
+
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces, end to end, and how many each has."""
+        ids, counts = self._unmerged(pieces)
+        is_last = np.zeros(len(ids), bool)
+        is_last[np.cumsum(counts) - 1] = True
+        rank = self._rank_with_next(ids, is_last, np.arange(len(ids)))
+        while (rank < self.NO_RANK).any():
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(ids)), offsets(counts)[:-1])
+            merges = best >> 32 < self.NO_RANK
+            at = best[merges] & 0xFFFFFFFF
+            ids[at + 1] = rank[at]
+            ids, rank, is_last = (np.delete(values, at) for values in (ids, rank, is_last))
+            counts -= merges
+            at -= np.arange(len(at))
+            for changed in (at, at - 1):
+                rank[changed] = self._rank_with_next(ids, is_last, changed)
+        return ids, counts
+
+    def _unmerged(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces' bytes; but for a long piece, or one that is a token, its final ids."""
+        counts = np.fromiter(map(len, pieces), np.int64)
+        ids, bounds = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], offsets(counts)
+        for row, piece in enumerate(pieces):
+            if len(piece) > self.MAX_BYTES or piece in self._ranks:
+                final = merge_pairs(piece, self._ranks)
+                ids[bounds[row] : bounds[row + 1]] = final + [-1] * (len(piece) - len(final))
+                counts[row] = len(final)
+        return ids[ids >= 0], counts
+
+    def _rank_with_next(self, ids: np.ndarray, is_last: np.ndarray, at: np.ndarray) -> np.ndarray:
+        pair = ids[at] << 32 | ids.take(at + 1, mode="clip")
+        found = np.searchsorted(self._pairs, pair)
+        return np.where((self._pairs[found] == pair) & ~is_last[at], self._merged[found], self.NO_RANK)
+
+
 def _ranks(vocabulary: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
 
 
 def _piece_cache(vocabulary: bytes) -> PieceCache:
-    ranks = _ranks(vocabulary)
-
-    def encode_new(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        each = [merge_pairs(piece, ranks) for piece in pieces]
-        return np.fromiter(chain.from_iterable(each), np.int32), np.fromiter(map(len, each), np.int64)
-
-    return PieceCache(encode_new)
+    return PieceCache(Merger(_ranks(vocabulary)).encode)

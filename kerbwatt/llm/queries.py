@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbwatt.llm import byte_bpe
 from kerbwatt.llm.decontamination import mark_contaminated
+from kerbwatt.llm.frames import SMALL_BATCHES, configure
 from kerbwatt.llm.language import identify_languages, learn_profiles
 from kerbwatt.llm.licenses import scan_licenses, train_license_model
 from kerbwatt.llm.near_dedup import mark_near_duplicates
@@ -55,6 +56,7 @@ def token_files(spark: SparkSession, folder: str, output_dir: str | None = None)
 
 def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, giving a digest of both."""
+    configure(spark, SMALL_BATCHES)
     return with_token_digests(byte_bpe.encode(_texts(spark, folder))).drop("token_ids")
 
 
