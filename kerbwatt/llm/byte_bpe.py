@@ -5,26 +5,22 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from array import array
-from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatt.llm.arrays import lists, offsets, slice_bounds, utf8
 from kerbwatt.llm.frames import keyed, restored, stored
+from kerbwatt.llm.pretokens import boundaries, is_continuation
 from kerbwatt.llm.vocabularies import PieceCache, per_worker, read_vocabulary
 from kerbwatt.operators.relational import derive, stack, summarize
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# The pre-tokens that the public rank files were trained on. Merges never cross from one to the next.
-PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # The end of a chunk can spoil this many pre-tokens, as when it cuts "'ll" into "'" and "l".
 UNSURE_PIECES = 2
 
@@ -47,13 +43,10 @@ def encode(
     def token_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, chunks in batches:
             for rows in slice_bounds(texts):
-                pieces = [
-                    stitch(text, scanned, chunk_chars) if scanned else PATTERN.findall(text or "")
-                    for text, scanned in zip(texts[rows].to_pylist(), chunks[rows].to_pylist())
-                ]
-                cuts = offsets(pc.binary_length(pa.array(pieces, pa.list_(pa.string())).flatten()).to_numpy())
-                ids, bounds = cache().encode(b"".join(utf8(texts[rows])), cuts[:-1], cuts[1:])
-                yield lists(bounds[offsets([len(own) for own in pieces])], ids)
+                parts = utf8(texts[rows])
+                cuts = _cuts(parts, chunks[rows].to_pylist(), chunk_chars)
+                ids, bounds = cache().encode(b"".join(parts), cuts[:-1], cuts[1:])
+                yield lists(bounds[np.searchsorted(cuts, offsets([len(part) for part in parts]))], ids)
 
     texts = keyed(docs)
     is_long = f"octet_length(text) > {chunk_chars + overlap_chars}"
@@ -80,8 +73,7 @@ def _scan_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> Data
     def piece_lengths(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for chunks in batches:
             for rows in slice_bounds(chunks):
-                found = map(PATTERN.findall, chunks[rows].to_pylist())
-                yield pa.array([array("i", map(len, pieces)).tobytes() for pieces in found], pa.binary())
+                yield pa.array(scan_lengths(utf8(chunks[rows])), pa.binary())
 
     parts = texts.selectExpr("digest", f"regexp_extract_all(text, '(?s).{{1,{chunk_chars}}}+', 0) AS parts")
     overlapping = f"transform(parts, (part, i) -> concat_ws('', part, left(get(parts, i + 1), {overlap_chars})))"
@@ -90,19 +82,40 @@ def _scan_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int) -> Data
     return summarize(scanned, ["digest"], chunks="sort_array(collect_list(struct(chunk_no, lengths))).lengths")
 
 
-def stitch(text: str, chunks: Sequence[bytes], chunk_chars: int) -> list[str]:
-    """The pre-tokens of a text, from the lengths of those of its chunks.
+def _cuts(texts: list[bytes], scans: list[list[bytes] | None], chunk_chars: int) -> np.ndarray:
+    """The boundaries of the pre-tokens of texts that lie end to end. A text without scanned chunks is one chunk."""
+    lengths = scan_lengths([b"" if chunks else text for text, chunks in zip(texts, scans)])
+    for row, chunks in enumerate(scans):
+        if chunks:
+            lengths[row] = np.diff(stitch(texts[row], chunks, chunk_chars)).astype("<i4").tobytes()
+    return offsets(np.frombuffer(b"".join(lengths), "<i4"))
+
+
+def scan_lengths(chunks: Sequence[bytes]) -> list[bytes]:
+    """The lengths in bytes of the pre-tokens that each chunk has on its own, as 32-bit integers."""
+    chunk_bounds = offsets([len(chunk) for chunk in chunks])
+    cuts = boundaries(b"".join(chunks), chunk_bounds)
+    lengths = np.diff(cuts).astype("<i4")
+    return [lengths[first:stop].tobytes() for first, stop in pairwise(np.searchsorted(cuts, chunk_bounds))]
+
+
+def stitch(text: bytes, chunks: Sequence[bytes], chunk_chars: int) -> np.ndarray:
+    """The boundaries of a text's pre-tokens, from the ``scan_lengths`` of its chunks.
 
     The pattern never looks back, so a chunk is right from any true boundary that it shares. Normally the last
-    boundary of the chunk before is one. Where a pre-token outlasts the overlap, the text is scanned on to one.
+    boundary of the chunk before is one. Where a pre-token outlasts the overlap, the text is scanned on from there.
     """
-    cuts = [0]
-    for chunk_no, lengths in enumerate(chunks):
-        own = list(accumulate(array("i", lengths)[:-UNSURE_PIECES], initial=chunk_no * chunk_chars))
-        while cuts[-1] < own[-1]:
-            at = bisect_left(own, cuts[-1])
-            cuts += own[at + 1 :] if own[at] == cuts[-1] else [PATTERN.match(text, cuts[-1]).end()]
-    return [text[start:stop] for start, stop in pairwise(cuts)] + PATTERN.findall(text, cuts[-1])
+    origins = np.flatnonzero(~is_continuation(np.frombuffer(text, np.uint8)))[::chunk_chars]
+    cuts, reached = [], 0
+    for origin, lengths in zip(origins, chunks):
+        own = origin + offsets(np.frombuffer(lengths, "<i4"))
+        sure = own[:-UNSURE_PIECES]
+        if len(sure) > 1 and reached not in sure:
+            sure = reached + boundaries(text[reached : own[-1]])[:-UNSURE_PIECES]
+        if len(sure := sure[sure >= reached]) > 1:
+            cuts.append(sure[:-1])
+            reached = sure[-1]
+    return np.concatenate([*cuts, reached + boundaries(text[reached:])])
 
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -138,8 +151,10 @@ class Merger:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
         halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
-        pairs = sorted((ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks)
-        self._pairs, self._merged = np.array([*pairs, (2**62, self.NO_RANK)]).T.copy()
+        pairs = ((ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks)
+        keys, merged = np.fromiter(pairs, np.dtype((np.int64, 2))).T.copy()
+        # A pair that the index lacks is found at -1, which is the place of NO_RANK.
+        self._pairs, self._merged = pd.Index(keys), np.append(merged, self.NO_RANK)
 
     def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces, end to end, and how many each has."""
@@ -152,7 +167,8 @@ class Merger:
             merges = best >> 32 < self.NO_RANK
             at = best[merges] & 0xFFFFFFFF
             ids[at + 1] = rank[at]
-            ids, rank, is_last = (np.delete(values, at) for values in (ids, rank, is_last))
+            staying = np.delete(np.arange(len(ids)), at)
+            ids, rank, is_last = (values.take(staying) for values in (ids, rank, is_last))
             counts -= merges
             at -= np.arange(len(at))
             for changed in (at, at - 1):
@@ -172,8 +188,7 @@ class Merger:
 
     def _rank_with_next(self, ids: np.ndarray, is_last: np.ndarray, at: np.ndarray) -> np.ndarray:
         pair = ids[at] << 32 | ids.take(at + 1, mode="clip")
-        found = np.searchsorted(self._pairs, pair)
-        return np.where((self._pairs[found] == pair) & ~is_last[at], self._merged[found], self.NO_RANK)
+        return np.where(is_last[at], self.NO_RANK, self._merged[self._pairs.get_indexer(pair)])
 
 
 def _ranks(vocabulary: bytes) -> dict[bytes, int]:

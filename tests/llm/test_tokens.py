@@ -6,7 +6,7 @@ import os
 import random
 import zlib
 from array import array
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from kerbwatt.llm import byte_bpe, queries, token_files, vocabularies
+from kerbwatt.llm.pretokens import PATTERN, boundaries
 from kerbwatt.llm.range_coder import BLOCK_TOKENS, LANE_TOKENS, decode_block, encode_block
 from kerbwatt.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import documents, in_odd_order, odd_documents, odd_rows
@@ -34,7 +35,7 @@ TRICKY += ["".join(random.Random(seed).choices(SCRAPS, k=3 * seed)) for seed in
 def library():
     lines = (FOLDER / byte_bpe.RANKS_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("test", pat_str=byte_bpe.PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -48,13 +49,23 @@ def sample(spark):
     return tuples(queries.read_table(spark, sample_dir("sf0.001")), "doc_id", "text")
 
 
+def between(data, cuts):
+    return [data[start:stop].decode() for start, stop in pairwise(cuts)]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(strategies.lists(strategies.text("''  \n\u3000\x85strevmld1é?") | strategies.text()))
+def test_boundaries_are_the_patterns_in_each_of_several_texts(texts):
+    data, text_bounds = "".join(texts).encode(), np.array([0, *accumulate(len(text.encode()) for text in texts)])
+    assert between(data, boundaries(data, text_bounds)) == [piece for text in texts for piece in PATTERN.findall(text)]
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(strategies.lists(strategies.sampled_from(SCRAPS)), strategies.integers(1, 12), strategies.integers(0, 12))
 def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(scraps, size, overlap):
     text = "".join(scraps)
-    scans = [byte_bpe.PATTERN.findall(text[at : at + size + overlap]) for at in range(0, len(text), size)]
-    chunks = [array("i", map(len, pieces)).tobytes() for pieces in scans]
-    assert byte_bpe.stitch(text, chunks, size) == byte_bpe.PATTERN.findall(text)
+    chunks = byte_bpe.scan_lengths([text[at : at + size + overlap].encode() for at in range(0, len(text), size)])
+    assert between(text.encode(), byte_bpe.stitch(text.encode(), chunks, size)) == PATTERN.findall(text)
 
 
 @pytest.mark.parametrize("options", [{}, {"chunk_chars": 37, "overlap_chars": 9}])
