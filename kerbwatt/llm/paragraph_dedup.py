@@ -21,6 +21,9 @@ from kerbwatt.llm.shingles import ShingleSets, Similarity, Words, minhash_sketch
 from kerbwatt.llm.spans import cut_spans, merge_spans
 from kerbwatt.operators.relational import summarize
 
+# The fewest words in the phrases that choose landmarks. Shorter ones would often tie.
+PHRASE_WORDS = 4
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame, similarity: Similarity = Similarity(miss_rate=1e-3), min_words: int = 40, sure_words: int = 50
@@ -77,14 +80,20 @@ def remove_repeated_paragraphs(
 
 
 def _landmarks(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first word and hash of each run of ``length`` words that is the least of ``window`` in a row."""
+    """The text, first word and hash of one run of ``length`` words out of every ``window`` in a row.
+
+    This is the mod-minimizer of Groot Koerkamp and Pibiri (2024). The position of the least short phrase under
+    a window, modulo ``window``, names the run. So equal windows choose alike, and neighbours nearly always do.
+    """
     row = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    runs = slide(words.hashes, chain, length)
-    least = slide(runs, np.minimum, window)
+    span, phrase = length + window - 1, min(length, PHRASE_WORDS + (length - PHRASE_WORDS) % window)
+    phrases = slide(words.hashes, chain, phrase)
+    least = slide(phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64), np.minimum, span - phrase + 1)
     # A window that reaches into the next text chooses nothing.
-    least = least * (row[: len(least)] == row[length + window - 2 :])
-    chosen = np.flatnonzero(runs == slide(np.pad(least, window - 1), np.maximum, window)[: len(runs)])
-    return row[chosen], chosen, runs[chosen].view(np.int64)
+    first = np.flatnonzero(row[: len(least)] == row[span - 1 :]).astype(np.uint32)
+    chosen = first + (least[first].astype(np.uint32) - first) % window
+    chosen = chosen[run_starts(chosen)].astype(np.int64)
+    return row[chosen], chosen, slide(phrases, chain, length, phrase)[chosen].view(np.int64)
 
 
 def _at_most_twice(row: np.ndarray, landmark: np.ndarray, texts: int) -> pa.ListArray:

@@ -1,6 +1,10 @@
 """Repeated paragraphs against comparing all pairs of lines, and passages that ignore line breaks."""
 
-from kerbwatt.llm.paragraph_dedup import remove_repeated_paragraphs
+import pyarrow as pa
+from hypothesis import given, settings, strategies
+
+from kerbwatt.llm.paragraph_dedup import _landmarks, remove_repeated_paragraphs
+from kerbwatt.llm.shingles import Words
 from tests.llm.corpus import components, documents, edited, in_odd_order, odd_documents, odd_rows, prose, text
 from tests.support import tuples
 
@@ -10,6 +14,26 @@ def kept_texts(spark, texts, **options):
     return [kept for _, kept in tuples(found, "doc_id", "kept_text")]
 
 
+def landmarks(texts, length, window):
+    row, at, value = _landmarks(Words(pa.array(map(" ".join, texts), pa.string())), length, window)
+    return list(zip(row.tolist(), at.tolist(), value.tolist()))
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(strategies.lists(strategies.text("abc", max_size=40)), strategies.integers(1, 12), strategies.integers(1, 6))
+def test_the_landmarks_of_texts_are_those_that_each_window_chooses_alone(texts, length, window):
+    span, expected = length + window - 1, set()
+    for row, words in enumerate(texts):
+        for first in range(len(words) - span + 1):
+            [(_, at, value)] = landmarks([words[first : first + span]], length, window)
+            expected.add((row, sum(map(len, texts[:row])) + first + at, value))
+    assert landmarks(texts, length, window) == sorted(expected)
+
+
+def test_about_one_word_in_nine_is_a_landmark():
+    assert 20_000 / 11 < len(landmarks([prose("long", 20_000)], 40, 11)) < 20_000 / 8.5
+
+
 def test_of_nearly_equal_lines_only_the_first_stays(spark):
     lines = [edited(prose(seed % 12, 80), seed, 1 + seed % 4) for seed in range(120)]
     lowest = components(lines)
