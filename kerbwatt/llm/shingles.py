@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -57,12 +58,17 @@ class Words:
 
     def _hash(self) -> np.ndarray:
         """Sum, over each word's runs of eight bytes, a hash of the run and of how many bytes are left."""
-        counts = (self.stops - self.starts + 7) >> 3
-        word, step = ragged(counts)
-        at = self.starts[word] + 8 * step
-        left = (self.stops[word] - at).view(np.uint64)
-        runs = eights(self.texts.data.lower())[at] << (64 - 8 * np.minimum(left, 8))
-        return np.add.reduceat(mix(runs ^ (left * GOLDEN)), offsets(counts)[:-1])
+        runs, sizes = eights(self.texts.data.lower()), self.stops - self.starts
+
+        def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+            left = left.view(np.uint64)
+            return mix((runs[at] << (64 - 8 * np.minimum(left, 8))) ^ (left * GOLDEN))
+
+        hashes, long = hashed(self.starts, sizes), np.flatnonzero(sizes > 8)
+        word, step = ragged((sizes[long] - 1) >> 3)
+        word, skipped = long[word], 8 * (step + 1)
+        np.add.at(hashes, word, hashed(self.starts[word] + skipped, sizes[word] - skipped))
+        return hashes
 
 
 class ShingleSets:
@@ -74,10 +80,11 @@ class ShingleSets:
     def __init__(self, words: Words, first: np.ndarray, stop: np.ndarray, width: int) -> None:
         counts = np.maximum(stop - first - width + 1, 1)
         owner, step = ragged(counts)
-        at, length = first[owner] + step, (stop - first)[owner]
-        values = words.hashes[at]
-        for ahead in range(1, width):
-            values = chain(values, words.hashes.take(at + ahead, mode="clip") * (ahead < length))
+        padded = np.append(words.hashes, np.zeros(width, np.uint64))
+        everywhere = reduce(chain, (padded[ahead : ahead - width] for ahead in range(width)))
+        values, short = everywhere[first[owner] + step], np.flatnonzero(stop - first < width)
+        places = (first[short] + ahead for ahead in range(width))
+        values[offsets(counts)[short]] = reduce(chain, (padded[at] * (at < stop[short]) for at in places))
         for start, end in pairwise(offsets(counts).tolist()):
             values[start:end].sort()
         distinct = run_starts(owner, values)
@@ -96,9 +103,9 @@ class ShingleSets:
 
 
 def minhash_sketches(sets: ShingleSets, size: int) -> np.ndarray:
-    """Each set's least element under each of ``size`` permutations."""
-    scrambled = mix(sets.values)
-    return np.stack([np.minimum.reduceat(scrambled * factor, sets.bounds[:-1]) for factor in seeds(size) | 1], axis=1)
+    """Each set's least element under each of ``size`` permutations of 32-bit hashes."""
+    scrambled, factors = mix(sets.values).astype(np.uint32), seeds(size).astype(np.uint32) | 1
+    return np.stack([np.minimum.reduceat(scrambled * factor, sets.bounds[:-1]) for factor in factors], axis=1)
 
 
 def fast_similarity_sketches(sets: ShingleSets, size: int) -> np.ndarray:
