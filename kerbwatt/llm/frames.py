@@ -21,6 +21,8 @@ NO_ID = 2**63 - 1
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 # Shuffle files go when their job ends, rather than at some later garbage collection.
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A join need not sort its large side if every partition of the other side is measured to be this small.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -70,8 +72,8 @@ def configure(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str
 
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
-    """Run the enclosed jobs with the settings that save memory and disk. No result depends on them."""
-    before = configure(spark, SMALL_BATCHES | PROMPT_CLEANUP)
+    """Run the enclosed jobs with the settings that save memory, disk and sorting. No result depends on them."""
+    before = configure(spark, SMALL_BATCHES | PROMPT_CLEANUP | HASH_JOINS)
     try:
         yield
     finally:
