@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kerbwatt.llm.arrays import batch_slices, chain, extended, lists, run_starts, slide
+from kerbwatt.llm.arrays import batch_slices, chain, extended, lists, ragged, run_starts, slide
 from kerbwatt.llm.frames import KEY, Steps, keyed, restored, stored
 from kerbwatt.llm.linking import SPAN_DDL, group_near_copies
 from kerbwatt.llm.shingles import ShingleSets, Similarity, Words, minhash_sketches
@@ -24,6 +24,9 @@ from kerbwatt.operators.relational import summarize
 # The fewest words in the phrases that choose landmarks. Shorter ones would often tie.
 PHRASE_WORDS = 4
 
+LANDMARKS_DDL = "content BIGINT, landmarks ARRAY<STRUCT<landmark: BIGINT, copies: BIGINT>>"
+PARAGRAPH_DDL = f"{SPAN_DDL}, recurs BOOLEAN"
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame, similarity: Similarity = Similarity(miss_rate=1e-3), min_words: int = 40, sure_words: int = 50
@@ -45,32 +48,35 @@ def remove_repeated_paragraphs(
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
             row, _, landmark = _landmarks(Words(batch["text"]), min_words, window)
-            yield extended(batch.select(["content"]), landmarks=_at_most_twice(row, landmark, len(batch)))
+            yield extended(batch.select(["content"]), landmarks=_counted(row, landmark, len(batch)))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
             words = Words(batch["text"])
-            ranges = np.hstack([_lines(words, min_words), _stretches(words, batch["marks"], min_words, window)])
-            first, stop = np.unique(ranges, axis=1)
+            stretches, recurs = _stretches(words, batch["marks"], min_words, window)
+            ranges = np.hstack([stretches, _lines(words, min_words)])
+            (first, stop), source = np.unique(ranges, axis=1, return_index=True)
             sets = ShingleSets(words, first, stop, similarity.shingle_words)
             summary = sets.summary(minhash_sketches(sets, similarity.sketch_size), similarity)
             row = words.texts.owners(words.starts[first])
             origin = words.texts.starts[row]
             place = {"start": words.starts[first] - origin, "stop": words.stops[stop - 1] - origin}
-            yield extended(batch.select(KEY).take(row), **place, **summary)
+            recurs = np.isin(source, np.flatnonzero(recurs))
+            yield extended(batch.select(KEY).take(row), **place, **summary, recurs=recurs)
 
     texts = keyed(docs)
     bare = texts.select(*KEY, "text")
     with Steps(docs.sparkSession) as steps:
         with Steps(docs.sparkSession) as search:
-            found = search.keep(bare.mapInArrow(landmarks, "content BIGINT, landmarks ARRAY<BIGINT>"), "landmarks")
-            held = found.selectExpr("content", "explode(landmarks) AS landmark")
-            shared = search.sharing(held, ["landmark"], holders="sum(hash(content))")
+            found = search.keep(bare.mapInArrow(landmarks, LANDMARKS_DDL), "landmarks")
+            held = found.selectExpr("content", "inline(landmarks)")
+            shared = search.sharing(held, ["landmark"], "sum(copies) > 1", holders="sum(copies * hash(content))")
             marks = steps.keep(summarize(shared, ["content"], marks="collect_set(struct(landmark, holders))"), "marks")
-        paragraphs = bare.join(marks, "content", "left").mapInArrow(sketch, SPAN_DDL)
+        paragraphs = bare.join(marks, "content", "left").mapInArrow(sketch, PARAGRAPH_DDL)
         grouped = group_near_copies(paragraphs, texts, similarity, steps).where("members > 1")
-        # A line and a stretch inside it can be in one group, but they are the same occurrence.
-        is_first = "first.doc = doc AND first.content = content AND start < first.stop"
+        # A line and a stretch inside it can be in one group, but they are the same occurrence, unless the
+        # stretch repeats earlier words of its text.
+        is_first = "first.doc = doc AND first.content = content AND start < first.stop AND NOT recurs"
         repeated = steps.keep(grouped.selectExpr(*KEY, "start", "stop", f"{is_first} AS kept").distinct(), "repeats")
         counts = summarize(repeated, KEY, n_repeated="count(*)")
         cuts = stored(counts.join(merge_spans(repeated.where("NOT kept")), KEY, "left"), "repeated_paragraphs")
@@ -96,12 +102,18 @@ def _landmarks(words: Words, length: int, window: int) -> tuple[np.ndarray, np.n
     return row[chosen], chosen, slide(phrases, chain, length, phrase)[chosen].view(np.int64)
 
 
-def _at_most_twice(row: np.ndarray, landmark: np.ndarray, texts: int) -> pa.ListArray:
-    """Each text's landmarks. Two occurrences show that one repeats, and a periodic text would have thousands."""
-    order = np.argsort(row << 40 | landmark & 2**40 - 1)
-    row, landmark = row[order], landmark[order]
-    surplus = 2 + np.flatnonzero((row[2:] == row[:-2]) & (landmark[2:] == landmark[:-2]) & (np.diff(landmark)[1:] == 0))
-    return lists(np.searchsorted(np.delete(row, surplus), np.arange(texts + 1)), np.delete(landmark, surplus))
+def _occurrences(row: np.ndarray, landmark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A stable order that brings each text's equal landmarks together, and the lengths of their runs in it."""
+    order = np.lexsort((landmark, row))
+    return order, np.diff(run_starts(row[order], landmark[order]), append=len(order))
+
+
+def _counted(row: np.ndarray, landmark: np.ndarray, texts: int) -> pa.ListArray:
+    """Each text's distinct landmarks, with the number of ``copies`` that it holds of each."""
+    order, copies = _occurrences(row, landmark)
+    last = order[np.cumsum(copies) - 1]
+    counted = pa.StructArray.from_arrays([landmark[last], copies], ["landmark", "copies"])
+    return lists(np.searchsorted(row[last], np.arange(texts + 1)), counted)
 
 
 def _lines(words: Words, min_words: int) -> np.ndarray:
@@ -111,11 +123,18 @@ def _lines(words: Words, min_words: int) -> np.ndarray:
     return np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= min_words]
 
 
-def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> np.ndarray:
-    """The word ranges under unbroken runs of marked landmarks that the same documents hold."""
+def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word ranges under unbroken runs of marked landmarks, and whether each repeats earlier words of its text.
+
+    The same documents hold all landmarks of a run, and equally often. The text has also had them equally often
+    before, so a run ends where one of its own landmarks recurs, which parts copies that stand back to back.
+    """
     marked, holders = (field.to_numpy() for field in marks.flatten().flatten())
     row, at, landmark = _landmarks(words, length, window)
     mark = pc.index_in(landmark, pa.array(marked)).fill_null(-1).to_numpy()
-    row, at, holders = row[mark >= 0], at[mark >= 0], holders[mark[mark >= 0]]
-    firsts = run_starts(row, holders, np.cumsum(np.diff(at, prepend=0) > window))
-    return np.stack([at[firsts], np.maximum.reduceat(at, firsts) + length])
+    row, at, mark = row[mark >= 0], at[mark >= 0], mark[mark >= 0]
+    order, copies = _occurrences(row, mark)
+    earlier = np.empty_like(order)
+    earlier[order] = ragged(copies)[1]
+    firsts = run_starts(row, holders[mark], earlier, np.cumsum(np.diff(at, prepend=0) > window))
+    return np.stack([at[firsts], np.maximum.reduceat(at, firsts) + length]), earlier[firsts] > 0

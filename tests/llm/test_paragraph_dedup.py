@@ -1,5 +1,7 @@
 """Repeated paragraphs against comparing all pairs of lines, and passages that ignore line breaks."""
 
+from itertools import product
+
 import pyarrow as pa
 from hypothesis import given, settings, strategies
 
@@ -14,6 +16,10 @@ def kept_texts(spark, texts, **options):
     return [kept for _, kept in tuples(found, "doc_id", "kept_text")]
 
 
+def wrapped(words, width):
+    return "\n".join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 def landmarks(texts, length, window):
     row, at, value = _landmarks(Words(pa.array(map(" ".join, texts), pa.string())), length, window)
     return list(zip(row.tolist(), at.tolist(), value.tolist()))
@@ -67,6 +73,19 @@ def test_a_paragraph_that_repeats_within_one_document(spark):
     assert kept_texts(spark, [f"{line}\nbetween\n{line} again"]) == [f"{line}\nbetween\n"]
 
 
+def test_of_copies_that_stand_back_to_back_only_the_first_stays(spark):
+    cases = list(product((25, 45, 50, 60, 200), (3, 10), (5, 10_000), (0, 70)))
+    texts, once = [], []
+    for n, (length, copies, width, around) in enumerate(cases):
+        before, passage, after = prose(f"before {n}", around), prose(n, length), prose(f"after {n}", around)
+        texts.append(wrapped(before + passage * copies + after, width))
+        once.append((before + passage, after))
+
+    for case, (head, tail), kept in zip(cases, once, map(str.split, kept_texts(spark, texts))):
+        assert kept[: len(head)] == head and kept[len(kept) - len(tail) :] == tail, case
+        assert len(kept) <= len(head + tail) + 20, case
+
+
 def test_odd_rows(spark):
     found = in_odd_order(remove_repeated_paragraphs(odd_documents(spark)), "kept_text", "n_repeated")
     assert [kept for kept, _ in found] == ["" if row[0] == 8 else row[1] for row in odd_rows()]
