@@ -2,7 +2,8 @@
 
 A paragraph is a line. A passage that was pasted into the middle of a line, or that runs over several short
 ones, has no line breaks around it. So stretches that hold the same landmarks as some other place are
-taken as paragraphs too, and are then sketched, verified and grouped like any other.
+taken as paragraphs too, and are then sketched, verified and grouped like any other. Landmarks are only a
+sample, so a stretch that is removed then grows word by word to the true ends of the passage.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kerbwatt.llm.arrays import batch_slices, chain, extended, lists, ragged, run_starts, slide
+from kerbwatt.llm.arrays import batch_slices, chain, extended, lists, offsets, ragged, run_starts, slide
 from kerbwatt.llm.frames import KEY, Steps, keyed, restored, stored
 from kerbwatt.llm.linking import SPAN_DDL, group_near_copies
 from kerbwatt.llm.shingles import ShingleSets, Similarity, Words, minhash_sketches
@@ -25,7 +26,7 @@ from kerbwatt.operators.relational import summarize
 PHRASE_WORDS = 4
 
 LANDMARKS_DDL = "content BIGINT, landmarks ARRAY<STRUCT<landmark: BIGINT, copies: BIGINT>>"
-PARAGRAPH_DDL = f"{SPAN_DDL}, recurs BOOLEAN"
+PARAGRAPH_DDL = f"{SPAN_DDL}, recurs BOOLEAN, margins ARRAY<STRUCT<wording: BIGINT, edge: BIGINT>>"
 
 
 def remove_repeated_paragraphs(
@@ -35,8 +36,7 @@ def remove_repeated_paragraphs(
 
     Adds the ``removed`` byte spans, the ``kept_text``, and ``n_repeated``: how many of the document's
     paragraphs have a near copy anywhere, kept or not. Paragraphs under ``min_words`` are left alone. A
-    verbatim passage of ``sure_words`` or more is found wherever it stands, though up to ``sure_words -
-    min_words`` words at each of its ends may stay.
+    verbatim passage of ``sure_words`` or more is found wherever it stands, and goes from end to end.
 
     A null or empty text stays as it is. Rows that are equal in id and text are one document: they get the
     same answer, and count as each other's copies in ``n_repeated`` only.
@@ -53,7 +53,7 @@ def remove_repeated_paragraphs(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
             words = Words(batch["text"])
-            stretches, recurs = _stretches(words, batch["marks"], min_words, window)
+            stretches, ends, recurs = _stretches(words, batch["marks"], min_words, window)
             ranges = np.hstack([stretches, _lines(words, min_words)])
             (first, stop), source = np.unique(ranges, axis=1, return_index=True)
             sets = ShingleSets(words, first, stop, similarity.shingle_words)
@@ -62,7 +62,9 @@ def remove_repeated_paragraphs(
             origin = words.texts.starts[row]
             place = {"start": words.starts[first] - origin, "stop": words.stops[stop - 1] - origin}
             recurs = np.isin(source, np.flatnonzero(recurs))
-            yield extended(batch.select(KEY).take(row), **place, **summary, recurs=recurs)
+            margins = _margins(words, stretches, ends, window - 1)
+            margins = margins.take(pa.array(source, mask=source >= len(margins)))
+            yield extended(batch.select(KEY).take(row), **place, **summary, recurs=recurs, margins=margins)
 
     texts = keyed(docs)
     bare = texts.select(*KEY, "text")
@@ -77,14 +79,24 @@ def remove_repeated_paragraphs(
         # A line and a stretch inside it can be in one group, but they are the same occurrence, unless the
         # stretch repeats earlier words of its text.
         is_first = "first.doc = doc AND first.content = content AND start < first.stop AND NOT recurs"
-        repeated = steps.keep(grouped.selectExpr(*KEY, "start", "stop", f"{is_first} AS kept").distinct(), "repeats")
+        judged = grouped.selectExpr(*KEY, "start", "stop", "margins", f"{is_first} AS kept")
+        repeated = steps.keep(judged.distinct(), "repeats")
         counts = summarize(repeated, KEY, n_repeated="count(*)")
-        cuts = stored(counts.join(merge_spans(repeated.where("NOT kept")), KEY, "left"), "repeated_paragraphs")
+        cuts = stored(counts.join(merge_spans(_removals(repeated, steps)), KEY, "left"), "repeated_paragraphs")
     return restored(
         cut_spans(texts, cuts), docs, n_repeated="coalesce(n_repeated, 0)", removed="removed", kept_text="kept_text"
     )
 
 
+def _removals(repeated: DataFrame, steps: Steps) -> DataFrame:
+    """The spans that are not kept, and their extensions for as long as an earlier occurrence goes on alike."""
+    here = "struct(doc, content, edge)"
+    margins = repeated.selectExpr(*KEY, "start", "stop", "kept", "inline(margins)")
+    alike = steps.sharing(margins, ["wording"], earliest=f"min({here})").where(f"NOT kept AND earliest < {here}")
+    longer = alike.selectExpr(*KEY, "least(start, edge) AS start", "greatest(stop, edge) AS stop")
+    return repeated.where("NOT kept").select(*KEY, "start", "stop").union(longer)
+
+
 def _landmarks(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word and hash of one run of ``length`` words out of every ``window`` in a row.
 
@@ -123,8 +135,8 @@ def _lines(words: Words, min_words: int) -> np.ndarray:
     return np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= min_words]
 
 
-def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word ranges under unbroken runs of marked landmarks, and whether each repeats earlier words of its text.
+def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> tuple[np.ndarray, ...]:
+    """Unbroken runs of marked landmarks: their word ranges, outer landmarks, and whether their text had them before.
 
     The same documents hold all landmarks of a run, and equally often. The text has also had them equally often
     before, so a run ends where one of its own landmarks recurs, which parts copies that stand back to back.
@@ -137,4 +149,25 @@ def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> t
     earlier = np.empty_like(order)
     earlier[order] = ragged(copies)[1]
     firsts = run_starts(row, holders[mark], earlier, np.cumsum(np.diff(at, prepend=0) > window))
-    return np.stack([at[firsts], np.maximum.reduceat(at, firsts) + length]), earlier[firsts] > 0
+    lasts = np.append(firsts, len(at))[1:] - 1
+    return np.stack([at[firsts], at[lasts] + length]), marked[mark[np.stack([firsts, lasts])]], earlier[firsts] > 0
+
+
+def _margins(words: Words, stretches: np.ndarray, ends: np.ndarray, count: int) -> pa.ListArray:
+    """For each stretch, the up to ``count`` words that its text has on either side of it.
+
+    A word's ``wording`` hashes all from the stretch's outer landmark up to that word, and its ``edge`` is the byte
+    at which the stretch would start or stop with it. No passage reaches further beyond its outermost landmark.
+    """
+    first, stop = stretches[:, :, None]
+    at = np.hstack([first - 1 - np.arange(count), stop + np.arange(count)])
+    row = words.texts.owners(words.starts[first])
+    inside = (words.bounds[row] <= at) & (at < words.bounds[row + 1])
+    at = np.where(inside, at, first)
+    edge = np.where(at < first, words.starts[at], words.stops[at]) - words.texts.starts[row]
+    # One landmark can be both ends, so its complement tells the left side from the right.
+    wording, so_far = words.hashes[at], np.stack([~ends[0], ends[1]], axis=1).view(np.uint64)
+    for step in range(count):
+        wording[:, step::count] = so_far = chain(so_far, wording[:, step::count])
+    margins = pa.StructArray.from_arrays([wording[inside].view(np.int64), edge[inside]], ["wording", "edge"])
+    return lists(offsets(inside.sum(axis=1)), margins)

@@ -82,8 +82,23 @@ def test_of_copies_that_stand_back_to_back_only_the_first_stays(spark):
         once.append((before + passage, after))
 
     for case, (head, tail), kept in zip(cases, once, map(str.split, kept_texts(spark, texts))):
-        assert kept[: len(head)] == head and kept[len(kept) - len(tail) :] == tail, case
-        assert len(kept) <= len(head + tail) + 20, case
+        assert kept == head + tail, case
+
+
+def test_a_pasted_passage_goes_from_end_to_end(spark):
+    cases = []
+    for n, copy in product(range(30), range(4)):
+        short, long = prose(f"before {n} {copy}", n % 3 * 6), prose(f"after {n} {copy}", 90)
+        before, after = (long, short) if n % 2 else (short, long)
+        # The third copy brings a sequel, so the fourth repeats more than the first one holds.
+        sequel = prose(f"sequel {n}", 1 + n % 7) if copy >= 2 else []
+        cases.append((copy, before, prose(f"passage {n}", 50 + n), sequel, after))
+    kept = kept_texts(spark, [" ".join(sum(parts, [])) for _, *parts in cases])
+
+    for (copy, before, passage, sequel, after), rest in zip(cases, kept):
+        # A stretch that runs a few words into the new sequel is still a near copy, and takes those with it.
+        stays = {0: [passage], 2: [sequel[at:] for at in range(len(sequel) + 1)]}.get(copy, [[]])
+        assert rest.split() in [before + middle + after for middle in stays]
 
 
 def test_odd_rows(spark):
