@@ -1,9 +1,10 @@
 """Repeated and nearly repeated paragraphs: MinHash banding, exact Jaccard indices and components.
 
-A paragraph is a line. A passage that was pasted into the middle of a line, or that runs over several short
-ones, has no line breaks around it. So stretches that hold the same landmarks as some other place are
-taken as paragraphs too, and are then sketched, verified and grouped like any other. Landmarks are only a
-sample, so a stretch that is removed then grows word by word to the true ends of the passage.
+A paragraph is a line, or a run of lines that are each too short to be compared. A passage that was pasted
+into the middle of a line, or that runs over several, has no line breaks around it. So stretches that hold the
+same landmarks as some other place are taken as paragraphs too, and are then sketched, verified and grouped
+like any other. Landmarks are only a sample, so a stretch that is removed then grows word by word to the true
+ends of the passage.
 """
 
 from __future__ import annotations
@@ -30,19 +31,29 @@ PARAGRAPH_DDL = f"{SPAN_DDL}, recurs BOOLEAN, margins ARRAY<STRUCT<wording: BIGI
 
 
 def remove_repeated_paragraphs(
-    docs: DataFrame, similarity: Similarity = Similarity(miss_rate=1e-3), min_words: int = 40, sure_words: int = 50
+    docs: DataFrame,
+    similarity: Similarity = Similarity(miss_rate=1e-3),
+    min_words: int = 40,
+    sure_words: int = 50,
+    line_words: int = 7,
 ) -> DataFrame:
     """Keep the first paragraph of each group of near copies, by id and position, and remove the others.
 
     Adds the ``removed`` byte spans, the ``kept_text``, and ``n_repeated``: how many of the document's
-    paragraphs have a near copy anywhere, kept or not. Paragraphs under ``min_words`` are left alone. A
+    paragraphs have a near copy anywhere, kept or not. A stretch has ``min_words`` at least. A
     verbatim passage of ``sure_words`` or more is found wherever it stands, and goes from end to end.
 
+    A line of ``line_words`` or more is a paragraph of its own. By default that is the shortest line that is
+    still a near copy with one word added. Neighbouring lines below it are joined, and are left alone only if
+    they are too short even together, as a heading is.
+
     A null or empty text stays as it is. Rows that are equal in id and text are one document: they get the
     same answer, and count as each other's copies in ``n_repeated`` only.
     """
     if not 0 < min_words <= sure_words:
         raise ValueError("min_words must be positive and at most sure_words")
+    if line_words < 1:
+        raise ValueError("line_words must be positive")
     window = sure_words - min_words + 1
 
     def landmarks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +65,9 @@ def remove_repeated_paragraphs(
         for batch in batch_slices(batches):
             words = Words(batch["text"])
             stretches, ends, recurs = _stretches(words, batch["marks"], min_words, window)
-            ranges = np.hstack([stretches, _lines(words, min_words)])
-            (first, stop), source = np.unique(ranges, axis=1, return_index=True)
-            sets = ShingleSets(words, first, stop, similarity.shingle_words)
+            ranges = np.hstack([stretches, _lines(words, min(line_words, min_words))[[0, 1, 1]]])
+            (first, copy_stop, stop), source = np.unique(ranges, axis=1, return_index=True)
+            sets = ShingleSets(words, first, copy_stop, similarity.shingle_words)
             summary = sets.summary(minhash_sketches(sets, similarity.sketch_size), similarity)
             row = words.texts.owners(words.starts[first])
             origin = words.texts.starts[row]
@@ -128,11 +139,13 @@ def _counted(row: np.ndarray, landmark: np.ndarray, texts: int) -> pa.ListArray:
     return lists(np.searchsorted(row[last], np.arange(texts + 1)), counted)
 
 
-def _lines(words: Words, min_words: int) -> np.ndarray:
-    """The word ranges of the lines that are long enough."""
+def _lines(words: Words, line_words: int) -> np.ndarray:
+    """The word ranges that are long enough, of single lines and of the runs of shorter lines between those."""
     breaks = np.flatnonzero(np.frombuffer(words.texts.data, np.uint8) == ord("\n"))
-    bounds = np.append(0, np.searchsorted(words.starts, breaks))
-    return np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= min_words]
+    lines = np.append(0, np.searchsorted(words.starts, breaks))
+    long = np.flatnonzero(np.diff(lines) >= line_words)
+    bounds = np.unique(np.concatenate([lines[long], lines[long + 1], words.bounds]))
+    return np.stack([bounds[:-1], bounds[1:]])[:, np.diff(bounds) >= line_words]
 
 
 def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> tuple[np.ndarray, ...]:
@@ -140,6 +153,9 @@ def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> t
 
     The same documents hold all landmarks of a run, and equally often. The text has also had them equally often
     before, so a run ends where one of its own landmarks recurs, which parts copies that stand back to back.
+
+    A periodic text has thousands of equal runs that overlap. All but the first share their fate, so they are given
+    as one. A range is therefore three numbers: its first word, the stop of its first copy, and that of its last.
     """
     marked, holders = (field.to_numpy() for field in marks.flatten().flatten())
     row, at, landmark = _landmarks(words, length, window)
@@ -150,7 +166,13 @@ def _stretches(words: Words, marks: pa.ListArray, length: int, window: int) -> t
     earlier[order] = ragged(copies)[1]
     firsts = run_starts(row, holders[mark], earlier, np.cumsum(np.diff(at, prepend=0) > window))
     lasts = np.append(firsts, len(at))[1:] - 1
-    return np.stack([at[firsts], at[lasts] + length]), marked[mark[np.stack([firsts, lasts])]], earlier[firsts] > 0
+    first, stop = at[firsts], at[lasts] + length
+    gaps = np.cumsum(first > np.roll(stop, 1))
+    series = run_starts(row[firsts], gaps, stop - first, mark[firsts], np.add.reduceat(marked[mark], firsts))
+    heads = np.flatnonzero(ragged(np.diff(series, append=len(firsts)))[1] < 2)
+    tails = np.append(heads, len(firsts))[1:] - 1
+    ends = marked[mark[np.stack([firsts[heads], lasts[tails]])]]
+    return np.stack([first[heads], stop[heads], stop[tails]]), ends, earlier[firsts[heads]] > 0
 
 
 def _margins(words: Words, stretches: np.ndarray, ends: np.ndarray, count: int) -> pa.ListArray:
@@ -159,7 +181,7 @@ def _margins(words: Words, stretches: np.ndarray, ends: np.ndarray, count: int)
     A word's ``wording`` hashes all from the stretch's outer landmark up to that word, and its ``edge`` is the byte
     at which the stretch would start or stop with it. No passage reaches further beyond its outermost landmark.
     """
-    first, stop = stretches[:, :, None]
+    first, _, stop = stretches[:, :, None]
     at = np.hstack([first - 1 - np.arange(count), stop + np.arange(count)])
     row = words.texts.owners(words.starts[first])
     inside = (words.bounds[row] <= at) & (at < words.bounds[row + 1])

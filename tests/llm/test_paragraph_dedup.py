@@ -75,6 +75,7 @@ def test_a_paragraph_that_repeats_within_one_document(spark):
 
 def test_of_copies_that_stand_back_to_back_only_the_first_stays(spark):
     cases = list(product((25, 45, 50, 60, 200), (3, 10), (5, 10_000), (0, 70)))
+    cases += product((1, 3, 12), (300,), (5, 10_000), (0, 70))
     texts, once = [], []
     for n, (length, copies, width, around) in enumerate(cases):
         before, passage, after = prose(f"before {n}", around), prose(n, length), prose(f"after {n}", around)
@@ -101,6 +102,22 @@ def test_a_pasted_passage_goes_from_end_to_end(spark):
         assert rest.split() in [before + middle + after for middle in stays]
 
 
+def test_short_paragraphs_are_compared_too(spark):
+    paragraphs, verse = [prose(f"paragraph {n}", 30) for n in range(30)], prose("verse", 36)
+    two_lines = wrapped(prose("two lines", 45), 25)
+    originals = ["\n".join(map(" ".join, paragraphs)), two_lines, wrapped(verse, 3)]
+    copies = ["\n".join(" ".join([*words[:-1], "changed"]) for words in paragraphs), two_lines, wrapped(verse, 4)]
+
+    def host(seed, line):
+        return f"{text(f'above {seed}', 60)}\n{line}\n{text(f'below {seed}', 12)}"
+
+    lengths = (7, 20, 39)
+    originals += [host(n, text(f"line {n}", n)) for n in lengths]
+    copies += [host(-n, text(f"line {n}", n)) for n in lengths]
+    expected = [*originals, "\n" * 29, "\n", "", *(host(-n, "") for n in lengths)]
+    assert kept_texts(spark, originals + copies) == expected
+
+
 def test_odd_rows(spark):
     found = in_odd_order(remove_repeated_paragraphs(odd_documents(spark)), "kept_text", "n_repeated")
     assert [kept for kept, _ in found] == ["" if row[0] == 8 else row[1] for row in odd_rows()]
