@@ -90,4 +90,6 @@ def _driven_on(deliveries: Deliveries, links: DataFrame) -> DataFrame:
     if is_small(links):
         return traversals.join(F.broadcast(links), "link_id")
     salted = derive(traversals, salt=f"pmod(hash(agent_id, step_no), {SALTS})")
-    return salted.join(derive(links, salt=f"explode(sequence(0, {SALTS - 1}))"), ["link_id", "salt"])
+    copies = derive(links, salt=f"explode(sequence(0, {SALTS - 1}))")
+    # Spark takes all copies to be as small as the files of one, and would gather them on one machine to broadcast.
+    return salted.join(copies.hint("merge"), ["link_id", "salt"])

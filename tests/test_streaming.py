@@ -147,3 +147,19 @@ def test_a_link_that_is_hot_only_in_the_first_delivery_is_never_shuffled_by_its_
     by_link = re.findall(r"Exchange hashpartitioning\(link_id[^)]*", plan)
     assert len(by_link) == (0 if broadcast_bytes else 2) and all("salt" in keys for keys in by_link)
     assert not re.search("Python|Arrow|Pandas", plan)
+
+
+@pytest.mark.parametrize("job", [jobs.grid_traffic, jobs.electric_road_load])
+def test_the_copies_of_a_network_too_large_to_broadcast_are_not_broadcast_either(inbox, links, monkeypatch, job):
+    plans, wait = [], StreamingQuery.awaitTermination
+
+    def record(query):
+        wait(query)
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", record)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    deliver(inbox, TRAVERSALS, [(1, 1, 1, at(7), 0, 0, 1)], day=1)
+    assert tuples(job(inbox, links), "passages", "vehicle_km") == [(1, 2)]
+    (plan,) = plans
+    assert "Join" in plan and "Broadcast" not in plan
