@@ -25,12 +25,14 @@ from kerbwatt.llm.shingles import ShingleSets, Similarity, Words
 from kerbwatt.operators.graph_blocks import lowest_connected
 from kerbwatt.operators.graphs import connected_components
 from kerbwatt.operators.joins import lookup
-from kerbwatt.operators.relational import derive, rewrite, summarize
+from kerbwatt.operators.relational import derive, rewrite, stack, summarize
 
 # A span is the bytes of a document from ``start`` up to ``stop``, with what ``ShingleSets.summary`` says of it.
 SPAN_DDL = f"{KEY_DDL}, start BIGINT, stop BIGINT, size BIGINT, digest BINARY, bands ARRAY<BIGINT>"
 PLACE = "struct(doc, content, start, stop)"
 
+# Spans become nodes in this many slices, so that only the band keys of one slice lie in shuffle files at a time.
+NODE_SLICES = 2
 # A tile holds two blocks. A block has about this many shingles, and a node counts as a thousandth of that at least.
 BLOCK_SHINGLES = 500_000
 # Shingles whose overlaps are counted by one matrix product.
@@ -42,21 +44,40 @@ def group_near_copies(spans: DataFrame, texts: DataFrame, similarity: Similarity
 
     ``texts`` are the keyed documents. The result can be read as long as ``steps`` lasts.
     """
-    spans = steps.keep(spans, "spans")
-    distinct = summarize(spans, ["digest"], place=f"min({PLACE})", copies="count(*)", bands="first(bands)")
-    nodes = steps.keep(derive(distinct, node="monotonically_increasing_id()"), "nodes")
-    sets = steps.keep(_colliding_sets(nodes, texts, similarity, steps), "sets")
+    # The band keys of short spans are as large as their text, so each table of them goes as soon as it has served.
+    with Steps(spans.sparkSession) as banding:
+        with Steps(spans.sparkSession) as sketching:
+            sketched = sketching.keep(spans, "sketches")
+            banded = stack([banding.keep(_nodes(sketched, part), "bands") for part in range(NODE_SLICES)])
+            spans = steps.keep(sketched.drop("bands"), "spans")
+        colliding = steps.keep(_colliding(banded, banding), "colliding")
+        nodes = steps.keep(banded.drop("bands"), "nodes")
+    wanted = colliding.join(nodes.drop("digest"), "node")
+    sets = steps.keep(_with_shingles(wanted, texts, similarity), "sets")
 
     components = _components(sets, similarity, steps)
     linked = sets.select("node", "place", "copies").join(components, "node")
     groups = summarize(linked, ["component"], first="min(place)", members="sum(copies)")
     grouped = nodes.join(lookup(components, groups, ["component"]), "node", "left")
     known = grouped.selectExpr("digest", "coalesce(first, place) AS first", "coalesce(members, copies) AS members")
-    return spans.drop("bands").join(known, "digest").drop("digest")
+    return spans.join(known, "digest").drop("digest")
 
 
-def _colliding_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """The nodes that share a bucket: their ``shingles``, those ``buckets``, and the buckets' total size, ``reach``."""
+def _nodes(spans: DataFrame, part: int) -> DataFrame:
+    """A ``node`` for each digest of one slice, with its first ``place``, its number of ``copies`` and its ``bands``."""
+    own = spans.where(f"pmod(xxhash64(digest), {NODE_SLICES}) = {part}")
+    distinct = summarize(own, ["digest"], place=f"min({PLACE})", copies="count(*)", bands="first(bands)")
+    return derive(distinct, node=f"monotonically_increasing_id() * {NODE_SLICES} + {part}")
+
+
+def _colliding(nodes: DataFrame, steps: Steps) -> DataFrame:
+    """The nodes that share a bucket, with those ``buckets`` and the buckets' total size, ``reach``."""
+    shared = steps.sharing(nodes.selectExpr("node", "explode(bands) AS bucket"), ["bucket"], crowd="count(*)")
+    return summarize(shared, ["node"], buckets="collect_list(bucket)", reach="sum(crowd)")
+
+
+def _with_shingles(wanted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give nodes the ``shingles`` of the text at their ``place``, and the ``size`` of that set."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batch_slices(batches):
@@ -65,9 +86,6 @@ def _colliding_sets(nodes: DataFrame, texts: DataFrame, similarity: Similarity,
             shingles = lists(sets.bounds, sets.values.view(np.int64))
             yield extended(batch.drop_columns("text"), size=sets.sizes, shingles=shingles)
 
-    colliding = steps.sharing(nodes.selectExpr("node", "explode(bands) AS bucket"), ["bucket"], crowd="count(*)")
-    wanted = summarize(colliding, ["node"], buckets="collect_list(bucket)", reach="sum(crowd)")
-    wanted = wanted.join(nodes.select("node", "place", "copies"), "node")
     by_document = summarize(wanted, [f"place.{part}" for part in KEY], wanted="collect_list(struct(*))")
     found = texts.selectExpr(*KEY, "binary(text) AS bytes").join(by_document, KEY).selectExpr("bytes", "inline(wanted)")
     cut = found.selectExpr("* EXCEPT (bytes)", "substring(bytes, place.start + 1, place.stop - place.start) AS text")

@@ -7,6 +7,7 @@ from hypothesis import given, settings, strategies
 
 from kerbwatt.llm.paragraph_dedup import _landmarks, remove_repeated_paragraphs
 from kerbwatt.llm.shingles import Words
+from kerbwatt.sources.store import TableStore
 from tests.llm.corpus import components, documents, edited, in_odd_order, odd_documents, odd_rows, prose, text
 from tests.support import tuples
 
@@ -118,6 +119,23 @@ def test_short_paragraphs_are_compared_too(spark):
     assert kept_texts(spark, originals + copies) == expected
 
 
+def test_band_keys_leave_the_disk_as_soon_as_they_have_served(spark, monkeypatch):
+    banded, on_disk, replace = [], {}, TableStore.replace
+
+    def record(store, name, rows):
+        for column in {"buckets", "shingles"}.intersection(rows.columns):
+            on_disk.setdefault(column, sum(count for table, count in banded if table.exists()))
+        written = replace(store, name, rows)
+        if "bands" in rows.columns:
+            banded.append((store.location(name), written.count()))
+        return written
+
+    monkeypatch.setattr(TableStore, "replace", record)
+    lines = [text(n, 30) for n in range(20)]
+    assert kept_texts(spark, lines + [f"{line} again" for line in lines]) == lines + [""] * 20
+    assert on_disk == {"buckets": 40, "shingles": 0}
+
+
 def test_odd_rows(spark):
     found = in_odd_order(remove_repeated_paragraphs(odd_documents(spark)), "kept_text", "n_repeated")
     assert [kept for kept, _ in found] == ["" if row[0] == 8 else row[1] for row in odd_rows()]
