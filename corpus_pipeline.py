@@ -40,12 +40,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what lies under repeated 400-byte strings, recount ``n_chars``, and drop documents cut to nothing.
+    """Cut out repeated 400-byte strings and 50-word passages, recount ``n_chars``, and drop documents cut to nothing.
 
     Documents that lose nothing, null and empty texts among them, stay exactly as they are.
     """
     others = F.struct(*map(column, docs.drop("text").columns)).alias("others")
-    rows = remove_repeated_strings(docs.select("doc_id", "text", others))
+    rows = remove_repeated_strings(docs.select("doc_id", "text", others), passages=True)
     is_cut = F.size("removed") > 0
     rows = rows.where(~is_cut | (F.col("kept_text") != "")).withColumn("text", F.col("kept_text"))
     if "n_chars" in docs.columns:

@@ -6,6 +6,9 @@ bucket. Neighbouring windows mostly share their anchor, and travel together as o
 that occurs once needs no sorting, and most text therefore stays where it is.
 
 Hashes only decide who meets whom. Whether a window repeats is decided on its bytes.
+
+Passages that are measured in words go through the same suffix array, as a second spelling of each text in
+which every word is a code of fixed width: its 64-bit hash.
 """
 
 from __future__ import annotations
@@ -17,11 +20,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kerbwatt.llm.arrays import JoinedTexts, batch_slices, chain, eights, extended, ragged, run_starts, slide
-from kerbwatt.llm.frames import KEY, Steps, keyed, restored, stored
+from kerbwatt.llm.arrays import (
+    JoinedTexts,
+    batch_slices,
+    chain,
+    eights,
+    extended,
+    lists,
+    offsets,
+    ragged,
+    run_starts,
+    slide,
+)
+from kerbwatt.llm.frames import KEY, KEY_DDL, Steps, keyed, restored, stored
+from kerbwatt.llm.shingles import Words
 from kerbwatt.llm.spans import cut_spans, merge_spans
 from kerbwatt.llm.suffix_sort import SHALLOW_BYTES, suffix_ranks
-from kerbwatt.operators.relational import derive, summarize
+from kerbwatt.operators.relational import derive, stack, summarize
 
 # Windows that are hashed at a time, and the most that one segment holds.
 HASHED_AT_ONCE = 2**15
@@ -30,33 +45,91 @@ SEGMENT_WINDOWS = 512
 SORTED_BYTES = 2**18
 # A bucket with more distinct bytes than this, as around a very common passage, is split by longer anchors.
 BUCKET_BYTES = 2**20
+# The width of a word's code.
+CODE_BYTES = 8
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, passages: bool = False) -> DataFrame:
     """Remove every byte under a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
     Adds the ``removed`` spans, the ``kept_bytes`` between them, and those bytes' whole characters as
     ``kept_text``. All occurrences go, also overlapping ones and those within one document, but no string
     crosses documents. Texts shorter than ``min_bytes``, null ones among them, stay as they are. A repeated
     row repeats its strings like any other copy.
+
+    With ``passages``, every run of ``min_bytes / CODE_BYTES`` words that also stands anywhere else goes too, by
+    default 50, however few bytes it or its text has. The case of A-Z and the kind of white space do not matter.
     """
     if min_bytes < 2 * SHALLOW_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * SHALLOW_BYTES}")
+    if passages and min_bytes % CODE_BYTES:
+        raise ValueError(f"for passages, min_bytes must be a multiple of {CODE_BYTES}")
     anchor_bytes, *longer_anchors = min_bytes * 8 // 25, min_bytes - min_bytes // 25, min_bytes
     texts = keyed(docs)
-    bare = texts.where(f"octet_length(text) >= {min_bytes}").selectExpr(*KEY, "binary(text) AS text")
+    shortest = min_bytes // CODE_BYTES if passages else min_bytes
+    bare = texts.where(f"octet_length(text) >= {shortest}").selectExpr(*KEY, "binary(text) AS text")
+    spellings = (False, True) if passages else (False,)
+    segments = stack(derive(_segments(bare, min_bytes, anchor_bytes, coded), coded=str(coded)) for coded in spellings)
     with Steps(docs.sparkSession) as steps:
         with Steps(docs.sparkSession) as search:
-            segments = search.keep(_segments(bare, min_bytes, anchor_bytes), "segments")
-            shared = search.sharing(segments, ["anchor"], "count(*) > 1 OR any(recurs)")
-            wanted = steps.keep(summarize(shared, KEY, wanted="collect_set(struct(start, size, anchor))"), "wanted")
-        found = bare.join(wanted, KEY).selectExpr(*KEY, "text", "inline(wanted)")
-        cut = found.selectExpr(*KEY, "start", "anchor", "substring(text, start + 1, size) AS text", "1L AS copies")
-        spans = _repeats(cut, KEY, min_bytes, longer_anchors, steps).distinct()
-        removed = stored(merge_spans(spans), "repeated_strings")
+            shared = search.sharing(search.keep(segments, "segments"), ["anchor"], "count(*) > 1 OR any(recurs)")
+            by_text = summarize(shared, KEY, wanted="collect_set(struct(start, size, anchor, coded))")
+            found = bare.join(steps.keep(by_text, "wanted"), KEY)
+        plain = found.selectExpr(*KEY, "text", "inline(wanted)").where("NOT coded")
+        cut = plain.selectExpr(*KEY, "start", "anchor", "substring(text, start + 1, size) AS text", "1L AS copies")
+        if passages:
+            both = stack([cut, _cut_codes(found)])
+            spans = _in_bytes(_repeats(both, [*KEY, "starts", "stops"], min_bytes, longer_anchors, steps))
+        else:
+            spans = _repeats(cut, KEY, min_bytes, longer_anchors, steps)
+        removed = stored(merge_spans(spans.distinct()), "repeated_strings")
     return restored(cut_spans(texts, removed), docs, removed="removed", kept_bytes="kept_bytes", kept_text="kept_text")
 
 
+def _codes(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """Byte ranges of the words' codes, which are laid end to end."""
+    codes = words.hashes.astype("<u8").tobytes()
+    return pa.array([codes[start:stop] for start, stop in zip(starts, stops)], pa.binary())
+
+
+def _spelled_in_codes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with each ``text`` replaced by the codes of its words."""
+    words = Words(batch["text"])
+    bounds = words.bounds * CODE_BYTES
+    return extended(batch, text=_codes(words, bounds[:-1], bounds[1:]))
+
+
+def _cut_codes(texts: DataFrame) -> DataFrame:
+    """The ``wanted`` segments of each text's codes, with the ``starts`` and ``stops`` of their words in the text.
+
+    A segment's ``start`` is counted from the beginning of its first word's code.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batch_slices(batches):
+            words, (row, _) = Words(batch["text"]), ragged(batch["wanted"].value_lengths().to_numpy())
+            start, size, anchor = (field.to_numpy() for field in batch["wanted"].flatten().flatten()[:3])
+            at = words.bounds[row] * CODE_BYTES + start
+            counts = (at + size - 1) // CODE_BYTES - at // CODE_BYTES + 1
+            segment, step = ragged(counts)
+            word, origin = at[segment] // CODE_BYTES + step, words.texts.starts[row[segment]]
+            starts, stops = (lists(offsets(counts), edges[word] - origin) for edges in (words.starts, words.stops))
+            own, text = batch.select(KEY).take(row), _codes(words, at, at + size)
+            yield extended(own, start=at % CODE_BYTES, anchor=anchor, text=text, starts=starts, stops=stops)
+
+    added = "start BIGINT, anchor BIGINT, text BINARY, starts ARRAY<BIGINT>, stops ARRAY<BIGINT>"
+    coded = texts.selectExpr(*KEY, "text", "filter(wanted, segment -> segment.coded) AS wanted")
+    return derive(coded.mapInArrow(cut, f"{KEY_DDL}, {added}"), copies="1L")
+
+
+def _in_bytes(spans: DataFrame) -> DataFrame:
+    """Turn each span of codes into the span of the text that its whole words take up. Other spans stay."""
+    first, last = f"(start + {CODE_BYTES - 1}) div {CODE_BYTES}", f"stop div {CODE_BYTES} - 1"
+    return spans.selectExpr(
+        *KEY, f"coalesce(starts[int({first})], start) AS start", f"coalesce(stops[int({last})], stop) AS stop"
+    )
+
+
 def _repeats(segments: DataFrame, owner: list[str], window: int, anchors: Sequence[int], steps: Steps) -> DataFrame:
     """The spans of each owner's text that lie under repeated windows.
 
@@ -80,11 +153,16 @@ def _repeats(segments: DataFrame, owner: list[str], window: int, anchors: Sequen
     return located.selectExpr(*owner, "origin + start AS start", "origin + stop AS stop")
 
 
-def _segments(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """Replace each ``text`` by its segments: ``start``, ``size``, ``anchor``, and whether that ``recurs`` inside."""
+def _segments(texts: DataFrame, window: int, anchor_bytes: int, coded: bool = False) -> DataFrame:
+    """Replace each ``text`` by its segments: ``start``, ``size``, ``anchor``, and whether that ``recurs`` inside.
+
+    If ``coded``, they are segments of the codes of its words.
+    """
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batch_slices(batches):
+        spelled = (_spelled_in_codes(batch) if coded else batch for batch in batch_slices(batches))
+        long_enough = (batch.filter(pc.binary_length(batch["text"]).to_numpy() >= window) for batch in spelled)
+        for batch in filter(len, long_enough):
             joined = JoinedTexts(batch["text"])
             origins = range(0, joined.stops[-1] - window + 1, HASHED_AT_ONCE)
             parts = [_anchor_runs(joined, origin, window, anchor_bytes) for origin in origins]

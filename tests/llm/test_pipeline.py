@@ -63,6 +63,15 @@ def test_a_stage_on_odd_rows_and_on_none(spark, folder, name, kept):
     assert STAGES[name](spark, odd_documents(spark, []), folder).collect() == []
 
 
+def test_a_repeated_passage_of_over_fifty_words_goes_however_few_bytes_it_has(spark, folder):
+    passage, quote = (" ".join(f"{letter}{n}" for n in range(words)) for letter, words in (("p", 51), ("q", 49)))
+    texts = [f"{text('a', 99)} {passage} {text('b', 99)}", f"short {passage}", f"one {quote}", f"two {quote}"]
+    assert len(texts[1]) < 200
+    docs = frame(spark, "doc_id BIGINT, text STRING", enumerate(texts))
+    kept = [f"{text('a', 99)}  {text('b', 99)}", "short ", *texts[2:]]
+    assert tuples(corpus_pipeline.cut_repeated_strings(spark, docs, folder)) == list(enumerate(kept))
+
+
 def test_without_labels_only_texts_without_letters_go(spark, folder):
     docs = frame(spark, "doc_id BIGINT, text STRING, lang STRING", [(1, "word", None), (2, "12", None)])
     assert tuples(corpus_pipeline.keep_known_languages(spark, docs, folder), "doc_id") == [(1,)]

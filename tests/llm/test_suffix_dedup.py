@@ -1,6 +1,7 @@
 """The suffix sort against Python's, and the removal against counting every window."""
 
 import random
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -83,6 +84,29 @@ def test_crowded_buckets_are_split_without_losing_a_repeat(spark, monkeypatch):
     assert answers(spark, texts, 100) == brute_force(texts, 100)
 
 
+def test_passages_are_those_that_counting_every_run_of_words_finds(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "BUCKET_BYTES", 5000)
+    dice, common = random.Random(4), [f"wé{n}" for n in range(70)]
+    pasted = (dice.choice([" ", "\n", " \t"]).join(common[n % 9 : 48 + n % 23]) for n in range(80))
+    texts = [f"{text(n, n % 4 * 9)} {passage} {text(-n - 1, n % 3 * 40)}" for n, passage in enumerate(pasted)]
+    texts += ["a " * 50, "b " * 51, "c D " * 900, "z" * 401, " " * 60, "", None]
+    texts += [row.text for row in spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet").collect()]
+
+    def passages(one):
+        words = list(re.finditer(rb"\S+", (one or "").encode().lower()))
+        runs = (words[at : at + 50] for at in range(len(words) - 49))
+        return [(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+    def covered(spans):
+        return set().union(*(range(*span) for span in spans))
+
+    held = list(map(passages, texts))
+    counts = Counter(wording for own in held for wording, *_ in own)
+    found = remove_repeated_strings(documents(spark, texts), passages=True).select("doc_id", "removed").collect()
+    for (_, removed), own, (strings, *_) in zip(sorted(found), held, brute_force(texts, 400), strict=True):
+        assert covered(removed) == covered(strings + [span for wording, *span in own if counts[wording] > 1])
+
+
 def test_odd_rows(spark):
     found = in_odd_order(remove_repeated_strings(odd_documents(spark)), "kept_text")
     assert found == ["" if row[0] in (5, 7, 8) else row[1] for row in odd_rows()]
