@@ -16,6 +16,9 @@ from kerbwatt.sources.store import materialize
 
 PERSON_YEAR = ["person_id", "register_year"]
 _CAR_COUNTS = {"cars": "count(*)", "plugins": f"count_if({IS_PLUGIN})"}
+# A set of years is one number per era of 64 years, with a bit for each year.
+_ERA = "shiftright(register_year, 6)"
+_YEAR_BIT = "shiftleft(1L, register_year & 63)"
 
 
 def all_years(earlier: DataFrame, current: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
@@ -39,16 +42,29 @@ def ownership_panel(
 
     ``stations`` are ``stations_by_year``. Whether a property's cars overflow into public parking is known for
     the snapshot year only, and is taken to hold for all years.
+
+    Stations and parking are looked up once for all the years that a person spent in one home.
     """
-    sites = prepare_sites(derive(stations, register_year="calendar_year"), walk_m, by=["register_year"])
-    counts = summarize(cars, PERSON_YEAR, **_CAR_COUNTS)
-    owned = within_reach(homes, sites, nearest=True).join(counts, PERSON_YEAR, "left")
+    yearly = derive(stations, register_year="calendar_year", era=_ERA, open_years=_YEAR_BIT)
+    sites = prepare_sites(yearly, walk_m, by=["era"], open_years="bit_or")
     crowded = overflow.where("public_cars > 0").selectExpr(*PROPERTY, "1 AS public_parking")
-    panel = lookup(owned, crowded, PROPERTY, spread_by="person_id").fillna(0, [*_CAR_COUNTS, "public_parking"])
-    covered = f"if({HAS_POSITION}, int(nearest_m IS NOT NULL), NULL) AS covered"
+    stays = materialize(lookup(_stays(homes, cars), crowded, PROPERTY, spread_by="person_id"), "stays")
+    years = within_reach(stays, sites).selectExpr("*", "inline(years)")
+    panel = years.fillna(0, [*_CAR_COUNTS, "open_years", "public_parking"])
+    covered = f"if({HAS_POSITION}, int((open_years & {_YEAR_BIT}) != 0), NULL) AS covered"
     return panel.selectExpr(*PERSON_YEAR, *PROPERTY, *POSITION, *_CAR_COUNTS, covered, "public_parking")
 
 
+def _stays(homes: DataFrame, cars: DataFrame) -> DataFrame:
+    """One row per person, home and ``era``, with the ``years`` spent there and the cars owned in each."""
+    counts = summarize(cars.where("register_year IS NOT NULL"), PERSON_YEAR, **_CAR_COUNTS)
+    by_year = f"map_from_entries(collect_list(struct(register_year, struct({', '.join(_CAR_COUNTS)}))))"
+    owners = homes.join(summarize(counts, ["person_id"], by_year=by_year), "person_id", "left")
+    owned = derive(owners, era=_ERA, **{name: f"by_year[register_year].{name}" for name in _CAR_COUNTS})
+    years = f"collect_list(struct(register_year, {', '.join(_CAR_COUNTS)}))"
+    return summarize(owned, ["person_id", *PROPERTY, *POSITION, "era"], years=years)
+
+
 def fleet_turnover(vehicles: DataFrame, assumptions: Assumptions = DEFAULT) -> DataFrame:
     """Each year's active vehicles by class, powertrain and age, and how many were no longer active a year on.
 

@@ -27,7 +27,7 @@ RINGS_M = (2000.0, 32_000.0)
 def prepare_sites(rows: DataFrame, radius_m: float | None, by: Sequence[str] = (), **merge: str) -> Sites:
     """Store one row per position, for searches within ``radius_m`` or, with ``None``, at any distance.
 
-    ``merge`` names the value columns and the aggregate (``sum``, ``min`` or ``max``) that combines them.
+    ``merge`` names the value columns and the aggregate (``sum``, ``min``, ``max`` or ``bit_or``) that combines them.
     A point only meets sites with its own values of the ``by`` columns. Rows without a position are ignored.
     """
     totals = {column: f"{function}({column})" for column, function in merge.items()}
