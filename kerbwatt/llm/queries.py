@@ -102,9 +102,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies under 400-byte strings that occur twice, and a digest of the rest."""
-    cleaned = remove_repeated_strings(_texts(spark, folder))
-    return cleaned.selectExpr("doc_id", *_REMOVAL, "sha2(kept_bytes, 256) AS kept_sha256")
+    """How much of each document lies under 400-byte strings that occur twice, and a digest of the rest.
+
+    Repeated passages of 50 words or more are often shorter than that, so the last two columns count them apart.
+    """
+    cleaned = remove_repeated_strings(_texts(spark, folder), mark_passages=True)
+    passages = named(
+        n_passage_bytes="aggregate(passages, 0L, (total, span) -> total + span.stop - span.start)",
+        n_passages="bigint(size(passages))",
+    )
+    return cleaned.selectExpr("doc_id", *_REMOVAL, "sha2(kept_bytes, 256) AS kept_sha256", *passages)
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:

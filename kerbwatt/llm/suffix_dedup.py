@@ -49,7 +49,9 @@ BUCKET_BYTES = 2**20
 CODE_BYTES = 8
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, passages: bool = False) -> DataFrame:
+def remove_repeated_strings(
+    docs: DataFrame, min_bytes: int = 400, passages: bool = False, mark_passages: bool = False
+) -> DataFrame:
     """Remove every byte under a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
     Adds the ``removed`` spans, the ``kept_bytes`` between them, and those bytes' whole characters as
@@ -59,31 +61,45 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = 400, passages: boo
 
     With ``passages``, every run of ``min_bytes / CODE_BYTES`` words that also stands anywhere else goes too, by
     default 50, however few bytes it or its text has. The case of A-Z and the kind of white space do not matter.
+    With ``mark_passages``, the spans under such runs are added as ``passages``, and no more is removed for that.
     """
     if min_bytes < 2 * SHALLOW_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * SHALLOW_BYTES}")
-    if passages and min_bytes % CODE_BYTES:
+    if (passages or mark_passages) and min_bytes % CODE_BYTES:
         raise ValueError(f"for passages, min_bytes must be a multiple of {CODE_BYTES}")
-    anchor_bytes, *longer_anchors = min_bytes * 8 // 25, min_bytes - min_bytes // 25, min_bytes
     texts = keyed(docs)
-    shortest = min_bytes // CODE_BYTES if passages else min_bytes
+    results = {name: name for name in ("removed", "kept_bytes", "kept_text")}
+    spans = _search(texts, min_bytes, (False, True) if passages else (False,))
+    if mark_passages:
+        marked = _search(texts, min_bytes, (True,)).withColumnRenamed("removed", "passages")
+        spans = spans.join(marked, KEY, "full")
+        results["passages"] = "coalesce(passages, array())"
+    return restored(cut_spans(texts, spans), docs, **results)
+
+
+def _search(texts: DataFrame, min_bytes: int, spellings: Sequence[bool]) -> DataFrame:
+    """The merged spans of keyed texts that repeat in any of the ``spellings``: coded (true) or as they are."""
+    anchor_bytes, *longer_anchors = min_bytes * 8 // 25, min_bytes - min_bytes // 25, min_bytes
+    shortest = min_bytes // CODE_BYTES if any(spellings) else min_bytes
     bare = texts.where(f"octet_length(text) >= {shortest}").selectExpr(*KEY, "binary(text) AS text")
-    spellings = (False, True) if passages else (False,)
     segments = stack(derive(_segments(bare, min_bytes, anchor_bytes, coded), coded=str(coded)) for coded in spellings)
-    with Steps(docs.sparkSession) as steps:
-        with Steps(docs.sparkSession) as search:
+    with Steps(texts.sparkSession) as steps:
+        with Steps(texts.sparkSession) as search:
             shared = search.sharing(search.keep(segments, "segments"), ["anchor"], "count(*) > 1 OR any(recurs)")
             by_text = summarize(shared, KEY, wanted="collect_set(struct(start, size, anchor, coded))")
             found = bare.join(steps.keep(by_text, "wanted"), KEY)
-        plain = found.selectExpr(*KEY, "text", "inline(wanted)").where("NOT coded")
-        cut = plain.selectExpr(*KEY, "start", "anchor", "substring(text, start + 1, size) AS text", "1L AS copies")
-        if passages:
-            both = stack([cut, _cut_codes(found)])
-            spans = _in_bytes(_repeats(both, [*KEY, "starts", "stops"], min_bytes, longer_anchors, steps))
+        cut = stack(_cut_codes(found) if coded else _cut_bytes(found) for coded in spellings)
+        if any(spellings):
+            spans = _in_bytes(_repeats(cut, [*KEY, "gaps", "sizes"], min_bytes, longer_anchors, steps))
         else:
             spans = _repeats(cut, KEY, min_bytes, longer_anchors, steps)
-        removed = stored(merge_spans(spans.distinct()), "repeated_strings")
-    return restored(cut_spans(texts, removed), docs, removed="removed", kept_bytes="kept_bytes", kept_text="kept_text")
+        return stored(merge_spans(spans.distinct()), "repeated_strings")
+
+
+def _cut_bytes(texts: DataFrame) -> DataFrame:
+    """The ``wanted`` segments of each text's own bytes."""
+    plain = texts.selectExpr(*KEY, "text", "inline(wanted)").where("NOT coded")
+    return plain.selectExpr(*KEY, "start", "anchor", "substring(text, start + 1, size) AS text", "1L AS copies")
 
 
 def _codes(words: Words, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
@@ -100,8 +116,9 @@ def _spelled_in_codes(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _cut_codes(texts: DataFrame) -> DataFrame:
-    """The ``wanted`` segments of each text's codes, with the ``starts`` and ``stops`` of their words in the text.
+    """The ``wanted`` segments of each text's codes, with the ``sizes`` of their words and the ``gaps`` before those.
 
+    The first gap reaches back to the beginning of the text. Unlike positions, these small numbers compress well.
     A segment's ``start`` is counted from the beginning of its first word's code.
     """
 
@@ -113,21 +130,26 @@ def _cut_codes(texts: DataFrame) -> DataFrame:
             counts = (at + size - 1) // CODE_BYTES - at // CODE_BYTES + 1
             segment, step = ragged(counts)
             word, origin = at[segment] // CODE_BYTES + step, words.texts.starts[row[segment]]
-            starts, stops = (lists(offsets(counts), edges[word] - origin) for edges in (words.starts, words.stops))
+            edges = [np.where(step > 0, words.stops[word - 1], origin), words.starts[word], words.stops[word]]
+            gaps, sizes = (lists(offsets(counts), widths) for widths in np.diff(edges, axis=0).astype(np.int32))
             own, text = batch.select(KEY).take(row), _codes(words, at, at + size)
-            yield extended(own, start=at % CODE_BYTES, anchor=anchor, text=text, starts=starts, stops=stops)
+            yield extended(own, start=at % CODE_BYTES, anchor=anchor, text=text, gaps=gaps, sizes=sizes)
 
-    added = "start BIGINT, anchor BIGINT, text BINARY, starts ARRAY<BIGINT>, stops ARRAY<BIGINT>"
+    added = "start BIGINT, anchor BIGINT, text BINARY, gaps ARRAY<INT>, sizes ARRAY<INT>"
     coded = texts.selectExpr(*KEY, "text", "filter(wanted, segment -> segment.coded) AS wanted")
     return derive(coded.mapInArrow(cut, f"{KEY_DDL}, {added}"), copies="1L")
 
 
 def _in_bytes(spans: DataFrame) -> DataFrame:
     """Turn each span of codes into the span of the text that its whole words take up. Other spans stay."""
-    first, last = f"(start + {CODE_BYTES - 1}) div {CODE_BYTES}", f"stop div {CODE_BYTES} - 1"
-    return spans.selectExpr(
-        *KEY, f"coalesce(starts[int({first})], start) AS start", f"coalesce(stops[int({last})], stop) AS stop"
-    )
+
+    def leading(widths: str, count: str) -> str:
+        return f"aggregate(slice({widths}, 1, int({count})), 0L, (total, width) -> total + width)"
+
+    before, through = f"(start + {CODE_BYTES - 1}) div {CODE_BYTES}", f"stop div {CODE_BYTES}"
+    start = f"{leading('gaps', before + ' + 1')} + {leading('sizes', before)}"
+    stop = f"{leading('gaps', through)} + {leading('sizes', through)}"
+    return spans.selectExpr(*KEY, f"coalesce({start}, start) AS start", f"coalesce({stop}, stop) AS stop")
 
 
 def _repeats(segments: DataFrame, owner: list[str], window: int, anchors: Sequence[int], steps: Steps) -> DataFrame:

@@ -1,5 +1,6 @@
 """The suffix sort against Python's, and the removal against counting every window."""
 
+import hashlib
 import random
 import re
 from bisect import bisect_left
@@ -9,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from kerbwatt.llm import suffix_dedup
+from kerbwatt.llm import queries, suffix_dedup
 from kerbwatt.llm.suffix_dedup import remove_repeated_strings
 from kerbwatt.llm.suffix_sort import suffix_ranks
 from tests.llm.corpus import documents, edited, in_odd_order, odd_documents, odd_rows, prose, text
-from tests.support import sample_dir
+from tests.support import sample_dir, tuples
 
 
 def brute_force(texts, window):
@@ -107,6 +108,40 @@ def test_passages_are_those_that_counting_every_run_of_words_finds(spark, monkey
         assert covered(removed) == covered(strings + [span for wording, *span in own if counts[wording] > 1])
 
 
+def test_the_report_counts_passages_apart_from_the_removed_strings(spark, tmp_path):
+    short, too_few = (" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("wé", 50), ("v", 49)))
+    long, respelled = text("long", 90), short.replace("w", "W").replace(" ", "\t\n")
+    assert len(respelled.encode()) < 400 < len(long.encode())
+    passages = {
+        f"{text(1, 70)} {short} {text(2, 70)}": [short],
+        respelled: [respelled],
+        f"{short} {text(3, 5)} {long}": [short, long],
+        f"{text(4, 5)} {long}": [long],
+        f"{text(5, 30)} {too_few}": [],
+        f"{too_few} {text(6, 30)}": [],
+        "z" * 401: [],
+        "": [],
+        None: [],
+    }
+    documents(spark, passages).write.parquet(f"{tmp_path}/documents.parquet")
+    report = queries.repeated_strings(spark, str(tmp_path))
+
+    expected = []
+    for doc_id, ((one, own), (spans, kept, _)) in enumerate(zip(passages.items(), brute_force(passages, 400))):
+        size = len((one or "").encode())
+        strings = (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        expected.append((doc_id, *strings, len("".join(own).encode()), len(own)))
+    assert [row[3] for row in expected] == [0, 0, 1, 1, 0, 0, 1, 0, 0]
+    assert tuples(report) == expected
+    assert report.columns[-2:] == ["n_passage_bytes", "n_passages"]
+
+
+def test_passages_of_odd_rows_are_marked(spark):
+    found = in_odd_order(remove_repeated_strings(odd_documents(spark), mark_passages=True), "passages")
+    assert found == [[(0, len(row[1].encode()))] if row[0] in (5, 7, 8) else [] for row in odd_rows()]
+    assert remove_repeated_strings(odd_documents(spark, []), mark_passages=True).collect() == []
+
+
 def test_odd_rows(spark):
     found = in_odd_order(remove_repeated_strings(odd_documents(spark)), "kept_text")
     assert found == ["" if row[0] in (5, 7, 8) else row[1] for row in odd_rows()]
